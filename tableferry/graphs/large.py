@@ -1,0 +1,106 @@
+"""Order graphs of any size with joins alone, so that no task ever holds a whole graph.
+
+Edges are ``graph, source, target``. Every pass offers a node what its neighbours know, and also what the
+node that it has already found knows. These shortcuts let long chains settle in far fewer passes than
+they have links. Each pass is written to the shared folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tableferry.concurrency import run_together
+from tableferry.frames import aggregate, lookup, materialise, materialise_measuring, union_all
+
+_NODE = ["graph", "node"]
+_SOURCE = ["graph", "source"]
+_TARGET = ["graph", "target"]
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Each node's ``group_name``, for edges that are given in both directions."""
+    return _smallest_reachable(edges, symmetric=True).withColumnRenamed("label", "group_name")
+
+
+def dependency_order(edges: DataFrame) -> DataFrame:
+    """The same rows as ``small.order_graph`` gives: find the cycles, shrink each to a node, and count levels."""
+    groups = _strong_groups(edges)
+    links = lookup(edges, groups.withColumnRenamed("group_name", "own"), _SOURCE)
+    links = lookup(links, groups.withColumnRenamed("group_name", "other"), _TARGET)
+    links = materialise(links.selectExpr("graph", "own AS source", "other AS target").distinct(), "group-links")
+    ends = links.selectExpr("graph", "explode(array(source, target)) AS node", "source = target AS inner")
+    levels = _longest_paths(links.where("source <> target"), aggregate(ends, _NODE, on_cycle="bool_or(inner)"))
+    return lookup(groups, levels, ["graph", "group_name"])
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("graph", "target AS source", "source AS target")
+
+
+def _smallest_reachable(edges: DataFrame, symmetric: bool = False) -> DataFrame:
+    """Label each node with the smallest node that it reaches, itself included."""
+    labels = _nodes(edges).selectExpr(*_NODE, "node AS label")
+    while True:
+        shortcuts = labels.selectExpr("graph", "node AS source", "label AS target")
+        hops = union_all([edges, shortcuts, _reversed(shortcuts)] if symmetric else [edges, shortcuts])
+        offers = lookup(hops, labels, _TARGET).selectExpr("graph", "source AS node", "label", "false AS held")
+        best = aggregate(
+            offers.unionByName(labels.selectExpr("*", "true AS held")),
+            _NODE,
+            label="min(label)",
+            changed="min(label) < min(label) FILTER (WHERE held)",
+        )
+        stored, progress = materialise_measuring(best, "labels", changes="count_if(changed)")
+        labels = stored.drop("changed")
+        if not progress["changes"]:
+            return labels
+
+
+def _strong_groups(edges: DataFrame) -> DataFrame:
+    """Name each group of nodes that reach each other after its smallest node.
+
+    All nodes of a group reach the same smallest node and are reached from the same smallest node. Where
+    these two are one, the group is found. An edge whose ends differ in either lies within no group.
+    """
+    found = [_nodes(edges).selectExpr(*_NODE, "node AS group_name")]
+    while not edges.isEmpty():
+        labels = _labels_both_ways(edges)
+        found.append(labels.where("ahead = behind").selectExpr(*_NODE, "ahead AS group_name"))
+        undecided = labels.where("ahead <> behind")
+        edges = lookup(lookup(edges, undecided, _SOURCE, "inner"), undecided, [*_TARGET, "ahead", "behind"], "semi")
+        edges = materialise(edges.drop("ahead", "behind"), "undecided-edges")
+    return materialise(aggregate(union_all(found), _NODE, group_name="min(group_name)"), "groups")
+
+
+def _labels_both_ways(edges: DataFrame) -> DataFrame:
+    ahead, behind = run_together(
+        edges.sparkSession, lambda: _smallest_reachable(edges), lambda: _smallest_reachable(_reversed(edges))
+    )
+    return ahead.withColumnRenamed("label", "ahead").join(behind.withColumnRenamed("label", "behind"), _NODE)
+
+
+def _longest_paths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For edges without cycles: each node's longest path, and whether it reaches a node marked ``on_cycle``."""
+    state = nodes.selectExpr(*_NODE, "0 AS level", "node AS path_end", "on_cycle AS reaches_cycle")
+    steps = edges.selectExpr("*", "1 AS length")
+    while True:
+        hops = steps.union(state.select("graph", "node", "path_end", "level"))
+        offers = lookup(hops, state, _TARGET).selectExpr(
+            "graph", "source AS node", "length + level AS level", "path_end", "reaches_cycle", "false AS held"
+        )
+        best = aggregate(
+            offers.unionByName(state.selectExpr("*", "true AS held")),
+            _NODE,
+            level="max(level)",
+            path_end="max(struct(level, path_end)).path_end",
+            reaches_cycle="bool_or(reaches_cycle)",
+            changed="max(level) > max(level) FILTER (WHERE held) OR bool_or(reaches_cycle) > bool_or(held AND reaches_cycle)",
+        )
+        stored, progress = materialise_measuring(best, "levels", changes="count_if(changed)")
+        state = stored.drop("changed")
+        if not progress["changes"]:
+            return nodes.join(state.drop("path_end"), _NODE)

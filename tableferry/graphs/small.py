@@ -1,0 +1,75 @@
+"""Order one graph of checked size inside a task."""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks carry this module with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ORDER_SCHEMA = pa.schema(
+    {
+        "graph": pa.string(),
+        "node": pa.string(),
+        "group_name": pa.string(),
+        "on_cycle": pa.bool_(),
+        "level": pa.int32(),
+        "reaches_cycle": pa.bool_(),
+    }
+)
+
+
+def order_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``graph, sources, targets`` into rows of ``ORDER_SCHEMA``."""
+    for batch in batches:
+        for graph, sources, targets in zip(*batch.columns):
+            placed = [(graph.as_py(), *row) for row in order_graph(zip(sources.as_py(), targets.as_py()))]
+            yield pa.record_batch(list(zip(*placed)), schema=ORDER_SCHEMA)
+
+
+def order_graph(edges: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str, bool, int, bool]]:
+    """Yield ``node, group_name, on_cycle, level, reaches_cycle``, by Kosaraju's two depth-first searches."""
+    targets, sources = defaultdict(list), defaultdict(list)
+    for source, target in edges:
+        targets[source].append(target)
+        sources[target].append(source)
+
+    seen: set[str] = set()
+    finished = [node for start in [*targets, *sources] for node in _depth_first(start, sources, seen)]
+
+    # In this order, each search finds one group of nodes that reach each other, after all that it depends on.
+    placed: dict[str, tuple[int, bool]] = {}
+    seen.clear()
+    for start in reversed(finished):
+        if group := list(_depth_first(start, targets, seen)):
+            wanted = [target for node in group for target in targets[node]]
+            outside = [placed[target] for target in wanted if target in placed]
+            on_cycle = len(outside) < len(wanted)
+            level = max((level + 1 for level, _ in outside), default=0)
+            reaches_cycle = on_cycle or any(reaches for _, reaches in outside)
+            group_name = min(group)
+            for node in group:
+                placed[node] = level, reaches_cycle
+                yield node, group_name, on_cycle, level, reaches_cycle
+
+
+def _depth_first(start: str, neighbours: Mapping[str, list[str]], seen: set[str]) -> Iterator[str]:
+    """The unseen nodes that ``start`` reaches, each after those it leads to. Depth is not limited."""
+    if start in seen:
+        return
+    seen.add(start)
+    path = [(start, iter(neighbours[start]))]
+    while path:
+        node, remaining = path[-1]
+        following = next((other for other in remaining if other not in seen), None)
+        if following is None:
+            path.pop()
+            yield node
+        else:
+            seen.add(following)
+            path.append((following, iter(neighbours[following])))
