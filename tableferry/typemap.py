@@ -111,8 +111,9 @@ class Declaration(NamedTuple):
 
     @property
     def sizes(self) -> tuple[int, ...]:
-        """The length, or the precision and scale."""
-        return () if "'" in self.arguments else tuple(map(int, re.findall("[0-9]+", self.arguments)))
+        """The length, or the precision and scale, also after two words as in ``bit varying(12)``."""
+        found = re.match(r"[A-Za-z ]+\(([0-9, ]+)\)", self.text)
+        return tuple(map(int, re.findall("[0-9]+", found[1]))) if found else ()
 
     @property
     def members(self) -> tuple[str, ...]:
