@@ -7,36 +7,43 @@ here must be narrowed to one database; what is fetched is that database's schema
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 
 from tableferry.catalog.foreign_keys import foreign_key_specs
+from tableferry.catalog.indexes import index_specs
 from tableferry.catalog.model import Catalog
 from tableferry.catalog.naming import select_relations, with_target_column
 from tableferry.concurrency import run_together
 from tableferry.functions.sql import is_in
-from tableferry.specs import ColumnSpec, DatabaseSpec, ForeignKey, KeySpec, TableSpec
-from tableferry.typemap import DEFAULT_TYPE_MAP, TypeMap
+from tableferry.specs import ColumnSpec, DatabaseSpec, ForeignKey, IndexSpec, KeySpec, TableSpec
+from tableferry.typemap import DEFAULT_INDEX_MAP, DEFAULT_TYPE_MAP, TypeMap
 
 
 def describe_database(
-    catalog: Catalog, db_name: str, only: Sequence[str] | None = None, type_map: TypeMap = DEFAULT_TYPE_MAP
+    catalog: Catalog,
+    db_name: str,
+    only: Sequence[str] | None = None,
+    type_map: TypeMap = DEFAULT_TYPE_MAP,
+    index_map: Mapping[str, str] = DEFAULT_INDEX_MAP,
 ) -> DatabaseSpec:
     """What the settings select of a database. ``only`` narrows the tables further, and gives their order."""
-    catalog = catalog.of_database(db_name)
-    relations, declared, foreign_keys = run_together(
-        catalog.tables.sparkSession,
-        lambda: select_relations(catalog.configs, catalog.tables).collect(),
-        lambda: describe_tables(with_target_column(catalog.columns, catalog.configs), catalog.indexes, only, type_map),
-        lambda: describe_foreign_keys(catalog.configs, catalog.columns, catalog.key_usage, catalog.ref_rules),
+    configs, listed, columns, indexes, key_usage, ref_rules = catalog.of_database(db_name)
+    foreign_keys, index_rows, relations, declared = run_together(
+        configs.sparkSession,
+        lambda: describe_foreign_keys(configs, columns, key_usage, ref_rules),
+        lambda: _grouped(index_specs(configs, indexes, index_map).drop("parts").collect(), "table_name"),
+        lambda: select_relations(configs, listed).collect(),
+        lambda: describe_tables(with_target_column(columns, configs), indexes, only, type_map),
     )
     selected = {
         row.table_name: replace(
             declared.get(row.table_name, TableSpec(row.table_name)),
-            renamed_to=row.target_table,
+            indexes=_indexes(index_rows[row.table_name]),
             comment=row.table_comment,
+            renamed_to=row.target_table,
         )
         for row in relations
         if row.table_type != "VIEW"
@@ -122,6 +129,11 @@ def _keys(rows: list[Row]) -> tuple[KeySpec, ...]:
     return tuple(keys)
 
 
+def _indexes(rows: list[Row]) -> tuple[IndexSpec, ...]:
+    specs = (IndexSpec(row.key_name, row.index_name, row.index_method, tuple(row.key_columns)) for row in rows)
+    return tuple(sorted(specs, key=lambda index: index.name))
+
+
 def _grouped(rows: Iterable[Row], column: str) -> dict[str, list[Row]]:
     groups = defaultdict(list)
     for row in rows:

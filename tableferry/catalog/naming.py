@@ -7,12 +7,12 @@ Names match exactly, and renames apply once, never in chains.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tableferry.catalog.model import BASE_TABLE, COLUMN_KEY, TABLE_KEY, VIEW
-from tableferry.frames import aggregate, derive, local_rows, lookup
+from tableferry.frames import derive, local_rows, lookup
 
 
 def select_relations(configs: DataFrame, tables: DataFrame) -> DataFrame:
@@ -26,11 +26,13 @@ def select_relations(configs: DataFrame, tables: DataFrame) -> DataFrame:
         "coalesce(migrate_only_data, false) AS data_only",
         "coalesce(size(include_tables) > 0, false) AS has_include_list",
     )
+    # A database without an include list names the tables that stay. One with a list names those that move.
+    excluded = "coalesce(exclude_tables, array())"
+    named = f"if(size(include_tables) > 0, array_except(include_tables, {excluded}), array_distinct({excluded}))"
     relations = lookup(tables.where(f"{BASE_TABLE} OR {VIEW}"), settings, ["db_name"], "inner")
-    selected = lookup(relations, _table_settings(configs), TABLE_KEY).where(
-        "(included OR NOT has_include_list) AND excluded IS NOT TRUE"
-    )
-    target_table = f"if({BASE_TABLE}, coalesce(new_name, table_name), table_name) AS target_table"
+    listed = lookup(relations, configs.selectExpr("db_name", f"explode({named})", "true AS listed"), TABLE_KEY)
+    selected = with_target_table(listed.where("has_include_list = (listed IS NOT NULL)"), configs)
+    target_table = f"if({VIEW}, table_name, target_table) AS target_table"
     return selected.selectExpr(*tables.columns, "target_schema", target_table, "data_only")
 
 
@@ -41,30 +43,27 @@ def selected_tables(configs: DataFrame, tables: DataFrame) -> DataFrame:
 
 def with_target_schema(rows: DataFrame, configs: DataFrame, database: str = "db_name") -> DataFrame:
     """Add ``target_schema``: the configured one, or else the database's own name."""
-    found = lookup(rows, configs.select("db_name", "target_schema"), [database])
-    return derive(found, target_schema=f"coalesce(target_schema, {database})")
+    return _renamed(rows, configs.select("db_name", "target_schema"), [database], "target_schema")
 
 
 def with_target_table(
-    rows: DataFrame, configs: DataFrame, key: list[str] = TABLE_KEY, result: str = "target_table"
+    rows: DataFrame, configs: DataFrame, key: Sequence[str] = TABLE_KEY, result: str = "target_table"
 ) -> DataFrame:
     """Add the target name of the table that the (database, table) columns in ``key`` name."""
-    entries = _rename_entries(configs).where("old_name IS NOT NULL AND new_name IS NOT NULL")
-    return _renamed(rows, aggregate(entries, ["db_name", "old_name"], name="min_by(new_name, entry_no)"), key, result)
+    entries = "transform(renames, (entry, place) -> struct(struct(entry.old_name) key, place, entry.new_name name))"
+    return _renamed(rows, _first_entries(configs, entries), key, result)
 
 
 def with_target_column(
-    rows: DataFrame, configs: DataFrame, key: list[str] = COLUMN_KEY, result: str = "target_column"
+    rows: DataFrame, configs: DataFrame, key: Sequence[str] = COLUMN_KEY, result: str = "target_column"
 ) -> DataFrame:
     """Add the target name of the column that the (database, source table, column) columns in ``key`` name."""
-    entries = (
-        _rename_entries(configs)
-        .selectExpr("db_name", "old_name AS table_name", "entry_no", "posexplode(column_renames) AS (place, pair)")
-        .selectExpr(*TABLE_KEY, "entry_no", "place", "pair.*")
-        .where("table_name IS NOT NULL AND old_name IS NOT NULL AND new_name IS NOT NULL")
-    )
-    renames = aggregate(entries, [*TABLE_KEY, "old_name"], name="min_by(new_name, struct(entry_no, place))")
-    return _renamed(rows, renames, key, result)
+    entries = """flatten(transform(renames, (entry, entry_no) ->
+        transform(coalesce(entry.column_renames, array()), (pair, pair_no) -> struct(
+            struct(entry.old_name AS table_name, pair.old_name) AS key,
+            struct(entry_no, pair_no) AS place,
+            if(entry.old_name IS NULL, NULL, pair.new_name) AS name))))"""
+    return _renamed(rows, _first_entries(configs, entries), key, result)
 
 
 def with_target_names(columns: DataFrame, configs: DataFrame) -> DataFrame:
@@ -74,9 +73,8 @@ def with_target_names(columns: DataFrame, configs: DataFrame) -> DataFrame:
 
 def with_traced_table(rows: DataFrame, configs: DataFrame) -> DataFrame:
     """Add ``traced_table``, the source name that ``target_table`` leads back to. It exposes clashing renames."""
-    entries = _rename_entries(configs).where("old_name IS NOT NULL AND new_name IS NOT NULL")
-    origins = aggregate(entries, ["db_name", "new_name"], name="min_by(old_name, entry_no)")
-    return _renamed(rows, origins, ["db_name", "target_table"], "traced_table")
+    entries = "transform(renames, (entry, place) -> struct(struct(entry.new_name) key, place, entry.old_name name))"
+    return _renamed(rows, _first_entries(configs, entries), ["db_name", "target_table"], "traced_table")
 
 
 def rename_frames(tables: Mapping[str, DataFrame], configs: DataFrame, db_name: str) -> dict[str, DataFrame]:
@@ -91,26 +89,16 @@ def rename_frames(tables: Mapping[str, DataFrame], configs: DataFrame, db_name:
     return renamed
 
 
-def _renamed(rows: DataFrame, renames: DataFrame, key: list[str], result: str) -> DataFrame:
-    found = lookup(rows, renames.withColumnRenamed("name", result), key)
-    return derive(found, **{result: f"coalesce({result}, {key[-1]})"})
-
-
-def _rename_entries(configs: DataFrame) -> DataFrame:
-    entries = configs.where("enable_extra_config").selectExpr("db_name", "posexplode(renames) AS (entry_no, entry)")
-    return entries.selectExpr("db_name", "entry_no", "entry.*")
+def _renamed(rows: DataFrame, renames: DataFrame, key: Sequence[str], result: str) -> DataFrame:
+    """Look up the last column of ``renames``. Without a match, or if it is null, the key's last name stays."""
+    found = lookup(rows, renames.withColumnRenamed(renames.columns[-1], result), key)
+    return derive(found, **{result: f"nvl2({key[-1]}, coalesce({result}, {key[-1]}), NULL)"})
 
 
-def _table_settings(configs: DataFrame) -> DataFrame:
-    """One row per table that a database's settings mention: ``included``, ``excluded`` and ``new_name``."""
-    included = configs.selectExpr("db_name", "explode(include_tables) AS table_name", "true AS included")
-    excluded = configs.selectExpr("db_name", "explode(exclude_tables) AS table_name", "true AS excluded")
-    renamed = _rename_entries(configs).where("new_name IS NOT NULL").withColumnRenamed("old_name", "table_name")
-    entries = included.unionByName(excluded, allowMissingColumns=True).unionByName(renamed, allowMissingColumns=True)
-    return aggregate(
-        entries,
-        TABLE_KEY,
-        included="bool_or(included)",
-        excluded="bool_or(excluded)",
-        new_name="min_by(new_name, entry_no)",
+def _first_entries(configs: DataFrame, entries: str) -> DataFrame:
+    """Unnest an array of ``key, place, name``, keeping each key's first name. Sorting the list saves a shuffle."""
+    lists = configs.where("enable_extra_config").selectExpr(
+        "db_name", f"sort_array(filter({entries}, entry -> entry.name IS NOT NULL)) AS entries"
     )
+    firsts = "filter(entries, (entry, place) -> NOT entry.key <=> get(entries, place - 1).key)"
+    return lists.selectExpr("db_name", f"inline({firsts})").select("db_name", "key.*", "name")

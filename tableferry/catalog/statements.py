@@ -15,7 +15,7 @@ from tableferry.catalog.indexes import index_specs
 from tableferry.catalog.model import TABLE_KEY, Catalog
 from tableferry.catalog.naming import selected_tables, with_target_column
 from tableferry.catalog.view_translation import translate_views
-from tableferry.frames import aggregate, derive, lookup, union_all
+from tableferry.frames import aggregate, derive, lookup, materialise, union_all
 from tableferry.functions import declarations
 from tableferry.functions.sql import literal, mapped
 from tableferry.functions.text import is_keyword, target_identifier, target_literal
@@ -84,8 +84,8 @@ def migration_script(
     ``table_name`` and ``object_name`` are source names.
     """
     configs = catalog.configs
-    tables = target_tables(configs, catalog.tables)
-    columns = target_columns(configs, tables, catalog.columns, type_map)
+    tables = materialise(target_tables(configs, catalog.tables), "target-tables")
+    columns = materialise(target_columns(configs, tables, catalog.columns, type_map), "target-columns")
     foreign_keys = foreign_key_specs(configs, catalog.columns, catalog.key_usage, catalog.ref_rules)
     views = translate_views(configs, catalog.tables).join(configs.where("migrate_only_data"), "db_name", "anti")
     add_identity = _filled("ALTER TABLE %s ALTER COLUMN %s ADD GENERATED BY DEFAULT AS IDENTITY;", _TABLE, _COLUMN)

@@ -1,56 +1,64 @@
 """Strict JSON validation (RFC 8259).
 
-Spark's own parsers don't fit: they overlook trailing text, or refuse repeated keys and very long numbers.
-Here the text is checked as a run of tokens and reduced to an outline, in which ``"`` stands for a string
-and ``0`` for any other value. Well-formed containers are then folded from the inside out.
-All repetitions are possessive, so that long texts neither backtrack nor deepen the stack.
+Spark's variant parser settles most texts quickly, but refuses some valid ones: repeated keys, very long
+numbers and very deep nesting. What it refuses is therefore checked against the grammar. The text must be
+a run of tokens, and is reduced to an outline in which ``"`` stands for a string and ``0`` for any other
+value. Well-formed containers are then folded from the inside out. All repetitions are possessive, so
+long texts neither backtrack nor deepen the stack.
 """
 
 from __future__ import annotations
 
 from tableferry.functions.sql import literal, mapped, matches
 
-_SPACE = r"[ \t\n\r]*+"
+INVALID = "invalid"
+
+_WHITE_SPACE = " \t\n\r"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _BARE_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?|true|false|null"
+_TOKENS = rf"(?:[{_WHITE_SPACE}\[\]{{}},:]++|{_STRING}|{_BARE_VALUE})*+"
+_INNERMOST_CONTAINER = r'\[(?:["0](?:,["0])*+)?\]|\{(?:":["0](?:,":["0])*+)?\}'
 
 # The kind of a valid value by its first character; all others are numbers.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
-INVALID = "invalid"
-
 
 def json_kind(text: str) -> str:
     """The kind of the outermost value (object, array, string, number, boolean, null), or ``invalid``."""
-    white_space = literal(" \t\n\r")
-    first_character = f"substring(trim(LEADING {white_space} FROM {text}), 1, 1)"
+    first_character = f"substring(trim(LEADING {literal(_WHITE_SPACE)} FROM {text}), 1, 1)"
     kind = f"coalesce({mapped(first_character, _KINDS)}, 'number')"
     return f"CASE WHEN {is_json(text)} THEN {kind} WHEN {text} IS NOT NULL THEN {literal(INVALID)} END"
 
 
 def is_json(text: str) -> str:
-    """Whether the text is exactly one JSON value. Unnested values, the usual case, take a single match."""
-    scalar = f"{_SPACE}(?:{_STRING}|{_BARE_VALUE}){_SPACE}"
-    unnested = f"{_SPACE}(?:{_container(_SPACE + _STRING + _SPACE, scalar)}){_SPACE}|{scalar}"
-    tokens = rf"(?:[ \t\n\r\[\]{{}},:]++|{_STRING}|{_BARE_VALUE})*+"
-    return f"({matches(text, unnested)} OR {matches(text, tokens)} AND {_folds_to_one_value(_outline(text))})"
+    """Whether the text is exactly one JSON value."""
+    return f"({_parses_to_its_end(text)} OR {matches(text, _TOKENS)} AND {_folds_to_one_value(_outline(text))})"
+
 
+def _parses_to_its_end(text: str) -> str:
+    """The parser ignores trailing text, so the value is put in an array, where its own hash must come next.
 
-def _container(key: str, value: str) -> str:
-    member = f"{key}:{value}"
-    return rf"\[(?:{value}(?:,{value})*+|{_SPACE})\]|\{{(?:{member}(?:,{member})*+|{_SPACE})\}}"
+    It also takes some other scripts' letters for the hex digits of an escape, and isn't asked where it might.
+    """
+    escape = literal(r"\u")
+    trusted = f"(NOT contains({text}, {escape}) OR octet_length({text}) = length({text}))"
+    marked = f"concat('[', {text}, ',', xxhash64({text}), ']')"
+    return f"{trusted} AND try_variant_get(try_parse_json({marked}), '$[1]', 'bigint') <=> xxhash64({text})"
 
 
 def _outline(text: str) -> str:
-    for pattern, mark in ((_STRING, '"'), (_BARE_VALUE, "0"), (r"[ \t\n\r]++", "")):
+    for pattern, mark in ((_STRING, '"'), (_BARE_VALUE, "0"), (f"[{_WHITE_SPACE}]++", "")):
         text = f"regexp_replace({text}, {literal(pattern)}, {literal(mark)})"
     return text
 
 
 def _folds_to_one_value(outline: str) -> str:
     """Fold once per opening bracket at most. An outline that stops shrinking is invalid and is emptied."""
-    innermost = literal(_container('"', '["0]'))
-    passes = f"array_repeat(0, regexp_count({outline}, {literal(r'[\[{]')}))"
-    fold = f"CASE WHEN length(rest) <= 1 THEN rest WHEN rest RLIKE {innermost}"
-    fold += f" THEN regexp_replace(rest, {innermost}, '0') ELSE '' END"
-    return f"aggregate({passes}, {outline}, (rest, pass) -> {fold}) = '0'"
+    innermost, opening_bracket = literal(_INNERMOST_CONTAINER), literal(r"[\[{]")
+    fold = f"""CASE
+        WHEN length(rest) <= 1 THEN rest
+        WHEN rest RLIKE {innermost} THEN regexp_replace(rest, {innermost}, '0')
+        ELSE ''
+    END"""
+    passes = f"array_repeat(0, regexp_count({outline}, {opening_bracket}))"
+    return f"""aggregate({passes}, {outline}, (rest, pass) -> {fold}) IN ('0', '"')"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tableferry.functions.sql import first_label, literal, matches
+from tableferry.functions.sql import first_label, matches
 
 MAX_DECIMAL_DIGITS = 38
 BYTES_PER_MEGABYTE = 1048576
@@ -57,9 +57,8 @@ def fixed_point_text(number: str, scale: int) -> str:
 
 def _spelled_out(magnitude: str, scale: int) -> str:
     """Write out a double that may exceed every decimal type, from the fewest digits that identify it."""
-    candidates = ", ".join(f"format_string('%.{digits - 1}e', double({magnitude}))" for digits in (15, 16, 17))
-    whole_digits = "(int(substring_index(form, 'e', -1)) + 1)"
-    digits = f"rpad(replace(substring_index(form, 'e', 1), '.', ''), {whole_digits} + {scale}, '0')"
-    point = literal("." if scale else "")
-    written = f"overlay({digits} PLACING {point} FROM {whole_digits} + 1 FOR 0)"
-    return f"transform(filter(array({candidates}), form -> double(form) = {magnitude}), form -> {written})[0]"
+    short, longer, longest = (f"format_string('%.{digits - 1}e', double({magnitude}))" for digits in (15, 16, 17))
+    form = f"CASE {magnitude} WHEN double({short}) THEN {short} WHEN double({longer}) THEN {longer} ELSE {longest} END"
+    whole_digits = f"int(substring_index({form}, 'e', -1)) + 1"
+    digits = f"rpad(replace(substring_index({form}, 'e', 1), '.', ''), {whole_digits} + {scale}, '0')"
+    return f"regexp_replace({digits}, '.{{{scale}}}$', '.$0')" if scale else digits

@@ -23,7 +23,7 @@ def zero_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_hazard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per text column, the values that loading would alter or that would tear unescaped text."""
-    tables = read_by_name(spark, data_dir, *paydesk.TABLE_NAMES, "documents", spread=True)
+    tables = read_by_name(spark, data_dir, *paydesk.TABLE_NAMES, "documents")
     return stack_tables({name: profiles.audit_text(rows) for name, rows in tables.items()})
 
 

@@ -16,7 +16,7 @@ from tableferry.sources.store import Workspace
 
 def export_copy_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each table of paydesk as a folder of bulk-load text, and return the lines of the files."""
-    tables, output = read_by_name(spark, data_dir, *paydesk.TABLE_NAMES, spread=True), Workspace(spark, output_dir)
+    tables, output = read_by_name(spark, data_dir, *paydesk.TABLE_NAMES), Workspace(spark, output_dir)
 
     def export(name: str) -> DataFrame:
         return CopyTextTable(spark, output.location(name)).replace(encode_rows(tables[name], paydesk.TABLES[name]))
@@ -26,7 +26,7 @@ def export_copy_text(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def copy_text_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write five columns of merchants as bulk-load text that keeps NULs, and read them back from the files."""
-    merchants = read_table(spark, data_dir, "merchants", spread=True)
+    merchants = read_table(spark, data_dir, "merchants")
     exported = merchants.select("merchant_id", "trade_name", "email", "site", "about")
     output = Workspace(spark, output_dir)
     files = CopyTextTable(spark, output.location("merchants"))

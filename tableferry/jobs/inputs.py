@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.sources.table_folder import TableFolder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One table. See ``TableFolder`` for ``spread``."""
-    return TableFolder(spark, data_dir, spread).read(name)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table."""
+    return TableFolder(spark, data_dir).read(name)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = False) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order of their names."""
-    return list(read_by_name(spark, data_dir, *names, spread=spread).values())
+    return list(read_by_name(spark, data_dir, *names).values())
 
 
-def read_by_name(spark: SparkSession, data_dir: str, *names: str, spread: bool = False) -> dict[str, DataFrame]:
+def read_by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several tables, by name."""
-    return TableFolder(spark, data_dir, spread).read_many(*names)
+    return TableFolder(spark, data_dir).read_many(*names)

@@ -24,14 +24,14 @@ def load_table(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Load payments into a typed target, quarantining the rows it would refuse, and return the target."""
     output = Workspace(spark, output_dir)
     target = output.table("tables", "payments")
-    payments = read_table(spark, data_dir, "payments", spread=True)
+    payments = read_table(spark, data_dir, "payments")
     load.load_table(payments, paydesk.PAYMENTS, target, output.table("quarantine", "payments"))
     return target.read()
 
 
 def migrate_data_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load payments by column position into a table defined like target_payments, and set its identity value."""
-    payments, preset = read_tables(spark, data_dir, "payments", "target_payments", spread=True)
+    payments, preset = read_tables(spark, data_dir, "payments", "target_payments")
     output = Workspace(spark, output_dir)
     target = output.table("tables", "payments")
     target.create(preset.schema)
@@ -41,7 +41,7 @@ def migrate_data_only(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def quarantine_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split each table of paydesk into good and refused rows, and list the refused ones with all their reasons."""
-    tables, output = paydesk.read_as_catalogued(spark, data_dir, spread=True), Workspace(spark, output_dir)
+    tables, output = paydesk.read_as_catalogued(spark, data_dir), Workspace(spark, output_dir)
 
     def split(table: TableSpec) -> DataFrame:
         quarantine = output.table("quarantine", table.name)

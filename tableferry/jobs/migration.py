@@ -28,7 +28,7 @@ ACTIVE_TOTALS_VIEWS = {
 def migrate_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate paydesk in full, steered by its configuration and catalog, and report on each table."""
     catalog = Catalog.from_folder(TableFolder(spark, data_dir))
-    source, target = TableFolder(spark, data_dir, spread=True), Workspace(spark, output_dir)
+    source, target = TableFolder(spark, data_dir), Workspace(spark, output_dir)
     return Migration(catalog, paydesk.DB_NAME, source, target, MigrationOptions(only=paydesk.TABLE_NAMES)).run()
 
 

@@ -102,9 +102,7 @@ ROW_KEYS = {
 }
 
 
-def read_as_catalogued(
-    spark: SparkSession, data_dir: str, with_keys: bool = False, spread: bool = False
-) -> dict[TableSpec, DataFrame]:
+def read_as_catalogued(spark: SparkSession, data_dir: str, with_keys: bool = False) -> dict[TableSpec, DataFrame]:
     """The rows of the three tables, each under its declarations as the folder's catalog gives them."""
 
     def describe() -> dict[str, TableSpec]:
@@ -112,5 +110,5 @@ def read_as_catalogued(
         frames = (of_database(frame, DB_NAME) for frame in read_tables(spark, data_dir, *names))
         return describe_tables(*frames, only=TABLE_NAMES)
 
-    specs, rows = run_together(spark, describe, lambda: read_by_name(spark, data_dir, *TABLE_NAMES, spread=spread))
+    specs, rows = run_together(spark, describe, lambda: read_by_name(spark, data_dir, *TABLE_NAMES))
     return {specs[name]: rows[name] for name in TABLE_NAMES}

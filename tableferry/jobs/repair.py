@@ -21,7 +21,7 @@ IDS_PER_RANGE = 1000
 
 def decode_binary_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the target's hex text back into bytes, exactly once."""
-    loaded = read_table(spark, data_dir, "target_payments", spread=True)
+    loaded = read_table(spark, data_dir, "target_payments")
     target = Workspace(spark, output_dir).working_copy(loaded, "tables", "payments")
     return merge.decode_binary_columns(target).selectExpr("id", "token", "token_outcome AS outcome")
 
@@ -38,7 +38,7 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_partial_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Finish the interrupted load by appending the rows whose ids the target lacks."""
-    payments, loaded = read_tables(spark, data_dir, "payments", "target_payments", spread=True)
+    payments, loaded = read_tables(spark, data_dir, "payments", "target_payments")
     output = Workspace(spark, output_dir)
     target = output.working_copy(loaded, "tables", "payments")
     before = target.read()
@@ -58,6 +58,6 @@ def repair_target(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """What the target should hold, and what it holds once its bytes are decoded."""
-    payments, loaded = read_tables(spark, data_dir, "payments", "target_payments", spread=True)
+    payments, loaded = read_tables(spark, data_dir, "payments", "target_payments")
     source = Conversion(payments, paydesk.PAYMENTS, preset=loaded.schema).accepted()
     return source, values.decode_hex_columns(loaded).select(*loaded.columns)

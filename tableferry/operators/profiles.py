@@ -12,7 +12,7 @@ from tableferry.functions import temporal
 from tableferry.functions.copy_text import NULL_MARKER
 from tableferry.functions.numbers import megabytes
 from tableferry.functions.sql import any_of, literal, quoted
-from tableferry.functions.text import NUL, strip_nul
+from tableferry.functions.text import NUL, contains_any, strip_nul
 from tableferry.operators.conform import columns_of_type
 
 # The bytes that a value of a fixed-width type counts for; other such types count 8.
@@ -144,18 +144,13 @@ def audit_text(rows: DataFrame) -> DataFrame:
 
 def _text_hazards(column: str) -> list[str]:
     value = quoted(column)
-
-    def holding(characters: str) -> str:
-        return f"count_if({any_of(f'contains({value}, {literal(character)})' for character in characters)})"
-
     beyond_three_bytes = literal(r"\A[\x{0}-\x{FFFF}]*+.")
     return [
         literal(column),
         f"count({value})",
         f"count_if(contains({value}, {NUL}))",
         f"coalesce(sum(octet_length({value}) - octet_length({strip_nul(value)})), 0)",
-        holding("\\"),
-        holding("\t\n\r"),
+        *(f"count_if({contains_any(value, characters)})" for characters in ("\\", "\t\n\r")),
         f"count_if({value} = {literal(NULL_MARKER)})",
         f"count_if(octet_length({value}) - length({value}) >= 3 AND {value} RLIKE {beyond_three_bytes})",
     ]

@@ -1,7 +1,7 @@
 """Move a whole database: structure, rows, constraints, foreign keys and views, restartably.
 
 The target folder holds ``tables/<schema>/<table>``, ``quarantine/<source table>``, and under ``control``
-the ledger, the work list, the SQL script, the verdicts on all constraints, the failed views and the reports.
+the ledger, the work list, the verdicts on all constraints, the failed views and the reports.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
 from typing import Any, Protocol
 
@@ -77,7 +77,8 @@ class Migration:
         """The selected tables, keys and views. The catalog is read only if there is work that needs them."""
         with self._describing:
             if self._database is None:
-                self._database = describe_database(self.catalog, self.db_name, self.options.only, self.options.type_map)
+                maps = self.options.type_map, self.options.index_map
+                self._database = describe_database(self.catalog, self.db_name, self.options.only, *maps)
             return self._database
 
     def target_table(self, target_name: str) -> StoredTable:
@@ -93,8 +94,14 @@ class Migration:
         table, but the run then ends with an error before the stages that need all of them.
         """
         ledger = self.begin_run()
-        write_script = partial(ledger.run_step, "script", None, self._write_script)
-        run_together(self.spark, write_script, partial(self._run_stages, ledger))
+        ledger.run_step("structure", None, self._build_structure)
+        names = [item.table_name for item in self._work_items]
+        errors = map_together(self.spark, partial(self._move_table, ledger), names, self.options.parallel_tables)
+        if failed := {name: error for name, error in errors.items() if error}:
+            raise MigrationError(f"{self.db_name} is incomplete; run it again once these tables can load: {failed}")
+        if not self._work_list.properties["data_only"]:
+            ledger.run_step("foreign_keys", None, self._judge_foreign_keys)
+            ledger.run_step("views", None, self._create_views)
         ledger.run_step("report", None, self._write_reports)
         return self.target.table("control", "report").read()
 
@@ -109,8 +116,8 @@ class Migration:
     def script(self) -> DataFrame:
         """The statements for the target database, each ``accepted`` unless the loaded rows refuse it."""
         refused = self.target.table("control", "verdicts").read().where("NOT accepted").drop("violations").distinct()
-        judged = lookup(self.target.table("control", "script").read(), refused, ["table_name", "kind", "object_name"])
-        return derive(judged, accepted="accepted IS NULL")
+        script = migration_script(self.catalog, self.options.type_map, self.options.index_map)
+        return derive(lookup(script, refused, ["table_name", "kind", "object_name"]), accepted="accepted IS NULL")
 
     def session_with_tables(self) -> SparkSession:
         """A new session in which the loaded tables are views under their source names, as definitions use them."""
@@ -120,24 +127,10 @@ class Migration:
             _under_source_names(loaded, table).createOrReplaceTempView(quoted(table.name))
         return session
 
-    def _run_stages(self, ledger: Ledger) -> None:
-        ledger.run_step("structure", None, self._build_structure)
-        names = [item.table_name for item in self._work_items]
-        errors = map_together(self.spark, partial(self._move_table, ledger), names, self.options.parallel_tables)
-        if failed := {name: error for name, error in errors.items() if error}:
-            raise MigrationError(f"{self.db_name} is incomplete; run it again once these tables can load: {failed}")
-        if not self._work_list.properties["data_only"]:
-            ledger.run_step("foreign_keys", None, self._judge_foreign_keys)
-            ledger.run_step("views", None, self._create_views)
-
     @cached_property
     def _work_items(self) -> list[Row]:
         return sorted(read_work(self._work_list).select("id", "table_name", "target_table").collect())
 
-    def _write_script(self) -> None:
-        script = migration_script(self.catalog, self.options.type_map, self.options.index_map)
-        self.target.table("control", "script").replace(script)
-
     def _build_structure(self) -> None:
         database, catalog = self.database, self.catalog
         if len({table.target_name for table in database.tables}) < len(database.tables):
@@ -192,7 +185,7 @@ class Migration:
         # The quarantine has taken every row that breaks an enum or a not-null constraint.
         verdicts = [(check.kind, check.column, 0) for check in declared if check not in keys]
         verdicts.extend((row.kind, row.constraint_name, row.violations) for row in judged)
-        target.set_properties(constraints=verdicts)
+        target.set_properties(constraints=verdicts, indexes=[asdict(index) for index in table.indexes])
 
     def _judge_foreign_keys(self) -> None:
         stored = {table.target_name: self.target_table(table.target_name) for table in self.database.tables}

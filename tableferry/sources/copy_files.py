@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 
 from tableferry.functions import copy_text, numbers, temporal
 from tableferry.functions.sql import aliased, any_of, computed_once, first_label, literal, quoted
-from tableferry.functions.text import strip_nul
 from tableferry.sources.store import StoredTable
 from tableferry.specs import ColumnSpec, TableSpec
 
@@ -52,7 +51,7 @@ def _field(column: ColumnSpec, stored: T.DataType, keep_nul: bool) -> str:
         case T.NumericType():
             return numbers.plain_text(value)
     text = f"string({value})"
-    escaped = copy_text.escape(text if keep_nul else strip_nul(text))
+    escaped = copy_text.escape(text, keep_nul)
     if declaration.value_class == "datetime":
         return f"if({temporal.is_zero_date(text)}, {literal(temporal.MINUS_INFINITY)}, {escaped})"
     return escaped

@@ -11,22 +11,12 @@ from tableferry.sources.files import Folder, without_wildcards
 
 SUFFIX = ".parquet"
 
-# Spark gives a scan one task for every 4 MB at most, and decoding that much compressed text keeps a core
-# busy for seconds. Smaller tables are therefore dealt out in shares of this size for costly row work.
-_SCAN_TASK_BYTES = 4 * 1024 * 1024
-_SHARE_BYTES = 256 * 1024
-
 
 class TableFolder:
-    """Tables stored as ``<name>.parquet``, or as a folder ``<name>`` of Parquet files.
-
-    Jobs that do much work per row ask for ``spread``, which shuffles a table that is too small for its scan
-    to occupy the cores. Larger tables are never shuffled.
-    """
+    """Tables stored as ``<name>.parquet``, or as a folder ``<name>`` of Parquet files."""
 
-    def __init__(self, spark: SparkSession, path: str, spread: bool = False) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._spread = spread
         self._folder = Folder(spark, path)
 
     @cached_property
@@ -40,12 +30,7 @@ class TableFolder:
         return self._folder.size(self._entry(name))
 
     def read(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(without_wildcards(f"{self._folder.path}/{self._entry(name)}"))
-        if not self._spread:
-            return rows
-        size, cores = self.stored_bytes(name), self.spark.sparkContext.defaultParallelism
-        shares = min(cores, size // _SHARE_BYTES)
-        return rows.repartition(shares) if shares > 1 and size < cores * _SCAN_TASK_BYTES else rows
+        return self.spark.read.parquet(without_wildcards(f"{self._folder.path}/{self._entry(name)}"))
 
     def read_many(self, *names: str) -> dict[str, DataFrame]:
         """Open several tables, reading their schemas side by side."""

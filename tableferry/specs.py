@@ -44,6 +44,16 @@ class KeySpec:
     prefix_lengths: Mapping[str, int] = field(default_factory=dict, hash=False)
 
 
+@dataclass(frozen=True)
+class IndexSpec:
+    """An index as the target is to have it. ``name`` is the source's; the columns are target names."""
+
+    name: str
+    target_name: str | None
+    method: str
+    columns: tuple[str | None, ...]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A source table as declared. Its keys are given in source column names."""
@@ -51,6 +61,7 @@ class TableSpec:
     name: str
     columns: tuple[ColumnSpec, ...] = ()
     keys: tuple[KeySpec, ...] = ()
+    indexes: tuple[IndexSpec, ...] = ()
     comment: str | None = None
     renamed_to: str | None = None
 
