@@ -16,9 +16,20 @@ from tableferry.frames import derive, local_rows, lookup
 
 
 def select_relations(configs: DataFrame, tables: DataFrame) -> DataFrame:
-    """The tables and views that the include and exclude lists select; exclusion wins.
+    """The tables and views among :func:`selected_rows`. Views keep their names."""
+    selected = selected_rows(tables.where(f"{BASE_TABLE} OR {VIEW}"), configs)
+    return derive(selected, target_table=f"if({VIEW}, table_name, target_table)")
 
-    Adds ``target_schema``, ``target_table`` and ``data_only``. Views keep their names.
+
+def selected_tables(configs: DataFrame, tables: DataFrame) -> DataFrame:
+    """The base tables among :func:`selected_rows`."""
+    return selected_rows(tables.where(BASE_TABLE), configs)
+
+
+def selected_rows(rows: DataFrame, configs: DataFrame) -> DataFrame:
+    """The catalog rows whose relation the include and exclude lists select; exclusion wins.
+
+    Adds ``target_schema``, ``data_only`` and ``target_table``.
     """
     settings = configs.selectExpr(
         "db_name",
@@ -29,16 +40,10 @@ def select_relations(configs: DataFrame, tables: DataFrame) -> DataFrame:
     # A database without an include list names the tables that stay. One with a list names those that move.
     excluded = "coalesce(exclude_tables, array())"
     named = f"if(size(include_tables) > 0, array_except(include_tables, {excluded}), array_distinct({excluded}))"
-    relations = lookup(tables.where(f"{BASE_TABLE} OR {VIEW}"), settings, ["db_name"], "inner")
-    listed = lookup(relations, configs.selectExpr("db_name", f"explode({named})", "true AS listed"), TABLE_KEY)
-    selected = with_target_table(listed.where("has_include_list = (listed IS NOT NULL)"), configs)
-    target_table = f"if({VIEW}, table_name, target_table) AS target_table"
-    return selected.selectExpr(*tables.columns, "target_schema", target_table, "data_only")
-
-
-def selected_tables(configs: DataFrame, tables: DataFrame) -> DataFrame:
-    """The base tables among :func:`select_relations`."""
-    return select_relations(configs, tables.where(BASE_TABLE))
+    names = configs.selectExpr("db_name", f"explode({named})", "true AS listed")
+    listed = lookup(lookup(rows, settings, ["db_name"], "inner"), names, TABLE_KEY)
+    selected = listed.where("has_include_list = (listed IS NOT NULL)").drop("has_include_list", "listed")
+    return with_target_table(selected, configs)
 
 
 def with_target_schema(rows: DataFrame, configs: DataFrame, database: str = "db_name") -> DataFrame:

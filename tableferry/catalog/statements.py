@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from tableferry.catalog.columns import identity_specs, with_target_default, with_target_type
 from tableferry.catalog.foreign_keys import foreign_key_specs
 from tableferry.catalog.indexes import index_specs
-from tableferry.catalog.model import TABLE_KEY, Catalog
-from tableferry.catalog.naming import selected_tables, with_target_column
+from tableferry.catalog.model import BASE_TABLE, TABLE_KEY, Catalog
+from tableferry.catalog.naming import selected_rows, selected_tables, with_target_column
 from tableferry.catalog.view_translation import translate_views
+from tableferry.concurrency import run_together
 from tableferry.frames import aggregate, derive, lookup, materialise, union_all
 from tableferry.functions import declarations
 from tableferry.functions.sql import literal, mapped
@@ -39,7 +40,7 @@ def target_columns(
     configs: DataFrame, tables: DataFrame, columns: DataFrame, type_map: TypeMap = DEFAULT_TYPE_MAP
 ) -> DataFrame:
     """The columns of :func:`target_tables`, with their target names and types."""
-    return with_target_type(with_target_column(_of_tables(columns, tables), configs), type_map)
+    return with_target_type(with_target_column(_of_target_tables(columns, configs, tables), configs), type_map)
 
 
 def table_definitions(columns: DataFrame) -> DataFrame:
@@ -83,20 +84,21 @@ def migration_script(
     A database's statements run in the order of ``step``; views also need their creation order.
     ``table_name`` and ``object_name`` are source names.
     """
-    configs = catalog.configs
-    tables = materialise(target_tables(configs, catalog.tables), "target-tables")
-    columns = materialise(target_columns(configs, tables, catalog.columns, type_map), "target-columns")
-    foreign_keys = foreign_key_specs(configs, catalog.columns, catalog.key_usage, catalog.ref_rules)
-    views = translate_views(configs, catalog.tables).join(configs.where("migrate_only_data"), "db_name", "anti")
-    add_identity = _filled("ALTER TABLE %s ALTER COLUMN %s ADD GENERATED BY DEFAULT AS IDENTITY;", _TABLE, _COLUMN)
+    configs, tables, declared, indexes, key_usage, ref_rules = catalog
+    built, columns = run_together(
+        configs.sparkSession,
+        lambda: materialise(target_tables(configs, tables), "target-tables"),
+        lambda: materialise(target_columns(configs, tables, declared, type_map), "target-columns"),
+    )
+    views = translate_views(configs, tables).join(configs.where("migrate_only_data"), "db_name", "anti")
     return union_all(
         [
             structure_statements(table_definitions(columns)),
             _column_constraints(columns),
-            _statements(_of_tables(identity_specs(configs, catalog.columns), tables), "column_name", identity=add_identity),
-            _indexes(_of_tables(index_specs(configs, catalog.indexes, index_map), tables)),
-            _statements(comment_statements(tables, columns), "column_name", comment="comment_sql"),
-            _foreign_keys(foreign_keys, tables),
+            _identities(_of_target_tables(identity_specs(configs, declared), configs, tables)),
+            _indexes(_of_target_tables(index_specs(configs, indexes, index_map), configs, tables)),
+            _statements(comment_statements(built, columns), "column_name", comment="comment_sql"),
+            _foreign_keys(foreign_key_specs(configs, declared, key_usage, ref_rules), built),
             _statements(views.withColumnRenamed("view_name", "table_name"), "table_name", view="view_sql"),
         ]
     )
@@ -116,6 +118,11 @@ def _column_constraints(columns: DataFrame) -> DataFrame:
     )
 
 
+def _identities(specs: DataFrame) -> DataFrame:
+    add = _filled("ALTER TABLE %s ALTER COLUMN %s ADD GENERATED BY DEFAULT AS IDENTITY;", _TABLE, _COLUMN)
+    return _statements(specs, "column_name", identity=add)
+
+
 def _indexes(specs: DataFrame) -> DataFrame:
     column = target_identifier("part.target_column")
     indexed = f"""CASE
@@ -157,9 +164,10 @@ def _foreign_keys(specs: DataFrame, tables: DataFrame) -> DataFrame:
     return _statements(named, "constraint_name", foreign_key=add)
 
 
-def _of_tables(rows: DataFrame, tables: DataFrame) -> DataFrame:
+def _of_target_tables(rows: DataFrame, configs: DataFrame, tables: DataFrame) -> DataFrame:
     """Keep the rows that belong to :func:`target_tables`, and give them its target schema and name."""
-    return rows.drop("target_table").join(tables.select(*TABLE_KEY, "target_schema", "target_table"), TABLE_KEY)
+    of_base_tables = rows.drop("target_table").join(tables.where(BASE_TABLE), TABLE_KEY, "semi")
+    return selected_rows(of_base_tables, configs).where("NOT data_only")
 
 
 def _filled(template: str, *values: str) -> str:

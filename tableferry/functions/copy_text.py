@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from tableferry.functions import binary, temporal
 from tableferry.functions.sql import literal, matches
-from tableferry.functions.text import contains_any, is_keyword, replace_each
+from tableferry.functions.text import is_keyword, replace_each
 
 FIELD_SEPARATOR = "\t"
 LINE_END = "\n"
@@ -24,8 +24,7 @@ _FLOAT_TEXT = r"-?(?:\d++(?:\.\d++)?(?:[eE][-+]?\d++)?|Infinity)|NaN"
 
 def escape(text: str, keep_nul: bool = False) -> str:
     """Escape backslashes and the control characters that would tear a line, and drop NUL characters."""
-    replacements = ESCAPES if keep_nul else {**ESCAPES, "\0": ""}
-    return f"if({contains_any(text, replacements)}, {replace_each(text, replacements.items())}, {text})"
+    return replace_each(text, (ESCAPES if keep_nul else {**ESCAPES, "\0": ""}).items())
 
 
 def mark_null(field: str) -> str:

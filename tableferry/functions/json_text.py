@@ -32,18 +32,19 @@ def json_kind(text: str) -> str:
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value."""
-    return f"({_parses_to_its_end(text)} OR {matches(text, _TOKENS)} AND {_folds_to_one_value(_outline(text))})"
+    return f"({is_plain_json(text)} OR {matches(text, _TOKENS)} AND {_folds_to_one_value(_outline(text))})"
 
 
-def _parses_to_its_end(text: str) -> str:
-    """The parser ignores trailing text, so the value is put in an array, where its own hash must come next.
+def is_plain_json(text: str) -> str:
+    """Whether the variant parser vouches for the text. Some valid texts fail this test, but no invalid one passes.
 
+    The parser ignores trailing text, so the value is put in an array, where its own hash must come next.
     It also takes some other scripts' letters for the hex digits of an escape, and isn't asked where it might.
     """
     escape = literal(r"\u")
     trusted = f"(NOT contains({text}, {escape}) OR octet_length({text}) = length({text}))"
     marked = f"concat('[', {text}, ',', xxhash64({text}), ']')"
-    return f"{trusted} AND try_variant_get(try_parse_json({marked}), '$[1]', 'bigint') <=> xxhash64({text})"
+    return f"({trusted} AND try_variant_get(try_parse_json({marked}), '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
 def _outline(text: str) -> str:

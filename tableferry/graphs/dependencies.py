@@ -24,7 +24,7 @@ def dependency_order(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -
     Nodes that reach each other form a group, named after the smallest. A group's level is 0 if it needs
     nothing outside itself, and otherwise one more than the highest level that it needs.
     """
-    return _solve(edges.toDF("graph", "source", "target"), _order_in_tasks, large.dependency_order, task_edge_limit)
+    return _solve(edges.toDF("graph", "source", "target"), large.dependency_order, task_edge_limit)
 
 
 def connected_groups(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
@@ -32,32 +32,25 @@ def connected_groups(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -
     both_ways = edges.toDF("graph", "one", "other").selectExpr(
         "graph", "stack(2, one, other, other, one) AS (source, target)"
     )
-    return materialise(_solve(both_ways, _group_in_tasks, large.connected_groups, task_edge_limit), "groups")
+    groups = _solve(both_ways, large.connected_groups, task_edge_limit)
+    return materialise(groups.select("graph", "node", "group_name"), "groups")
 
 
-def _solve(
-    edges: DataFrame,
-    in_tasks: Callable[[DataFrame], DataFrame],
-    across_cluster: Callable[[DataFrame], DataFrame],
-    limit: int,
-) -> DataFrame:
+def _solve(edges: DataFrame, across_cluster: Callable[[DataFrame], DataFrame], limit: int) -> DataFrame:
     edges, total = materialise_measuring(edges, "edges", edges="count(*)")
+    tasks = 1 + total["edges"] // TASK_EDGE_LIMIT
     if total["edges"] <= limit:
-        return in_tasks(edges)
+        return _order_in_tasks(edges, tasks)
     sizes = aggregate(edges, ["graph"], edges="count(*)")
     oversized, found = materialise_measuring(sizes.where(f"edges > {limit}"), "large-graphs", graphs="count(*)")
     if not found["graphs"]:
-        return in_tasks(edges)
-    return in_tasks(lookup(edges, oversized, ["graph"], "anti")).unionByName(
-        across_cluster(materialise(lookup(edges, oversized, ["graph"], "semi"), "large-edges"))
-    )
+        return _order_in_tasks(edges, tasks)
+    of_large = across_cluster(materialise(lookup(edges, oversized, ["graph"], "semi"), "large-edges"))
+    of_small = _order_in_tasks(lookup(edges, oversized, ["graph"], "anti"), tasks)
+    return of_small.unionByName(of_large, allowMissingColumns=True)
 
 
-def _order_in_tasks(edges: DataFrame) -> DataFrame:
-    graphs = aggregate(edges, ["graph"], edges="collect_list(struct(source, target))")
+def _order_in_tasks(edges: DataFrame, tasks: int) -> DataFrame:
+    graphs = aggregate(edges.repartition(tasks, "graph"), ["graph"], edges="collect_list(struct(source, target))")
     lists = graphs.selectExpr("graph", "edges.source", "edges.target")
     return lists.mapInArrow(small.order_batches, from_arrow_schema(small.ORDER_SCHEMA))
-
-
-def _group_in_tasks(edges: DataFrame) -> DataFrame:
-    return _order_in_tasks(edges).select("graph", "node", "group_name")

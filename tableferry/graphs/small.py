@@ -27,8 +27,9 @@ ORDER_SCHEMA = pa.schema(
 def order_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``graph, sources, targets`` into rows of ``ORDER_SCHEMA``."""
     for batch in batches:
-        for graph, sources, targets in zip(*batch.columns):
-            placed = [(graph.as_py(), *row) for row in order_graph(zip(sources.as_py(), targets.as_py()))]
+        graphs = zip(*(column.to_pylist() for column in batch.columns))
+        placed = [(graph, *row) for graph, sources, targets in graphs for row in order_graph(zip(sources, targets))]
+        if placed:
             yield pa.record_batch(list(zip(*placed)), schema=ORDER_SCHEMA)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
 from tableferry.frames import stack_tables
-from tableferry.functions import geometry, json_text
+from tableferry.functions import geometry
 from tableferry.jobs import paydesk
 from tableferry.jobs.inputs import read_by_name, read_table
 from tableferry.operators import profiles, values
@@ -49,10 +49,8 @@ def split_set_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_json_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell what a strict JSON type finds in each payment's details, and quarantine the rows it would refuse."""
     payments = read_table(spark, data_dir, "payments").where("details IS NOT NULL")
-    classified = values.classify_json(payments, "details")
-    invalid = classified.where(f"json_kind = '{json_text.INVALID}'")
-    Workspace(spark, output_dir).table("quarantine", "payments").replace(invalid)
-    return classified.select("payment_id", "json_kind")
+    Workspace(spark, output_dir).table("quarantine", "payments").replace(values.invalid_json(payments, "details"))
+    return values.classify_json(payments, "details").select("payment_id", "json_kind")
 
 
 def geometry_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,9 +114,11 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str, output_dir: str | No
     tables, output = read_by_name(spark, data_dir, *paydesk.TABLE_NAMES), Workspace(spark, output_dir)
 
     def find(key: ForeignKey) -> DataFrame:
-        orphans = output.table("orphans", key.name).replace(references.orphan_rows(tables, key))
+        missing = output.table("missing_keys", key.name).replace(references.missing_keys(tables, key))
+        _, orphans = references.split_orphans(tables[key.child], key, missing)
+        output.table("orphans", key.name).replace(orphans)
         second = "key_2" if len(key.child_columns) > 1 else "NULL"
-        return references.missing_keys(orphans, key).selectExpr("key_1", f"bigint({second}) AS key_2", "orphan_rows")
+        return missing.selectExpr("key_1", f"bigint({second}) AS key_2", "orphan_rows")
 
     found = map_together(spark, find, paydesk.FOREIGN_KEYS)
     return stack_tables({key.name: missing for key, missing in found.items()}, label="reference_name")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.concurrency import map_together
-from tableferry.frames import aggregate, stack_tables
+from tableferry.frames import aggregate, lookup, stack_tables
 from tableferry.jobs import paydesk
 from tableferry.jobs.inputs import read_table
 from tableferry.operators import postings
@@ -54,6 +54,7 @@ def text_postings(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     def index(name: str) -> DataFrame:
         found = postings.word_postings(read_table(spark, data_dir, name), *INDEXED_TEXTS[name])
-        return postings.with_row_frequency(output.table("postings", name).replace(found))
+        stored = output.table("postings", name).replace(found)
+        return lookup(stored, output.table("vocabulary", name).replace(postings.vocabulary(stored)), ["word"])
 
     return stack_tables(map_together(spark, index, INDEXED_TEXTS))

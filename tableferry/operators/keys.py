@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tableferry.frames import aggregate, derive, lookup, union_all
+from tableferry.frames import aggregate, derive, lookup, materialise
 from tableferry.functions.sql import aliased, all_filled, name_list, quoted
 from tableferry.specs import KeySpec
 
@@ -28,9 +28,7 @@ def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The keys are found from the key columns alone, so that only their rows are compared whole.
     """
-    counts = aggregate(rows, key, _rows="count(*)")
-    offending = counts.where(f"_rows > 1 OR NOT {all_filled(key)}").drop("_rows")
-    versions = aggregate(lookup(rows, offending, key, "semi"), rows.columns, _copies="count(*)")
+    versions = aggregate(lookup(rows, _offending_keys(rows, key), key, "semi"), rows.columns, _copies="count(*)")
     return aggregate(versions, key, row_count="sum(_copies)", versions="count(*)").selectExpr(
         *map(quoted, key), f"if({all_filled(key)}, 'duplicate', 'null_key') AS problem", "row_count", "versions"
     )
@@ -74,17 +72,25 @@ class Deduplicated(NamedTuple):
 
 
 def deduplicate(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Deduplicated:
-    """Keep the greatest row of each key, by ``order`` and then by the remaining columns."""
+    """Keep the greatest row of each key, by ``order`` and then by the remaining columns.
+
+    Only the rows of shared keys are ranked. While such keys are few, the other rows are not even shuffled.
+    """
     order = [*order, *(name for name in rows.columns if name not in (*key, *order))]
-    keyed = rows.where(all_filled(key))
-    shared_keys = aggregate(keyed, key, _rows="count(*)").where("_rows > 1").drop("_rows")
-    set_aside = union_all(
-        [
-            rows.where(f"NOT {all_filled(key)}").selectExpr("*", "'null_key' AS reason"),
-            _all_but_greatest(lookup(keyed, shared_keys, key, "semi"), key, order).selectExpr("*", "'duplicate' reason"),
-        ]
+    offending = _offending_keys(rows, key)
+    sound = lookup(rows, offending, key, "anti").selectExpr("*", "0L AS dropped_rows")
+    rivals = lookup(rows.where(all_filled(key)), offending, key, "semi")
+    return Deduplicated(
+        kept=sound.unionByName(greatest_per_key(rivals, key, order, dropped_rows="count(*) - 1")),
+        set_aside=derive(_all_but_greatest(rivals, key, order), reason="'duplicate'").unionByName(
+            derive(rows.where(f"NOT {all_filled(key)}"), reason="'null_key'")
+        ),
     )
-    return Deduplicated(greatest_per_key(keyed, key, order, dropped_rows="count(*) - 1"), set_aside)
+
+
+def _offending_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    counts = aggregate(rows, key, _rows="count(*)")
+    return materialise(counts.where(f"_rows > 1 OR NOT {all_filled(key)}").drop("_rows"), "offending-keys")
 
 
 def _all_but_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

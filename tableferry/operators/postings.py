@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, derive, lookup
+from tableferry.frames import aggregate, derive
 from tableferry.functions.sql import quoted
 from tableferry.functions.text import words
 
@@ -21,6 +21,6 @@ def word_postings(rows: DataFrame, row_id: str, column: str) -> DataFrame:
     return aggregate(derive(found, word="lower(word)"), ["word", "row_id"], occurrences="count(*)")
 
 
-def with_row_frequency(postings: DataFrame) -> DataFrame:
-    """Add ``row_frequency``, the number of rows that hold the word."""
-    return lookup(postings, aggregate(postings, ["word"], row_frequency="count(*)"), ["word"])
+def vocabulary(postings: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``row_frequency``, the number of rows that hold it."""
+    return aggregate(postings, ["word"], row_frequency="count(*)")

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tableferry.frames import aggregate, derive, lookup, summary_rows
+from tableferry.frames import aggregate, derive, summary_rows
 from tableferry.functions import temporal
 from tableferry.functions.copy_text import NULL_MARKER
 from tableferry.functions.numbers import megabytes
-from tableferry.functions.sql import any_of, literal, quoted
+from tableferry.functions.sql import array_of, is_in, literal, quoted
 from tableferry.functions.text import NUL, contains_any, strip_nul
 from tableferry.operators.conform import columns_of_type
 
@@ -23,8 +23,6 @@ DATE_VERDICTS = ("null", "valid", "zero", "half_zero", "impossible", "malformed"
 
 # 2**15 registers give distinct counts a standard error of 0.6%.
 _SKETCH_LOG_REGISTERS = 15
-# Quantiles of sizes are off by at most 1/5000 of the values.
-_QUANTILE_ACCURACY = 5000
 # Counts of frequent keys are off by at most 0.04% of the values.
 _TRACKED_KEYS = 10_000
 
@@ -49,51 +47,67 @@ def _value_bytes(column: T.StructField) -> str:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Exact counts and extremes of every column. All distinct counts share one shuffle of (column, value) pairs."""
-    schema = """column_name string, row_count bigint, null_count bigint,
-        min_number double, max_number double, min_text string, max_text string, max_length bigint"""
-    totals = summary_rows(rows, map(_column_totals, rows.schema), schema)
+    """Exact counts and extremes of every column, from one scan and one shuffle of each column's distinct values."""
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
     floating = columns_of_type(rows, T.FloatType, T.DoubleType)
     texts = ", ".join(f"string({quoted(name)}{' + 0D' if name in floating else ''})" for name in rows.columns)
-    values = rows.selectExpr(f"posexplode(array({texts})) AS (place, value)").where("value IS NOT NULL").distinct()
-    names = ", ".join(map(literal, rows.columns))
-    counts = aggregate(values, ["place"], found="count(*)").selectExpr(f"elt(place + 1, {names})", "found")
-    return lookup(totals, counts, ["column_name"]).selectExpr(
-        *totals.columns[:3], "coalesce(found, 0) AS distinct_count", *totals.columns[3:]
+    cells = rows.selectExpr(f"posexplode(array({texts})) AS (place, value)")
+    values = _with_every_column(aggregate(cells, ["place", "value"], holders="count(*)"), rows.columns)
+
+    def where(types: type[T.DataType], result: str) -> str:
+        places = (rows.columns.index(name) for name in columns_of_type(rows, types))
+        return f"if({is_in('place', places)}, {result}, NULL)"
+
+    number, text = where(T.NumericType, "nanvl(double(value), NULL)"), where(T.StringType, "value")
+    totals = aggregate(
+        derive(values, number=number, text=text, size=where(T.BinaryType, "octet_length(value)")),
+        ["place"],
+        row_count="sum(holders)",
+        null_count="sum(holders) FILTER (WHERE value IS NULL)",
+        distinct_count="count(value)",
+        min_number="min(number)",
+        max_number="max(number)",
+        min_text="min(text)",
+        max_text="max(text)",
+        max_length="bigint(max(coalesce(length(text), size)))",
     )
-
-
-def _column_totals(column: T.StructField) -> list[str]:
-    value, stored = quoted(column.name), column.dataType
-    numbers = texts = ["NULL", "NULL"]
-    if isinstance(stored, T.NumericType):
-        numbers = [f"{extreme}(nanvl(double({value}), NULL))" for extreme in ("min", "max")]
-    elif isinstance(stored, T.StringType):
-        texts = [f"min({value})", f"max({value})"]
-    longest = f"max(length({value}))" if isinstance(stored, (T.StringType, T.BinaryType)) else "NULL"
-    return [literal(column.name), "count(*)", f"count(*) - count({value})", *numbers, *texts, longest]
+    return _named(totals, rows.columns)
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
     """Each column's non-null values, and a HyperLogLog estimate of how many of them differ."""
+    hashes = derive(rows, **{name: f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in rows.columns})
     summaries = []
     for name in rows.columns:
-        value = quoted(name)
-        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_SKETCH_LOG_REGISTERS})"
-        summaries.append((literal(name), f"count({value})", f"least(hll_sketch_estimate({sketch}), count({value}))"))
-    return summary_rows(rows, summaries, "column_name string, filled bigint, distinct_estimate bigint")
+        filled, sketch = f"count({quoted(name)})", f"hll_sketch_agg({quoted(name)}, {_SKETCH_LOG_REGISTERS})"
+        summaries.append((literal(name), filled, f"least(hll_sketch_estimate({sketch}), {filled})"))
+    return summary_rows(hashes, summaries, "column_name string, filled bigint, distinct_estimate bigint")
 
 
 def estimate_value_sizes(rows: DataFrame) -> DataFrame:
-    """The median, the 90th and 99th percentile, and the exact maximum of each text or binary column's sizes."""
-    summaries = []
-    for name in columns_of_type(rows, T.StringType, T.BinaryType):
-        size = f"octet_length({quoted(name)})"
-        quantiles = f"approx_percentile({size}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
-        summaries.append((literal(name), f"count({size})", *(f"{quantiles}[{i}]" for i in range(3)), f"max({size})"))
-    schema = "column_name string, filled bigint, p50_bytes bigint, p90_bytes bigint, p99_bytes bigint, max_bytes bigint"
-    return summary_rows(rows, summaries, schema)
+    """The median, the 90th and 99th percentile, and the maximum of each text or binary column's sizes in bytes.
+
+    They are read off a histogram of sizes. That is short: a million different sizes take half a terabyte.
+    """
+    names = columns_of_type(rows, T.StringType, T.BinaryType)
+    sizes = f"CAST(array({', '.join(f'octet_length({quoted(name)})' for name in names)}) AS array<bigint>)"
+    counts = aggregate(rows.selectExpr(f"posexplode({sizes}) AS (place, size)"), ["place", "size"], holders="count(size)")
+    histogram = derive(
+        _with_every_column(counts, names),
+        up_to="sum(holders) OVER (PARTITION BY place ORDER BY size)",
+        filled="sum(holders) OVER (PARTITION BY place)",
+    )
+    quantiles = {f"p{share}_bytes": f"min(size) FILTER (WHERE up_to * 100 >= filled * {share})" for share in (50, 90, 99)}
+    return _named(aggregate(histogram, ["place", "filled"], **quantiles, max_bytes="max(size)"), names)
+
+
+def _with_every_column(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give counts of ``place, value, holders`` an empty entry for each column, so that none goes unreported."""
+    return counts.union(counts.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "NULL", "0"))
+
+
+def _named(totals: DataFrame, names: Sequence[str]) -> DataFrame:
+    return totals.selectExpr(f"string({array_of(names)}[place]) AS column_name", "* EXCEPT (place)")
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

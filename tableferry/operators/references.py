@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, derive, lookup, union_all
+from tableferry.frames import aggregate, derive, lookup, materialise, union_all
 from tableferry.functions.sql import aliased, all_filled, all_of, literal, quoted
 from tableferry.specs import ForeignKey
 
@@ -30,34 +30,38 @@ def key_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def count_orphans(tables: Tables, key: ForeignKey) -> DataFrame:
-    """One row: the ``checked_rows`` of the child, the ``orphan_rows`` among them, and their ``orphan_keys``.
-
-    The keys of both sides are counted in one grouping, which needs no join and shrinks hot keys at once.
-    """
-    children = key_values(tables[key.child], key.child_columns)
-    parents = key_values(tables[key.parent], key.parent_columns)
-    if ("string" in dict(children.dtypes).values()) or ("string" in dict(parents.dtypes).values()):
-        as_text = [f"string({name}) AS {name}" for name in children.columns]
-        children, parents = children.selectExpr(*as_text), parents.selectExpr(*as_text)
-    both = children.selectExpr("*", "true AS is_child").union(parents.selectExpr("*", "false"))
-    groups = aggregate(both, children.columns, children="count_if(is_child)", orphaned="bool_and(is_child)")
-    return groups.selectExpr(
+    """One row: the ``checked_rows`` of the child, the ``orphan_rows`` among them, and their ``orphan_keys``."""
+    return _key_census(tables, key).selectExpr(
         "coalesce(sum(children), 0) AS checked_rows",
         "coalesce(sum(children) FILTER (WHERE orphaned), 0) AS orphan_rows",
         "count_if(orphaned) AS orphan_keys",
     )
 
 
-def orphan_rows(tables: Tables, key: ForeignKey) -> DataFrame:
-    """The child rows whose whole key no parent row holds."""
-    parents = key_values(tables[key.parent], key.parent_columns).distinct()
-    return lookup(tables[key.child].where(all_filled(key.child_columns)), parents, key.child_columns, "anti")
+def missing_keys(tables: Tables, key: ForeignKey) -> DataFrame:
+    """The :func:`key_values` of the child that no parent row holds, each with its number of ``orphan_rows``."""
+    return _key_census(tables, key).where("orphaned").drop("orphaned").withColumnRenamed("children", "orphan_rows")
+
+
+def split_orphans(children: DataFrame, key: ForeignKey, missing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The child rows that pass, and those that point at one of the :func:`missing_keys`.
 
+    Store the missing keys first. Once Spark sees how few they are, it doesn't shuffle the rows to meet them.
+    """
+    keys = missing.drop("orphan_rows")
+    return lookup(children, keys, key.child_columns, "anti"), lookup(children, keys, key.child_columns, "semi")
 
-def missing_keys(orphans: DataFrame, key: ForeignKey) -> DataFrame:
-    """The :func:`key_values` that :func:`orphan_rows` point at, each with its number of ``orphan_rows``."""
-    values = key_values(orphans, key.child_columns)
-    return aggregate(values, values.columns, orphan_rows="count(*)")
+
+def _key_census(tables: Tables, key: ForeignKey) -> DataFrame:
+    """Count the keys of both sides in one grouping, which needs no join and shrinks a hot key before the shuffle."""
+    children = key_values(tables[key.child], key.child_columns)
+    parents = key_values(tables[key.parent], key.parent_columns)
+    # Text against another type is compared as text, since a cast the other way could fail.
+    pairs = zip(children.columns, dict(children.dtypes).values(), dict(parents.dtypes).values(), strict=True)
+    if as_text := {name: f"string({name})" for name, *types in pairs if types.count("string") == 1}:
+        children, parents = derive(children, **as_text), derive(parents, **as_text)
+    both = children.selectExpr("*", "true AS is_child").union(parents.selectExpr("*", "false"))
+    return aggregate(both, children.columns, children="count_if(is_child)", orphaned="bool_and(is_child)")
 
 
 def restrict_deletes(tables: Tables, requested: DataFrame, keys: Mapping[str, ForeignKey]) -> DataFrame:
@@ -80,16 +84,12 @@ def restrict_deletes(tables: Tables, requested: DataFrame, keys: Mapping[str, Fo
     return derive(found, deletable=all_of(f"{quoted(label)} = 0" for label in keys))
 
 
-def mark_referring(children: DataFrame, parents: DataFrame, key: ForeignKey, flag: str) -> DataFrame:
-    """Add a boolean column ``flag``: whether the child row refers to one of the given parent rows."""
-    marks = key_values(parents, key.parent_columns).distinct().selectExpr("*", aliased("true", flag))
-    return derive(lookup(children, marks, key.child_columns), **{flag: f"{quoted(flag)} IS NOT NULL"})
-
-
 def set_null(children: DataFrame, deleted_parents: DataFrame, key: ForeignKey) -> DataFrame:
     """ON DELETE SET NULL: clear the references to deleted parents, and mark those rows as ``cleared``."""
-    marked = mark_referring(children, deleted_parents, key, "cleared")
-    return derive(marked, **{name: f"if(cleared, NULL, {quoted(name)})" for name in key.child_columns})
+    deleted = materialise(key_values(deleted_parents, key.parent_columns).distinct(), "deleted-keys")
+    marked = lookup(children, derive(deleted, cleared="true"), key.child_columns)
+    references = {name: f"if(cleared, NULL, {quoted(name)})" for name in key.child_columns}
+    return derive(marked, **references, cleared="cleared IS NOT NULL")
 
 
 def rekey(rows: DataFrame, columns: Sequence[str], key_map: DataFrame) -> DataFrame:

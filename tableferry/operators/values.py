@@ -37,7 +37,14 @@ def split_set(rows: DataFrame, column: str, members: Sequence[str]) -> DataFrame
 def classify_json(rows: DataFrame, column: str) -> DataFrame:
     """Add ``json_kind``: what a strict parser finds in the column's text, once it has lost its NULs."""
     cleaned = derive(rows, _json=text.strip_nul(quoted(column)))
-    return derive(cleaned, json_kind=computed_once(json_text.json_kind("_json"))).drop("_json")
+    return derive(cleaned, json_kind=json_text.json_kind("_json")).drop("_json")
+
+
+def invalid_json(rows: DataFrame, column: str) -> DataFrame:
+    """The rows that :func:`classify_json` calls invalid. The quick test is a step of its own, as compiled code."""
+    cleaned = text.strip_nul(quoted(column))
+    doubtful = derive(rows.where(f"NOT {json_text.is_plain_json(cleaned)}"), _json=computed_once(cleaned))
+    return doubtful.where(f"NOT {json_text.is_json('_json')}").drop("_json")
 
 
 def decode_hex_columns(rows: DataFrame) -> DataFrame:

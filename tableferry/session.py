@@ -13,11 +13,13 @@ from tableferry.errors import MigrationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Joins against frequent keys count on adaptive execution to split oversized partitions.
 DEFAULT_SETTINGS = {
+    # Joins against frequent keys count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which the conversion of a wide table would otherwise become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

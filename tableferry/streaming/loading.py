@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.frames import derive, lookup
-from tableferry.functions.sql import all_filled
-from tableferry.operators.references import key_values
+from tableferry.frames import materialise
+from tableferry.operators.references import missing_keys, split_orphans
 from tableferry.plans.load import load_table
 from tableferry.sources.store import Change, Delivery, StoredTable, apply_changes
 from tableferry.specs import ForeignKey, TableSpec
@@ -50,15 +49,13 @@ def load_holding_orphans(
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         new_parents = batch.where("parent IS NOT NULL").select("parent.*")
         waiting = tables.held.read().unionByName(batch.where("child IS NOT NULL").select("child.*"))
-        known = key_values(tables.parents.read().unionByName(new_parents), key.parent_columns)
-        awaited = lookup(known, key_values(waiting, key.child_columns).distinct(), known.columns, "semi").distinct()
-        found = lookup(waiting, awaited.selectExpr("*", "true AS _ready"), key.child_columns)
-        marked = derive(found, _ready=f"_ready IS NOT NULL OR NOT {all_filled(key.child_columns)}")
+        arrived = {key.parent: tables.parents.read().unionByName(new_parents), key.child: waiting}
+        released, held = split_orphans(waiting, key, materialise(missing_keys(arrived, key), "awaited-keys"))
         apply_changes(
             delivery,
             Change(tables.parents, new_parents),
-            Change(tables.children, marked.where("_ready").drop("_ready")),
-            Change(tables.held, marked.where("NOT _ready").drop("_ready"), replace=True),
+            Change(tables.children, released),
+            Change(tables.held, held, replace=True),
         )
 
     both = parents.selectExpr("struct(*) AS parent").unionByName(
