@@ -52,8 +52,11 @@ class Catalog(NamedTuple):
     ref_rules: DataFrame
 
     @classmethod
-    def from_folder(cls, folder: TableFolder) -> Catalog:
-        return cls(*folder.read_many(*SCHEMAS).values())
+    def from_folder(cls, folder: TableFolder, configs: DataFrame | None = None) -> Catalog:
+        """The catalog stored in a folder, with the folder's own settings unless others are given."""
+        if configs is None:
+            return cls(*folder.read_many(*SCHEMAS).values())
+        return cls(configs, *folder.read_many(*list(SCHEMAS)[1:]).values())
 
     def of_database(self, db_name: str) -> Catalog:
         return Catalog(*(of_database(frame, db_name) for frame in self))

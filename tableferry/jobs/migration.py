@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.catalog.model import VIEW, Catalog, of_database
-from tableferry.concurrency import run_together
+from tableferry.concurrency import map_together, run_together
 from tableferry.errors import MigrationError
 from tableferry.jobs import paydesk
 from tableferry.jobs.inputs import read_by_name, read_table, read_tables
@@ -27,17 +27,19 @@ ACTIVE_TOTALS_VIEWS = {
 
 def migrate_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate paydesk in full, steered by its configuration and catalog, and report on each table."""
-    catalog = Catalog.from_folder(TableFolder(spark, data_dir))
-    source, target = TableFolder(spark, data_dir), Workspace(spark, output_dir)
-    return Migration(catalog, paydesk.DB_NAME, source, target, MigrationOptions(only=paydesk.TABLE_NAMES)).run()
+    folder, options = TableFolder(spark, data_dir), MigrationOptions(only=paydesk.TABLE_NAMES)
+    return Migration(Catalog.from_folder(folder), paydesk.DB_NAME, folder, Workspace(spark, output_dir), options).run()
 
 
 def plan_work_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store paydesk's work list: one item per selected table, with its fields, true row count and size."""
-    frames = read_tables(spark, data_dir, "job_configs", "catalog_tables", "catalog_columns", *paydesk.TABLE_NAMES)
-    catalog = (of_database(frame, paydesk.DB_NAME) for frame in frames[:3])
+    catalog, row_counts = run_together(
+        spark,
+        lambda: read_tables(spark, data_dir, "job_configs", "catalog_tables", "catalog_columns"),
+        lambda: map_together(spark, TableFolder(spark, data_dir).count, paydesk.TABLE_NAMES),
+    )
     stored = Workspace(spark, output_dir).table("work_list")
-    work_list.plan_work(*catalog, dict(zip(paydesk.TABLE_NAMES, frames[3:])), stored)
+    work_list.plan_work(*(of_database(frame, paydesk.DB_NAME) for frame in catalog), row_counts, stored)
     return work_list.read_work(stored).drop("id")
 
 

@@ -23,8 +23,12 @@ def view_session(spark: SparkSession) -> SparkSession:
     return fork_session(spark, {"spark.sql.runSQLOnFiles": "false", "spark.sql.ansi.enabled": "false"})
 
 
-def query_of(definition: str | None, db_name: str) -> str | None:
-    """The query of a ``CREATE VIEW`` definition, without the name of its own database; None if it has none."""
+def queries_of(definitions: Mapping[str, str | None], db_name: str) -> dict[str, str | None]:
+    """The query of each ``CREATE VIEW`` definition, without the name of its own database; None if it has none."""
+    return {name: _query_of(definition, db_name) for name, definition in definitions.items()}
+
+
+def _query_of(definition: str | None, db_name: str) -> str | None:
     _, mark, query = (definition or "").partition(QUERY_MARK)
     if not mark:
         return None

@@ -36,10 +36,13 @@ class Ledger:
         if steps:
             log.info("%s: run %d resumes after %d finished steps", db_name, self.run_id, len(self._done))
 
+    def is_done(self, stage: str, table_name: str | None = None) -> bool:
+        """Whether this run or an earlier one has finished a step."""
+        return (self._db_name, stage, table_name) in self._done
+
     def run_step(self, stage: str, table_name: str | None, action: Callable[[], int | None]) -> None:
         """Do a step unless a run has finished it. A load returns its number of rows; an error is logged and raised."""
-        step = self._db_name, stage, table_name
-        if step in self._done:
+        if self.is_done(stage, table_name):
             return
         began = time.monotonic()
         self._record(stage, table_name, "started")
@@ -50,7 +53,7 @@ class Ledger:
             self._record(stage, table_name, "failed", elapsed_seconds=elapsed, message=summarise(error))
             raise
         self._record(stage, table_name, "done", elapsed_seconds=time.monotonic() - began, rows_loaded=rows_loaded)
-        self._done.add(step)
+        self._done.add((self._db_name, stage, table_name))
 
     def _record(self, stage: str, table_name: str | None, status: str, **details: float | str | None) -> None:
         entry = {

@@ -7,7 +7,6 @@ the ledger, the work list, the verdicts on all constraints, the failed views and
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
@@ -25,7 +24,7 @@ from tableferry.functions.sql import quoted
 from tableferry.operators import checks
 from tableferry.operators.conform import Conversion, with_infinite_dates
 from tableferry.operators.history import run_report
-from tableferry.operators.views import view_session
+from tableferry.operators.views import create_views, queries_of, view_session
 from tableferry.plans import load
 from tableferry.plans.ledger import Ledger, read_ledger
 from tableferry.plans.view_stage import migrate_views
@@ -46,7 +45,13 @@ class Source(Protocol):
     """Where a database's rows come from, such as a ``TableFolder`` or a ``DatabaseSource``."""
 
     def read(self, name: str) -> DataFrame:
-        """All rows of the named table."""
+        """The named table, without reading it yet."""
+
+    def snapshot(self, name: str) -> DataFrame:
+        """The named table in a form that is cheap to scan again, and gives the same rows each time."""
+
+    def count(self, name: str) -> int:
+        """The true number of rows in the named table."""
 
 
 @dataclass(frozen=True)
@@ -69,23 +74,18 @@ class Migration:
         self.catalog = catalog.of_database(db_name)
         self.source, self.options = source, options or MigrationOptions()
         self._work_list = target.table("control", "work_list")
-        self._database: DatabaseSpec | None = None
-        self._describing = threading.Lock()
 
-    @property
+    @cached_property
     def database(self) -> DatabaseSpec:
-        """The selected tables, keys and views. The catalog is read only if there is work that needs them."""
-        with self._describing:
-            if self._database is None:
-                maps = self.options.type_map, self.options.index_map
-                self._database = describe_database(self.catalog, self.db_name, self.options.only, *maps)
-            return self._database
+        """The selected tables, keys and views."""
+        options = self.options
+        return describe_database(self.catalog, self.db_name, options.only, options.type_map, options.index_map)
 
-    def target_table(self, target_name: str) -> StoredTable:
-        return self.target.table("tables", self._work_list.properties["target_schema"], target_name)
+    def target_table(self, table: TableSpec) -> StoredTable:
+        return self.target.table("tables", self.database.target_schema, table.target_name)
 
-    def quarantine(self, source_name: str) -> StoredTable:
-        return self.target.table("quarantine", source_name)
+    def quarantine(self, table: TableSpec) -> StoredTable:
+        return self.target.table("quarantine", table.name)
 
     def run(self) -> DataFrame:
         """Finish the migration and return its report, one row of ``REPORT_SCHEMA`` per table.
@@ -94,15 +94,13 @@ class Migration:
         table, but the run then ends with an error before the stages that need all of them.
         """
         ledger = self.begin_run()
-        ledger.run_step("structure", None, self._build_structure)
-        names = [item.table_name for item in self._work_items]
-        errors = map_together(self.spark, partial(self._move_table, ledger), names, self.options.parallel_tables)
-        if failed := {name: error for name, error in errors.items() if error}:
-            raise MigrationError(f"{self.db_name} is incomplete; run it again once these tables can load: {failed}")
-        if not self._work_list.properties["data_only"]:
-            ledger.run_step("foreign_keys", None, self._judge_foreign_keys)
-            ledger.run_step("views", None, self._create_views)
-        ledger.run_step("report", None, self._write_reports)
+        if not ledger.is_done("report"):
+            ledger.run_step("structure", None, self._build_structure)
+            self._move_tables(ledger)
+            if not self.database.data_only:
+                ledger.run_step("foreign_keys", None, self._judge_foreign_keys)
+                ledger.run_step("views", None, self._create_views)
+            ledger.run_step("report", None, self._write_reports)
         return self.target.table("control", "report").read()
 
     def begin_run(self) -> Ledger:
@@ -119,56 +117,60 @@ class Migration:
         script = migration_script(self.catalog, self.options.type_map, self.options.index_map)
         return derive(lookup(script, refused, ["table_name", "kind", "object_name"]), accepted="accepted IS NULL")
 
-    def session_with_tables(self) -> SparkSession:
-        """A new session in which the loaded tables are views under their source names, as definitions use them."""
+    def open_session(self) -> SparkSession:
+        """A new session in which the loaded tables, under their source names, and the views over them can be read."""
+        session = self._session_with_tables()
+        create_views(session, queries_of(self.database.views, self.db_name))
+        return session
+
+    def _session_with_tables(self) -> SparkSession:
         session = view_session(self.spark)
         for table in self.database.tables:
-            loaded = StoredTable(session, self.target_table(table.target_name).path).read()
+            loaded = StoredTable(session, self.target_table(table).path).read()
             _under_source_names(loaded, table).createOrReplaceTempView(quoted(table.name))
         return session
 
-    @cached_property
-    def _work_items(self) -> list[Row]:
-        return sorted(read_work(self._work_list).select("id", "table_name", "target_table").collect())
-
     def _build_structure(self) -> None:
         database, catalog = self.database, self.catalog
         if len({table.target_name for table in database.tables}) < len(database.tables):
             raise MigrationError(f"the renames of {self.db_name} give several tables the same name")
-        sources = map_together(self.spark, self.source.read, [table.name for table in database.tables])
-        plan_work(catalog.configs, catalog.tables, catalog.columns, sources, self._work_list)
-        self._work_list.set_properties(target_schema=database.target_schema, data_only=database.data_only)
 
         def create(table: TableSpec) -> None:
-            schema = Conversion(sources[table.name], table).accepted().schema
-            self.target_table(table.target_name).create(schema, comment=table.comment)
-
-        if not database.data_only:
-            map_together(self.spark, create, database.tables)
-
-    def _move_table(self, ledger: Ledger, name: str) -> str | None:
-        try:
-            ledger.run_step("load", name, lambda: self._load(self.database.table(name)))
-            ledger.run_step("constraints", name, lambda: self._constrain(self.database.table(name)))
-        except Exception as error:
-            log.exception("%s: %s failed", self.db_name, name)
-            return summarise(error)
-        return None
+            schema = Conversion(self.source.read(table.name), table).accepted().schema
+            self.target_table(table).create(schema, comment=table.comment)
+
+        def plan() -> None:
+            row_counts = map_together(self.spark, self.source.count, [table.name for table in database.tables])
+            plan_work(catalog.configs, catalog.tables, catalog.columns, row_counts, self._work_list)
+
+        undefined = () if database.data_only else database.tables
+        run_together(self.spark, plan, *(partial(create, table) for table in undefined))
+
+    def _move_tables(self, ledger: Ledger) -> None:
+        def move(table: TableSpec) -> str | None:
+            try:
+                ledger.run_step("load", table.name, partial(self._load, table))
+                ledger.run_step("constraints", table.name, partial(self._constrain, table))
+            except Exception as error:
+                log.exception("%s: %s failed", self.db_name, table.name)
+                return summarise(error)
+            return None
+
+        planned = [name for _, name in sorted(read_work(self._work_list).select("id", "table_name").collect())]
+        tables = {table.name: table for table in self.database.tables}
+        if changed := tables.keys() ^ set(planned):
+            raise MigrationError(f"the selection of {sorted(changed)} has changed since the migration was planned")
+        errors = map_together(self.spark, move, map(tables.get, planned), self.options.parallel_tables)
+        if failed := {table.name: error for table, error in errors.items() if error}:
+            raise MigrationError(f"{self.db_name} is incomplete; run it again once these tables can load: {failed}")
 
     def _load(self, table: TableSpec) -> int:
-        target = self.target_table(table.target_name)
-        load.load_table(
-            self.source.read(table.name),
-            table,
-            target,
-            self.quarantine(table.name),
-            by_position=self.database.data_only,
-            verify_content=True,
-        )
+        rows, target, by_position = self.source.snapshot(table.name), self.target_table(table), self.database.data_only
+        load.load_table(rows, table, target, self.quarantine(table), by_position=by_position, verify_content=True)
         return target.properties["loaded_rows"]
 
     def _constrain(self, table: TableSpec) -> None:
-        target = self.target_table(table.target_name)
+        target = self.target_table(table)
         if self.database.data_only:
             by_position = zip(self.source.read(table.name).columns, target.schema.names)
             load.store_identity_value(target, table, dict(by_position))
@@ -188,7 +190,7 @@ class Migration:
         target.set_properties(constraints=verdicts, indexes=[asdict(index) for index in table.indexes])
 
     def _judge_foreign_keys(self) -> None:
-        stored = {table.target_name: self.target_table(table.target_name) for table in self.database.tables}
+        stored = {table.target_name: self.target_table(table) for table in self.database.tables}
         loaded = map_together(self.spark, lambda name: with_infinite_dates(stored[name].read()), stored)
 
         def judge(child: str) -> None:
@@ -200,18 +202,18 @@ class Migration:
 
     def _create_views(self) -> None:
         failed_views = self.target.table("control", "failed_views")
-        migrate_views(self.session_with_tables(), self.db_name, self.database.views, failed_views)
+        migrate_views(self._session_with_tables(), self.db_name, self.database.views, failed_views)
 
     def _write_reports(self) -> None:
         lines, verdicts = [], []
-        for item in self._work_items:
-            facts = self.target_table(item.target_table).properties
+        for table in self.database.tables:
+            facts = self.target_table(table).properties
             own = _verdicts(facts)
             refused = [kind for kind, _, violations in own if violations != 0]
             refusals = len(refused) - refused.count("foreign_key"), refused.count("foreign_key")
             counts = (facts[name] for name in load.COUNTS)
-            lines.append((item.table_name, item.target_table, *counts, *refusals, facts.get("identity_value")))
-            verdicts.extend((item.table_name, *verdict) for verdict in own)
+            lines.append((table.name, table.target_name, *counts, *refusals, facts.get("identity_value")))
+            verdicts.extend((table.name, *verdict) for verdict in own)
         reports = {
             "report": local_rows(self.spark, lines, REPORT_SCHEMA),
             "verdicts": derive(local_rows(self.spark, verdicts, VERDICT_SCHEMA), accepted="violations <=> 0"),

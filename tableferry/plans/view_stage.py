@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.frames import local_rows, summary_rows, union_all
 from tableferry.functions.sql import literal, quoted
-from tableferry.operators.views import create_views, query_of
+from tableferry.operators.views import create_views, queries_of
 from tableferry.sources.store import StoredTable
 
 REPORT_SCHEMA = "view_name string, created boolean, row_count bigint, error string"
@@ -21,7 +21,7 @@ def migrate_views(
 
     The definitions of those that fail are stored, under their names, in ``failed_views``.
     """
-    errors = create_views(session, {name: query_of(text, db_name) for name, text in definitions.items()})
+    errors = create_views(session, queries_of(definitions, db_name))
     failures = [(name, definitions[name], error) for name, error in errors.items() if error]
     failed_views.replace(local_rows(session, failures, "view_name string, definition string, error string"))
     return errors

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tableferry.catalog.naming import selected_tables
-from tableferry.frames import aggregate, lookup, stack_tables
+from tableferry.frames import aggregate, local_rows, lookup
 from tableferry.functions.numbers import megabytes
-from tableferry.functions.sql import mapped
 from tableferry.sources.store import StoredTable
 
 STORED_SCHEMA = "id bigint, document string"
@@ -19,17 +18,16 @@ DOCUMENT_SCHEMA = """
 
 
 def plan_work(
-    configs: DataFrame, tables: DataFrame, columns: DataFrame, sources: Mapping[str, DataFrame], work_list: StoredTable
+    configs: DataFrame, tables: DataFrame, columns: DataFrame, row_counts: Mapping[str, int], work_list: StoredTable
 ) -> None:
-    """Add an item for each of one database's ``sources`` that is selected and has none yet.
+    """Add an item for each of one database's tables in ``row_counts`` that is selected and has none yet.
 
-    Ids rise in the order of ``sources``. Rows are counted in the sources, as the catalog only estimates them.
+    The counts must come from the tables, as the catalog only estimates them. Ids rise in their order.
     """
     work_list.create(StructType.fromDDL(STORED_SCHEMA), last_id=0)
-    if not sources:
-        return
-    ids = {name: place for place, name in enumerate(sources, work_list.properties["last_id"] + 1)}
-    counts = stack_tables({name: rows.selectExpr("count(*) AS rows_cnt") for name, rows in sources.items()})
+    last_id = work_list.properties["last_id"]
+    numbered = [(name, count, item_id) for item_id, (name, count) in enumerate(row_counts.items(), last_id + 1)]
+    counts = local_rows(work_list.spark, numbered, "table_name string, rows_cnt bigint, id bigint")
     fields = aggregate(
         columns, ["table_name"], names="sort_array(collect_list(struct(ordinal_position, column_name))).column_name"
     )
@@ -38,8 +36,7 @@ def plan_work(
     document = f"""to_json(struct(
         table_name, target_table, coalesce(names, array()) AS field_list, rows_cnt,
         {megabytes("data_length")} AS table_data_size))"""
-    stored = items.selectExpr(f"bigint({mapped('table_name', ids)}) AS id", f"{document} AS document")
-    work_list.append(stored, last_id=max(ids.values()))
+    work_list.append(items.selectExpr("id", f"{document} AS document"), last_id=last_id + len(numbered))
 
 
 def read_work(work_list: StoredTable) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -65,5 +66,5 @@ class Folder:
         if self.exists(name) or not self._file_system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

@@ -18,6 +18,7 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._opened: dict[str, DataFrame] = {}
 
     @cached_property
     def table_names(self) -> list[str]:
@@ -30,7 +31,15 @@ class TableFolder:
         return self._folder.size(self._entry(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(without_wildcards(f"{self._folder.path}/{self._entry(name)}"))
+        """A table's rows. Its files are listed once, so every later call sees the same ones."""
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(without_wildcards(f"{self._folder.path}/{self._entry(name)}"))
+        return self._opened[name]
+
+    snapshot = read
+
+    def count(self, name: str) -> int:
+        return self.read(name).count()
 
     def read_many(self, *names: str) -> dict[str, DataFrame]:
         """Open several tables, reading their schemas side by side."""

@@ -108,7 +108,3 @@ class DatabaseSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     views: Mapping[str, str | None] = field(default_factory=dict, hash=False)
     data_only: bool = False
-
-    def table(self, name: str) -> TableSpec:
-        """The table with the given source name; raises ``KeyError`` if it isn't selected."""
-        return {table.name: table for table in self.tables}[name]
