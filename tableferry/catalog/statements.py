@@ -1,6 +1,6 @@
 """The SQL statements that build the target's structure, for every selected table of a fleet.
 
-Databases in data-only mode get none: their tables exist already.
+The tables of a database in data-only mode exist already, so only its sequences are set.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from tableferry.typemap import DEFAULT_INDEX_MAP, DEFAULT_TYPE_MAP, TypeMap
 
 # The kinds of statement in the order in which they run. Rows are loaded after the first two.
 STRUCTURE_KINDS = ("schema", "table")
-CONSTRAINT_KINDS = ("enum", "not_null", "default", "identity", "primary_key", "unique", "index", "comment")
-KINDS = (*STRUCTURE_KINDS, *CONSTRAINT_KINDS, "foreign_key", "view")
+COLUMN_KINDS = ("enum", "not_null", "default", "identity", "identity_value")
+KINDS = (*STRUCTURE_KINDS, *COLUMN_KINDS, "primary_key", "unique", "index", "comment", "foreign_key", "view")
 
 _TABLE = target_identifier("target_schema", "target_table")
 _COLUMN = target_identifier("target_column")
@@ -95,7 +95,7 @@ def migration_script(
         [
             structure_statements(table_definitions(columns)),
             _column_constraints(columns),
-            _identities(_of_target_tables(identity_specs(configs, declared), configs, tables)),
+            _identities(_of_selected_tables(identity_specs(configs, declared), configs, tables)),
             _indexes(_of_target_tables(index_specs(configs, indexes, index_map), configs, tables)),
             _statements(comment_statements(built, columns), "column_name", comment="comment_sql"),
             _foreign_keys(foreign_key_specs(configs, declared, key_usage, ref_rules), built),
@@ -120,7 +120,9 @@ def _column_constraints(columns: DataFrame) -> DataFrame:
 
 def _identities(specs: DataFrame) -> DataFrame:
     add = _filled("ALTER TABLE %s ALTER COLUMN %s ADD GENERATED BY DEFAULT AS IDENTITY;", _TABLE, _COLUMN)
-    return _statements(specs, "column_name", identity=add)
+    sequence = _filled("pg_get_serial_sequence(%s, %s)", target_literal(_TABLE), target_literal("target_column"))
+    set_value = _filled("SELECT setval(%s, max(%s)) FROM %s;", sequence, _COLUMN, _TABLE)
+    return _statements(specs, "column_name", identity=f"if(data_only, NULL, {add})", identity_value=set_value)
 
 
 def _indexes(specs: DataFrame) -> DataFrame:
@@ -164,10 +166,13 @@ def _foreign_keys(specs: DataFrame, tables: DataFrame) -> DataFrame:
     return _statements(named, "constraint_name", foreign_key=add)
 
 
+def _of_selected_tables(rows: DataFrame, configs: DataFrame, tables: DataFrame) -> DataFrame:
+    """Keep the rows that belong to a selected base table, and give them its target schema and name."""
+    return selected_rows(rows.drop("target_table").join(tables.where(BASE_TABLE), TABLE_KEY, "semi"), configs)
+
+
 def _of_target_tables(rows: DataFrame, configs: DataFrame, tables: DataFrame) -> DataFrame:
-    """Keep the rows that belong to :func:`target_tables`, and give them its target schema and name."""
-    of_base_tables = rows.drop("target_table").join(tables.where(BASE_TABLE), TABLE_KEY, "semi")
-    return selected_rows(of_base_tables, configs).where("NOT data_only")
+    return _of_selected_tables(rows, configs, tables).where("NOT data_only")
 
 
 def _filled(template: str, *values: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tableferry.catalog.model import TABLE_KEY, VIEW
 from tableferry.catalog.naming import select_relations, with_target_column, with_target_schema, with_target_table
 from tableferry.frames import aggregate, derive
-from tableferry.functions.sql import literal, mapped
+from tableferry.functions.sql import literal, mapped, matches
 from tableferry.functions.text import ascii_lower, target_identifier
 from tableferry.functions.view_text import NAME, RELATION_LEAD, STRING, name_parts, view_query
 
@@ -33,7 +33,8 @@ STRING_ESCAPES = {
 }
 
 _PATH = rf"{NAME}(?:\.{NAME})*+"
-_RELATION = rf"({RELATION_LEAD})({_PATH})(\s++(?:(?i:as)\s++)?{NAME})?"
+_WITHOUT_CONDITION = r"(?i:(?:cross|natural(?:\s++(?:left|right|outer))*+)\s++)?"
+_RELATION = rf"({_WITHOUT_CONDITION}{RELATION_LEAD})({_PATH})(\s++(?:(?i:as)\s++)?{NAME})?(\s*+(?i:on|using)\b)?"
 # In these calls, "from" introduces a value rather than a relation.
 _CALL_WITH_FROM = r"(?i:(?:extract|trim)\(\w++\s++(?:'[^'\\]*+'\s++)?from\b)"
 _PIECE = rf"(?:_\w++)?{STRING}|{_CALL_WITH_FROM}|{_RELATION}|{_PATH}|\w++\(?|[^\w`']++|[`']"
@@ -76,6 +77,7 @@ def _with_target_names(pieces: DataFrame, configs: DataFrame) -> DataFrame:
         lead=f"nullif(regexp_extract(piece, {relation}, 1), '')",
         path=name_parts(f"if(startswith(piece, '`'), piece, regexp_extract(piece, {relation}, 2))"),
         alias=f"get({name_parts(f'regexp_extract(piece, {relation}, 3)')}, 0)",
+        condition=f"regexp_extract(piece, {relation}, 4)",
     )
     named = derive(parsed, name="try_element_at(path, -1)", qualifier="try_element_at(path, -2)")
     # An alias that subqueries use for different relations means the one whose mention is nearest.
@@ -95,10 +97,14 @@ def _with_target_names(pieces: DataFrame, configs: DataFrame) -> DataFrame:
 def _target_text() -> str:
     # A renamed table without an alias takes its old name as one, which its columns still use.
     alias = target_identifier("coalesce(alias, nullif(name, target_table))")
+    relation = f"concat_ws(' ', {target_identifier('target_schema', 'target_table')}, {alias})"
+    # The source lets a plain join go without a condition. The target doesn't.
+    condition = f"if(condition = '' AND {matches('lead', r'(?i)join\s*')}, ' ON true', condition)"
+    column = f"concat_ws('.', {target_identifier('qualifier')}, {target_identifier('target_column')})"
     functions = {f"{source}(": f"{target}(" for source, target in FUNCTION_NAMES.items()}
     return f"""CASE
-        WHEN lead IS NOT NULL THEN lead || concat_ws(' ', {target_identifier("target_schema", "target_table")}, {alias})
-        WHEN name IS NOT NULL THEN concat_ws('.', {target_identifier("qualifier")}, {target_identifier("target_column")})
+        WHEN lead IS NOT NULL THEN concat(lead, {relation}, {condition})
+        WHEN name IS NOT NULL THEN {column}
         WHEN endswith(piece, {literal("'")}) THEN {_target_string("piece")}
         ELSE coalesce({mapped(ascii_lower("piece"), functions)}, piece)
     END"""

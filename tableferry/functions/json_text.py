@@ -1,15 +1,15 @@
 """Strict JSON validation (RFC 8259).
 
 Spark's variant parser settles most texts quickly, but refuses some valid ones: repeated keys, very long
-numbers and very deep nesting. What it refuses is therefore checked against the grammar. The text must be
-a run of tokens, and is reduced to an outline in which ``"`` stands for a string and ``0`` for any other
-value. Well-formed containers are then folded from the inside out. All repetitions are possessive, so
-long texts neither backtrack nor deepen the stack.
+numbers and very deep nesting. What it refuses is therefore checked against the grammar, in three steps
+that take about linear time at any depth: the tokens, their order, and the pairing of brackets.
+All repetitions are possessive, so long texts neither backtrack nor deepen the stack.
 """
 
 from __future__ import annotations
 
-from tableferry.functions.sql import literal, mapped, matches
+from tableferry.functions.sql import is_in, literal, mapped, matches
+from tableferry.functions.text import replace_each
 
 INVALID = "invalid"
 
@@ -17,7 +17,20 @@ _WHITE_SPACE = " \t\n\r"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _BARE_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?|true|false|null"
 _TOKENS = rf"(?:[{_WHITE_SPACE}\[\]{{}},:]++|{_STRING}|{_BARE_VALUE})*+"
-_INNERMOST_CONTAINER = r'\[(?:["0](?:,["0])*+)?\]|\{(?:":["0](?:,":["0])*+)?\}'
+
+# These rewrite tokens as an outline, in which 0 is a value without members, and a key merges with the mark
+# before it: {"a":[1,"x"],"b":{}} becomes <[0,0];0}.
+_OUTLINE_STEPS = (
+    (_STRING, '"'),
+    (_BARE_VALUE, "0"),
+    (f"[{_WHITE_SPACE}]++", ""),
+    (r"\[\]|\{\}", "0"),
+    (r'\{":', "<"),
+    (',":', ";"),
+    ('"', "0"),
+)
+_OUTLINE_VALUE = r"[\[<]*+0[\]}]*+"
+_OUTLINE = f"{_OUTLINE_VALUE}(?:[,;]{_OUTLINE_VALUE})*+"
 
 # The kind of a valid value by its first character; all others are numbers.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -32,7 +45,11 @@ def json_kind(text: str) -> str:
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value."""
-    return f"({is_plain_json(text)} OR {matches(text, _TOKENS)} AND {_folds_to_one_value(_outline(text))})"
+    outline = text
+    for pattern, mark in _OUTLINE_STEPS:
+        outline = f"regexp_replace({outline}, {literal(pattern)}, {literal(mark)})"
+    well_formed = f"exists(array({outline}), outline -> {matches('outline', _OUTLINE)} AND {_is_nested('outline')})"
+    return f"({is_plain_json(text)} OR {matches(text, _TOKENS)} AND {well_formed})"
 
 
 def is_plain_json(text: str) -> str:
@@ -47,19 +64,21 @@ def is_plain_json(text: str) -> str:
     return f"({trusted} AND try_variant_get(try_parse_json({marked}), '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
-def _outline(text: str) -> str:
-    for pattern, mark in ((_STRING, '"'), (_BARE_VALUE, "0"), (f"[{_WHITE_SPACE}]++", "")):
-        text = f"regexp_replace({text}, {literal(pattern)}, {literal(mark)})"
-    return text
-
+def _is_nested(outline: str) -> str:
+    """Whether the brackets pair up. A separator counts as closing its container and opening it again.
 
-def _folds_to_one_value(outline: str) -> str:
-    """Fold once per opening bracket at most. An outline that stops shrinking is invalid and is emptied."""
-    innermost, opening_bracket = literal(_INNERMOST_CONTAINER), literal(r"[\[{]")
-    fold = f"""CASE
-        WHEN length(rest) <= 1 THEN rest
-        WHEN rest RLIKE {innermost} THEN regexp_replace(rest, {innermost}, '0')
-        ELSE ''
-    END"""
-    passes = f"array_repeat(0, regexp_count({outline}, {opening_bracket}))"
-    return f"""aggregate({passes}, {outline}, (rest, pass) -> {fold}) IN ('0', '"')"""
+    On each level, the n-th closing bracket belongs to the n-th opening one. A bracket's level follows from
+    its place in the text and its rank among those that face its way, so no stack is needed.
+    """
+    brackets = replace_each(outline, {"0": "", ",": "][", ";": "}<"}.items())
+    placed = f"transform(split({brackets}, ''), (mark, place) -> struct(place, mark))"
+
+    def by_level(marks: str, level: str, reported: str) -> str:
+        facing = f"filter({placed}, bracket -> {is_in('bracket.mark', marks)})"
+        ranked = f"transform({facing}, (bracket, rank) -> struct({level} AS level, bracket))"
+        return f"transform(sort_array({ranked}), found -> array({reported}, instr('{marks}', found.bracket.mark)))"
+
+    # A level below zero is reported only by the closing side, so that it can't be matched.
+    opening = by_level("[<", "2 * rank - bracket.place", reported="abs(found.level)")
+    closing = by_level("]}", "bracket.place - 2 * rank - 1", reported="found.level")
+    return f"{opening} = {closing}"

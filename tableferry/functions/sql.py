@@ -9,7 +9,8 @@ Value = str | int | float | bool | None
 
 def quoted(name: str) -> str:
     """A column or view name, whatever dots, spaces or backticks it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    enclosed = "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({literal(enclosed)})" if "${" in name else enclosed
 
 
 def name_list(names: Iterable[str]) -> str:

@@ -15,12 +15,14 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 def all_sql(*other_folders: Path) -> dict[str, str]:
     """The complete statement of each job that has one, and of each ``.sql`` file in the other folders."""
     files = (path for folder in (SQL_FOLDER, *other_folders) for path in sorted(folder.glob("*.sql")))
-    return {path.stem: _expanded(path) for path in files}
+    return {path.stem: expand(path.read_text(encoding="utf-8")) for path in files}
 
 
-def _expanded(path: Path) -> str:
+def expand(sql: str) -> str:
+    """Put in the subqueries that a statement names."""
+
     def subquery(found: re.Match[str]) -> str:
-        (included,) = SQL_FOLDER.rglob(f"{found[1]}.sql")
-        return f"(\n{_expanded(included)})"
+        (path,) = SQL_FOLDER.rglob(f"{found[1]}.sql")
+        return f"(\n{expand(path.read_text(encoding='utf-8'))})"
 
-    return re.sub(r"\{\{(\w+)\}\}", subquery, path.read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(\w+)\}\}", subquery, sql)

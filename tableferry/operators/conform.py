@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import TargetError
@@ -92,16 +93,10 @@ class Conversion:
         self._routes = [_Route(*source, *target) for source, target in zip(sources, targets)]
         self._refusals = dict(sorted(item for route in self._routes for item in route.refusals.items()))
 
-    @property
-    def target_names(self) -> dict[str, str]:
-        """The target column of each source column."""
-        return {route.column.name: route.target_name for route in self._routes}
-
     def accepted(self) -> DataFrame:
         """The rows that break no declaration, under their target names and types."""
-        values = (aliased(route.converted, route.target_name) for route in self._routes)
-        passed = self._rows.where(f"NOT {any_of(self._refusals.values())}")
-        return self._annotated(passed.selectExpr(*values, *self._zero_flags(self._routes)))
+        values = (self._target_column(route, route.converted) for route in self._routes)
+        return self._rows.where(f"NOT {any_of(self._refusals.values())}").select(*values, *self._flags(self._routes))
 
     def rejected(self) -> DataFrame:
         """The other rows, unchanged, with all their ``reasons``, such as ``not_null:amount``, sorted."""
@@ -112,25 +107,22 @@ class Conversion:
         """Every row, converted. A value that can't be kept becomes null, and is named in ``failed_columns``."""
         values = []
         for route in self._routes:
-            values.append(aliased(f"if({route.lost or 'false'}, NULL, {route.converted})", route.target_name))
-            values.extend(self._zero_flags([route]))
+            values.append(self._target_column(route, f"if({route.lost or 'false'}, NULL, {route.converted})"))
+            values.extend(self._flags([route]))
         failures = {route.target_name: route.lost for route in self._routes if route.lost}
-        return self._annotated(self._rows.selectExpr(*values, f"{all_labels(failures)} AS failed_columns"))
+        return self._rows.select(*values, F.expr(f"{all_labels(failures)} AS failed_columns"))
 
-    def _zero_flags(self, routes: Iterable[_Route]) -> list[str]:
+    def _flags(self, routes: Iterable[_Route]) -> list[Column]:
         flagged = (route for route in routes if route.is_zero_date and not self._is_preset)
-        return [aliased(route.is_zero_date, temporal.zero_flag(route.target_name)) for route in flagged]
-
-    def _annotated(self, rows: DataFrame) -> DataFrame:
-        """Put comments and defaults into the columns' metadata, which Parquet files keep."""
-        notes = {}
-        for route in self._routes:
-            declared = {"comment": route.column.comment or None, "source_default": route.column.default}
-            notes[route.target_name] = {key: value for key, value in declared.items() if value is not None}
-        if self._is_preset or not any(notes.values()):
-            return rows
-        fields = [T.StructField(field.name, field.dataType, True, notes.get(field.name)) for field in rows.schema]
-        return rows.to(T.StructType(fields))
+        return [F.expr(aliased(route.is_zero_date, temporal.zero_flag(route.target_name))) for route in flagged]
+
+    def _target_column(self, route: _Route, value: str) -> Column:
+        """The comment and the default go into the column's metadata, which Parquet files keep."""
+        declared = {"comment": route.column.comment or None, "source_default": route.column.default}
+        notes = {key: note for key, note in declared.items() if note is not None}
+        if notes and not self._is_preset:
+            return F.expr(value).alias(route.target_name, metadata=notes)
+        return F.expr(aliased(value, route.target_name))
 
 
 def with_infinite_dates(rows: DataFrame) -> DataFrame:

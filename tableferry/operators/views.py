@@ -14,13 +14,18 @@ from tableferry.functions.view_text import NAME, QUERY_MARK, RELATION_LEAD, STRI
 from tableferry.graphs.small import order_graph
 from tableferry.session import fork_session
 
+# A definition comes from a catalog, so it may read neither files by their path nor variables.
+# As in the source, a division by zero or a failed cast gives null.
+_VIEW_SETTINGS = {
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+    "spark.sql.ansi.enabled": "false",
+}
 
-def view_session(spark: SparkSession) -> SparkSession:
-    """A session for one database's tables and views, in which a definition can't read files by their path.
 
-    As in the source, a division by zero or a failed cast gives null.
-    """
-    return fork_session(spark, {"spark.sql.runSQLOnFiles": "false", "spark.sql.ansi.enabled": "false"})
+def view_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for one database's tables and views."""
+    return fork_session(spark, _VIEW_SETTINGS)
 
 
 def queries_of(definitions: Mapping[str, str | None], db_name: str) -> dict[str, str | None]:

@@ -86,6 +86,11 @@ class StoredTable:
         """The bytes in each of :meth:`data_paths`."""
         return [self._folder.size(folder) for folder in self._latest().folders]
 
+    def unused_paths(self) -> list[str]:
+        """The folders of replaced rows and unpublished drafts, which may be removed once no job is running."""
+        current = self._existing().folders
+        return [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("rows-") and name not in current]
+
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't affect the returned frame."""
         manifest = self._existing()
