@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 
 from tableferry.catalog.foreign_keys import foreign_key_specs
 from tableferry.catalog.indexes import index_specs
-from tableferry.catalog.model import Catalog
+from tableferry.catalog.model import VIEW, Catalog
 from tableferry.catalog.naming import select_relations, with_target_column
 from tableferry.concurrency import run_together
 from tableferry.functions.sql import is_in
@@ -31,6 +31,9 @@ def describe_database(
 ) -> DatabaseSpec:
     """What the settings select of a database. ``only`` narrows the tables further, and gives their order."""
     configs, listed, columns, indexes, key_usage, ref_rules = catalog.of_database(db_name)
+    if only is not None:
+        wanted = is_in("table_name", only)
+        listed, indexes, key_usage = listed.where(f"{wanted} OR {VIEW}"), indexes.where(wanted), key_usage.where(wanted)
     foreign_keys, index_rows, relations, declared = run_together(
         configs.sparkSession,
         lambda: describe_foreign_keys(configs, columns, key_usage, ref_rules),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tableferry.catalog.columns import identity_specs, with_target_type
 from tableferry.catalog.indexes import IS_PRIMARY, index_specs
 from tableferry.catalog.model import BASE_TABLE, TABLE_KEY, VIEW
-from tableferry.catalog.naming import select_relations
+from tableferry.catalog.naming import select_relations, selected_rows, with_target_column
 from tableferry.frames import aggregate, derive, union_all
 from tableferry.functions.numbers import megabytes
 from tableferry.functions.text import cut_to_bytes
@@ -60,3 +60,11 @@ def identifier_collisions(configs: DataFrame, tables: DataFrame, columns: DataFr
         sequence_count="count_if(sort = 'sequence')",
     )
     return counts.where("relation_count + index_count + sequence_count > 1")
+
+
+def column_collisions(configs: DataFrame, columns: DataFrame) -> DataFrame:
+    """The cut target names that several ``source_columns`` of a selected table claim. It can't be created."""
+    named = with_target_column(selected_rows(columns, configs), configs)
+    claims = derive(named, cut_name=cut_to_bytes("target_column", MAX_IDENTIFIER_BYTES))
+    grouped = aggregate(claims, [*TABLE_KEY, "cut_name"], source_columns="sort_array(collect_list(column_name))")
+    return grouped.where("size(source_columns) > 1")

@@ -44,18 +44,16 @@ def target_columns(
 
 
 def table_definitions(columns: DataFrame) -> DataFrame:
-    """One ``ddl`` per table of :func:`target_columns`; it is null if a column has no target type."""
+    """One ``ddl`` per table of :func:`target_columns`. It is null if there are ``unmapped`` columns."""
     grouped = aggregate(
         derive(columns, definition=f"concat({_COLUMN}, ' ', target_type)"),
         [*TABLE_KEY, "target_schema", "target_table"],
         definitions="sort_array(collect_list(struct(ordinal_position, column_name, definition))).definition",
         column_count="count(*)",
-        unmapped_columns="count_if(definition IS NULL)",
+        unmapped="collect_list(struct(column_name, column_type)) FILTER (WHERE definition IS NULL)",
     )
     ddl = _filled("CREATE TABLE IF NOT EXISTS %s(%s);", _TABLE, "array_join(definitions, ',')")
-    return grouped.selectExpr(
-        *TABLE_KEY, "target_schema", f"if(unmapped_columns = 0, {ddl}, NULL) AS ddl", "column_count", "unmapped_columns"
-    )
+    return derive(grouped, ddl=f"if(size(unmapped) = 0, {ddl}, NULL)").drop("definitions")
 
 
 def structure_statements(definitions: DataFrame) -> DataFrame:

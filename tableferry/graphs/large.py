@@ -98,7 +98,8 @@ def _longest_paths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             level="max(level)",
             path_end="max(struct(level, path_end)).path_end",
             reaches_cycle="bool_or(reaches_cycle)",
-            changed="max(level) > max(level) FILTER (WHERE held) OR bool_or(reaches_cycle) > bool_or(held AND reaches_cycle)",
+            changed="""max(level) > max(level) FILTER (WHERE held)
+                OR bool_or(reaches_cycle) > bool_or(reaches_cycle) FILTER (WHERE held)""",
         )
         stored, progress = materialise_measuring(best, "levels", changes="count_if(changed)")
         state = stored.drop("changed")

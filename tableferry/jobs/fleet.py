@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.catalog import columns, dependencies, foreign_keys, indexes, naming, readiness, statements
 from tableferry.catalog.model import COLUMN_KEY, TABLE_KEY, Catalog
 from tableferry.catalog.view_translation import translate_views
-from tableferry.concurrency import run_together
+from tableferry.frames import materialise
 from tableferry.jobs.inputs import read_table, read_tables
 from tableferry.sources.store import Workspace
 from tableferry.sources.table_folder import TableFolder
@@ -78,6 +78,11 @@ def identifier_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return readiness.identifier_collisions(*read_tables(spark, data_dir, *names))
 
 
+def column_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns of a table that renames or the length limit would give the same target name."""
+    return readiness.column_collisions(*read_tables(spark, data_dir, "job_configs", "catalog_columns"))
+
+
 def fleet_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one line per database: what was found and selected, its size, and what stands in the way."""
     names = "job_configs", "catalog_tables", "catalog_columns", "catalog_indexes"
@@ -90,24 +95,19 @@ def migrate_structure(spark: SparkSession, data_dir: str, output_dir: str | None
     Stores each database's statements in running order, and the columns that have no target type.
     """
     configs, tables, declared = read_tables(spark, data_dir, "job_configs", "catalog_tables", "catalog_columns")
-    output = Workspace(spark, output_dir)
-    mapped = statements.target_columns(configs, statements.target_tables(configs, tables), declared)
-    unmapped = mapped.where("target_type IS NULL").select(*COLUMN_KEY, "column_type")
-
-    def write_statements() -> DataFrame:
-        definitions = output.table("definitions").replace(statements.table_definitions(mapped))
-        script = statements.structure_statements(definitions)
-        output.table("statements").replace(script.orderBy("db_name", "step", "table_name"))
-        return definitions.drop("target_schema")
-
-    return run_together(spark, write_statements, lambda: output.table("unmapped_columns").replace(unmapped))[0]
+    defined = statements.table_definitions(statements.target_columns(configs, tables, declared))
+    definitions = materialise(defined, "definitions")
+    script = statements.structure_statements(definitions).orderBy("db_name", "step", "table_name")
+    unmapped = definitions.selectExpr(*TABLE_KEY, "inline(unmapped)")
+    Workspace(spark, output_dir).store_all("structure", {"statements": script, "unmapped_columns": unmapped})
+    return definitions.selectExpr(*TABLE_KEY, "ddl", "column_count", "bigint(size(unmapped)) AS unmapped_columns")
 
 
 def comment_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry table and column comments over as safely quoted statements."""
     configs, tables, declared = read_tables(spark, data_dir, "job_configs", "catalog_tables", "catalog_columns")
-    selected = statements.target_tables(configs, tables)
-    return statements.comment_statements(selected, statements.target_columns(configs, selected, declared))
+    built = statements.target_tables(configs, tables)
+    return statements.comment_statements(built, statements.target_columns(configs, tables, declared))
 
 
 def translate_view_definitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,12 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.apply_defaults(feed, table, StructType.fromDDL(absent))
 
 
+def identity_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where each sequence of paydesk must go on, and how many rows still await an id."""
+    tables = paydesk.read_as_catalogued(spark, data_dir)
+    return stack_tables({table.name: identity.sequence_state(rows, table) for table, rows in tables.items()})
+
+
 def assign_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give payments without an id the ids that follow the largest one, and store the new high-water mark."""
     order = ["paid_at", "merchant_id", "amount"]

@@ -10,5 +10,6 @@ SELECT db_name, table_name, column_name,
         ELSE 'text'
     END AS value_class,
     value_class IN ('binary', 'spatial') AS needs_decoding,
-    value_class = 'text' AND lower(coalesce(source_charset, '')) IN ('utf-8', 'utf8', 'utf8mb3', 'utf8mb4') AS strips_nul
+    value_class = 'text' AND lower(coalesce(source_charset, '')) IN ('utf-8', 'utf8', 'utf8mb3',
+        'utf8mb4') AS strips_nul
 FROM {{declarations}} LEFT JOIN job_configs USING (db_name)

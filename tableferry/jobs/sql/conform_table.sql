@@ -14,5 +14,6 @@ SELECT merchant_id, deal_no, short_title AS title, small_fee AS fee, rate, real_
     if(agreement_no IS NOT NULL AND deal_no IS NULL, ['deal_no'], [])
         || if(kept.title IS NOT NULL AND short_title IS NULL, ['title'], [])
         || if(kept.fee IS NOT NULL AND small_fee IS NULL, ['fee'], [])
-        || if(kept.starts_on IS NOT NULL AND real_date IS NULL AND NOT starts_on_zero, ['starts_on'], []) AS failed_columns
+        || if(kept.starts_on IS NOT NULL AND real_date IS NULL
+            AND NOT starts_on_zero, ['starts_on'], []) AS failed_columns
 FROM kept

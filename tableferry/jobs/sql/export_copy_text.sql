@@ -6,7 +6,8 @@ WITH rates AS (
         WHEN abs(fx_rate) < 1e-7 THEN '0.000000'
         WHEN abs(fx_rate) < 1e16 THEN fx_rate::VARCHAR::DECIMAL(38, 6)::VARCHAR
         ELSE if(fx_rate < 0, '-', '') || rpad(
-            replace(split_part(abs(fx_rate)::VARCHAR, 'e', 1), '.', ''), split_part(fx_rate::VARCHAR, 'e', 2)::INT + 1, '0'
+            replace(split_part(abs(fx_rate)::VARCHAR, 'e', 1), '.', ''),
+            split_part(fx_rate::VARCHAR, 'e', 2)::INT + 1, '0'
         ) || '.000000'
     END AS rate_text
     FROM payments
@@ -23,7 +24,8 @@ WITH rates AS (
     FROM agreements
     UNION ALL
     SELECT 'payments', 11, [
-        payment_id::VARCHAR, merchant_id::VARCHAR, agreement_no::VARCHAR, referrer_id::VARCHAR, amount::VARCHAR, currency,
+        payment_id::VARCHAR, merchant_id::VARCHAR, agreement_no::VARCHAR, referrer_id::VARCHAR, amount::VARCHAR,
+        currency,
         pay_method, rate_text, trace_no::VARCHAR, bin(flags), paid_at, hold_time, '\x' || hex(token), memo, details
     ]
     FROM rates

@@ -10,7 +10,8 @@ WITH keys AS (
     FROM keys k
     JOIN catalog_key_usage u USING (db_name, table_name, constraint_name)
     LEFT JOIN classes c ON c.db_name = k.db_name AND c.table_name = k.table_name AND c.column_name = u.column_name
-    LEFT JOIN classes p ON p.db_name = k.db_name AND p.table_name = k.parent AND p.column_name = u.referenced_column_name
+    LEFT JOIN classes p ON p.db_name = k.db_name AND p.table_name = k.parent
+    AND p.column_name = u.referenced_column_name
     WHERE u.referenced_table_name IS NOT NULL GROUP BY ALL
 ), unique_keys AS (
     SELECT db_name, table_name, list_sort(list_distinct(list(column_name))) AS indexed
@@ -18,7 +19,8 @@ WITH keys AS (
     HAVING bool_and(non_unique = 0) AND count(column_name) = count(*)
 ), selected AS (FROM {{select_relations}} WHERE table_type = 'BASE TABLE')
 SELECT db_name, table_name, constraint_name, CASE
-    WHEN NOT EXISTS (FROM selected s WHERE s.db_name = k.db_name AND s.table_name = k.table_name) THEN 'child_not_selected'
+    WHEN NOT EXISTS (FROM selected s WHERE s.db_name = k.db_name
+        AND s.table_name = k.table_name) THEN 'child_not_selected'
     WHEN parent_db IS DISTINCT FROM db_name THEN 'other_database'
     WHEN NOT EXISTS (
         FROM catalog_tables t WHERE t.db_name = k.db_name AND t.table_name = k.parent AND table_type = 'BASE TABLE'

@@ -11,7 +11,8 @@ WITH parts AS (
     LEFT JOIN {{column_renames}} c
         ON c.db_name = k.db_name AND c.table_name = k.table_name AND c.column_name = k.column_name
     LEFT JOIN {{column_renames}} pc
-        ON pc.db_name = k.db_name AND pc.table_name = k.referenced_table_name AND pc.column_name = k.referenced_column_name
+        ON pc.db_name = k.db_name AND pc.table_name = k.referenced_table_name
+            AND pc.column_name = k.referenced_column_name
     WHERE k.referenced_db_name = k.db_name
     UNION ALL
     SELECT db_name, 'extra', e.table_name, e.constraint_name, e.table_name, place, e.column_name,

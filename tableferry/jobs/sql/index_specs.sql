@@ -13,6 +13,7 @@ SELECT db_name, table_name, key_name, key_columns, lower(key_name) = 'primary' A
     CASE index_type WHEN 'HASH' THEN 'HASH' WHEN 'SPATIAL' THEN 'GIST' WHEN 'FULLTEXT' THEN 'GIN' ELSE 'BTREE' END
         AS index_method,
     CASE WHEN NOT is_primary THEN
-        coalesce(target_schema, db_name) || '_' || coalesce(new_table, table_name) || '_' || first_column || key_no || '_idx'
+        coalesce(target_schema, db_name) || '_' || coalesce(new_table, table_name) || '_' || first_column || key_no
+        || '_idx'
     END AS index_name
 FROM keys LEFT JOIN job_configs USING (db_name) LEFT JOIN {{table_renames}} USING (db_name, table_name)

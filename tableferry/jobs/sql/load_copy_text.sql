@@ -16,7 +16,8 @@ WITH fields AS (
         WHEN NOT regexp_full_match(f[2], '-?\d+') OR try_cast(f[2] AS INT) IS NULL THEN 'agreement_no'
         WHEN NOT regexp_full_match(f[4], '-?\d{1,10}(\.\d{1,2})?') THEN 'fee'
         WHEN lower(f[6]) <> '-infinity'
-            AND NOT (regexp_full_match(f[6], '\d{4}-\d\d-\d\d') AND f[6] >= '0001' AND try_cast(f[6] AS DATE) IS NOT NULL)
+            AND NOT (regexp_full_match(f[6], '\d{4}-\d\d-\d\d') AND f[6] >= '0001'
+                AND try_cast(f[6] AS DATE) IS NOT NULL)
             THEN 'starts_on'
         WHEN NOT regexp_full_match(f[8], '\\x([0-9a-fA-F]{2})*') THEN 'seal'
     END AS error

@@ -4,7 +4,8 @@ WITH cleaned AS (
     FROM payments
 )
 SELECT payment_id, merchant_id, try_cast(agreement_no AS SMALLINT) AS agreement_no, referrer_id,
-    try_cast(amount AS DECIMAL(10, 2)) AS amount, currency, pay_method, fx_rate, try_cast(trace_no AS BIGINT) AS trace_no,
+    try_cast(amount AS DECIMAL(10, 2)) AS amount, currency, pay_method, fx_rate,
+    try_cast(trace_no AS BIGINT) AS trace_no,
     bin(flags) AS flags, try_cast(paid_at AS TIMESTAMP) AS paid_at, hold_time, token, memo, details,
     coalesce(starts_with(cleaned.paid_at, '0000'), false) AS paid_at_zero
 FROM cleaned

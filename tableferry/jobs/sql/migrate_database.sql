@@ -12,7 +12,8 @@ WITH selected AS (
 SELECT table_name, target_table, count(reasons) AS source_rows,
     count(*) FILTER (len(reasons) = 0) AS loaded_rows, count(*) FILTER (len(reasons) > 0) AS rejected_rows,
     (SELECT count(*) FROM keys k WHERE k.table_name = s.table_name AND violations > 0) AS keys_refused,
-    (SELECT count(*) FROM foreign_keys k WHERE k.target_table = s.target_table AND NOT accepted) AS foreign_keys_refused,
+    (SELECT count(*) FROM foreign_keys k WHERE k.target_table = s.target_table
+        AND NOT accepted) AS foreign_keys_refused,
     max(try_cast(cells[identity_column] AS BIGINT)) FILTER (len(reasons) = 0) AS identity_value
 FROM selected s LEFT JOIN source USING (table_name) LEFT JOIN identities USING (table_name)
 GROUP BY s.table_name, s.target_table

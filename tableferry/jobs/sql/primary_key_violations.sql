@@ -4,6 +4,7 @@ FROM (
         merchant_id IS NULL OR agreement_no IS NULL AS incomplete, count(*) AS row_count, count(DISTINCT a) AS versions
     FROM agreements a GROUP BY merchant_id, agreement_no
     UNION ALL
-    SELECT 'payments', payment_id, NULL, payment_id IS NULL, count(*), count(DISTINCT p) FROM payments p GROUP BY payment_id
+    SELECT 'payments', payment_id, NULL, payment_id IS NULL, count(*), count(DISTINCT p) FROM payments p
+    GROUP BY payment_id
 )
 WHERE incomplete OR row_count > 1

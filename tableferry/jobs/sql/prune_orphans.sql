@@ -3,7 +3,8 @@ WITH RECURSIVE gone AS (
     UNION ALL
     SELECT m.merchant_id, round_no + 1 FROM gone JOIN merchants m ON m.parent_id = gone.merchant_id
 ), deals AS (
-    SELECT merchant_id, agreement_no, if(merchant_id NOT IN (SELECT merchant_id FROM merchants), 1, round_no + 1) AS round_no
+    SELECT merchant_id, agreement_no,
+        if(merchant_id NOT IN (SELECT merchant_id FROM merchants), 1, round_no + 1) AS round_no
     FROM agreements LEFT JOIN gone USING (merchant_id)
 ), paid AS (
     SELECT p.merchant_id, payment_id, least(

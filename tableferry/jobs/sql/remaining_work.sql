@@ -4,7 +4,8 @@ WITH needed AS (
     SELECT db_name, NULL, unnest(['foreign_keys', 'views']), NULL FROM job_configs WHERE migrate_only_data IS NOT TRUE
     UNION ALL
     SELECT db_name, table_name, unnest(['load', 'constraints']), table_rows
-    FROM {{select_relations}} JOIN catalog_tables USING (db_name, table_name, table_type) WHERE table_type = 'BASE TABLE'
+    FROM {{select_relations}} JOIN catalog_tables USING (db_name, table_name, table_type)
+    WHERE table_type = 'BASE TABLE'
 )
 SELECT n.db_name, n.table_name, n.stage, status AS last_status, if(n.stage = 'load', table_rows, NULL) AS rows_to_load
 FROM needed n LEFT JOIN {{ledger_state}} s

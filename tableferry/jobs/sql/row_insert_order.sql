@@ -13,4 +13,5 @@ SELECT merchant_id, if(rooted, 'ordered', 'orphaned') AS placement, if(rooted, r
     if(rooted, level, NULL) AS insert_level
 FROM placed
 UNION ALL
-SELECT merchant_id, if(bool_or(ancestor = merchant_id), 'on_cycle', 'behind_cycle'), NULL, NULL FROM ancestors GROUP BY 1
+SELECT merchant_id, if(bool_or(ancestor = merchant_id), 'on_cycle', 'behind_cycle'), NULL, NULL FROM ancestors
+GROUP BY 1

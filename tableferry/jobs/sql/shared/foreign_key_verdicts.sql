@@ -1,7 +1,8 @@
 -- The orphans of each foreign key, among the judged rows given as "judged".
 WITH names AS (
     SELECT table_name, target_table, map(list(target_column), list(column_name)) AS source_of
-    FROM {{resolve_column_names}} WHERE db_name = 'paydesk' AND table_name IN (SELECT table_name FROM judged) GROUP BY ALL
+    FROM {{resolve_column_names}} WHERE db_name = 'paydesk' AND table_name IN (SELECT table_name FROM judged)
+    GROUP BY ALL
 ), keys AS (
     SELECT row_number() OVER (ORDER BY origin, declared_on, constraint_name) AS key_no, k.*,
         c.table_name AS child, [c.source_of[name] FOR name IN key_columns] AS child_columns,

@@ -10,10 +10,12 @@ WITH cells AS (
     UNION ALL SELECT 'events', name, cell FROM events UNPIVOT (cell FOR name IN (event_id, user_id))
 ), counted AS (
     SELECT *, count(*) AS holders, count(*) OVER own AS distinct_values, sum(count(*)) OVER own AS filled
-    FROM cells WHERE value IS NOT NULL GROUP BY child_table, child_column, value WINDOW own AS (PARTITION BY child_column)
+    FROM cells WHERE value IS NOT NULL GROUP BY child_table, child_column, value
+    WINDOW own AS (PARTITION BY child_column)
 )
 SELECT c.child_table, c.child_column, p.child_table AS parent_table, c.distinct_values AS child_values,
-    p.distinct_values AS parent_values, count(*) AS matched_values, (max(c.filled) - sum(c.holders))::BIGINT AS orphan_rows
+    p.distinct_values AS parent_values, count(*) AS matched_values,
+    (max(c.filled) - sum(c.holders))::BIGINT AS orphan_rows
 FROM counted c JOIN counted p ON c.value = p.value AND c.child_table <> p.child_table
 WHERE p.child_column IN ('r_regionkey', 'n_nationkey', 'c_custkey', 's_suppkey', 'p_partkey', 'o_orderkey')
 GROUP BY 1, 2, 3, 4, 5 HAVING count(*) * 100 >= c.distinct_values * 95

@@ -12,6 +12,8 @@ WITH sizes AS (
     UNION ALL SELECT 'documents', strlen(concat(text, lang, source)) + 8 * list_count([doc_id, n_chars]) FROM documents
 )
 SELECT table_name, count(size) AS row_count, coalesce(sum(size), 0)::BIGINT AS content_bytes,
-    coalesce(max(size), 0) AS largest_row_bytes, ((content_bytes * 100 + 524288) // 1048576 * 0.01)::DECIMAL(20, 2) AS size_mb
-FROM unnest(['merchants', 'agreements', 'payments', 'documents']) AS names(table_name) LEFT JOIN sizes USING (table_name)
+    coalesce(max(size), 0) AS largest_row_bytes,
+    ((content_bytes * 100 + 524288) // 1048576 * 0.01)::DECIMAL(20, 2) AS size_mb
+FROM unnest(['merchants', 'agreements', 'payments', 'documents']) AS names(table_name)
+LEFT JOIN sizes USING (table_name)
 GROUP BY table_name

@@ -7,5 +7,6 @@ WITH keyed AS (
         (SELECT max(greatest(merchant_id, other_id)) FROM keyed) + row_number() OVER (ORDER BY merchant_id) AS new_id
     FROM merchants
 )
-SELECT table_name, coalesce(own.new_id, merchant_id) AS merchant_id, row_key, coalesce(other.new_id, other_id) AS other_id
+SELECT table_name, coalesce(own.new_id, merchant_id) AS merchant_id, row_key,
+    coalesce(other.new_id, other_id) AS other_id
 FROM keyed LEFT JOIN ids own ON own.old_id = merchant_id LEFT JOIN ids other ON other.old_id = other_id

@@ -11,7 +11,8 @@ WITH RECURSIVE views AS (
         ON t.db_name = w.db_name AND t.table_name = path[-1] AND t.db_name = coalesce(path[-2], w.db_name)
 ), reach AS (
     SELECT db_name, view_name, view_name AS reader, false AS moved FROM views
-    UNION SELECT db_name, view_name, relation, true FROM reach JOIN reads USING (db_name, reader) WHERE table_type = 'VIEW'
+    UNION SELECT db_name, view_name, relation, true FROM reach JOIN reads USING (db_name, reader)
+        WHERE table_type = 'VIEW'
 ), broken AS (
     SELECT db_name, reader FROM reads WHERE table_type NOT IN ('BASE TABLE', 'VIEW')
     UNION SELECT db_name, reader FROM reach WHERE moved AND reader = view_name

@@ -148,8 +148,9 @@ def count_misfits(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 def apply_defaults(feed: DataFrame, table: TableSpec, target: T.StructType) -> DataFrame:
     """Give a feed the target's columns that it lacks, filled with their defaults. Delivered nulls stay null."""
-    absent = (column for column in target if column.name not in feed.columns)
-    return feed.selectExpr(
-        "*",
-        *(aliased(conversion.default_value(table.column(column.name), column.dataType), column.name) for column in absent),
-    )
+    defaults = {
+        column.name: conversion.default_value(table.column(column.name), column.dataType)
+        for column in target
+        if column.name not in feed.columns
+    }
+    return derive(feed, **defaults)

@@ -47,7 +47,8 @@ def remaining_work(configs: DataFrame, tables: DataFrame, ledger: DataFrame) ->
 
 def run_report(ledger: DataFrame) -> DataFrame:
     """One row per run: how its steps ended, what it loaded, and how long it took."""
-    steps = aggregate(ledger, ["run_id", *STEP_KEY], latest=latest_entry("status", "rows_loaded"), begun="min(logged_at)")
+    latest = latest_entry("status", "rows_loaded")
+    steps = aggregate(ledger, ["run_id", *STEP_KEY], latest=latest, begun="min(logged_at)")
     loaded = "stage = 'load' AND latest.status = 'done'"
     runs = aggregate(
         steps,

@@ -8,8 +8,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate, derive, materialise, union_all
-from tableferry.functions.sql import array_of, name_list, quoted
+from tableferry.frames import aggregate, derive, materialise, summary_rows, union_all
+from tableferry.functions.sql import array_of, literal, name_list, quoted
+from tableferry.specs import TableSpec
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -21,6 +22,16 @@ def high_water(columns: Iterable[tuple[DataFrame, Sequence[str]]]) -> int | None
     return union_all(values).selectExpr("max(id)").first()[0]
 
 
+def sequence_state(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """For a table's auto-increment column, if it has one: where its sequence goes on, and who waits for it."""
+    schema = "column_name string, high_water bigint, next_value bigint, awaiting_rows bigint"
+    if table.identity is None or table.identity.name not in rows.columns:
+        return summary_rows(rows, [], schema)
+    value = quoted(table.identity.name)
+    figures = f"max({value})", f"try_add(coalesce(max({value}), 0), 1L)", f"count_if({value} IS NULL)"
+    return summary_rows(rows, [(literal(table.identity.name), *figures)], schema)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], result: str) -> DataFrame:
     """Add consecutive numbers from 1, in ascending ``order`` with nulls last.
 
@@ -30,8 +41,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], result: str) -> DataFrame
     """
     ordering = [F.expr(quoted(name)).asc_nulls_last() for name in order]
     ranged = derive(rows, _origin="spark_partition_id()").repartitionByRange(*ordering, "_origin").drop("_origin")
-    placed = materialise(derive(ranged.sortWithinPartitions(*ordering), _at="monotonically_increasing_id()"), "numbered")
-    placed = derive(placed, _range=f"int(shiftright(_at, {_PLACE_BITS}))", _at=f"_at % {2**_PLACE_BITS}")
+    ordered = derive(ranged.sortWithinPartitions(*ordering), _at="monotonically_increasing_id()")
+    stored = materialise(ordered, "numbered")
+    placed = derive(stored, _range=f"int(shiftright(_at, {_PLACE_BITS}))", _at=f"_at % {2**_PLACE_BITS}")
     sizes = dict(aggregate(placed, ["_range"], size="count(*)").collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     return derive(placed, **{result: f"{array_of(firsts)}[_range] + _at"}).drop("_range", "_at")

@@ -54,6 +54,7 @@ def _numbered_cells(tables: Mapping[str, DataFrame], columns: list[tuple[str, st
     for place, (table, name) in enumerate(columns):
         cells.setdefault(table, []).append(f"{place}, bigint({quoted(name)})")
     stacked = (
-        tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (child, value)") for table, own in cells.items()
+        tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (child, value)")
+        for table, own in cells.items()
     )
     return union_all(stacked).where("value IS NOT NULL")

@@ -91,13 +91,14 @@ def estimate_value_sizes(rows: DataFrame) -> DataFrame:
     """
     names = columns_of_type(rows, T.StringType, T.BinaryType)
     sizes = f"CAST(array({', '.join(f'octet_length({quoted(name)})' for name in names)}) AS array<bigint>)"
-    counts = aggregate(rows.selectExpr(f"posexplode({sizes}) AS (place, size)"), ["place", "size"], holders="count(size)")
+    cells = rows.selectExpr(f"posexplode({sizes}) AS (place, size)")
+    counts = aggregate(cells, ["place", "size"], holders="count(size)")
     histogram = derive(
         _with_every_column(counts, names),
         up_to="sum(holders) OVER (PARTITION BY place ORDER BY size)",
         filled="sum(holders) OVER (PARTITION BY place)",
     )
-    quantiles = {f"p{share}_bytes": f"min(size) FILTER (WHERE up_to * 100 >= filled * {share})" for share in (50, 90, 99)}
+    quantiles = {f"p{rank}_bytes": f"min(size) FILTER (WHERE up_to * 100 >= filled * {rank})" for rank in (50, 90, 99)}
     return _named(aggregate(histogram, ["place", "filled"], **quantiles, max_bytes="max(size)"), names)
 
 

@@ -79,8 +79,9 @@ def restrict_deletes(tables: Tables, requested: DataFrame, keys: Mapping[str, Fo
             children = children.where(f"NOT {all_of(f'{quoted(own)} <=> {quoted(other)}' for own, other in pairs)}")
         blockers.append(key_values(children, key.child_columns).selectExpr("*", f"{literal(label)} AS label"))
     stacked = union_all(blockers)
-    counts = aggregate(stacked, stacked.columns[:-1], **{label: f"count_if(label = {literal(label)})" for label in keys})
-    found = derive(lookup(requested, counts, parent_columns), **{label: f"coalesce({quoted(label)}, 0)" for label in keys})
+    counts = {label: f"count_if(label = {literal(label)})" for label in keys}
+    found = lookup(requested, aggregate(stacked, stacked.columns[:-1], **counts), parent_columns)
+    found = derive(found, **{label: f"coalesce({quoted(label)}, 0)" for label in keys})
     return derive(found, deletable=all_of(f"{quoted(label)} = 0" for label in keys))
 
 

@@ -88,8 +88,8 @@ class StoredTable:
 
     def unused_paths(self) -> list[str]:
         """The folders of replaced rows and unpublished drafts, which may be removed once no job is running."""
-        current = self._existing().folders
-        return [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("rows-") and name not in current]
+        written = {name for name in self._folder.names() if name.startswith("rows-")}
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._existing().folders))]
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't affect the returned frame."""

@@ -16,6 +16,7 @@ from tableferry.streaming.runner import Progress, start_query
 
 PATIENCE = timedelta(minutes=30)
 
+_SALTS = 32
 _STEP = ["run_id", "db_name", "table_name", "stage"]
 _STEP_SCHEMA = "run_id bigint, db_name string, table_name string, stage string"
 ANSWER_SCHEMA = f"{_STEP_SCHEMA}, logged_at timestamp_ntz"
@@ -25,22 +26,21 @@ OPEN_STEP_SCHEMA = f"entry_id bigint, {_STEP_SCHEMA}, started_at timestamp_ntz,
 def hourly_throughput(entries: DataFrame) -> DataFrame:
     """Per clock hour: loads started, done and failed, rows loaded, and databases active.
 
-    A stream can't count distinct values. So each entry also states, with a null id, that its database was
-    active in its hour, and one removal of duplicates serves both the entries and the databases.
+    A stream can't count distinct values, so one row per hour and database joins the entries to be counted.
+    Those rows are thinned out in salted groups first, which keeps a busy database from flooding one task.
     """
-    facts = entries.where("stage = 'load'").selectExpr(
-        f"{start_of_hour('logged_at')} AS hour_start",
-        "db_name",
-        "stack(2, entry_id, status, rows_loaded, NULL, NULL, NULL) AS (entry_id, status, rows_loaded)",
-    )
+    loads = derive(entries.where("stage = 'load'"), hour_start=start_of_hour("logged_at"))
+    counted = loads.select("hour_start", "entry_id", "status", "rows_loaded").dropDuplicates(["entry_id"])
+    salted = loads.selectExpr("hour_start", "db_name", f"pmod(xxhash64(entry_id), {_SALTS}) AS salt")
+    active = salted.dropDuplicates().drop("salt").dropDuplicates()
     return aggregate(
-        facts.dropDuplicates(["hour_start", "db_name", "entry_id"]),
+        counted.unionByName(active, allowMissingColumns=True),
         ["hour_start"],
         loads_started="count_if(status = 'started')",
         loads_done="count_if(status = 'done')",
         loads_failed="count_if(status = 'failed')",
         total_rows="coalesce(sum(if(status = 'done', rows_loaded, 0)), 0)",
-        active_databases="count_if(entry_id IS NULL)",
+        active_databases="count(db_name)",
     )
 
 

@@ -34,9 +34,12 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     return fork_session(spark, {**STATE_SETTINGS, **partitions})
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """The rows of the files that arrive in a folder or below it, as a stream."""
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup="true")
+def read_arrivals(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder or below it, as a stream.
+
+    ``options`` go to Spark's file source. ``maxBytesPerTrigger`` keeps a backlog from becoming one huge batch.
+    """
+    return spark.readStream.load(path, "parquet", schema, recursiveFileLookup="true", **options)
 
 
 def start_query(

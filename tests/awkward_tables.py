@@ -16,41 +16,47 @@ import pyarrow.parquet as pq
 NAN, INFINITY = float("nan"), float("inf")
 
 TEXTS = [
-    *(None, "", " ", "plain", "\\N", "\\", "a\\n", "a\n\\", "\\\\\\n", "\t\r\n\b\f\v", "a\0b", "\0", "\\\0N"),
-    *("ünï", "😀", "\ufffd", "ΟΔΟΣ İß e\u0301 ٣٤", "it's", "${x}", "\t1", "x" * 60, "😀" * 60 + "\0", "y" * 81, "z" * 256),
+    None, "", " ", "plain", "\\N", "\\", "a\\n", "a\n\\", "\\\\\\n", "\t\r\n\b\f\v", "a\0b", "\0", "\\\0N", "ünï",
+    "😀", "\ufffd", "ΟΔΟΣ İß e\u0301 ٣٤", "it's", "${x}", "\t1", "x" * 60, "😀" * 60 + "\0", "y" * 81, "z" * 256,
 ]
 DATES = [
-    *(None, "", "0000-00-00", "0000-00-00 00:00:00", "0000-00-00\0", "0000-00-00 00:00:00.0", "0000-01-01", "2023-00-00"),
-    *("0001-01-01", "1582-10-10", "9999-12-31", "1900-02-29", "2000-02-29", "2023-04-31", "2023-13-01", "2023-1-01"),
-    *("2024-02-29\n", " 2024-02-29", "２０２４-02-29", "2024-02-29T10:00:00", "2024-02-29 24:00:00", "2024-02-29 23:59:60"),
-    *("0001-01-01 00:00:00", "9999-12-31 23:59:59.999999", "2025-03-09 02:30:00.5", "2024-01-01 10:00:00.1234567"),
+    None, "", "0000-00-00", "0000-00-00 00:00:00", "0000-00-00\0", "0000-00-00 00:00:00.0", "0000-01-01",
+    "2023-00-00", "0001-01-01", "1582-10-10", "9999-12-31", "1900-02-29", "2000-02-29", "2023-04-31", "2023-13-01",
+    "2023-1-01", "2024-02-29\n", " 2024-02-29", "２０２４-02-29", "2024-02-29T10:00:00", "2024-02-29 24:00:00",
+    "2024-02-29 23:59:60", "0001-01-01 00:00:00", "9999-12-31 23:59:59.999999", "2025-03-09 02:30:00.5",
+    "2024-01-01 10:00:00.1234567",
 ]
 TIMES = [
-    *(None, "", "00:00:00", "23:59:59", "24:00:00", "24:00:01", "024:00:00", "-00:30:00", "-00:00:00", "838:59:59"),
-    *("-838:59:59", "839:00:00", "99:00:00", "1:00:00", "10:60:00", "10:00:00.5", "10:00:00\n", "10:00\0:00"),
+    None, "", "00:00:00", "23:59:59", "24:00:00", "24:00:01", "024:00:00", "-00:30:00", "-00:00:00", "838:59:59",
+    "-838:59:59", "839:00:00", "99:00:00", "1:00:00", "10:60:00", "10:00:00.5", "10:00:00\n", "10:00\0:00",
 ]
 RATES = [
-    *(None, "", "0", "-0.0", ".5", "5.", "+1", "1e5", "1,5", "1\n", "٣", "1\0.5", "0" * 50 + "1." + "0" * 50),
-    *("9" * 20 + "." + "9" * 18, "1" + "0" * 20, "0." + "0" * 17 + "1", "-0." + "0" * 18 + "1", "9" * 35, "1" + "0" * 35),
+    None, "", "0", "-0.0", ".5", "5.", "+1", "1e5", "1,5", "1\n", "٣", "1\0.5", "0" * 50 + "1." + "0" * 50,
+    "9" * 20 + "." + "9" * 18, "1" + "0" * 20, "0." + "0" * 17 + "1", "-0." + "0" * 18 + "1", "9" * 35,
+    "1" + "0" * 35,
 ]
 JSON_TEXTS = [
-    *(None, "", " ", "{}", " [ ] ", "null", "true", "-0.5e+10", '"a"', "1" * 1200, "1e999", '{"a":1,"a":[2,{"b":null}]}'),
-    *("01", "1 2", "1,2", "1],[2", "[1,]", "{'a':1}", "NaN", '"a\tb"', '"\\x"', '"\\u00Ĺ0"', '"é\\u00e9"', "tr\0ue"),
-    *('{"a":1} x', '{"a"}', "[" * 40 + "]" * 39, "[" * 1100 + "]" * 1100, '"\\ud800"', "\ufeff1", "\f1", '{1:2}', "[1}"),
+    None, "", " ", "{}", " [ ] ", "null", "true", "-0.5e+10", '"a"', "1" * 1200, "1e999",
+    '{"a":1,"a":[2,{"b":null}]}', "01", "1 2", "1,2", "1],[2", "[1,]", "{'a':1}", "NaN", '"a\tb"', '"\\x"',
+    '"\\u00Ĺ0"', '"é\\u00e9"', "tr\0ue", '{"a":1} x', '{"a"}', "[" * 40 + "]" * 39, "[" * 1100 + "]" * 1100,
+    '"\\ud800"', "\ufeff1", "\f1", "{1:2}", "[1}",
 ]
 BYTES = [None, b"", b"\0", b"\xff\xfe", b"\x7f", b"\x80", b"4142", b"\\x41"]
-HEX_TOKENS = [None, b"", b"x", b"\\x", b"\\", b"x4", b"xfFa0", b"\\x34313432", b"X41", b"41 42", b"4142\n", b"\xff", b"xx41"]
+HEX_TOKENS = [
+    None, b"", b"x", b"\\x", b"\\", b"x4", b"xfFa0", b"\\x34313432", b"X41", b"41 42", b"4142\n", b"\xff", b"xx41",
+]
 RATES_OF_EXCHANGE = [None, 0.0, -0.0, 1.0, 5e-7, -4e-7, 2.0000005, 1e15, 2e23, -1.5e300, NAN, INFINITY, -INFINITY]
 NAMES = ["a", "A", "b", "c", "d", "a ", 'q"', "t`k", "v.1", "größe", "ö" * 31 + "x", "ö" * 31 + "xy", "ö" * 30 + "😀"]
 COLUMNS = ["id", "ID", "k", "x y", 'n"']
 TYPES = [
-    *("int", "INT(11) unsigned", "int UNSIGNED", "tinyint(1) zerofill", "decimal unsigned", "decimal(19,2)", "char(0)"),
-    *("varchar(0)", "varchar (5)", "varchar(", "bit(0)", "time(3)", "double precision", "point", "multipoint", "blob"),
-    *("", "9lives", "enum()", "ENUM('a''b','(,)','','x\\')", "enum('open','b''", "set('x unsigned y','x')", "enum ('a')"),
+    "int", "INT(11) unsigned", "int UNSIGNED", "tinyint(1) zerofill", "decimal unsigned", "decimal(19,2)",
+    "char(0)", "varchar(0)", "varchar (5)", "varchar(", "bit(0)", "time(3)", "double precision", "point",
+    "multipoint", "blob", "", "9lives", "enum()", "ENUM('a''b','(,)','','x\\')", "enum('open','b''",
+    "set('x unsigned y','x')", "enum ('a')",
 ]
 DEFAULTS = [
-    *(None, "", "NULL", "Null", "it's", "0000-00-00", "b'1'", "CURRENT_TIMESTAMP(6)", "CURRENT_TIMESTAMP(10)"),
-    *("CURRENT_DATE\n", "current_date", "UTC_TIME", "C:\\x"),
+    None, "", "NULL", "Null", "it's", "0000-00-00", "b'1'", "CURRENT_TIMESTAMP(6)", "CURRENT_TIMESTAMP(10)",
+    "CURRENT_DATE\n", "current_date", "UTC_TIME", "C:\\x",
 ]
 DATABASES = ["one", "One", "two", "three", "four", "five", "six", "unconfigured"]
 
@@ -102,9 +108,11 @@ class _Draw(random.Random):
             return struct.pack(f"{order}I{2 * pairs}d", pairs, *coordinates)
 
         kind, rings = self.choice([1, 2, 3, 3, 4]), [ring(self.randint(0, 4)) for _ in range(self.randint(0, 3))]
-        content = {1: ring(1)[4:], 2: ring(len(rings))}.get(kind, struct.pack(f"{order}I", len(rings)) + b"".join(rings))
+        polygon = struct.pack(f"{order}I", len(rings)) + b"".join(rings)
+        content = {1: ring(1)[4:], 2: ring(len(rings))}.get(kind, polygon)
         whole = struct.pack(f"{order}BI", order == "<", kind) + content
-        broken = [None, b"", whole[:4], whole[:5], whole[:-1], whole + b"\0", b"\2" + whole[1:], whole[:5] + b"\xff" * 20]
+        broken = [None, b"", whole[:4], whole[:5], whole[:-1], whole + b"\0", b"\2" + whole[1:]]
+        broken.append(whole[:5] + b"\xff" * 20)
         return self.usually(whole, broken, 0.7)
 
 
@@ -196,12 +204,16 @@ def _copy_lines(draw):
         (texts, ["x"]),
         (["\\\\x", "\\\\x0aFF", "\\N"], ["\\x41", "\\\\X41", "\\\\x4", "\\\\xGG", "41", ""]),
     ]
+
+    def line(fields):
+        return "\t".join(draw.usually(draw.choice(good), odd, 0.93) for good, odd in fields)
+
     lines = [
         (
             line_id,
             draw.choice([1, line_id // 3]),
             datetime(2025, 3, 1) + timedelta(microseconds=draw.randrange(5)),
-            "\t".join(draw.usually(draw.choice(good), odd, 0.93) for good, odd in draw.usually(fields, [fields[:7], []], 0.97)),
+            line(draw.usually(fields, [fields[:7], []], 0.97)),
         )
         for line_id in range(600)
     ]
@@ -209,7 +221,7 @@ def _copy_lines(draw):
 
 
 def _ledger(draw):
-    pick = draw.choice
+    pick, minutes = draw.choice, [0, 15, 30, 45, 60, 75, 90, 6070, 6100]
     entries = [
         (
             entry_id,
@@ -218,7 +230,7 @@ def _ledger(draw):
             pick([None, "", "a", "A"]),
             pick(["load", "load", "constraints", "structure", "views", "Load"]),
             pick(["started", "started", "done", "failed", "DONE"]),
-            datetime(2025, 3, 9, 1) + timedelta(minutes=pick([0, 15, 30, 45, 60, 75, 90, 6070, 6100]), microseconds=pick([0, 0, 1, -1])),
+            datetime(2025, 3, 9, 1) + timedelta(minutes=pick(minutes), microseconds=pick([0, 0, 1, -1])),
             pick([None, 0, 10, 2**40]),
             pick([None, 0.0, -1.0, 2.5, NAN, INFINITY]),
             None,
@@ -241,10 +253,14 @@ def _fleet(draw):
         clauses = [f"from {relation()}", f"FROM\n (({relation()} `x` JOIN{relation()}))", "valid_from `nowhere`", ""]
         return usually(f"CREATE VIEW `v` AS select 1 AS `id` {pick(clauses)}", [None])
 
-    rules = "cascade", "SET NULL", None, "réstrict"
+    def extra_key():
+        rules = draw.sample(["cascade", "SET NULL", None, "réstrict"], 2)
+        return name(["k", "e"]), name(NAMES[:2]), name(COLUMNS), name(), name(COLUMNS), *rules
+
     relations = [(db_name, table) for db_name, table in product(DATABASES, NAMES) if draw.random() < 0.9]
     owners = draw.sample(list(product(DATABASES, NAMES)), 95)
-    keys = [(*owner, key, name()) for owner, key in product(owners, ["PRIMARY", "primary", "k", "K"]) if draw.random() < 0.5]
+    key_names = "PRIMARY", "primary", "k", "K"
+    keys = [(*owner, key, name()) for owner, key in product(owners, key_names) if draw.random() < 0.5]
     return {
         "job_configs": [
             (
@@ -256,7 +272,7 @@ def _fleet(draw):
                 usually(False, [None, True], 0.7),
                 usually(True, [None, False], 0.8),
                 some(lambda: (name(), name(), some(lambda: (name(COLUMNS), name(COLUMNS)), 4)), 14),
-                some(lambda: (name(["k", "e"]), name(NAMES[:2]), name(COLUMNS), name(), name(COLUMNS), *draw.sample(rules, 2)), 7),
+                some(extra_key, 7),
             )
             for db_name in [*DATABASES[:-1], "without tables"]
         ],

@@ -22,14 +22,18 @@ ROWS = {
     "sales": ("id int, buyer int, payer int", [(1, 1, 1), (2, 1, 9), (3, None, 2)]),
 }
 
+VIEWS = {
+    "a_count": "select count(*) AS `n` from `shop`.`gold`",
+    "broken": "select `id` from `scratch`",
+    "gold": "select `b`.`id` AS `id` from `buyers` `b` where `b`.`tier` = 'gold'",
+}
+
 CATALOG_ROWS = {
     "catalog_tables": [
         ("buyers", "BASE TABLE", 3, 2**20, "who buys", None),
         ("sales", "BASE TABLE", None, None, None, None),
         ("scratch", "BASE TABLE", None, None, None, None),
-        ("a_count", "VIEW", None, None, None, "CREATE VIEW `a_count` AS select count(*) AS `n` from `shop`.`gold`"),
-        ("broken", "VIEW", None, None, None, "CREATE VIEW `broken` AS select `id` from `scratch`"),
-        ("gold", "VIEW", None, None, None, "CREATE VIEW `gold` AS select `b`.`id` AS `id` from `buyers` `b` where `b`.`tier` = 'gold'"),
+        *((name, "VIEW", None, None, None, f"CREATE VIEW `{name}` AS {query}") for name, query in VIEWS.items()),
     ],
     "catalog_columns": [
         ("buyers", 1, "id", "int(11)", "NO", None, "auto_increment", ""),

@@ -53,7 +53,8 @@ def simulate(rows, keys, steps, breaks):
         for key in keys:
             for row in rows[key.child]:
                 value = key_of(row, key.child_columns)
-                parents = [(key.parent, other) for other in rows[key.parent] if key_of(other, key.parent_columns) == value]
+                holders = (other for other in rows[key.parent] if key_of(other, key.parent_columns) == value)
+                parents = [(key.parent, other) for other in holders]
                 if None not in value and breaks(sum(parent in steps for parent in parents), len(parents)):
                     going[key.child, row] = step
         if going.keys() <= steps.keys():
@@ -66,7 +67,8 @@ def test_deletes_cascade_as_in_a_simulation(frame, rows, keys):
     tables = {name: frame(SCHEMA, *own) for name, own in rows.items()}
     marked = cascades.cascade_delete(tables, keys, {"a": "doomed", "b": "doomed"})
     doomed = {(name, row): 0 for name, own in rows.items() for row in own if row[-1]}
-    assert {name: bag(table) for name, table in marked.items()} == simulate(rows, keys, doomed, lambda gone, _: gone > 0)
+    expected = simulate(rows, keys, doomed, lambda gone, _: gone > 0)
+    assert {name: bag(table) for name, table in marked.items()} == expected
 
 
 @pytest.mark.parametrize("keys", SHAPES.values(), ids=SHAPES)

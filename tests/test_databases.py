@@ -94,6 +94,20 @@ def test_the_server_is_asked_for_safe_forms(declared, expression):
     assert mysql.source_expression(ColumnSpec("c", declared), "c") == expression
 
 
+def create_table(database, name, rows):
+    """Spark would store text as CLOB, which Derby can't compare."""
+
+    def constant(value):
+        if isinstance(value, str):
+            return "'" + value.replace("'", "''") + "'"
+        return "NULL" if value is None else str(value)
+
+    columns = (f'"{column}" {kind.replace("string", "varchar(200)")}' for column, kind in rows.dtypes)
+    database.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
+    for row in rows.collect():
+        database.execute(f"INSERT INTO {name} VALUES ({', '.join(map(constant, row))})")
+
+
 @pytest.fixture(scope="module")
 def server(spark):
     """The shop's tables beside an information schema that is laid out like MySQL's."""
@@ -113,15 +127,11 @@ def server(spark):
         "KEY_COLUMN_USAGE": catalog.key_usage,
         "REFERENTIAL_CONSTRAINTS": catalog.ref_rules.withColumnRenamed("db_name", "constraint_schema"),
     }
-    tables = {database.quote("shop", name): local_rows(spark, rows, schema) for name, (schema, rows) in shop.ROWS.items()}
     for name, rows in listings.items():
-        tables[f"INFORMATION_SCHEMA.{name}"] = rows.toDF(*(own_names.get(own, own).upper() for own in rows.columns))
-    for name, rows in tables.items():
-        columns = (f'"{column}" {kind.replace("string", "varchar(200)")}' for column, kind in rows.dtypes)
-        database.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
-        for row in rows.collect():
-            values = ("NULL" if v is None else "'" + v.replace("'", "''") + "'" if isinstance(v, str) else str(v) for v in row)
-            database.execute(f"INSERT INTO {name} VALUES ({', '.join(values)})")
+        renamed = rows.toDF(*(own_names.get(column, column).upper() for column in rows.columns))
+        create_table(database, f"INFORMATION_SCHEMA.{name}", renamed)
+    for name, (schema, rows) in shop.ROWS.items():
+        create_table(database, database.quote("shop", name), local_rows(spark, rows, schema))
     return database
 
 
@@ -151,7 +161,8 @@ def test_data_only_mode_fills_only_an_empty_preset_table(spark, server, output):
     catalog = shop.catalog(spark, migrate_only_data=True, include_tables=["sales"])
     migration = Migration(catalog, "shop", mysql.DatabaseSource(server, catalog, "shop"), output)
     table = '"sales"."sales"'
-    target = embedded(spark, f'CREATE TABLE {table} ("a" BIGINT, "b" INT, "c" INT)', f"INSERT INTO {table} VALUES (0, 0, 0)")
+    target = embedded(spark, f'CREATE TABLE {table} ("a" BIGINT, "b" INT, "c" INT)')
+    target.execute(f"INSERT INTO {table} VALUES (0, 0, 0)")
     adopt_preset_tables(migration, target)
     migration.run()
     with pytest.raises(TargetError, match="already holds rows"):

@@ -48,7 +48,8 @@ def test_hot_keys_are_all_found(spark, data_dir):
 
 
 def test_hot_keys_stand_out_among_more_keys_than_the_sketch_holds(spark):
-    keys = spark.range(0, 500_000, 1, 4).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END k")
+    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS k"
+    keys = spark.range(0, 500_000, 1, 4).selectExpr(key)
     (row,) = profiles.hot_keys(keys, ["k"]).collect()
     assert row.key_value == -1 and abs(row.row_estimate - 5000) <= 1000
 

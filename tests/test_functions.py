@@ -99,7 +99,7 @@ def test_json_kinds_agree_with_a_strict_parser(spark):
     samples = ['{"a":[1,{"b":"\\u00e9\\n"}],"a":-0.5e3}', ' [true, false,\n[null, {}], ""] ', '"x"', "10"]
     values = [value for value in JSON_TEXTS if value is not None] + ['"' + "\\n" * 50000, f"[{'[0],' * 50000}0]"]
     values += ['[{"a":' * 400 + "0" + "}]" * 399 + ending for ending in ("}]", "]}", "}", "}],0")]
-    values += ["".join(tokens) for size in range(6) for tokens in product(["[", "]", "{", "}", ",", '"":', "0"], repeat=size)]
+    values += ["".join(tokens) for size in range(6) for tokens in product([*"[]{},0", '"":'], repeat=size)]
     for _ in range(5000):
         sample = draw.choice(samples)
         at = draw.randrange(len(sample))
@@ -150,9 +150,11 @@ def measured(wkb):
 
 def test_geometry_bounds_agree_with_reading_value_by_value(spark, data_dir):
     merchants = (row for row in records(data_dir, "merchants") if row["site"] is not None)
-    assert bag(audits.geometry_bounds(spark, data_dir)) == bag((m["merchant_id"], *measured(m["site"])) for m in merchants)
+    expected = ((row["merchant_id"], *measured(row["site"])) for row in merchants)
+    assert bag(audits.geometry_bounds(spark, data_dir)) == bag(expected)
 
 
 @pytest.mark.parametrize("values", [[], [b""], [None], [b"\1\3\0\0\0\xff\xff\xff\xff"]])
 def test_geometry_batches_without_any_points(values):
-    assert geometry.measure_batch(pa.array(values, pa.binary())).field("shape").to_pylist() == ["malformed"] * len(values)
+    boxes = geometry.measure_batch(pa.array(values, pa.binary()))
+    assert boxes.field("shape").to_pylist() == ["malformed"] * len(values)

@@ -34,7 +34,7 @@ def test_rows_are_converted_or_quarantined_unchanged(source, output):
     target, quarantine = output.table("t"), output.table("q")
     for _ in range(2):
         load.load_table(source, TABLE, target, quarantine, verify_content=True)
-    assert target.read().dtypes == [("id", "smallint"), ("day", "date"), ("undeclared", "string"), ("day_zero", "boolean")]
+    assert target.schema.simpleString() == "struct<id:smallint,day:date,undeclared:string,day_zero:boolean>"
     assert bag(target.read()) == bag([(1, date(2024, 2, 29), "a", False), (2, None, None, True)])
     refused = (None, "2023-02-29", "b\0", ["fit:day", "not_null:the.id"]), (40000, None, "", ["fit:the.id"])
     assert bag(quarantine.read()) == bag(refused)
@@ -108,7 +108,8 @@ def test_comments_are_stored_with_the_conformed_table(spark, small_dir, output):
 def test_absent_columns_take_their_defaults(spark, data_dir):
     result = loading.apply_defaults(spark, data_dir).collect()
     delivered = ("payment_id", "merchant_id", "amount", "pay_method")
-    expected = ((*map(row.get, delivered), "EUR", 1.0, "101", "00:00:00", None) for row in records(data_dir, "payments"))
+    defaults = "EUR", 1.0, "101", "00:00:00", None
+    expected = ((*map(row.get, delivered), *defaults) for row in records(data_dir, "payments"))
     assert bag(row[:-1] for row in result) == bag(expected)
     (loaded_at,) = {row.paid_at for row in result}
     assert isinstance(loaded_at, datetime)
@@ -167,7 +168,8 @@ def test_foreign_keys_are_stored_with_their_rules(spark, small_dir, output):
     constraints.apply_foreign_keys(spark, small_dir, output.path)
     stored = {row.constraint_name: row for row in output.table("foreign_keys").read().collect()}
     assert stored["fk_payment_agreement"].referenced_columns == ["merchant_id", "deal_no"]
-    assert (stored["fk_payment_merchant"].update_rule, stored["fk_payment_merchant"].delete_rule) == ("CASCADE", "RESTRICT")
+    by_hand = stored["fk_payment_merchant"]
+    assert (by_hand.origin, by_hand.update_rule, by_hand.delete_rule) == ("extra", "CASCADE", "RESTRICT")
 
 
 def test_conformance_rules_can_be_replaced(spark, small_dir):

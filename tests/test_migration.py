@@ -95,7 +95,8 @@ def test_renames_that_clash_are_refused_before_any_row_moves(new_run, output):
 
 
 def test_planning_again_adds_no_item(spark, small_dir, output):
-    assert bag(jobs.plan_work_list(spark, small_dir, output.path)) == bag(jobs.plan_work_list(spark, small_dir, output.path))
+    first = bag(jobs.plan_work_list(spark, small_dir, output.path))
+    assert bag(jobs.plan_work_list(spark, small_dir, output.path)) == first
     items = dict(output.table("work_list").read().collect())
     assert [json.loads(items[number])["table_name"] for number in (1, 2, 3)] == ["merchants", "agreements", "payments"]
 

@@ -56,9 +56,9 @@ def test_data_only_mode_sets_only_the_sequences(spark):
 
 def test_every_statement_of_a_fleet_is_one_valid_statement(spark, medium_dir):
     script = fleet.migration_script(spark, medium_dir).collect()
-    for row in script:
-        # DuckDB reads the target's dialect, but for the precision of a time. Some settings rename two columns
-        # alike; that is well-formed SQL, which it refuses after parsing.
+    # DuckDB reads the target's dialect, but for identity columns and the precision of a time. Some settings
+    # rename two columns alike; that is well-formed SQL, which it refuses after parsing.
+    for row in (row for row in script if row.kind != "identity"):
         with suppress(duckdb.CatalogException):
             assert len(duckdb.extract_statements(row.statement.replace(" time(3)", " time"))) == 1
     definitions = fleet.migrate_structure(spark, medium_dir).where("ddl IS NOT NULL").select("ddl")
@@ -67,9 +67,9 @@ def test_every_statement_of_a_fleet_is_one_valid_statement(spark, medium_dir):
 
 def test_structure_is_stored_schema_first_with_its_unmapped_columns(spark, medium_dir, output):
     definitions = fleet.migrate_structure(spark, medium_dir, output.path).collect()
-    stored = output.table("statements").read().collect()
+    stored = output.table("structure", "statements").read().collect()
     first_kinds = {row.db_name: row.kind for row in reversed(stored)}
     assert first_kinds == {row.db_name: "schema" for row in definitions}
-    unmapped = output.table("unmapped_columns").read()
+    unmapped = output.table("structure", "unmapped_columns").read()
     assert unmapped.count() == sum(row.unmapped_columns for row in definitions)
     assert ("multipolygon",) in bag(unmapped.select("column_type"))

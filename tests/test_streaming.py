@@ -117,10 +117,11 @@ def test_hourly_figures_count_each_entry_once_however_late(inbox, progress, outp
         monitoring.track_throughput(entries.deliver(*rows), figures, progress).awaitTermination()
         return bag(figures.read())
 
-    first = entry(1, "a", "started", 59, rows=7), entry(2, "a", "done", 9000, rows=5), entry(3, None, "done", 0, stage="views")
+    first = entry(1, "a", "started", 59, rows=7), entry(2, "a", "done", 9000, rows=5)
     later_hour = at(9000), 0, 1, 0, 5, 1
     assert run(*first) == bag([(at(0), 1, 0, 0, 0, 1), later_hour])
-    assert run(*first, entry(4, "a", "failed", 0, "other"), entry(5, "b", "done", 1)) == bag([(at(0), 1, 1, 1, 0, 2), later_hour])
+    late = entry(4, "a", "failed", 0, "other"), entry(5, "b", "done", 1), entry(6, None, "done", 0, stage="views")
+    assert run(*first, *late) == bag([(at(0), 1, 1, 1, 0, 2), later_hour])
 
 
 def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_answers(inbox, progress, output):

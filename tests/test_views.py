@@ -64,11 +64,15 @@ def test_views_have_the_rows_that_another_engine_finds(spark, data_dir, output):
 
 TRANSLATIONS = {
     "select `b`.`id` AS `id` from `buyers` `b`": 'select "b"."client_id" AS "id" from "sales"."clients" "b"',
-    "select `shop`.`buyers`.`id` FROM\n `shop`.`buyers`": 'select "buyers"."client_id" FROM\n "sales"."clients" "buyers"',
+    "select `shop`.`buyers`.`id` FROM\n `shop`.`buyers`": (
+        'select "buyers"."client_id" FROM\n "sales"."clients" "buyers"'
+    ),
     'select 1 from ((`a"``` AS `x` LEFT JOIN `old`.`buyers` USING (`k`)))': (
         'select 1 from (("sales"."a""`" "x" LEFT JOIN "old"."buyers" USING ("k")))'
     ),
-    "select 'from `t`', _utf8mb4'it\\'s\\\\', 'a''b' AS `valid_from`": "select 'from `t`', 'it''s\\', 'a''b' AS \"valid_from\"",
+    "select 'from `t`', _utf8mb4'it\\'s\\\\', 'a''b' AS `valid_from`": (
+        "select 'from `t`', 'it''s\\', 'a''b' AS \"valid_from\""
+    ),
     "select IFNULL(`t`.`id`,0), extract(year from `t`.`d`) from `t`": (
         'select coalesce("t"."id",0), extract(year from "t"."d") from "sales"."t"'
     ),
