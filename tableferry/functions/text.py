@@ -63,7 +63,7 @@ def cut_to_bytes(text: str, limit: int) -> str:
 
 def words(text: str) -> str:
     """The maximal runs of Unicode letters and decimal digits, as an array."""
-    pattern = literal(r"[\p{L}\p{Nd}]+")
+    pattern = literal(r"\p{javaLetterOrDigit}+")
     return f"regexp_extract_all({text}, {pattern}, 0)"
 
 

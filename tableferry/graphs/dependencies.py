@@ -1,21 +1,16 @@
 """Order many graphs at once. Edges are frames of three text columns: graph, dependent node, needed node.
 
 Most graphs are tiny, and a single shuffle hands each to a task. Their sizes are checked first: a graph
-beyond ``TASK_EDGE_LIMIT`` is solved across the cluster instead, with the same result.
+of more than ``task_edge_limit`` edges is solved across the cluster instead, with the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from tableferry.frames import aggregate, lookup, materialise, materialise_measuring
-from tableferry.graphs import large, small
 
-# About 30 MB of Python objects.
-TASK_EDGE_LIMIT = 50_000
+from tableferry.frames import materialise
+from tableferry.graphs import large
+from tableferry.graphs.sizing import TASK_EDGE_LIMIT, order_what_fits
 
 
 def dependency_order(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
@@ -24,33 +19,13 @@ def dependency_order(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -
     Nodes that reach each other form a group, named after the smallest. A group's level is 0 if it needs
     nothing outside itself, and otherwise one more than the highest level that it needs.
     """
-    return _solve(edges.toDF("graph", "source", "target"), large.dependency_order, task_edge_limit)
+    ordered, too_large = order_what_fits(edges.toDF("graph", "source", "target"), ["graph"], task_edge_limit)
+    return ordered if too_large is None else ordered.unionByName(large.dependency_order(too_large, task_edge_limit))
 
 
 def connected_groups(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
     """One row per node on an edge: ``graph, node, group_name``, the smallest node connected to it either way."""
-    both_ways = edges.toDF("graph", "one", "other").selectExpr(
-        "graph", "stack(2, one, other, other, one) AS (source, target)"
-    )
-    groups = _solve(both_ways, large.connected_groups, task_edge_limit)
-    return materialise(groups.select("graph", "node", "group_name"), "groups")
-
-
-def _solve(edges: DataFrame, across_cluster: Callable[[DataFrame], DataFrame], limit: int) -> DataFrame:
-    edges, total = materialise_measuring(edges, "edges", edges="count(*)")
-    tasks = 1 + total["edges"] // TASK_EDGE_LIMIT
-    if total["edges"] <= limit:
-        return _order_in_tasks(edges, tasks)
-    sizes = aggregate(edges, ["graph"], edges="count(*)")
-    oversized, found = materialise_measuring(sizes.where(f"edges > {limit}"), "large-graphs", graphs="count(*)")
-    if not found["graphs"]:
-        return _order_in_tasks(edges, tasks)
-    of_large = across_cluster(materialise(lookup(edges, oversized, ["graph"], "semi"), "large-edges"))
-    of_small = _order_in_tasks(lookup(edges, oversized, ["graph"], "anti"), tasks)
-    return of_small.unionByName(of_large, allowMissingColumns=True)
-
-
-def _order_in_tasks(edges: DataFrame, tasks: int) -> DataFrame:
-    graphs = aggregate(edges.repartition(tasks, "graph"), ["graph"], edges="collect_list(struct(source, target))")
-    lists = graphs.selectExpr("graph", "edges.source", "edges.target")
-    return lists.mapInArrow(small.order_batches, from_arrow_schema(small.ORDER_SCHEMA))
+    both_ways = edges.toDF("graph", "a", "b").selectExpr("graph", "stack(2, a, b, b, a) AS (source, target)")
+    ordered, too_large = order_what_fits(both_ways, ["graph"], task_edge_limit)
+    groups = ordered.select("graph", "node", "group_name")
+    return materialise(groups if too_large is None else groups.unionByName(large.connected_groups(too_large)), "groups")

@@ -1,4 +1,4 @@
-"""Order graphs of any size with joins alone, so that no task ever holds a whole graph.
+"""Order graphs that are too large for a task, with joins.
 
 Edges are ``graph, source, target``. Every pass offers a node what its neighbours know, and also what the
 node that it has already found knows. These shortcuts let long chains settle in far fewer passes than
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from tableferry.concurrency import run_together
 from tableferry.frames import aggregate, lookup, materialise, materialise_measuring, union_all
+from tableferry.graphs.sizing import order_what_fits
 
+_RANK_DIGITS = 8
 _NODE = ["graph", "node"]
 _SOURCE = ["graph", "source"]
 _TARGET = ["graph", "target"]
@@ -19,12 +21,12 @@ _TARGET = ["graph", "target"]
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Each node's ``group_name``, for edges that are given in both directions."""
-    return _smallest_reachable(edges, symmetric=True).withColumnRenamed("label", "group_name")
+    return _named_groups(_smallest_reachable(_ranked(edges), symmetric=True))
 
 
-def dependency_order(edges: DataFrame) -> DataFrame:
+def dependency_order(edges: DataFrame, task_edge_limit: int) -> DataFrame:
     """The same rows as ``small.order_graph`` gives: find the cycles, shrink each to a node, and count levels."""
-    groups = _strong_groups(edges)
+    groups = _named_groups(_strong_groups(_ranked(edges), task_edge_limit))
     links = lookup(edges, groups.withColumnRenamed("group_name", "own"), _SOURCE)
     links = lookup(links, groups.withColumnRenamed("group_name", "other"), _TARGET)
     links = materialise(links.selectExpr("graph", "own AS source", "other AS target").distinct(), "group-links")
@@ -33,6 +35,19 @@ def dependency_order(edges: DataFrame) -> DataFrame:
     return lookup(groups, levels, ["graph", "group_name"])
 
 
+def _ranked(edges: DataFrame) -> DataFrame:
+    """Put a hash before each name. Names that rise along a chain would offer no shortcuts."""
+    ranked = (f"left(md5({end}), {_RANK_DIGITS}) || {end} AS {end}" for end in ("source", "target"))
+    return edges.selectExpr("graph", *ranked)
+
+
+def _named_groups(labels: DataFrame) -> DataFrame:
+    """Undo :func:`_ranked`, and name the nodes of each label after the smallest of them."""
+    members = labels.selectExpr("graph", f"substring(node, {_RANK_DIGITS + 1}) AS node", "label")
+    names = aggregate(members, ["graph", "label"], group_name="min(node)")
+    return materialise(lookup(members, names, ["graph", "label"]).drop("label"), "groups")
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
 
@@ -60,20 +75,22 @@ def _smallest_reachable(edges: DataFrame, symmetric: bool = False) -> DataFrame:
             return labels
 
 
-def _strong_groups(edges: DataFrame) -> DataFrame:
-    """Name each group of nodes that reach each other after its smallest node.
+def _strong_groups(edges: DataFrame, task_edge_limit: int) -> DataFrame:
+    """Label each group of nodes that reach each other with its smallest node.
 
-    All nodes of a group reach the same smallest node and are reached from the same smallest node. Where
-    these two are one, the group is found. An edge whose ends differ in either lies within no group.
+    All nodes of a group reach the same smallest node and are reached from the same smallest node. Where these
+    two are one, the group is found. The other nodes fall into pieces by that pair, until the pieces fit a task.
     """
     found = [_nodes(edges).selectExpr(*_NODE, "node AS group_name")]
-    while not edges.isEmpty():
+    while edges is not None:
+        edges = edges.select("graph", "source", "target")
         labels = _labels_both_ways(edges)
         found.append(labels.where("ahead = behind").selectExpr(*_NODE, "ahead AS group_name"))
         undecided = labels.where("ahead <> behind")
-        edges = lookup(lookup(edges, undecided, _SOURCE, "inner"), undecided, [*_TARGET, "ahead", "behind"], "semi")
-        edges = materialise(edges.drop("ahead", "behind"), "undecided-edges")
-    return materialise(aggregate(union_all(found), _NODE, group_name="min(group_name)"), "groups")
+        inner = lookup(lookup(edges, undecided, _SOURCE, "inner"), undecided, [*_TARGET, "ahead", "behind"], "semi")
+        ordered, edges = order_what_fits(inner, ["graph", "ahead", "behind"], task_edge_limit)
+        found.append(ordered.select(*_NODE, "group_name"))
+    return materialise(aggregate(union_all(found), _NODE, label="min(group_name)"), "labels")
 
 
 def _labels_both_ways(edges: DataFrame) -> DataFrame:

@@ -1,0 +1,35 @@
+"""Hand the graphs that fit a task to tasks, and single out those that don't."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tableferry.frames import aggregate, lookup, materialise, materialise_measuring
+from tableferry.graphs import small
+
+# About 100 MB of Python objects.
+TASK_EDGE_LIMIT = 200_000
+
+_EDGES_PER_PARTITION = 25_000
+
+
+def order_what_fits(edges: DataFrame, piece: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Order, in one shuffle, each piece of at most ``limit`` edges. Also return the others' edges, if any.
+
+    ``edges`` has ``graph, source, target``. The columns in ``piece`` tell apart pieces that share no node.
+    """
+    edges, total = materialise_measuring(edges, "edges", edges="count(*)")
+    too_large = None
+    if total["edges"] > limit:
+        sizes = aggregate(edges, piece, edges="count(*)")
+        oversized, found = materialise_measuring(sizes.where(f"edges > {limit}"), "large-pieces", pieces="count(*)")
+        if found["pieces"]:
+            too_large = materialise(lookup(edges, oversized, piece, "semi"), "large-edges")
+            edges = lookup(edges, oversized, piece, "anti")
+    dealt = edges.repartition(2 + total["edges"] // _EDGES_PER_PARTITION, *piece)
+    lists = aggregate(dealt, piece, edges="collect_list(struct(source, target))")
+    graphs = lists.selectExpr("graph", "edges.source", "edges.target")
+    return graphs.mapInArrow(small.order_batches, from_arrow_schema(small.ORDER_SCHEMA)), too_large

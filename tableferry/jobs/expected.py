@@ -12,10 +12,9 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def all_sql(*other_folders: Path) -> dict[str, str]:
-    """The complete statement of each job that has one, and of each ``.sql`` file in the other folders."""
-    files = (path for folder in (SQL_FOLDER, *other_folders) for path in sorted(folder.glob("*.sql")))
-    return {path.stem: expand(path.read_text(encoding="utf-8")) for path in files}
+def all_sql(folder: Path = SQL_FOLDER) -> dict[str, str]:
+    """The complete statement in each ``.sql`` file of a folder, by the file's name."""
+    return {path.stem: expand(path.read_text(encoding="utf-8")) for path in sorted(folder.glob("*.sql"))}
 
 
 def expand(sql: str) -> str:

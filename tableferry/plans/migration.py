@@ -7,18 +7,18 @@ the ledger, the work list, the verdicts on all constraints, the failed views and
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tableferry.catalog.describe import describe_database
 from tableferry.catalog.model import Catalog
 from tableferry.catalog.statements import migration_script
 from tableferry.concurrency import map_together, run_together
-from tableferry.errors import MigrationError, summarise
+from tableferry.errors import MigrationError, ReconciliationError, summarise
 from tableferry.frames import derive, local_rows, lookup
 from tableferry.functions.sql import quoted
 from tableferry.operators import checks
@@ -29,7 +29,7 @@ from tableferry.plans import load
 from tableferry.plans.ledger import Ledger, read_ledger
 from tableferry.plans.view_stage import migrate_views
 from tableferry.plans.work_list import plan_work, read_work
-from tableferry.sources.store import StoredTable, Workspace
+from tableferry.sources.store import Delivery, StoredTable, Workspace
 from tableferry.specs import DatabaseSpec, TableSpec
 from tableferry.typemap import DEFAULT_INDEX_MAP, DEFAULT_TYPE_MAP, TypeMap
 
@@ -47,8 +47,8 @@ class Source(Protocol):
     def read(self, name: str) -> DataFrame:
         """The named table, without reading it yet."""
 
-    def snapshot(self, name: str) -> DataFrame:
-        """The named table in a form that is cheap to scan again, and gives the same rows each time."""
+    def portions(self, name: str) -> Iterable[DataFrame]:
+        """The named table in parts that are loaded one by one. Each must give the same rows on every scan."""
 
     def count(self, name: str) -> int:
         """The true number of rows in the named table."""
@@ -147,27 +147,42 @@ class Migration:
         run_together(self.spark, plan, *(partial(create, table) for table in undefined))
 
     def _move_tables(self, ledger: Ledger) -> None:
-        def move(table: TableSpec) -> str | None:
+        items = sorted(read_work(self._work_list).select("id", "table_name", "rows_cnt").collect())
+        tables = {table.name: table for table in self.database.tables}
+        if changed := tables.keys() ^ {item.table_name for item in items}:
+            raise MigrationError(f"the selection of {sorted(changed)} has changed since the migration was planned")
+
+        def move(item: Row) -> str | None:
+            table = tables[item.table_name]
             try:
-                ledger.run_step("load", table.name, partial(self._load, table))
+                ledger.run_step("load", table.name, partial(self._load, table, item.rows_cnt))
                 ledger.run_step("constraints", table.name, partial(self._constrain, table))
             except Exception as error:
                 log.exception("%s: %s failed", self.db_name, table.name)
                 return summarise(error)
             return None
 
-        planned = [name for _, name in sorted(read_work(self._work_list).select("id", "table_name").collect())]
-        tables = {table.name: table for table in self.database.tables}
-        if changed := tables.keys() ^ set(planned):
-            raise MigrationError(f"the selection of {sorted(changed)} has changed since the migration was planned")
-        errors = map_together(self.spark, move, map(tables.get, planned), self.options.parallel_tables)
-        if failed := {table.name: error for table, error in errors.items() if error}:
+        errors = map_together(self.spark, move, items, self.options.parallel_tables)
+        if failed := {item.table_name: error for item, error in errors.items() if error}:
             raise MigrationError(f"{self.db_name} is incomplete; run it again once these tables can load: {failed}")
 
-    def _load(self, table: TableSpec) -> int:
-        rows, target, by_position = self.source.snapshot(table.name), self.target_table(table), self.database.data_only
-        load.load_table(rows, table, target, self.quarantine(table), by_position=by_position, verify_content=True)
-        return target.properties["loaded_rows"]
+    def _load(self, table: TableSpec, planned_rows: int) -> int:
+        """A restart skips the portions that the target holds."""
+        target, quarantine = self.target_table(table), self.quarantine(table)
+        for number, rows in enumerate(self.source.portions(table.name)):
+            load.load_table(
+                rows,
+                table,
+                target,
+                quarantine,
+                delivery=Delivery("migration", number),
+                by_position=self.database.data_only,
+                verify_content=True,
+            )
+        counts = target.properties
+        if counts["source_rows"] != planned_rows:
+            raise ReconciliationError(f"{table.name} had {planned_rows} rows, but {counts['source_rows']} were read")
+        return counts["loaded_rows"]
 
     def _constrain(self, table: TableSpec) -> None:
         target = self.target_table(table)

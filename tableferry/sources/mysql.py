@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import takewhile
 from math import ceil
@@ -92,12 +92,12 @@ class DatabaseSource:
         fields = (source_expression(column, self._server.quote(column.name)) for column in self._tables[name].columns)
         return self._server.query(f"SELECT {', '.join(fields)} FROM {self._qualified(name)}", predicates)
 
-    def snapshot(self, name: str) -> DataFrame:
-        """Extract the table into the shared folder, so that the server is scanned once and all steps agree."""
+    def portions(self, name: str) -> Iterator[DataFrame]:
+        """Extract the whole table into the shared folder, so that the server is scanned once and all steps agree."""
         key, second_key, *_ = *_leading_integers(self._tables[name]), None, None
         ranges = ceil(self.count(name) / self._rows_per_range) if key else 1
         predicates = self._server.plan_ranges(self._qualified(name), key, ranges, second_key) if ranges > 1 else None
-        return materialise(self.read(name, predicates), "extract")
+        yield materialise(self.read(name, predicates), "extract")
 
     def _qualified(self, name: str) -> str:
         return self._server.quote(self._db_name, name)

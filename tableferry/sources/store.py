@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tableferry.concurrency import map_together, run_together
 from tableferry.errors import TargetError
+from tableferry.frames import local_rows
 from tableferry.session import scratch_path
 from tableferry.sources.files import Folder, folder_name, without_wildcards
 
@@ -139,6 +140,8 @@ class StoredTable:
             self.publish(self.draft(rows), replace=False, delivery=delivery, **properties)
 
     def _open(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return local_rows(self.spark, [], schema.toNullable())
         paths = [without_wildcards(f"{self.path}/{folder}") for folder in folders]
         return self.spark.read.load(paths, self.file_format, schema, **self.file_options)
 

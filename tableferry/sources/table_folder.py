@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +14,16 @@ from tableferry.sources.files import Folder, without_wildcards
 
 SUFFIX = ".parquet"
 
+# Enough to keep a large cluster busy, and little enough to redo after a failure.
+FILES_PER_PORTION = 10_000
+
 
 class TableFolder:
     """Tables stored as ``<name>.parquet``, or as a folder ``<name>`` of Parquet files."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, files_per_portion: int = FILES_PER_PORTION) -> None:
         self.spark = spark
+        self._files_per_portion = files_per_portion
         self._folder = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
 
@@ -36,7 +43,16 @@ class TableFolder:
             self._opened[name] = self.spark.read.parquet(without_wildcards(f"{self._folder.path}/{self._entry(name)}"))
         return self._opened[name]
 
-    snapshot = read
+    def portions(self, name: str) -> Iterator[DataFrame]:
+        """A table in runs of files, which are the same whenever its files are."""
+        rows = self.read(name)
+        files = rows.inputFiles()
+        if len(files) <= self._files_per_portion:
+            yield rows
+            return
+        reader = self.spark.read.schema(rows.schema).option("basePath", f"{self._folder.path}/{self._entry(name)}")
+        for portion in batched(sorted(files), self._files_per_portion):
+            yield reader.parquet(*(without_wildcards(unquote(uri)) for uri in portion))
 
     def count(self, name: str) -> int:
         return self.read(name).count()

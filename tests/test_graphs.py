@@ -6,7 +6,8 @@ from functools import cache
 import pytest
 
 from tableferry.graphs import small
-from tableferry.graphs.dependencies import TASK_EDGE_LIMIT, connected_groups, dependency_order
+from tableferry.graphs.dependencies import connected_groups, dependency_order
+from tableferry.graphs.sizing import TASK_EDGE_LIMIT
 from tests.support import bag
 
 

@@ -79,6 +79,26 @@ def test_a_restart_redoes_only_the_table_that_was_cut_off(new_run, output, monke
     assert set(Path(output.path).rglob("*")) == files
 
 
+def test_a_table_of_many_files_resumes_at_the_portion_that_was_cut_off(spark, frame, tmp_path, output, monkeypatch):
+    schema, rows = shop.ROWS["sales"]
+    frame(schema, *rows).write.partitionBy("payer").parquet(str(tmp_path / "50% done" / "sales"))
+    source = TableFolder(spark, str(tmp_path / "50% done"), files_per_portion=1)
+    catalog, write_verified, attempts = shop.catalog(spark, include_tables=["sales"]), load.write_verified, []
+
+    def fail_the_second_write(rows, table):
+        attempts.append(rows.first().id)
+        if len(attempts) == 2:
+            raise OSError("connection lost")
+        return write_verified(rows, table)
+
+    monkeypatch.setattr(load, "write_verified", fail_the_second_write)
+    with pytest.raises(MigrationError):
+        Migration(catalog, "shop", source, output).run()
+    Migration(catalog, "shop", source, output).run()
+    assert attempts == [1, 3, 3, 2]
+    assert bag(output.table("tables", "sales", "sales").read()) == bag(rows)
+
+
 def test_data_only_mode_loads_by_position_and_builds_nothing(new_run, output):
     migration = new_run(migrate_only_data=True, include_tables=["buyers"])
     preset = output.table("tables", "sales", "clients")
