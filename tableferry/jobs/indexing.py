@@ -50,10 +50,10 @@ def write_bucketed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def text_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store which word occurs how often in which row, for merchants' profiles and for documents."""
-    output = Workspace(spark, output_dir)
+    folder, output = TableFolder(spark, data_dir), Workspace(spark, output_dir)
 
     def index(name: str) -> DataFrame:
-        found = postings.word_postings(read_table(spark, data_dir, name), *INDEXED_TEXTS[name])
+        found = postings.word_postings(folder.read_for_all_cores(name), *INDEXED_TEXTS[name])
         stored = output.table("postings", name).replace(found)
         return lookup(stored, output.table("vocabulary", name).replace(postings.vocabulary(stored)), ["word"])
 

@@ -99,9 +99,13 @@ class Conversion:
         return self._rows.where(f"NOT {any_of(self._refusals.values())}").select(*values, *self._flags(self._routes))
 
     def rejected(self) -> DataFrame:
-        """The other rows, unchanged, with all their ``reasons``, such as ``not_null:amount``, sorted."""
+        """The other rows, unchanged, with all their ``reasons``, such as ``not_null:amount``, sorted.
+
+        If the source has a column of that name, the new one is ``quarantine_reasons``.
+        """
+        name = "quarantine_reasons" if "reasons" in map(str.lower, self._rows.columns) else "reasons"
         refused = self._rows.where(any_of(self._refusals.values()))
-        return refused.selectExpr("*", f"{all_labels(self._refusals)} AS reasons")
+        return refused.selectExpr("*", aliased(all_labels(self._refusals), name))
 
     def forced(self) -> DataFrame:
         """Every row, converted. A value that can't be kept becomes null, and is named in ``failed_columns``."""

@@ -10,15 +10,17 @@ from tableferry.functions.text import words
 
 
 def word_postings(rows: DataFrame, row_id: str, column: str) -> DataFrame:
-    """How many ``occurrences`` each lower-cased ``word`` has in each ``row_id``.
+    """How many ``occurrences`` each lower-cased ``word`` has in each row; ``row_id`` must be unique.
 
-    The texts are shuffled by id, which takes far less than shuffling their words, and are counted in place.
-    The partition count is fixed because Spark, seeing few bytes, would leave the splitting to few tasks.
+    A row's words are sorted, and the runs of equal ones measured. That takes neither a shuffle nor a hash table.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = rows.selectExpr(f"{quoted(row_id)} AS row_id", f"{quoted(column)} AS text").where("text IS NOT NULL")
-    found = texts.repartition(partitions, "row_id").selectExpr("row_id", f"explode({words('text')}) AS word")
-    return aggregate(derive(found, word="lower(word)"), ["word", "row_id"], occurrences="count(*)")
+    ordered = rows.selectExpr(
+        f"{quoted(row_id)} AS row_id", f"sort_array(transform({words(quoted(column))}, word -> lower(word))) AS words"
+    )
+    runs = derive(ordered, edges="filter(sequence(0, size(words)), at -> NOT get(words, at) <=> get(words, at - 1))")
+    counted = "(end, run) -> struct(words[end - 1] AS word, bigint(end - edges[run]) AS occurrences)"
+    postings = runs.selectExpr("row_id", f"inline(transform(array_remove(edges, 0), {counted}))")
+    return postings.select("word", "row_id", "occurrences")
 
 
 def vocabulary(postings: DataFrame) -> DataFrame:

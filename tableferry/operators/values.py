@@ -42,8 +42,8 @@ def classify_json(rows: DataFrame, column: str) -> DataFrame:
 
 def invalid_json(rows: DataFrame, column: str) -> DataFrame:
     """The rows that :func:`classify_json` calls invalid. The quick test is a step of its own, as compiled code."""
-    cleaned = text.strip_nul(quoted(column))
-    doubtful = derive(rows.where(f"NOT {json_text.is_plain_json(cleaned)}"), _json=computed_once(cleaned))
+    unproven = rows.where(f"NOT {json_text.is_plain_json(quoted(column))}")
+    doubtful = derive(unproven, _json=computed_once(text.strip_nul(quoted(column))))
     return doubtful.where(f"NOT {json_text.is_json('_json')}").drop("_json")
 
 

@@ -1,6 +1,6 @@
-"""Small tables full of nulls, repeats, boundary values and clashing names.
+"""Small tables that are extended by rows full of nulls, repeats, boundary values and clashing names.
 
-Everything here is made up for the tests, including the corrupted text. Rows are drawn with a fixed seed
+The added rows are made up for the tests, including the corrupted text. They are drawn with a fixed seed
 from short lists of values, so that collisions of every kind are frequent.
 """
 
@@ -62,30 +62,28 @@ DATABASES = ["one", "One", "two", "three", "four", "five", "six", "unconfigured"
 
 
 def write(model_dir, folder, seed=1):
-    """Write awkward rows with the schemas of ``model_dir``, whose catalog of paydesk is kept."""
+    """Write the tables of ``model_dir`` with awkward rows added. Those of the star schema get odd values instead."""
     draw = _Draw(seed)
     made = {**_fleet(draw), **_paydesk(draw), "run_ledger": _ledger(draw)}
     for path in sorted(model_dir.glob("*.parquet")):
         model = pq.read_table(path)
         if path.stem in made:
-            rows = pa.concat_tables([_of_paydesk(model), pa.table(list(zip(*made[path.stem])), schema=model.schema)])
+            rows = pa.concat_tables([model, pa.table(list(zip(*made[path.stem])), schema=model.schema)])
         else:
-            rows = pa.Table.from_pylist([draw.spoiled(row) for row in model.slice(0, 200).to_pylist()], model.schema)
-        pq.write_table(rows, folder / path.name, row_group_size=97)
+            rows = pa.Table.from_pylist([draw.spoiled(row) for row in model.to_pylist()], model.schema)
+        pq.write_table(rows, folder / path.name, row_group_size=300)
     return str(folder)
 
 
 def write_empty(model_dir, folder):
     """Write every table without rows, but for the catalog of paydesk."""
     for path in model_dir.glob("*.parquet"):
-        pq.write_table(_of_paydesk(pq.read_table(path)), folder / path.name)
+        model = pq.read_table(path)
+        kept = [row for row in model.to_pylist() if row.get("db_name") == "paydesk"]
+        pq.write_table(pa.Table.from_pylist(kept, model.schema), folder / path.name)
     return str(folder)
 
 
-def _of_paydesk(table):
-    return pa.Table.from_pylist([row for row in table.to_pylist() if row.get("db_name") == "paydesk"], table.schema)
-
-
 class _Draw(random.Random):
     def usually(self, value, others, odds=0.9):
         return value if self.random() < odds else self.choice(others)
@@ -118,13 +116,13 @@ class _Draw(random.Random):
 
 def _paydesk(draw):
     pick, usually = draw.choice, draw.usually
-    ids = [*range(-3, 140), 2**62]
+    ids = [-2, -1, *range(9000, 9140), 2**62]
 
     def merchant():
-        return usually(pick([7, pick(ids), pick(ids)]), [None, 500, 501])
+        return usually(pick([9007, pick(ids), pick(ids)]), [None, 500, 501])
 
     # A chain of 70 that ends in a missing parent, a cycle of three, and parents drawn at random.
-    parents = {**{own: own + 1 for own in range(70, 140)}, 60: 61, 61: 62, 62: 60, 63: 60, 64: 63}
+    parents = {own: own + 1 for own in range(9070, 9140)} | {9060: 9061, 9061: 9062, 9062: 9060, 9063: 9060, 9064: 9063}
     merchants = [
         (
             own,
@@ -195,7 +193,7 @@ def _drifted_target(draw, payments):
 def _copy_lines(draw):
     texts = ["\\N", "", "\\\\N", "\\\\n", "\\\\\\n", "a\\", "\\q\\t1\\\\t0", "\\b\\f\\r\\v", "\0😀", "\\N "]
     fields = [
-        (["7", "8", "-3", "900"], ["\\N", "", "007", "\\7", "+7", "7.0", " 7", "7\\n", str(2**63 - 1), str(2**63)]),
+        (["9007", "8", "-2"], ["\\N", "", "007", "\\7", "+7", "7.0", " 7", "7\\n", str(2**63 - 1), str(2**63)]),
         (["1", "2", "3"], ["\\N", "-0", str(-(2**31)), str(2**31), "１"]),
         (texts, ["torn\tin two"]),
         (["1", "-0.5", "\\N"], ["9999999999.99", "00000000001", "1.234", "1.", ".5", "1e2", ""]),
@@ -215,7 +213,7 @@ def _copy_lines(draw):
             datetime(2025, 3, 1) + timedelta(microseconds=draw.randrange(5)),
             line(draw.usually(fields, [fields[:7], []], 0.97)),
         )
-        for line_id in range(600)
+        for line_id in range(90000, 90600)
     ]
     return lines + lines[::7]
 
@@ -235,7 +233,7 @@ def _ledger(draw):
             pick([None, 0.0, -1.0, 2.5, NAN, INFINITY]),
             None,
         )
-        for entry_id in range(2000)
+        for entry_id in range(90000, 92000)
     ]
     return entries + entries[::9]
 

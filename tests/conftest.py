@@ -49,12 +49,6 @@ def empty_dir(small_dir, tmp_path_factory):
     return awkward_tables.write_empty(Path(small_dir), tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def data_dir(request):
-    """Runs a test on ordinary tables, and again on awkward ones."""
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def output(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "output"))

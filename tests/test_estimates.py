@@ -17,29 +17,29 @@ def values_of(data_dir, table, column):
     return [plain(value) for (value,) in duck(data_dir).table(table).select(column).fetchall() if value is not None]
 
 
-def test_distinct_estimates_are_close(spark, data_dir):
-    result = profiling.approx_distinct_profile(spark, data_dir).collect()
+def test_distinct_estimates_are_close(spark, awkward_dir):
+    result = profiling.approx_distinct_profile(spark, awkward_dir).collect()
     assert len(result) == 44
     for row in result:
-        values = values_of(data_dir, row.table_name, row.column_name)
+        values = values_of(awkward_dir, row.table_name, row.column_name)
         assert row.distinct_estimate <= row.filled == len(values)
         assert abs(row.distinct_estimate - len(set(values))) <= max(2, 0.05 * len(set(values)))
 
 
-def test_size_quantiles_are_sizes_at_their_rank(spark, data_dir):
-    result = profiling.approx_value_sizes(spark, data_dir).collect()
+def test_size_quantiles_are_sizes_at_their_rank(spark, awkward_dir):
+    result = profiling.approx_value_sizes(spark, awkward_dir).collect()
     assert len(result) == 22
     for row in result:
-        values = values_of(data_dir, row.table_name, row.column_name)
+        values = values_of(awkward_dir, row.table_name, row.column_name)
         sizes = sorted(len(value.encode() if isinstance(value, str) else value) for value in values)
         assert row[2:] == (len(sizes), *(sizes[math.ceil(len(sizes) * share / 100) - 1] for share in (50, 90, 99, 100)))
 
 
-def test_hot_keys_are_all_found(spark, data_dir):
-    result = profiling.approx_hot_keys(spark, data_dir).collect()
+def test_hot_keys_are_all_found(spark, awkward_dir):
+    result = profiling.approx_hot_keys(spark, awkward_dir).collect()
     for table, columns in profiling.REFERRING_COLUMNS.items():
         for column in columns:
-            counts = Counter(values_of(data_dir, table, column))
+            counts = Counter(values_of(awkward_dir, table, column))
             found = {row.key_value: row for row in result if (row.table_name, row.column_name) == (table, column)}
             assert found.keys() >= {value for value, count in counts.items() if count >= 0.01 * counts.total()}
             for value, row in found.items():
@@ -69,11 +69,11 @@ def assert_balanced_ranges(planned, values):
     assert start == len(filled)
 
 
-def test_read_ranges_are_balanced_and_cover_every_row(spark, data_dir):
-    result = profiling.plan_read_ranges(spark, data_dir).collect()
+def test_read_ranges_are_balanced_and_cover_every_row(spark, awkward_dir):
+    result = profiling.plan_read_ranges(spark, awkward_dir).collect()
     for column in ("payment_id", "merchant_id"):
         planned = sorted(row[1:] for row in result if row.column_name == column)
-        assert_balanced_ranges(planned, [row[column] for row in records(data_dir, "payments")])
+        assert_balanced_ranges(planned, [row[column] for row in records(awkward_dir, "payments")])
 
 
 @pytest.mark.parametrize(

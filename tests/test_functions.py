@@ -112,10 +112,10 @@ def test_json_may_be_nested_to_any_depth(spark):
     assert evaluate(spark, json_text.json_kind("v"), [opened + closed, opened + closed[::-1]]) == ["array", "invalid"]
 
 
-def test_json_job_reports_every_value_and_quarantines_the_invalid(spark, data_dir, output):
-    payments = (row for row in records(data_dir, "payments") if row["details"] is not None)
+def test_json_job_reports_every_value_and_quarantines_the_invalid(spark, awkward_dir, output):
+    payments = (row for row in records(awkward_dir, "payments") if row["details"] is not None)
     judged = [(row, strict_json_kind(row["details"].replace("\0", ""))) for row in payments]
-    result = audits.check_json_values(spark, data_dir, output.path)
+    result = audits.check_json_values(spark, awkward_dir, output.path)
     assert bag(result) == bag((row["payment_id"], kind) for row, kind in judged)
     quarantined = output.table("quarantine", "payments").read()
     assert bag(quarantined) == bag(tuple(row.values()) for row, kind in judged if kind == "invalid")
@@ -148,10 +148,10 @@ def measured(wkb):
     return ("point", "linestring", "polygon")[kind - 1], len(pairs), *box
 
 
-def test_geometry_bounds_agree_with_reading_value_by_value(spark, data_dir):
-    merchants = (row for row in records(data_dir, "merchants") if row["site"] is not None)
+def test_geometry_bounds_agree_with_reading_value_by_value(spark, awkward_dir):
+    merchants = (row for row in records(awkward_dir, "merchants") if row["site"] is not None)
     expected = ((row["merchant_id"], *measured(row["site"])) for row in merchants)
-    assert bag(audits.geometry_bounds(spark, data_dir)) == bag(expected)
+    assert bag(audits.geometry_bounds(spark, awkward_dir)) == bag(expected)
 
 
 @pytest.mark.parametrize("values", [[], [b""], [None], [b"\1\3\0\0\0\xff\xff\xff\xff"]])

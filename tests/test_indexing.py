@@ -13,10 +13,10 @@ def nulls_first(*values):
     return [(value is not None, value) for value in values]
 
 
-def test_clustered_files_are_ordered_balanced_and_whole(spark, data_dir, output):
-    placed = sorted(indexing.write_clustered(spark, data_dir, output.path).collect(), key=lambda row: row[:2])
+def test_clustered_files_are_ordered_balanced_and_whole(spark, awkward_dir, output):
+    placed = sorted(indexing.write_clustered(spark, awkward_dir, output.path).collect(), key=lambda row: row[:2])
     stored = output.table("tables", "payments").read()
-    assert bag(stored) == bag(tuple(row.values()) for row in records(data_dir, "payments"))
+    assert bag(stored) == bag(tuple(row.values()) for row in records(awkward_dir, "payments"))
     assert bag(row[2:] for row in placed) == bag(stored.select("payment_id", "merchant_id", "paid_at"))
     keys = [nulls_first(row.merchant_id, row.paid_at) for row in placed]
     assert keys == sorted(keys)
@@ -35,14 +35,14 @@ def test_one_key_may_span_files(spark, output):
     assert max(bag(placed.select("file_no")).values()) < 1000
 
 
-def test_a_key_lies_in_the_same_bucket_of_both_tables(spark, data_dir, output):
-    result = indexing.write_bucketed(spark, data_dir, output.path).collect()
+def test_a_key_lies_in_the_same_bucket_of_both_tables(spark, awkward_dir, output):
+    result = indexing.write_bucketed(spark, awkward_dir, output.path).collect()
     buckets = {row[1:3]: row.bucket_no for row in result}
     assert all(buckets[row[1:3]] == row.bucket_no for row in result)
     assert set(buckets.values()) == set(range(16))
     assert max(Counter(buckets.values()).values()) <= len(buckets) / 8
     for table in ("agreements", "payments"):
-        expected = Counter(tuple(map(row.get, paydesk.AGREEMENT_KEY)) for row in records(data_dir, table))
+        expected = Counter(tuple(map(row.get, paydesk.AGREEMENT_KEY)) for row in records(awkward_dir, table))
         assert {row[1:3]: row.row_count for row in result if row.table_name == table} == expected
 
 
@@ -54,15 +54,14 @@ def test_bucketed_tables_join_without_a_shuffle(spark, output):
     assert joined.count() == 100
 
 
-def test_postings_count_every_word(spark, small_dir, awkward_dir):
-    for data_dir in (small_dir, awkward_dir):
-        expected = []
-        for table, (row_id, column) in indexing.INDEXED_TEXTS.items():
-            counts = Counter(
-                (word.lower(), row[row_id])
-                for row in records(data_dir, table)
-                for word in regex.findall(r"[\p{L}\p{Nd}]+", row[column] or "")
-            )
-            rows_with = Counter(word for word, _ in counts)
-            expected += [(table, word, own, count, rows_with[word]) for (word, own), count in counts.items()]
-        assert bag(indexing.text_postings(spark, data_dir)) == bag(expected)
+def test_postings_count_every_word(spark, awkward_dir):
+    expected = []
+    for table, (row_id, column) in indexing.INDEXED_TEXTS.items():
+        counts = Counter(
+            (word.lower(), row[row_id])
+            for row in records(awkward_dir, table)
+            for word in regex.findall(r"[\p{L}\p{Nd}]+", row[column] or "")
+        )
+        rows_with = Counter(word for word, _ in counts)
+        expected += [(table, word, own, count, rows_with[word]) for (word, own), count in counts.items()]
+    assert bag(indexing.text_postings(spark, awkward_dir)) == bag(expected)

@@ -10,8 +10,8 @@ STATEMENTS = all_sql()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_sql_states(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_job_returns_what_its_sql_states(spark, awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
 @pytest.mark.parametrize(

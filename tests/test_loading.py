@@ -41,6 +41,12 @@ def test_rows_are_converted_or_quarantined_unchanged(source, output):
     assert target.properties == {"source_rows": 4, "loaded_rows": 2, "rejected_rows": 2}
 
 
+def test_a_table_without_rules_loads_whole_whatever_its_columns_are_called(frame, output):
+    load.load_table(frame("reasons string", ("none",)), TableSpec("t"), output.table("t"), output.table("q"))
+    assert bag(output.table("t").read()) == {("none",): 1}
+    assert output.table("q").schema.names == ["reasons", "quarantine_reasons"]
+
+
 class GarblingTable(StoredTable):
     def draft(self, rows, **options):
         return super().draft(rows.fillna("garbled"), **options)
@@ -105,11 +111,11 @@ def test_comments_are_stored_with_the_conformed_table(spark, small_dir, output):
     }
 
 
-def test_absent_columns_take_their_defaults(spark, data_dir):
-    result = loading.apply_defaults(spark, data_dir).collect()
+def test_absent_columns_take_their_defaults(spark, awkward_dir):
+    result = loading.apply_defaults(spark, awkward_dir).collect()
     delivered = ("payment_id", "merchant_id", "amount", "pay_method")
     defaults = "EUR", 1.0, "101", "00:00:00", None
-    expected = ((*map(row.get, delivered), *defaults) for row in records(data_dir, "payments"))
+    expected = ((*map(row.get, delivered), *defaults) for row in records(awkward_dir, "payments"))
     assert bag(row[:-1] for row in result) == bag(expected)
     (loaded_at,) = {row.paid_at for row in result}
     assert isinstance(loaded_at, datetime)

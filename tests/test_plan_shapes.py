@@ -7,6 +7,7 @@ import pytest
 from tableferry.frames import lookup
 from tableferry.jobs import constraints, paydesk
 from tableferry.operators.conform import Conversion
+from tableferry.operators.postings import word_postings
 from tableferry.session import fork_session
 from tableferry.sources.copy_files import decode_lines, encode_rows, good_rows
 from tests.support import physical_plan
@@ -39,6 +40,11 @@ def test_a_line_is_split_once(spark, small_dir):
     assert physical_plan(good_rows(decoded)).count("split(") == 1
 
 
+def test_words_are_found_once_and_counted_without_a_shuffle(spark, small_dir):
+    plan = physical_plan(word_postings(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id", "text"))
+    assert plan.count("regexp_extract_all(") == 1 and "Exchange" not in plan
+
+
 def test_checks_read_only_their_columns(spark, small_dir):
     read = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(constraints.conformance_report(spark, small_dir)))
     assert read and max(columns.count(":") for columns in read) <= 3

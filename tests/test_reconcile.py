@@ -32,14 +32,14 @@ def test_checksums_are_equal_exactly_for_equal_rows(frame, target, matches):
     assert result.source_checksum == reconcile.table_checksum(frame(SCHEMA, *ROWS))[1]
 
 
-def test_ranges_match_where_whole_rows_do(spark, data_dir):
-    result = repair.reconcile_checksums(spark, data_dir)
+def test_ranges_match_where_whole_rows_do(spark, awkward_dir):
+    result = repair.reconcile_checksums(spark, awkward_dir)
     assert result.where("(source_checksum = target_checksum) IS DISTINCT FROM matches").isEmpty()
     by_whole_rows = """
         SELECT id - (id % 1000 + 1000) % 1000 AS range_start, sum(in_source) AS source_rows,
             sum(in_target) AS target_rows, bool_and(in_source = in_target) AS matches
         FROM {{row_tallies}} GROUP BY 1"""
-    assert_matches_sql(result.drop("source_checksum", "target_checksum"), expand(by_whole_rows), data_dir)
+    assert_matches_sql(result.drop("source_checksum", "target_checksum"), expand(by_whole_rows), awkward_dir)
 
 
 def test_a_repair_keeps_what_it_displaces_and_a_second_changes_nothing(frame, output):

@@ -1,5 +1,6 @@
 """The statements that build the target."""
 
+import re
 from contextlib import suppress
 
 import duckdb
@@ -56,11 +57,12 @@ def test_data_only_mode_sets_only_the_sequences(spark):
 
 def test_every_statement_of_a_fleet_is_one_valid_statement(spark, medium_dir):
     script = fleet.migration_script(spark, medium_dir).collect()
-    # DuckDB reads the target's dialect, but for identity columns and the precision of a time. Some settings
-    # rename two columns alike; that is well-formed SQL, which it refuses after parsing.
-    for row in (row for row in script if row.kind != "identity"):
+    # DuckDB reads the target's dialect, but for identity columns, the precision of a time and referential
+    # actions. Some settings rename two columns alike; that is well-formed SQL, which it refuses after parsing.
+    for statement in (row.statement for row in script if row.kind != "identity"):
+        readable = re.sub("ON (UPDATE|DELETE) (CASCADE|SET NULL)", "", statement).replace(" time(3)", " time")
         with suppress(duckdb.CatalogException):
-            assert len(duckdb.extract_statements(row.statement.replace(" time(3)", " time"))) == 1
+            assert len(duckdb.extract_statements(readable)) == 1
     definitions = fleet.migrate_structure(spark, medium_dir).where("ddl IS NOT NULL").select("ddl")
     assert bag((row.statement,) for row in script if row.kind == "table") == bag(definitions)
 

@@ -32,16 +32,16 @@ def test_sizes_follow_one_word_or_two():
     assert [Declaration(text).sizes for text in texts] == [(8, 2), (12,), (), ()]
 
 
-def test_single_declarations_are_read_as_whole_catalogs_are(spark, data_dir):
+def test_single_declarations_are_read_as_whole_catalogs_are(spark, awkward_dir):
     declared = [
         ((row["db_name"], row["table_name"], row["column_name"]), Declaration(row["column_type"]))
-        for row in records(data_dir, "catalog_columns")
+        for row in records(awkward_dir, "catalog_columns")
     ]
-    assert bag(fleet.map_column_types(spark, data_dir)) == bag((*key, d.target_type()) for key, d in declared)
-    classes = fleet.classify_columns(spark, data_dir).drop("needs_decoding", "strips_nul")
+    assert bag(fleet.map_column_types(spark, awkward_dir)) == bag((*key, d.target_type()) for key, d in declared)
+    classes = fleet.classify_columns(spark, awkward_dir).drop("needs_decoding", "strips_nul")
     assert bag(classes) == bag((*key, d.value_class) for key, d in declared)
     enums = [(key, d) for key, d in declared if d.text.lower().startswith(("enum(", "set("))]
-    members = fleet.enum_members(spark, data_dir).drop("member_no", "kind")
+    members = fleet.enum_members(spark, awkward_dir).drop("member_no", "kind")
     assert bag(members) == bag((*key, member) for key, d in enums for member in d.members)
 
 

@@ -45,17 +45,17 @@ def test_only_the_own_database_is_dropped_from_names():
     }
 
 
-def test_views_have_the_rows_that_another_engine_finds(spark, data_dir, output):
-    catalogued = (row for row in records(data_dir, "catalog_tables") if row["db_name"] == "paydesk")
+def test_views_have_the_rows_that_another_engine_finds(spark, awkward_dir, output):
+    catalogued = (row for row in records(awkward_dir, "catalog_tables") if row["db_name"] == "paydesk")
     definitions = {row["table_name"]: row["create_view"] for row in catalogued if row["table_type"] == "VIEW"}
-    other, counts = duck(data_dir), dict.fromkeys(definitions)
+    other, counts = duck(awkward_dir), dict.fromkeys(definitions)
     for name in [*definitions] * len(definitions):
         try:
             other.sql(definitions[name].partition("` AS ")[2].replace("`", '"')).create_view(name)
             counts[name] = len(other.table(name).fetchall())
         except duckdb.Error:
             continue
-    result = migration.migrate_views(spark, data_dir, output.path).collect()
+    result = migration.migrate_views(spark, awkward_dir, output.path).collect()
     assert {row.view_name: row.row_count for row in result} == counts
     assert all(row.created == (row.row_count is not None) == (not row.error) for row in result)
     saved = output.table("failed_views").read().select("view_name", "definition")
