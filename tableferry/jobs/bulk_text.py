@@ -38,10 +38,10 @@ def copy_text_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def load_copy_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse copy_lines into typed agreements, quarantining torn or ill-typed lines one by one."""
-    lines = read_table(spark, data_dir, "copy_lines").distinct()
+    lines = read_table(spark, data_dir, "copy_lines")
     output = Workspace(spark, output_dir)
     target, quarantine = output.table("tables", "agreements"), output.table("quarantine")
-    bulk_load.load_lines(lines, paydesk.AGREEMENT_LINE, target, quarantine, carried=["line_id"])
+    bulk_load.load_lines(lines, paydesk.AGREEMENT_LINE, target, quarantine, line_id="line_id")
     return target.read().unionByName(quarantine.read().select("line_id", "error"), allowMissingColumns=True)
 
 

@@ -1,7 +1,10 @@
 -- The orphans of each foreign key, among the judged rows given as "judged".
 WITH names AS (
-    SELECT table_name, target_table, map(list(target_column), list(column_name)) AS source_of
-    FROM {{resolve_column_names}} WHERE db_name = 'paydesk' AND table_name IN (SELECT table_name FROM judged)
+    SELECT table_name, coalesce(new_table, table_name) AS target_table,
+        map(list(coalesce(new_column, column_name)), list(column_name)) AS source_of
+    FROM (SELECT DISTINCT 'paydesk' AS db_name, table_name, unnest(map_keys(cells)) AS column_name FROM judged)
+    LEFT JOIN {{table_renames}} USING (db_name, table_name)
+    LEFT JOIN {{column_renames}} USING (db_name, table_name, column_name)
     GROUP BY ALL
 ), keys AS (
     SELECT row_number() OVER (ORDER BY origin, declared_on, constraint_name) AS key_no, k.*,

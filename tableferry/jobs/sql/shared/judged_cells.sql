@@ -1,4 +1,4 @@
--- Every value of a declared column, with the rules that it breaks.
+-- Every value, with the declared rules that it breaks.
 WITH declared AS (
     SELECT *, [size::INT FOR size IN regexp_extract_all(if(base IN ('enum', 'set'), '', arguments), '\d+')] AS sizes
     FROM {{declarations}}
@@ -7,10 +7,10 @@ WITH declared AS (
         USING (db_name, table_name, column_name)
     WHERE db_name = 'paydesk'
 )
-SELECT table_name, column_name, row_no, owner, row_key, value, members,
+SELECT table_name, column_name, row_no, owner, row_key, value, members, base IS NOT NULL AS is_declared,
     value IS NULL AND upper(is_nullable) = 'NO' AS breaks_not_null,
     value IS NOT NULL AND base = 'enum' AND NOT list_contains(coalesce(members, []), value) AS breaks_enum,
-    value IS NOT NULL AND NOT CASE
+    value IS NOT NULL AND is_declared AND NOT CASE
         WHEN target_type = 'smallint' THEN try_cast(value AS SMALLINT) IS NOT NULL
         WHEN target_type = 'int' THEN try_cast(value AS INT) IS NOT NULL
         WHEN target_type = 'bigint' THEN try_cast(value AS BIGINT) IS NOT NULL
@@ -24,4 +24,4 @@ SELECT table_name, column_name, row_no, owner, row_key, value, members,
         ELSE value >= '0001' AND try_cast(value[:10] AS DATE) IS NOT NULL AND regexp_full_match(
             value, '\d{4}-\d\d-\d\d' || if(base = 'date', '', ' ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'))
     END AS breaks_fit
-FROM {{cells}} JOIN declared USING (db_name, table_name, column_name)
+FROM {{cells}} LEFT JOIN declared USING (db_name, table_name, column_name)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -14,19 +12,19 @@ from tableferry.sources.store import StoredTable
 
 
 def load_lines(
-    lines: DataFrame, schema: StructType, target: StoredTable, quarantine: StoredTable, carried: Sequence[str] = ()
+    lines: DataFrame, schema: StructType, target: StoredTable, quarantine: StoredTable, line_id: str | None = None
 ) -> None:
     """Make the readable lines the target's rows, and the torn or ill-typed ones the quarantine's.
 
     ``lines`` is any frame with a ``line`` column, such as ``copy_files.read_lines`` gives for a folder.
-    Its ``carried`` columns go into the target along with the decoded ones.
+    If it has a column that identifies lines, a line sent twice counts once, and the target keeps the id.
     """
     decoded = decode_lines(lines, schema)
-    run_together(
-        target.spark,
-        lambda: target.replace(good_rows(decoded, *carried)),
-        lambda: quarantine.replace(bad_lines(decoded)),
-    )
+    if line_id:
+        good, bad = good_rows(decoded, line_id).distinct(), bad_lines(decoded).distinct()
+    else:
+        good, bad = good_rows(decoded), bad_lines(decoded)
+    run_together(target.spark, lambda: target.replace(good), lambda: quarantine.replace(bad))
 
 
 def load_batches(lines: DataFrame, schema: StructType, target: StoredTable, refused: StoredTable) -> DataFrame:
@@ -35,9 +33,9 @@ def load_batches(lines: DataFrame, schema: StructType, target: StoredTable, refu
     The target keeps each row's batch, so a rerun loads no batch twice. ``refused`` gets all lines of the
     refused batches, for a retry. Returns one row per batch, with its rows as counted in the target.
     """
-    decoded = decode_lines(lines.distinct(), schema)
+    decoded = decode_lines(lines, schema)
     judged = aggregate(
-        decoded,
+        decoded.select("batch_id", "line_id", "error").distinct(),
         ["batch_id"],
         line_count="count(*)",
         bad_lines="count(error)",
@@ -48,18 +46,18 @@ def load_batches(lines: DataFrame, schema: StructType, target: StoredTable, refu
     wanted = verdicts.where("committed").select("batch_id")
     if target.exists():
         wanted = lookup(wanted, target.read().select("batch_id").distinct(), ["batch_id"], "anti")
+
+    def lines_of(batches: DataFrame) -> DataFrame:
+        return decode_lines(lookup(lines, batches.select("batch_id"), ["batch_id"], "semi").distinct(), schema)
+
+    waiting = lines_of(verdicts.where("NOT committed")).drop("record")
+    if refused.exists():
+        not_sent_again = lookup(refused.read(), verdicts.select("batch_id"), ["batch_id"], "anti")
+        waiting = waiting.unionByName(not_sent_again)
     run_together(
         target.spark,
-        lambda: target.append(good_rows(lookup(decoded, wanted, ["batch_id"], "semi"), "batch_id", "line_id")),
-        lambda: refused.replace(_refused_lines(decoded.drop("record"), verdicts, refused)),
+        lambda: target.append(good_rows(lines_of(wanted), "batch_id", "line_id")),
+        lambda: refused.replace(waiting),
     )
     loaded = aggregate(target.read(), ["batch_id"], rows_loaded="count(*)")
     return derive(lookup(verdicts, loaded, ["batch_id"]), rows_loaded="coalesce(rows_loaded, 0)")
-
-
-def _refused_lines(lines: DataFrame, verdicts: DataFrame, refused: StoredTable) -> DataFrame:
-    """The batches refused now, and those refused earlier that have not been sent again."""
-    now = lookup(lines, verdicts.where("NOT committed").select("batch_id"), ["batch_id"], "semi")
-    if not refused.exists():
-        return now
-    return now.unionByName(lookup(refused.read(), verdicts.select("batch_id"), ["batch_id"], "anti"))
