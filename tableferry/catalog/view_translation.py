@@ -37,6 +37,8 @@ _WITHOUT_CONDITION = r"(?i:(?:cross|natural(?:\s++(?:left|right|outer))*+)\s++)?
 _RELATION = rf"({_WITHOUT_CONDITION}{RELATION_LEAD})({_PATH})(\s++(?:(?i:as)\s++)?{NAME})?(\s*+(?i:on|using)\b)?"
 # In these calls, "from" introduces a value rather than a relation.
 _CALL_WITH_FROM = r"(?i:(?:extract|trim)\(\w++\s++(?:'[^'\\]*+'\s++)?from\b)"
+# The source qualifies every column, but may leave the only one of a subquery bare.
+_BARE_SUBQUERY = rf"\((?i:select)\s++({NAME})\s++(?i:from)\s++({_PATH})\)"
 _PIECE = rf"(?:_\w++)?{STRING}|{_CALL_WITH_FROM}|{_RELATION}|{_PATH}|\w++\(?|[^\w`']++|[`']"
 
 
@@ -46,7 +48,8 @@ def translate_views(configs: DataFrame, tables: DataFrame) -> DataFrame:
     Names get the target's quotes. Relations get their target schema and name, and qualified columns
     their target name. Other differences between the dialects are left for the target to report.
     """
-    views = derive(select_relations(configs, tables.where(VIEW)), query=view_query("create_view"))
+    query = f"regexp_replace({view_query('create_view')}, {literal(_BARE_SUBQUERY)}, '(select $2.$1 AS $1 from $2)')"
+    views = derive(select_relations(configs, tables.where(VIEW)), query=query)
     pieces = views.selectExpr(
         *TABLE_KEY,
         "target_schema AS view_schema",

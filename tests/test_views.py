@@ -79,6 +79,9 @@ TRANSLATIONS = {
     "select 1 from (`t` join `u` `x`) join `v` on(1) natural left join `w`": (
         'select 1 from ("sales"."t" join "sales"."u" "x" ON true) join "sales"."v" on(1) natural left join "sales"."w"'
     ),
+    "select 1 from (select `id` from `buyers`) `a`": (
+        'select 1 from (select "buyers"."client_id" AS "id" from "sales"."clients" "buyers") "a"'
+    ),
     "select `a`.`id` from `buyers` `a` union all select `a`.`id` from `sales` `a`": (
         'select "a"."client_id" from "sales"."clients" "a" union all select "a"."id" from "sales"."sales" "a"'
     ),
