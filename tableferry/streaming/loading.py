@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.frames import materialise
+from tableferry.operators.conform import Conversion
 from tableferry.operators.references import missing_keys, split_orphans
 from tableferry.plans.load import load_table
 from tableferry.sources.store import Change, Delivery, StoredTable, apply_changes
@@ -19,6 +20,9 @@ def load_stream(
     rows: DataFrame, table: TableSpec, target: StoredTable, quarantine: StoredTable, progress: Progress
 ) -> StreamingQuery:
     """Convert or quarantine each arriving row once, as ``plans.load.load_table`` does for a whole table."""
+    conversion = Conversion(rows, table)
+    target.create(conversion.accepted().schema)
+    quarantine.create(conversion.rejected().schema)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         load_table(batch, table, target, quarantine, delivery=delivery)

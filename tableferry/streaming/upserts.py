@@ -34,6 +34,10 @@ class UpsertedTable:
     key: Sequence[str]
     order: Sequence[str] = VERSION_ORDER
 
+    def create(self, versions: DataFrame) -> None:
+        """Define the table for versions with these columns, unless it exists."""
+        self.stored.create(derive(versions, versions="1L").schema)
+
     def read(self) -> DataFrame:
         rows = self.stored.read()
         return self._folded(rows) if len(self.stored.data_paths()) > 1 else rows
@@ -53,6 +57,7 @@ def upsert_stream(
     lines: DataFrame, schema: StructType, target: UpsertedTable, quarantine: StoredTable, progress: Progress
 ) -> StreamingQuery:
     """Upsert a stream of ``line_id, sent_at, line``. The query's state holds the ids, so each line counts once."""
+    target.create(good_rows(decode_lines(lines, schema), *target.order))
 
     def apply(unseen: DataFrame, delivery: Delivery) -> None:
         decoded = decode_lines(unseen, schema).persist()
