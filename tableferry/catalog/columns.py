@@ -31,6 +31,13 @@ def with_target_default(columns: DataFrame) -> DataFrame:
     return derive(columns, default_sql=declarations.target_default("column_default", _BASE))
 
 
+def judge_defaults(columns: DataFrame) -> DataFrame:
+    """Each column that has a default, with a ``verdict`` on whether the target can use it."""
+    verdict = declarations.default_verdict("column_default", "column_type", "_base")
+    defaults = derive(columns.where("column_default IS NOT NULL"), _base=_BASE)
+    return defaults.selectExpr(*COLUMN_KEY, "column_type", "column_default", f"{verdict} AS verdict")
+
+
 def classify_columns(configs: DataFrame, columns: DataFrame) -> DataFrame:
     """Each column's value class, whether it travels as hex, and whether its text loses NUL characters."""
     charsets = configs.selectExpr("db_name", f"{is_in(ascii_lower('source_charset'), UTF8_CHARSETS)} AS is_utf8")

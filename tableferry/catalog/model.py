@@ -59,6 +59,7 @@ class Catalog(NamedTuple):
         return cls(configs, *folder.read_many(*list(SCHEMAS)[1:]).values())
 
     def of_database(self, db_name: str) -> Catalog:
+        """The part of the catalog that describes one database."""
         return Catalog(*(of_database(frame, db_name) for frame in self))
 
 

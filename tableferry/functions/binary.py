@@ -5,8 +5,7 @@ from __future__ import annotations
 from tableferry.functions.sql import literal, matches
 
 HEX_PREFIX = "\\x"
-
-_DIGIT_PAIRS = "(?:[0-9a-fA-F]{2})*+"
+DIGIT_PAIRS = "(?:[0-9a-fA-F]{2})*+"
 
 
 def to_hex_text(value: str, prefix: str = HEX_PREFIX) -> str:
@@ -26,4 +25,4 @@ def from_stored_hex(value: str) -> str:
 
 def _decoded(text: str, prefix_pattern: str) -> str:
     digits = f"substring({text}, instr({text}, 'x') + 1)"
-    return f"if({matches(text, prefix_pattern + _DIGIT_PAIRS)}, unhex({digits}), NULL)"
+    return f"if({matches(text, prefix_pattern + DIGIT_PAIRS)}, unhex({digits}), NULL)"

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import types as T
 
 from tableferry.functions import numbers, temporal
-from tableferry.functions.declarations import LOCAL_CLOCK_DEFAULTS, NULL_DEFAULTS, UTC_CLOCK_DEFAULTS
+from tableferry.functions.declarations import BIT_DEFAULT, LOCAL_CLOCK_DEFAULTS, NULL_DEFAULTS, UTC_CLOCK_DEFAULTS
 from tableferry.functions.sql import is_in, literal
 from tableferry.specs import ColumnSpec
 from tableferry.typemap import Declaration
@@ -87,7 +87,7 @@ def default_value(column: ColumnSpec, target: T.DataType) -> str:
         value = "NULL"
     elif default in UTC_CLOCK_DEFAULTS or re.fullmatch(LOCAL_CLOCK_DEFAULTS, default):
         value = _clock_reading(default)
-    elif column.declaration.base == "bit" and (digits := re.fullmatch("b'([01]+)'", default)):
+    elif column.declaration.base == "bit" and (digits := re.fullmatch(BIT_DEFAULT, default)):
         value = literal(digits[1])
     elif column.declaration.value_class == "binary":
         value = f"unhex({literal(default)})"

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from tableferry import typemap
-from tableferry.functions.binary import HEX_PREFIX
-from tableferry.functions.sql import array_of, is_in, literal, mapped, matches
-from tableferry.functions.temporal import MINUS_INFINITY, ZERO_DATES
+from tableferry.functions import temporal
+from tableferry.functions.binary import DIGIT_PAIRS, HEX_PREFIX
+from tableferry.functions.sql import any_of, array_of, first_label, is_in, literal, mapped, matches
 from tableferry.functions.text import ascii_lower, replace_each, target_literal
 from tableferry.typemap import TypeMap
 
@@ -17,6 +17,7 @@ UTC_CLOCK_DEFAULTS = {
     "UTC_TIME": "(CURRENT_TIME AT TIME ZONE 'UTC')",
     "UTC_TIMESTAMP": "(NOW() AT TIME ZONE 'UTC')",
 }
+BIT_DEFAULT = "b'([01]+)'"
 
 
 def base_type(declared: str) -> str:
@@ -55,7 +56,7 @@ def target_default(default: str, base: str) -> str:
     """A declared default as an expression of the target; never null."""
     reserved = {
         **dict.fromkeys(NULL_DEFAULTS, "NULL"),
-        **dict.fromkeys(ZERO_DATES, f"'{MINUS_INFINITY}'"),
+        **dict.fromkeys(temporal.ZERO_DATES, f"'{temporal.MINUS_INFINITY}'"),
         **UTC_CLOCK_DEFAULTS,
     }
     as_bytes = target_literal(f"concat({literal(HEX_PREFIX)}, {default})")
@@ -66,3 +67,28 @@ def target_default(default: str, base: str) -> str:
         WHEN {is_in(base, typemap.VALUE_CLASSES["binary"])} THEN {as_bytes}
         ELSE {target_literal(default)}
     END"""
+
+
+def default_verdict(default: str, declared: str, base: str) -> str:
+    """Why the target would refuse a :func:`target_default`, or the rows that take it; otherwise ``ok``."""
+    length = f"try_cast(regexp_extract({declared}, '^[A-Za-z]+[(]([0-9]+)', 1) AS int)"
+    is_member = f"array_contains({quoted_members(declared)}, {target_literal(default)})"
+    is_moment = any_of(
+        [
+            temporal.is_zero_date(default),
+            f"{temporal.date_verdict(default)} = 'valid'",
+            is_in(default, UTC_CLOCK_DEFAULTS),
+            matches(default, LOCAL_CLOCK_DEFAULTS),
+        ]
+    )
+    is_number = matches(default, r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?")
+    verdicts = {
+        "ok": is_in(default, NULL_DEFAULTS),
+        "not_a_number": f"{value_class(base)} = 'numeric' AND NOT {is_number}",
+        "not_a_date": f"{value_class(base)} = 'datetime' AND NOT {is_moment}",
+        "not_hex": f"{value_class(base)} = 'binary' AND NOT {matches(default, DIGIT_PAIRS)}",
+        "not_bits": f"{base} = 'bit' AND NOT {matches(default, BIT_DEFAULT)}",
+        "not_a_member": f"{base} = 'enum' AND NOT {is_member}",
+        "too_long": f"{base} IN ('char', 'varchar') AND length({default}) > if({length} = 0, 1, {length})",
+    }
+    return first_label(verdicts, otherwise="ok")

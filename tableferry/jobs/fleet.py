@@ -50,6 +50,11 @@ def resolve_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select(*COLUMN_KEY, "default_sql")
 
 
+def default_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell before any row moves which declared defaults the target can't use, and why."""
+    return columns.judge_defaults(read_table(spark, data_dir, "catalog_columns"))
+
+
 def identity_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each table's auto-increment column and name its target sequence."""
     return columns.identity_specs(*read_tables(spark, data_dir, "job_configs", "catalog_columns")).drop("column_name")

@@ -78,6 +78,7 @@ class HasKey:
         return "primary_key" if self.key.primary else "unique"
 
 
+# Checks on single values. Each gives its ``violation`` as a SQL condition on a column of the stored type.
 ValueCheck = NotNull | OneOf | Fits
 Check = ValueCheck | HasKey | ForeignKey
 

@@ -82,9 +82,11 @@ class Migration:
         return describe_database(self.catalog, self.db_name, options.only, options.type_map, options.index_map)
 
     def target_table(self, table: TableSpec) -> StoredTable:
+        """Where the table's converted rows are."""
         return self.target.table("tables", self.database.target_schema, table.target_name)
 
     def quarantine(self, table: TableSpec) -> StoredTable:
+        """Where the table's refused rows are."""
         return self.target.table("quarantine", table.name)
 
     def run(self) -> DataFrame:

@@ -34,9 +34,11 @@ class Folder:
         return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
 
     def exists(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
         return self._file_system.exists(self._child(name))
 
     def is_folder(self, name: str) -> bool:
+        """Whether the named entry is itself a folder."""
         return self._file_system.isDirectory(self._child(name))
 
     def count(self, pattern: str) -> int:
@@ -49,6 +51,7 @@ class Folder:
         return self._file_system.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -86,9 +86,11 @@ class DatabaseSource:
         self._tables = describe_tables(own.columns, own.indexes)
 
     def count(self, name: str) -> int:
+        """Have the server count a table's rows."""
         return self._server.count(self._qualified(name))
 
     def read(self, name: str, predicates: list[str] | None = None) -> DataFrame:
+        """A table's rows, through an explicit list of its columns in their :func:`source_expression`."""
         fields = (source_expression(column, self._server.quote(column.name)) for column in self._tables[name].columns)
         return self._server.query(f"SELECT {', '.join(fields)} FROM {self._qualified(name)}", predicates)
 

@@ -64,6 +64,7 @@ class StoredTable:
         return self._folder.count("manifest-*.json")
 
     def exists(self) -> bool:
+        """Whether the table is defined, with or without rows."""
         return self.version > 0
 
     def holds(self, delivery: Delivery | None) -> bool:
@@ -72,6 +73,7 @@ class StoredTable:
 
     @property
     def schema(self) -> StructType:
+        """The table's columns; raises ``TargetError`` if there is no table."""
         return StructType.fromJson(self._existing().schema)
 
     @property
@@ -103,6 +105,7 @@ class StoredTable:
             self._commit(_Manifest(schema=schema.jsonValue(), properties=properties))
 
     def set_properties(self, **properties: Any) -> None:
+        """Add or change properties, leaving the rows alone."""
         manifest = self._existing()
         manifest.properties.update(properties)
         self._commit(manifest)
@@ -193,6 +196,7 @@ class Workspace:
         return "/".join([self.path, *map(folder_name, names)])
 
     def table(self, *names: str) -> StoredTable:
+        """The table under the given groups and name. It need not exist yet."""
         return StoredTable(self.spark, self.location(*names))
 
     def store_all(self, group: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

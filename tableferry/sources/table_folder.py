@@ -37,6 +37,7 @@ class TableFolder:
         return sorted({entry.removesuffix(SUFFIX) for entry in tables})
 
     def stored_bytes(self, name: str) -> int:
+        """The size of a table's files."""
         return self._folder.size(self._entry(name))
 
     def read(self, name: str) -> DataFrame:
@@ -63,6 +64,7 @@ class TableFolder:
             yield reader.parquet(*(without_wildcards(unquote(uri)) for uri in portion))
 
     def count(self, name: str) -> int:
+        """A table's true number of rows, which Parquet's footers hold."""
         return self.read(name).count()
 
     def read_many(self, *names: str) -> dict[str, DataFrame]:

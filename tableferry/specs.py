@@ -31,6 +31,7 @@ class ColumnSpec:
 
     @property
     def target_type(self) -> str | None:
+        """The target's declaration; None if the type map lacks the declared type."""
         return self.declaration.target_type(self.type_map)
 
 

@@ -39,6 +39,7 @@ class UpsertedTable:
         self.stored.create(derive(versions, versions="1L").schema)
 
     def read(self) -> DataFrame:
+        """The current row of each key."""
         rows = self.stored.read()
         return self._folded(rows) if len(self.stored.data_paths()) > 1 else rows
 

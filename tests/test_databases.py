@@ -6,6 +6,7 @@ import pytest
 
 from tableferry.errors import ReconciliationError, TargetError, UnreachableDatabase
 from tableferry.frames import local_rows
+from tableferry.plans import configured
 from tableferry.plans.database_copy import copy_table
 from tableferry.plans.migration import Migration
 from tableferry.plans.publish import adopt_preset_tables, publish
@@ -157,6 +158,16 @@ def test_a_database_moves_from_one_server_to_another(spark, server, live_catalog
     assert not {("enum", "tier"), ("primary_key", "PRIMARY"), ("foreign_key", "sold_to")} & skipped.keys()
 
 
+def test_a_configuration_can_name_a_server(spark, server, output, monkeypatch):
+    # The password is made up for the test.
+    monkeypatch.setenv("SOURCE_PASSWORD", "made-up")
+    source = {"url": server.url, "options": {"user": "reader"}, "password_variable": "SOURCE_PASSWORD"}
+    config = shop.SETTINGS | {"source": source, "target": {"folder": output.path}}
+    report = configured.migrate(spark, config | {"include_tables": ["buyers"]})
+    assert bag(report) == bag(shop.REPORT[:1])
+    assert output.table("tables", "sales", "clients").schema.names == ["client_id", "tier"]
+
+
 def test_data_only_mode_fills_only_an_empty_preset_table(spark, server, output):
     catalog = shop.catalog(spark, migrate_only_data=True, include_tables=["sales"])
     migration = Migration(catalog, "shop", mysql.DatabaseSource(server, catalog, "shop"), output)

@@ -1,11 +1,12 @@
 """Stored tables, workspaces and the helpers that all jobs stand on."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tableferry.concurrency import run_together
-from tableferry.errors import TargetError
+from tableferry.errors import MigrationError, TargetError
 from tableferry.frames import materialise
 from tableferry.session import fork_session, shared_folder
 from tableferry.sources.files import Folder, folder_name
@@ -69,6 +70,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(MigrationError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_forked_session_inherits_settings_but_not_views(spark):
     parent = fork_session(spark, {"spark.sql.shuffle.partitions": "3"})
     parent.range(1).createTempView("private")

@@ -58,7 +58,7 @@ def test_a_replayed_batch_loads_no_row_twice(spark, inbox, progress, output):
     target, quarantine = StopsOnce(spark, output.location("t")), output.table("q")
     with pytest.raises(StreamingQueryException, match="stopped"):
         loading.load_stream(files.deliver((1,), (None,)), table, target, quarantine, progress).awaitTermination()
-    assert quarantine.exists() and not target.exists()
+    assert (quarantine.read().count(), target.read().count()) == (1, 0)
     loading.load_stream(files.deliver((1,), (2,)), table, target, quarantine, progress).awaitTermination()
     assert (bag(target.read()), quarantine.read().count()) == ({(1,): 2, (2,): 1}, 1)
     assert target.properties["source_rows"] == 4
