@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tableferry.frames import derive
 from tableferry.functions.sql import literal
 from tableferry.sources.table_folder import TableFolder
 
@@ -58,6 +59,10 @@ class Catalog(NamedTuple):
             return cls(*folder.read_many(*SCHEMAS).values())
         return cls(configs, *folder.read_many(*list(SCHEMAS)[1:]).values())
 
+    def with_settings(self, **settings: str) -> Catalog:
+        """The same catalog with some settings of every database replaced, each by a SQL expression."""
+        return self._replace(configs=derive(self.configs, **settings))
+
     def of_database(self, db_name: str) -> Catalog:
         """The part of the catalog that describes one database."""
         return Catalog(*(of_database(frame, db_name) for frame in self))

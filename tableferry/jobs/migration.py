@@ -26,9 +26,13 @@ ACTIVE_TOTALS_VIEWS = {
 
 
 def migrate_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Migrate paydesk in full, steered by its configuration and catalog, and report on each table."""
+    """Migrate paydesk in full, steered by its configuration and catalog, and report on each table.
+
+    The target starts empty, so its structure is built even if the configuration asks for data only.
+    """
     folder, options = TableFolder(spark, data_dir), MigrationOptions(only=paydesk.TABLE_NAMES)
-    return Migration(Catalog.from_folder(folder), paydesk.DB_NAME, folder, Workspace(spark, output_dir), options).run()
+    catalog = Catalog.from_folder(folder).with_settings(migrate_only_data="false")
+    return Migration(catalog, paydesk.DB_NAME, folder, Workspace(spark, output_dir), options).run()
 
 
 def plan_work_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
