@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -48,16 +50,31 @@ def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return fork
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a SQL setting at ``value`` while the block runs."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
+    """The folder that every executor can reach. Only a session of one process may do with a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise MigrationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
-    return context.getCheckpointDir()
+    return _process_folder()
+
+
+@cache
+def _process_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tableferry-')}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
