@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tableferry.catalog.model import BASE_TABLE, TABLE_KEY, VIEW
 from tableferry.frames import aggregate, lookup
 from tableferry.functions.view_text import name_parts, relations_read
-from tableferry.graphs.dependencies import connected_groups, dependency_order
+from tableferry.graphs.components import connected_components
+from tableferry.graphs.dependencies import dependency_order
 
 
 def table_load_order(tables: DataFrame, key_usage: DataFrame) -> DataFrame:
@@ -22,9 +23,9 @@ def table_load_order(tables: DataFrame, key_usage: DataFrame) -> DataFrame:
 def cutover_groups(tables: DataFrame, key_usage: DataFrame) -> DataFrame:
     """Each base table's group of tables tied by foreign keys, with the group's table count and size."""
     base_tables = tables.where(BASE_TABLE)
-    groups = connected_groups(_table_ties(base_tables.select(*TABLE_KEY), key_usage))
+    groups = connected_components(_table_ties(base_tables.select(*TABLE_KEY), key_usage))
     members = lookup(base_tables, groups, TABLE_KEY).selectExpr(
-        *TABLE_KEY, "coalesce(group_name, table_name) AS group_name", "coalesce(data_length, 0) AS data_length"
+        *TABLE_KEY, "coalesce(component, table_name) AS group_name", "coalesce(data_length, 0) AS data_length"
     )
     totals = aggregate(members, ["db_name", "group_name"], group_tables="count(*)", group_bytes="sum(data_length)")
     return lookup(members.drop("data_length"), totals, ["db_name", "group_name"])

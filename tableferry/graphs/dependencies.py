@@ -1,31 +1,106 @@
-"""Order many graphs at once. Edges are frames of three text columns: graph, dependent node, needed node.
+"""Order many graphs at once, by joins. Edges are frames of three text columns: graph, dependent node, needed node.
 
-Most graphs are tiny, and a single shuffle hands each to a task. Their sizes are checked first: a graph
-of more than ``task_edge_limit`` edges is solved across the cluster instead, with the same result.
+Cycles are found and shrunk to single nodes, and levels counted in what is left. Both rest on passes in which a node
+learns what its neighbours know, and also what the far end of its longest known path knows. That shortcut doubles with
+each pass, so depth costs few passes and has no limit. Each pass is written to the shared folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import materialise
-from tableferry.graphs import large
-from tableferry.graphs.sizing import TASK_EDGE_LIMIT, order_what_fits
+from tableferry.frames import aggregate, derive, lookup, materialise, materialise_measuring, union_all
 
+_NODE = ["graph", "node"]
+_SOURCE = ["graph", "source"]
+_TARGET = ["graph", "target"]
 
-def dependency_order(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+
+def dependency_order(edges: DataFrame) -> DataFrame:
     """One row per node on an edge: ``graph, node, group_name, on_cycle, level, reaches_cycle``.
 
     Nodes that reach each other form a group, named after the smallest. A group's level is 0 if it needs
     nothing outside itself, and otherwise one more than the highest level that it needs.
     """
-    ordered, too_large = order_what_fits(edges.toDF("graph", "source", "target"), ["graph"], task_edge_limit)
-    return ordered if too_large is None else ordered.unionByName(large.dependency_order(too_large, task_edge_limit))
+    edges = materialise(edges.toDF("graph", "source", "target").distinct(), "edges")
+    members = derive(lookup(_nodes(edges), _cycle_labels(edges), _NODE), label="coalesce(label, node)")
+    names = aggregate(members, ["graph", "label"], group_name="min(node)")
+    groups = materialise(lookup(members, names, ["graph", "label"]).drop("label"), "groups")
+
+    links = lookup(edges, groups.withColumnRenamed("group_name", "own"), _SOURCE)
+    links = lookup(links, groups.withColumnRenamed("group_name", "other"), _TARGET)
+    links = materialise(links.selectExpr("graph", "own AS source", "other AS target").distinct(), "group-links")
+    ends = links.selectExpr("graph", "explode(array(source, target)) AS node", "source = target AS inner")
+    shrunk = aggregate(ends, _NODE, on_cycle="bool_or(inner)")
+    reached = _follow(links.where("source <> target"), shrunk.selectExpr(*_NODE, "NOT on_cycle AS label"), levels=True)
+    placed = shrunk.join(reached.selectExpr(*_NODE, "int(level) AS level", "NOT label AS reaches_cycle"), _NODE)
+    return lookup(groups, placed, ["graph", "group_name"])
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
+
+
+def _cycle_labels(edges: DataFrame) -> DataFrame:
+    """``graph, node, label``, with one label for all nodes that reach each other. Others may be left out.
+
+    Such nodes reach the same smallest node and are reached from the same smallest node. Where these two are one, the
+    group is found. Only edges between other nodes with the same pair can still be on a cycle, and are searched again.
+    Nodes are compared by a hash, so that each search divides what is left at random.
+    """
+    found = [_nodes(edges).selectExpr(*_NODE, "node AS label").limit(0)]
+    while (edges := _trimmed(edges.where("source <> target"))) is not None:
+        both_ways = edges.selectExpr(
+            "graph", "stack(2, true, source, target, false, target, source) AS (forward, source, target)"
+        ).selectExpr("struct(graph, forward) AS graph", "source", "target")
+        smallest = _follow(both_ways, derive(_nodes(both_ways), label="struct(xxhash64(node), node)"), levels=False)
+        pairs = aggregate(
+            smallest.selectExpr("graph.*", "node", "label.node AS label"),
+            _NODE,
+            ahead="min(label) FILTER (WHERE forward)",
+            behind="min(label) FILTER (WHERE NOT forward)",
+        )
+        found.append(pairs.where("ahead = behind").selectExpr(*_NODE, "ahead AS label"))
+        undecided = pairs.where("ahead <> behind")
+        edges = lookup(lookup(edges, undecided, _SOURCE, "inner"), undecided, [*_TARGET, "ahead", "behind"], "semi")
+        edges = edges.drop("ahead", "behind")
+    return union_all(found)
+
 
+def _trimmed(edges: DataFrame) -> DataFrame | None:
+    """Drop the edges that none leads to or away from, for as long as that halves them. None if no edge is left."""
+    before = float("inf")
+    while True:
+        ends = edges.selectExpr("graph", "stack(2, source, true, target, false) AS (node, leaves)")
+        passable = aggregate(ends, _NODE, mixed="bool_or(leaves) <> bool_and(leaves)").where("mixed").drop("mixed")
+        inner = lookup(lookup(edges, passable, _SOURCE, "semi"), passable, _TARGET, "semi")
+        edges, left = materialise_measuring(inner, "edges", edges="count(*)")
+        if not 0 < 2 * left["edges"] <= before:
+            return edges if left["edges"] else None
+        before = left["edges"]
 
-def connected_groups(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
-    """One row per node on an edge: ``graph, node, group_name``, the smallest node connected to it either way."""
-    both_ways = edges.toDF("graph", "a", "b").selectExpr("graph", "stack(2, a, b, b, a) AS (source, target)")
-    ordered, too_large = order_what_fits(both_ways, ["graph"], task_edge_limit)
-    groups = ordered.select("graph", "node", "group_name")
-    return materialise(groups if too_large is None else groups.unionByName(large.connected_groups(too_large)), "groups")
+
+def _follow(edges: DataFrame, labels: DataFrame, levels: bool) -> DataFrame:
+    """Give each node the smallest ``label`` that it reaches, and the ``level`` of the longest path found from it.
+
+    With ``levels``, that is the longest path there is, and so the edges must have no cycle.
+    """
+    state, steps = derive(labels, level="0D", path_end="node"), derive(edges, length="1D")
+    changed = "min(label) < min(label) FILTER (WHERE held)"
+    if levels:
+        changed += " OR max(level) > max(level) FILTER (WHERE held)"
+    while True:
+        hops = steps.union(state.select(*_NODE, "path_end", "level"))
+        offers = lookup(hops, state, _TARGET).selectExpr("graph", "source", "label", "length + level", "path_end")
+        best = aggregate(
+            derive(state, held="true").union(derive(offers, held="false")),
+            _NODE,
+            label="min(label)",
+            level="max(level)",
+            path_end="max(struct(level, xxhash64(path_end, node), path_end)).path_end",
+            changed=changed,
+        )
+        stored, progress = materialise_measuring(best, "paths", changes="count_if(changed)")
+        state = stored.drop("changed")
+        if not progress["changes"]:
+            return state

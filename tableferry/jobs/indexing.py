@@ -53,7 +53,7 @@ def text_postings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder, output = TableFolder(spark, data_dir), Workspace(spark, output_dir)
 
     def index(name: str) -> DataFrame:
-        found = postings.word_postings(folder.read_for_all_cores(name), *INDEXED_TEXTS[name])
+        found = postings.word_postings(folder.read(name), *INDEXED_TEXTS[name])
         stored = output.table("postings", name).replace(found)
         return lookup(stored, output.table("vocabulary", name).replace(postings.vocabulary(stored)), ["word"])
 

@@ -3,29 +3,45 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from tableferry.concurrency import map_together
 from tableferry.errors import summarise
+from tableferry.frames import observed
 from tableferry.functions.sql import quoted
 from tableferry.functions.view_text import NAME, QUERY_MARK, RELATION_LEAD, STRING
-from tableferry.graphs.small import order_graph
 from tableferry.session import fork_session
 
 # A definition comes from a catalog, so it may read neither files by their path nor variables.
-# As in the source, a division by zero or a failed cast gives null.
+# As in the source, relations may differ in case alone, and a division by zero or a failed cast gives null.
 _VIEW_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
+    "spark.sql.caseSensitive": "true",
     "spark.sql.ansi.enabled": "false",
 }
+_REFLECTION_FUNCTIONS = ("java_method", "reflect", "try_reflect")
+
+
+class ViewOutcome(NamedTuple):
+    """Why a view wasn't created or, if it was run, how many rows it returned."""
+
+    error: str | None = None
+    row_count: int | None = None
 
 
 def view_session(spark: SparkSession) -> SparkSession:
-    """A session of its own for one database's tables and views."""
-    return fork_session(spark, _VIEW_SETTINGS)
+    """A session of its own for one database's tables and views, in which no query can call Java methods."""
+    session = fork_session(spark, _VIEW_SETTINGS)
+    functions = session._jsparkSession.sessionState().functionRegistry()
+    for name in _REFLECTION_FUNCTIONS:
+        functions.dropFunction(getattr(session._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")(name))
+    return session
 
 
 def queries_of(definitions: Mapping[str, str | None], db_name: str) -> dict[str, str | None]:
@@ -43,40 +59,44 @@ def _query_of(definition: str | None, db_name: str) -> str | None:
     return re.sub(f"{in_relation}|{in_column}|{untouched}", lambda found: found[1] or found[2] or "", query)
 
 
-def create_views(spark: SparkSession, queries: Mapping[str, str | None]) -> dict[str, str | None]:
-    """Create or replace temporary views, each after those it reads, and return each one's error or None.
+def create_views(
+    spark: SparkSession, queries: Mapping[str, str | None], tables: Collection[str] = (), *, run: bool = False
+) -> dict[str, ViewOutcome]:
+    """Create or replace temporary views, and return their outcomes, each after those of the views that it reads.
 
-    A view that fails stops only those that depend on it. Failed views are tried again as long as others
-    succeed, since a query may read a view in a way that its text doesn't give away.
+    A view that fails stops only those that depend on it, and none takes the place of one of the ``tables``.
+    With ``run``, each query is first computed in full, in an action of its own, and must succeed.
     """
-    errors: dict[str, str | None] = dict.fromkeys(queries, "the view has no query")
-    for name in queries:
-        spark.catalog.dropTempView(name)
-    pending = _creation_order({name: query for name, query in queries.items() if query is not None})
+    outcomes = {name: ViewOutcome("a table has this name") for name in queries if name in tables}
+    # Unlike SQL, the catalog's own method would drop a view whose name differs in case.
+    existing = {view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary}
+    for name in existing & queries.keys() - outcomes.keys():
+        spark.sql(f"DROP VIEW {quoted(name)}")
+    outcomes |= {name: ViewOutcome("the view has no query") for name, query in queries.items() if query is None}
+    pending = {name: _names_in(query) - {name} for name, query in queries.items() if name not in outcomes}
     while pending:
-        errors.update((name, _create_view(spark, name, queries[name])) for name in pending)
-        failed = [name for name in pending if errors[name]]
-        if failed == pending:
-            break
-        pending = failed
-    return errors
-
-
-def _creation_order(queries: Mapping[str, str]) -> list[str]:
-    by_quoted_name = {quoted(name): name for name in queries}
-    reads = (
-        (name, by_quoted_name[written])
-        for name, query in queries.items()
-        for written in re.findall(rf"\b{RELATION_LEAD}({NAME})", query)
-        if written in by_quoted_name
-    )
-    levels = {name: level for name, _, _, level, _ in order_graph(reads)}
-    return sorted(queries, key=lambda name: levels.get(name, 0))
-
-
-def _create_view(spark: SparkSession, name: str, query: str) -> str | None:
+        # A name in a query may be a mere alias. So views that seem to wait for each other are tried all the same.
+        ready = [name for name, mentioned in pending.items() if mentioned.isdisjoint(pending)]
+        tried = map_together(spark, lambda name: _create_view(spark, name, queries[name], run), ready or pending)
+        created = {name: outcome for name, outcome in tried.items() if not outcome.error}
+        outcomes |= tried if ready or not created else created
+        pending = {name: mentioned for name, mentioned in pending.items() if name not in outcomes}
+    return outcomes
+
+
+def _names_in(query: str) -> set[str]:
+    found = re.findall(rf"{STRING}|({NAME})|(\w+)", query)
+    return {name[1:-1].replace("``", "`") or word for name, word in found}
+
+
+def _create_view(spark: SparkSession, name: str, query: str, run: bool) -> ViewOutcome:
     try:
+        rows, counted = observed(spark.sql(f"SELECT * FROM ({query}\n)"), rows="count(*)")
+        if re.search(r"(?m)^[ :+-]*ScriptTransformation ", rows._jdf.queryExecution().analyzed().toString()):
+            return ViewOutcome("a view may not run a script")
+        if run:
+            rows.write.mode("overwrite").format("noop").save()
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {query}")
-    except PySparkException as error:
-        return summarise(error)
-    return None
+    except (PySparkException, Py4JJavaError) as error:
+        return ViewOutcome(summarise(error))
+    return ViewOutcome(row_count=counted.get["rows"] if run else None)

@@ -17,8 +17,6 @@ SUFFIX = ".parquet"
 # Enough to keep a large cluster busy, and little enough to redo after a failure.
 FILES_PER_PORTION = 10_000
 
-_SMALL_SCAN_BYTES = 64 * 1024 * 1024
-
 
 class TableFolder:
     """Tables stored as ``<name>.parquet``, or as a folder ``<name>`` of Parquet files."""
@@ -46,21 +44,15 @@ class TableFolder:
             self._opened[name] = self.spark.read.parquet(without_wildcards(f"{self._folder.path}/{self._entry(name)}"))
         return self._opened[name]
 
-    def read_for_all_cores(self, name: str) -> DataFrame:
-        """For work that costs far more than reading: a table too small for its scan to fill the cores is dealt out."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = self.stored_bytes(name) < cores * _SMALL_SCAN_BYTES
-        return self.read(name).repartition(cores) if is_small else self.read(name)
-
-    def portions(self, name: str) -> Iterator[DataFrame]:
-        """A table in runs of files, which are the same whenever its files are."""
+    def portions(self, name: str, start: int = 0) -> Iterator[DataFrame]:
+        """A table in runs of files, which are the same whenever its files are, from run number ``start`` on."""
         rows = self.read(name)
         files = rows.inputFiles()
         if len(files) <= self._files_per_portion:
-            yield rows
+            yield from [rows][start:]
             return
         reader = self.spark.read.schema(rows.schema).option("basePath", f"{self._folder.path}/{self._entry(name)}")
-        for portion in batched(sorted(files), self._files_per_portion):
+        for portion in batched(sorted(files)[start * self._files_per_portion :], self._files_per_portion):
             yield reader.parquet(*(without_wildcards(unquote(uri)) for uri in portion))
 
     def count(self, name: str) -> int:

@@ -1,13 +1,13 @@
-"""Graph operators against brute force, both inside tasks and across the cluster."""
+"""Graph operators against brute force."""
 
 import random
 from functools import cache
 
 import pytest
 
-from tableferry.graphs import small
-from tableferry.graphs.dependencies import connected_groups, dependency_order
-from tableferry.graphs.sizing import TASK_EDGE_LIMIT
+from tableferry.graphs import components, dependencies
+from tableferry.graphs.components import connected_components
+from tableferry.graphs.dependencies import dependency_order
 from tests.support import bag
 
 
@@ -37,7 +37,7 @@ def random_edges(draw, nodes, edges):
 def graphs():
     draw = random.Random(3)
     chain = draw.sample([f"c{place}" for place in range(12)], 12)
-    drawn = {f"g{number}": random_edges(draw, 10, draw.randint(1, 16)) for number in range(40)}
+    drawn = {f"g{number}": random_edges(draw, 10, draw.randint(1, 16)) for number in range(540)}
     return {**drawn, "chain": list(zip(chain, chain[1:])), "scripts": [("😀", "�"), ("�", "😀"), ("", "😀")]}
 
 
@@ -46,26 +46,32 @@ def edge_rows(graphs, frame):
     return frame("db string, a string, b string", *((name, *edge) for name, own in graphs.items() for edge in own))
 
 
-@pytest.mark.parametrize("limit", [TASK_EDGE_LIMIT, 2])
-def test_dependency_order_is_the_same_in_tasks_and_across_the_cluster(graphs, edge_rows, limit):
+def test_dependency_order_is_that_of_brute_force(graphs, edge_rows):
     expected = ((name, *row) for name, edges in graphs.items() for row in brute_force_order(edges))
-    assert bag(dependency_order(edge_rows, limit)) == bag(expected)
+    assert bag(dependency_order(edge_rows)) == bag(expected)
 
 
-@pytest.mark.parametrize("limit", [TASK_EDGE_LIMIT, 4])
-def test_connected_groups_are_the_same_in_tasks_and_across_the_cluster(graphs, edge_rows, limit):
+def test_connected_components_are_those_of_brute_force(graphs, edge_rows):
     both_ways = {name: edges + [edge[::-1] for edge in edges] for name, edges in graphs.items()}
     expected = ((name, *row[:2]) for name, edges in both_ways.items() for row in brute_force_order(edges))
-    assert bag(connected_groups(edge_rows, limit)) == bag(expected)
+    assert bag(connected_components(edge_rows)) == bag(expected)
 
 
-def test_many_small_graphs():
-    draw = random.Random(4)
-    for _ in range(500):
-        edges = random_edges(draw, 9, draw.randint(0, 14))
-        assert bag(small.order_graph(edges)) == bag(brute_force_order(edges))
+def count_passes(monkeypatch, module):
+    passes, store = [], module.materialise_measuring
+    monkeypatch.setattr(module, "materialise_measuring", lambda *a, **named: passes.append(1) or store(*a, **named))
+    return passes
 
 
-def test_depth_is_not_limited():
-    levels = {node: level for node, _, _, level, _ in small.order_graph((str(n + 1), str(n)) for n in range(40000))}
-    assert levels["40000"] == 40000
+def test_levels_of_a_deep_chain_take_few_passes(spark, monkeypatch):
+    passes = count_passes(monkeypatch, dependencies)
+    chain = spark.range(40000).selectExpr("'g' AS graph", "id + 1 AS source", "id AS target")
+    nodes = spark.range(40001).selectExpr("'g' AS graph", "id AS node", "id AS label")
+    assert dependencies._follow(chain, nodes, levels=True).where("level <> node OR label <> 0").isEmpty()
+    assert len(passes) < 20
+
+
+def test_a_deep_chain_is_connected_in_few_passes(spark, monkeypatch):
+    passes = count_passes(monkeypatch, components)
+    found = connected_components(spark.range(5000).selectExpr("xxhash64(id)", "xxhash64(id + 1)"))
+    assert found.selectExpr("count(*)", "max(component) = min(node)").first() == (5001, True) and len(passes) < 25
