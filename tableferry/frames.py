@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tableferry.functions.sql import aliased, all_of, literal, quoted
+from tableferry.functions.sql import aliased, all_filled, all_of, literal, quoted
 from tableferry.session import scratch_path
 
 
@@ -71,6 +71,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined if how in ("semi", "anti") else joined.drop(*key_names)
 
 
+def lookup_references(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` in which a row with a null in its key refers to nothing, and goes around the join."""
+    joined = lookup(rows.where(all_filled(keys)), table, keys)
+    return joined.unionByName(rows.where(f"NOT {all_filled(keys)}"), allowMissingColumns=True)
+
+
 def observed(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
     """Have aggregates computed along the way by the next action on the returned frame."""
     observation = Observation()

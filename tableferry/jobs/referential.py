@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.concurrency import run_together
+from tableferry.concurrency import map_together
 from tableferry.frames import stack_tables
 from tableferry.jobs import paydesk
 from tableferry.jobs.inputs import read_by_name, read_table, read_tables
@@ -18,9 +18,12 @@ def delete_set_null(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Delete the closed merchants, and clear the referrer of the payments that named one."""
     merchants, payments = read_tables(spark, data_dir, "merchants", "payments")
     updated = references.set_null(payments, merchants.where(paydesk.CLOSED_MERCHANT), paydesk.PAYMENT_REFERRER)
-    remaining = {"merchants": merchants.where(f"NOT {paydesk.CLOSED_MERCHANT}"), "payments": updated.drop("cleared")}
-    Workspace(spark, output_dir).store_all("tables", remaining)
-    return updated.select("payment_id", "merchant_id", "referrer_id", "cleared")
+    output = Workspace(spark, output_dir)
+    stored = output.table("tables", "payments")
+    written = stored.draft(updated)
+    stored.publish(written._replace(rows=written.rows.drop("cleared")), replace=True)
+    output.table("tables", "merchants").replace(merchants.where(f"NOT {paydesk.CLOSED_MERCHANT}"))
+    return written.rows.select("payment_id", "merchant_id", "referrer_id", "cleared")
 
 
 def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +45,7 @@ def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None =
         [paydesk.MERCHANT_PARENT, paydesk.AGREEMENT_MERCHANT, paydesk.PAYMENT_AGREEMENT],
         doomed={"merchants": paydesk.CLOSED_MERCHANT},
     )
-    Workspace(spark, output_dir).store_all("tables", cascades.remaining(marked))
-    return _list_removed(cascades.removed(marked), "depth")
+    return _list_removed(_store_remaining(marked, Workspace(spark, output_dir)), "depth")
 
 
 def prune_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,12 +55,7 @@ def prune_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = N
         [paydesk.MERCHANT_PARENT, paydesk.AGREEMENT_MERCHANT, paydesk.PAYMENT_MERCHANT, paydesk.PAYMENT_AGREEMENT],
     )
     output = Workspace(spark, output_dir)
-    _, removed = run_together(
-        spark,
-        lambda: output.store_all("tables", cascades.remaining(marked)),
-        lambda: output.store_all("quarantine", cascades.removed(marked)),
-    )
-    return _list_removed(removed, "round_no")
+    return _list_removed(output.store_all("quarantine", _store_remaining(marked, output)), "round_no")
 
 
 def update_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,6 +83,15 @@ def row_insert_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return cascades.insert_order(read_table(spark, data_dir, "merchants"), "merchant_id", "parent_id")
 
 
+def _store_remaining(marked: Mapping[str, DataFrame], output: Workspace) -> dict[str, DataFrame]:
+    """Store the rows that stay, and return those that go."""
+
+    def store(name: str) -> DataFrame:
+        return output.table("tables", name).replace_with_unmarked(marked[name], cascades.STEP)
+
+    return map_together(output.spark, store, marked)
+
+
 def _list_removed(removed: Mapping[str, DataFrame], step_name: str) -> DataFrame:
     return stack_tables(
         {

@@ -3,7 +3,7 @@
 Only keys take part in the search: for each referenced key, the step at which it goes. Parents are settled
 before their children, and a table's reference to itself by pointer jumping, so one sweep over the tables
 is usually all. Tables that refer to each other are swept until nothing changes. The rows themselves are
-joined to the settled keys once, at the end.
+joined once, at the end, and only to the keys that go.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import DataFrame
 
+from tableferry.concurrency import map_together
 from tableferry.frames import aggregate, derive, lookup, materialise, materialise_measuring
 from tableferry.functions.sql import all_filled, literal, quoted
 from tableferry.graphs import chains
-from tableferry.operators.references import Tables
+from tableferry.operators.references import Tables, follow_references, missing_keys
 from tableferry.specs import ForeignKey
 
 STEP = "removal_step"
@@ -62,6 +63,7 @@ class _Spread:
 
     def __post_init__(self) -> None:
         self._fates: dict[_ParentKey, DataFrame] = {}
+        self._missing: dict[ForeignKey, DataFrame] = {}
 
     def marked_tables(self) -> dict[str, DataFrame]:
         order, one_sweep_settles = self._sweep_order()
@@ -85,24 +87,30 @@ class _Spread:
         to_itself = (key for key in self.keys if key.child == key.parent)
         return next((key for key in to_itself if (key.parent, key.parent_columns) == parent_key), None)
 
-    def _marked(self, table: str) -> DataFrame:
-        """The table's rows with their step, as far as the fates of their parents are known."""
+    def _marked(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows with their step, as far as it is known; given ``columns``, only those and the references."""
+        keys = [key for key in self.keys if key.child == table and (key.parent, key.parent_columns) in self._fates]
         rows = derive(self.tables[table], **{STEP: f"if({self.doomed.get(table, 'false')}, 0, NULL)"})
-        for key in self.keys:
-            fates = self._fates.get((key.parent, key.parent_columns))
-            if key.child != table or fates is None:
-                continue
-            parent_step = "_fate"
-            if self.orphans_go:
-                parent_step = f"if(_present IS NULL AND {all_filled(key.child_columns)}, 0, _fate)"
-            found = lookup(rows, fates.selectExpr("*", "true AS _present"), key.child_columns)
-            rows = derive(found, **{STEP: f"least({STEP}, {parent_step} + 1)"}).drop("_fate", "_present")
-        return rows
+        if columns:
+            references = (name for key in self.keys if key.child == table for name in key.child_columns)
+            rows = rows.selectExpr(*map(quoted, dict.fromkeys([*columns, *references])), STEP)
+        gone = map_together(rows.sparkSession, self._gone, keys)
+        found = follow_references(rows, [(key.child_columns, values) for key, values in gone.items()], "_fates")
+        return derive(found, **{STEP: f"least({STEP}, int(array_min(_fates)) + 1)"}).drop("_fates")
+
+    def _gone(self, key: ForeignKey) -> DataFrame:
+        """The values that a child row must not refer to, each with its ``_fate``. A parent that never was went at 0."""
+        fates = self._fates[key.parent, key.parent_columns]
+        if not self.orphans_go:
+            return fates
+        if key not in self._missing:
+            self._missing[key] = materialise(missing_keys(self.tables, key).drop("orphan_rows"), "missing-keys")
+        return fates.union(derive(self._missing[key], _fate="0"))
 
     def _settle(self, parent_key: _ParentKey) -> dict[str, int]:
         """Work out when each value of a key goes. Steps only appear or fall, so the returned sums show change."""
         table, columns = parent_key
-        rows = self._marked(table)
+        rows = self._marked(table, columns)
         if chain := self._chain(parent_key):
             fates = self._along_chain(rows, chain)
         else:
@@ -110,10 +118,7 @@ class _Spread:
             fate = last_row_gone if self.orphans_go else f"min({STEP})"
             fates = aggregate(rows.where(all_filled(columns)), columns, _fate=fate)
         self._fates[parent_key], progress = materialise_measuring(
-            fates if self.orphans_go else fates.where("_fate IS NOT NULL"),
-            "fates",
-            gone="count(_fate)",
-            steps="sum(_fate)",
+            fates.where("_fate IS NOT NULL"), "fates", gone="count(*)", steps="sum(_fate)"
         )
         return progress
 

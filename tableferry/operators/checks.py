@@ -24,8 +24,7 @@ from tableferry.specs import ColumnSpec, ForeignKey, KeySpec, TableSpec
 CHECK_SCHEMA = "table_name string, kind string, constraint_name string, column_list string, violations bigint"
 FOREIGN_KEY_SCHEMA = """
     origin string, declared_on string, constraint_name string, target_table string, key_columns array<string>,
-    referenced_table string, referenced_columns array<string>, update_rule string, delete_rule string,
-    checked_rows bigint, orphan_rows bigint, orphan_keys bigint"""
+    referenced_table string, referenced_columns array<string>, update_rule string, delete_rule string"""
 
 
 @dataclass(frozen=True)
@@ -102,18 +101,20 @@ def tables_checked(checks: Iterable[Check]) -> list[str]:
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
     """One row of ``CHECK_SCHEMA`` per check, on the tables as they are given."""
     value_checks: dict[str, list[ValueCheck]] = {}
-    results = []
+    results, foreign_keys = [], []
     for check in checks:
         match check:
             case HasKey(table=table, key=key):
                 labels = _labels(table, check.kind, key.name, key.columns)
                 results.append(keys.count_violations(tables[table], key).selectExpr(*labels, "violations"))
             case ForeignKey():
-                labels = _labels(check.child, "foreign_key", check.name, check.child_columns)
-                counts = references.count_orphans(tables, check)
-                results.append(counts.selectExpr(*labels, "orphan_rows AS violations"))
+                foreign_keys.append(check)
             case _:
                 value_checks.setdefault(check.table, []).append(check)
+    if foreign_keys:
+        labels = (_labels(key.child, "foreign_key", key.name, key.child_columns) for key in foreign_keys)
+        counts = derive(references.count_orphans(tables, *foreign_keys), labels=_by_key_no(labels))
+        results.append(counts.selectExpr("labels.*", "orphan_rows AS violations"))
     results.extend(_count_in_one_scan(tables[name], listed) for name, listed in value_checks.items())
     return union_all(results) if results else local_rows(spark, [], CHECK_SCHEMA)
 
@@ -122,22 +123,25 @@ def judge_foreign_keys(
     spark: SparkSession, tables: Mapping[str, DataFrame], foreign_keys: Iterable[ForeignKey]
 ) -> DataFrame:
     """Each key with its counts, and whether it is ``accepted``. One on an absent table or column has no counts."""
-    verdicts = []
-    for key in foreign_keys:
-        definition = [
+    foreign_keys = list(foreign_keys)
+    judged = [key for key in foreign_keys if references.is_resolvable(tables, key)]
+    listed = judged + [key for key in foreign_keys if key not in judged]
+    unjudged = ((number, None, None, None) for number in range(len(judged), len(listed)))
+    counts = local_rows(spark, unjudged, references.ORPHAN_SCHEMA)
+    if judged:
+        counts = references.count_orphans(tables, *judged).union(counts)
+    definitions = (
+        [
             *map(literal, (key.origin, key.declared_on, key.name, key.child)),
             array_of(key.child_columns),
             literal(key.parent),
             array_of(key.parent_columns),
             *map(literal, (key.update_rule, key.delete_rule)),
         ]
-        if references.is_resolvable(tables, key):
-            counts = references.count_orphans(tables, key)
-            verdicts.append(summary_rows(counts, [[*definition, *counts.columns]], FOREIGN_KEY_SCHEMA))
-        else:
-            verdicts.append(summary_rows(spark.range(1), [[*definition, "NULL", "NULL", "NULL"]], FOREIGN_KEY_SCHEMA))
-    judged = union_all(verdicts) if verdicts else local_rows(spark, [], FOREIGN_KEY_SCHEMA)
-    return derive(judged, accepted="orphan_rows <=> 0")
+        for key in listed
+    )
+    defined = derive(counts, definition=f"CAST({_by_key_no(definitions)} AS struct<{FOREIGN_KEY_SCHEMA}>)")
+    return defined.selectExpr("definition.*", *counts.columns[1:], "orphan_rows <=> 0 AS accepted")
 
 
 def bad_enum_values(rows: DataFrame, table: TableSpec) -> DataFrame:
@@ -173,6 +177,11 @@ def _count_in_one_scan(rows: DataFrame, checks: Sequence[ValueCheck]) -> DataFra
     return summary_rows(rows, summaries, CHECK_SCHEMA)
 
 
+def _by_key_no(entries: Iterable[Sequence[str]]) -> str:
+    structs = (f"struct({', '.join(entry)})" for entry in entries)
+    return f"array({', '.join(structs)})[key_no]"
+
+
 def _labels(table: str, kind: str, name: str, columns: Sequence[str]) -> list[str]:
     values = {"table_name": table, "kind": kind, "constraint_name": name, "column_list": ",".join(columns)}
     return [f"{literal(value)} AS {label}" for label, value in values.items()]

@@ -6,14 +6,17 @@ as distinct keys, so repeated parent rows never multiply children.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, derive, lookup, materialise, union_all
+from tableferry.frames import aggregate, derive, lookup, lookup_references, materialise, summary_rows, union_all
 from tableferry.functions.sql import aliased, all_filled, all_of, literal, quoted
 from tableferry.specs import ForeignKey
 
+ORPHAN_SCHEMA = "key_no int, checked_rows bigint, orphan_rows bigint, orphan_keys bigint"
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -29,18 +32,32 @@ def key_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(all_filled(columns)).selectExpr(*numbered)
 
 
-def count_orphans(tables: Tables, key: ForeignKey) -> DataFrame:
-    """One row: the ``checked_rows`` of the child, the ``orphan_rows`` among them, and their ``orphan_keys``."""
-    return _key_census(tables, key).selectExpr(
-        "coalesce(sum(children), 0) AS checked_rows",
-        "coalesce(sum(children) FILTER (WHERE orphaned), 0) AS orphan_rows",
-        "count_if(orphaned) AS orphan_keys",
-    )
+def count_orphans(tables: Tables, *keys: ForeignKey) -> DataFrame:
+    """For each key, by its ``key_no``: the child's ``checked_rows``, its ``orphan_rows`` and their ``orphan_keys``.
+
+    All keys to the same parent columns are counted in one grouping, so that those are shuffled once.
+    """
+    families, results = defaultdict(dict), []
+    for number, key in enumerate(keys):
+        families[key.parent, key.parent_columns, tuple(_compared_as_text(tables, key))][number] = key
+    for family in families.values():
+        summaries = (
+            (
+                str(number),
+                f"coalesce(sum(children[{place}]), 0)",
+                f"coalesce(sum(children[{place}]) FILTER (WHERE orphaned), 0)",
+                f"count_if(orphaned AND children[{place}] > 0)",
+            )
+            for place, number in enumerate(family)
+        )
+        results.append(summary_rows(_key_census(tables, *family.values()), summaries, ORPHAN_SCHEMA))
+    return union_all(results)
 
 
 def missing_keys(tables: Tables, key: ForeignKey) -> DataFrame:
     """The :func:`key_values` of the child that no parent row holds, each with its number of ``orphan_rows``."""
-    return _key_census(tables, key).where("orphaned").drop("orphaned").withColumnRenamed("children", "orphan_rows")
+    orphaned = _key_census(tables, key).where("orphaned")
+    return orphaned.selectExpr("* EXCEPT (children, orphaned)", "children[0] AS orphan_rows")
 
 
 def split_orphans(children: DataFrame, key: ForeignKey, missing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,16 +69,21 @@ def split_orphans(children: DataFrame, key: ForeignKey, missing: DataFrame) -> t
     return lookup(children, keys, key.child_columns, "anti"), lookup(children, keys, key.child_columns, "semi")
 
 
-def _key_census(tables: Tables, key: ForeignKey) -> DataFrame:
-    """Count the keys of both sides in one grouping, which needs no join and shrinks a hot key before the shuffle."""
-    children = key_values(tables[key.child], key.child_columns)
-    parents = key_values(tables[key.parent], key.parent_columns)
-    # Text against another type is compared as text, since a cast the other way could fail.
-    pairs = zip(children.columns, dict(children.dtypes).values(), dict(parents.dtypes).values(), strict=True)
-    if as_text := {name: f"string({name})" for name, *types in pairs if types.count("string") == 1}:
-        children, parents = derive(children, **as_text), derive(parents, **as_text)
-    both = children.selectExpr("*", "true AS is_child").union(parents.selectExpr("*", "false"))
-    return aggregate(both, children.columns, children="count_if(is_child)", orphaned="bool_and(is_child)")
+def _key_census(tables: Tables, *keys: ForeignKey) -> DataFrame:
+    """Count the values of all sides in one grouping, which needs no join and shrinks a hot key before the shuffle."""
+    sides = [key_values(tables[key.child], key.child_columns) for key in keys]
+    sides.append(key_values(tables[keys[0].parent], keys[0].parent_columns))
+    as_text = {name: f"string({name})" for name in _compared_as_text(tables, keys[0])}
+    stacked = union_all(derive(side, **as_text, side=str(place)) for place, side in enumerate(sides))
+    children = ", ".join(f"count_if(side = {place})" for place in range(len(keys)))
+    return aggregate(stacked, sides[0].columns, children=f"array({children})", orphaned=f"max(side) < {len(keys)}")
+
+
+def _compared_as_text(tables: Tables, key: ForeignKey) -> list[str]:
+    """Text against another type is compared as text, since a cast the other way could fail."""
+    child, parent = dict(tables[key.child].dtypes), dict(tables[key.parent].dtypes)
+    types = ((child[own], parent[other]) for own, other in zip(key.child_columns, key.parent_columns, strict=True))
+    return [f"key_{place}" for place, pair in enumerate(types, 1) if pair.count("string") == 1]
 
 
 def restrict_deletes(tables: Tables, requested: DataFrame, keys: Mapping[str, ForeignKey]) -> DataFrame:
@@ -88,14 +110,27 @@ def restrict_deletes(tables: Tables, requested: DataFrame, keys: Mapping[str, Fo
 def set_null(children: DataFrame, deleted_parents: DataFrame, key: ForeignKey) -> DataFrame:
     """ON DELETE SET NULL: clear the references to deleted parents, and mark those rows as ``cleared``."""
     deleted = materialise(key_values(deleted_parents, key.parent_columns).distinct(), "deleted-keys")
-    marked = lookup(children, derive(deleted, cleared="true"), key.child_columns)
+    marked = lookup_references(children, derive(deleted, cleared="true"), key.child_columns)
     references = {name: f"if(cleared, NULL, {quoted(name)})" for name in key.child_columns}
     return derive(marked, **references, cleared="cleared IS NOT NULL")
 
 
 def rekey(rows: DataFrame, columns: Sequence[str], key_map: DataFrame) -> DataFrame:
     """ON UPDATE CASCADE: pass each column through a map of ``old_id, new_id``. Other values stay."""
-    for name in columns:
-        found = lookup(rows, key_map.selectExpr("old_id", "new_id AS _new_id"), [name])
-        rows = derive(found, **{name: f"coalesce(_new_id, {quoted(name)})"}).drop("_new_id")
-    return rows
+    found = follow_references(rows, [([name], key_map.select("old_id", "new_id")) for name in columns], "_new_ids")
+    new_values = {name: f"coalesce(_new_ids[{place}], {quoted(name)})" for place, name in enumerate(columns)}
+    return derive(found, **new_values).drop("_new_ids")
+
+
+def follow_references(rows: DataFrame, lookups: Sequence[tuple[Sequence[str], DataFrame]], result: str) -> DataFrame:
+    """Add the array of what each pair of key columns and table of ``key..., value`` gives for a row.
+
+    A row is joined once for each reference that it has. Going around a join divides the plan in two, so the rows are
+    stored after every second reference, lest a table with many be scanned in countless parts.
+    """
+    names = [f"_found_{place}" for place in range(len(lookups))]
+    for place, (columns, table) in enumerate(lookups):
+        if place and place % 2 == 0:
+            rows = materialise(rows, "references")
+        rows = lookup_references(rows, table.withColumnRenamed(table.columns[-1], names[place]), columns)
+    return derive(rows, **{result: f"array({', '.join(names)})"}).drop(*names)

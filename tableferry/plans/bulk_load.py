@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from tableferry.concurrency import run_together
 from tableferry.frames import aggregate, derive, lookup, materialise
-from tableferry.sources.copy_files import bad_lines, decode_lines, good_rows
+from tableferry.functions.sql import name_list, quoted
+from tableferry.sources.copy_files import decode_lines, good_rows
 from tableferry.sources.store import StoredTable
 
 
@@ -18,13 +19,16 @@ def load_lines(
 
     ``lines`` is any frame with a ``line`` column, such as ``copy_files.read_lines`` gives for a folder.
     If it has a column that identifies lines, a line sent twice counts once, and the target keeps the id.
+    Repeats are found from the ids alone, and each line is decoded once.
     """
-    decoded = decode_lines(lines, schema)
     if line_id:
-        good, bad = good_rows(decoded, line_id).distinct(), bad_lines(decoded).distinct()
-    else:
-        good, bad = good_rows(decoded), bad_lines(decoded)
-    run_together(target.spark, lambda: target.replace(good), lambda: quarantine.replace(bad))
+        copies = aggregate(lines, [line_id], _copies="count(*)")
+        repeated = materialise(copies.where("_copies > 1").drop("_copies"), "repeated-lines")
+        once, again = (lookup(lines, repeated, [line_id], how) for how in ("anti", "semi"))
+        lines = once.unionByName(again.distinct())
+    refusal = f"if(error IS NULL, NULL, struct({name_list(lines.columns)}, error)) AS _refusal"
+    decoded = decode_lines(lines, schema).selectExpr(*([quoted(line_id)] if line_id else []), "record.*", refusal)
+    quarantine.replace(target.replace_with_unmarked(decoded, "_refusal").select("_refusal.*"))
 
 
 def load_batches(lines: DataFrame, schema: StructType, target: StoredTable, refused: StoredTable) -> DataFrame:

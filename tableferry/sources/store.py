@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from tableferry.concurrency import map_together, run_together
 from tableferry.errors import TargetError
-from tableferry.frames import local_rows
+from tableferry.frames import derive, local_rows
+from tableferry.functions.sql import quoted
 from tableferry.session import scratch_path
 from tableferry.sources.files import Folder, folder_name, without_wildcards
 
@@ -57,11 +58,22 @@ class StoredTable:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._seen_version = 0
 
     @property
     def version(self) -> int:
-        """How many changes have been published; 0 if there is no table."""
-        return self._folder.count("manifest-*.json")
+        """How many changes have been published; 0 if there is no table.
+
+        Manifests are numbered without gaps, so probing in growing strides finds the newest without a listing.
+        """
+        version, stride = self._seen_version, 1
+        while stride:
+            if self._folder.exists(_manifest_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._seen_version = version
+        return version
 
     def exists(self) -> bool:
         """Whether the table is defined, with or without rows."""
@@ -69,7 +81,11 @@ class StoredTable:
 
     def holds(self, delivery: Delivery | None) -> bool:
         """Whether the delivery has been published here."""
-        return delivery is not None and self._latest().deliveries.get(delivery.writer, -1) >= delivery.number
+        return delivery is not None and self.next_delivery(delivery.writer).number > delivery.number
+
+    def next_delivery(self, writer: str) -> Delivery:
+        """The first delivery of a writer that has not been published here."""
+        return Delivery(writer, self._latest().deliveries.get(writer, -1) + 1)
 
     @property
     def schema(self) -> StructType:
@@ -92,12 +108,18 @@ class StoredTable:
     def unused_paths(self) -> list[str]:
         """The folders of replaced rows and unpublished drafts, which may be removed once no job is running."""
         written = {name for name in self._folder.names() if name.startswith("rows-")}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._existing().folders))]
+        used = {folder.partition("/")[0] for folder in self._existing().folders}
+        return [f"{self.path}/{folder}" for folder in sorted(written - used)]
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later changes don't affect the returned frame."""
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or the rows of some drafts; later changes don't affect the returned frame."""
         manifest = self._existing()
-        return self._open(manifest.folders, StructType.fromJson(manifest.schema))
+        return self._open(manifest.folders if folders is None else folders, StructType.fromJson(manifest.schema))
+
+    def read_with_folder(self, *columns: str) -> DataFrame:
+        """Some columns, followed by the ``_folder`` of the draft that brought each row."""
+        folder = "regexp_extract(_metadata.file_path, '.*/(rows-.+)/[^/]+', 1) AS _folder"
+        return self.read().selectExpr(*map(quoted, columns), folder if self.data_paths() else "'' AS _folder")
 
     def create(self, schema: StructType, **properties: Any) -> None:
         """Define the table, without rows, unless it exists."""
@@ -116,19 +138,50 @@ class StoredTable:
         rows.write.save(f"{self.path}/{folder}", self.file_format, **self.file_options, **options)
         return Draft(folder, self._open([folder], rows.schema))
 
-    def publish(self, draft: Draft, *, replace: bool, delivery: Delivery | None = None, **properties: Any) -> None:
-        """In one step, put a draft in the place of the table's rows or add it to them, and store properties."""
+    def publish(
+        self,
+        draft: Draft,
+        *,
+        replace: bool | Collection[str],
+        delivery: Delivery | None = None,
+        **properties: Any,
+    ) -> None:
+        """In one step, add a draft in the place of all rows, some folders or nothing, and store properties."""
         manifest = self._latest()
-        if replace or manifest.schema is None:
+        if replace is True or manifest.schema is None:
             manifest.schema, manifest.folders = draft.rows.schema.jsonValue(), []
         elif StructType.fromJson(manifest.schema).simpleString() != draft.rows.schema.simpleString():
             raise TargetError(f"{self.path} has other columns than {draft.rows.schema.simpleString()}")
+        elif replace:
+            manifest.folders = [folder for folder in manifest.folders if folder not in replace]
         manifest.folders.append(draft.folder)
         manifest.properties.update(properties)
         if delivery:
             manifest.deliveries[delivery.writer] = delivery.number
         self._commit(manifest)
 
+    def withdraw(self, writer: str) -> None:
+        """Make the table again what it was before the first of a writer's deliveries."""
+        latest = earlier = self._latest()
+        while writer in earlier.deliveries:
+            earlier = self._manifest(earlier.version - 1)
+        if earlier is not latest:
+            earlier.version, earlier.schema = latest.version, earlier.schema or latest.schema
+            self._commit(earlier)
+
+    def replace_with_unmarked(self, rows: DataFrame, mark: str) -> DataFrame:
+        """Make the rows whose ``mark`` is null the table, without that column, and return the others as read back.
+
+        Both come from one write, so the rows are computed once.
+        """
+        folder = self.draft(derive(rows, is_marked=f"{quoted(mark)} IS NOT NULL"), partitionBy="is_marked").folder
+        unmarked, marked = (f"{folder}/is_marked={value}" for value in ("false", "true"))
+        if self._folder.exists(unmarked):
+            self.publish(Draft(unmarked, self._open([unmarked], rows.drop(mark).schema)), replace=True)
+        else:
+            self.replace(rows.drop(mark).limit(0))
+        return self._open(list(filter(self._folder.exists, [marked])), rows.schema)
+
     def replace(self, rows: DataFrame, delivery: Delivery | None = None, **properties: Any) -> DataFrame:
         """Make ``rows`` the table, unless the delivery was made before, and return the table as read back."""
         if self.holds(delivery):
@@ -142,14 +195,16 @@ class StoredTable:
         if not self.holds(delivery):
             self.publish(self.draft(rows), replace=False, delivery=delivery, **properties)
 
-    def _open(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _open(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return local_rows(self.spark, [], schema.toNullable())
         paths = [without_wildcards(f"{self.path}/{folder}") for folder in folders]
         return self.spark.read.load(paths, self.file_format, schema, **self.file_options)
 
     def _latest(self) -> _Manifest:
-        version = self.version
+        return self._manifest(self.version)
+
+    def _manifest(self, version: int) -> _Manifest:
         return _Manifest(**json.loads(self._folder.read_text(_manifest_name(version)))) if version else _Manifest()
 
     def _existing(self) -> _Manifest:

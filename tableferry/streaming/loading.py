@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.frames import materialise
+from tableferry.concurrency import run_together
+from tableferry.frames import lookup, materialise
 from tableferry.operators.conform import Conversion
-from tableferry.operators.references import missing_keys, split_orphans
+from tableferry.operators.references import key_values, split_orphans
 from tableferry.plans.load import load_table
 from tableferry.sources.store import Change, Delivery, StoredTable, apply_changes
 from tableferry.specs import ForeignKey, TableSpec
@@ -44,25 +45,47 @@ def load_holding_orphans(
     """Load two streams side by side, holding back each child row until a row of its parent has been loaded.
 
     Waiting rows are kept in a table, not in the state of a stream join: they can be inspected, and the
-    rows of one hot key are not bound to one partition. A batch scans only the keys of the loaded parents.
+    rows of one hot key are not bound to one partition.
     """
     tables.parents.create(parents.schema)
     tables.children.create(children.schema)
     tables.held.create(children.schema)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        new_parents = batch.where("parent IS NOT NULL").select("parent.*")
-        waiting = tables.held.read().unionByName(batch.where("child IS NOT NULL").select("child.*"))
-        arrived = {key.parent: tables.parents.read().unionByName(new_parents), key.child: waiting}
-        released, held = split_orphans(waiting, key, materialise(missing_keys(arrived, key), "awaited-keys"))
-        apply_changes(
-            delivery,
-            Change(tables.parents, new_parents),
-            Change(tables.children, released),
-            Change(tables.held, held, replace=True),
-        )
+        sides = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("parent", "child"))
+        load_batch_holding_orphans(*sides, key, tables, delivery)
 
     both = parents.selectExpr("struct(*) AS parent").unionByName(
         children.selectExpr("struct(*) AS child"), allowMissingColumns=True
     )
     return start_query(both, apply, progress)
+
+
+def load_batch_holding_orphans(
+    parents: DataFrame, children: DataFrame, key: ForeignKey, tables: HoldingTables, delivery: Delivery
+) -> None:
+    """One batch of :func:`load_holding_orphans`.
+
+    Loaded parents meet only the keys of the new children, and held rows only those of the new parents. Both sets of
+    keys are stored first, so Spark sees when they are small and scans the tables' key columns without a shuffle.
+    Only the folders of held rows that lose a row are written anew.
+    """
+    spark, columns = parents.sparkSession, key.child_columns
+    arrived, asked = run_together(
+        spark,
+        lambda: materialise(key_values(parents, key.parent_columns).distinct(), "arrived-keys"),
+        lambda: materialise(key_values(children, columns).distinct(), "asked-keys"),
+    )
+    answered = lookup(key_values(tables.parents.read(), key.parent_columns), asked, asked.columns, "semi")
+    freed = lookup(tables.held.read_with_folder(*columns), arrived, columns, "semi")
+    awaited, folders = run_together(
+        spark,
+        lambda: materialise(lookup(asked, answered.union(arrived).distinct(), asked.columns, "anti"), "awaited-keys"),
+        lambda: [folder for (folder,) in freed.select("_folder").distinct().collect()],
+    )
+    passing, waiting = split_orphans(children, key, awaited)
+    still_held, released = split_orphans(tables.held.read(folders), key, arrived)
+    changes = Change(tables.parents, parents), Change(tables.children, passing.unionByName(released))
+    apply_changes(delivery, *changes, Change(tables.held, waiting))
+    if folders:
+        tables.held.publish(tables.held.draft(still_held), replace=folders)

@@ -1,6 +1,7 @@
 """Compare results as multisets of plain tuples."""
 
 import math
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -52,3 +53,15 @@ def evaluate(spark, expression, values, data_type="string"):
 def physical_plan(rows):
     """The plan as text. After an action on the frame, it shows what adaptive execution made of it."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(spark, action):
+    """How many rows the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    action()
+    context.setJobGroup("", "")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -6,11 +6,13 @@ import pytest
 
 from tableferry.frames import lookup
 from tableferry.jobs import constraints, paydesk
+from tableferry.operators import cascades, references
 from tableferry.operators.conform import Conversion
 from tableferry.operators.postings import word_postings
 from tableferry.session import fork_session
 from tableferry.sources.copy_files import decode_lines, encode_rows, good_rows
-from tests.support import physical_plan
+from tableferry.specs import ForeignKey
+from tests.support import physical_plan, shuffled_rows
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -29,6 +31,21 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("rule", ["set_null", "rekey", "cascade_delete", "prune_orphans"])
+def test_rows_with_a_null_reference_reach_no_exchange_and_the_others_one_join(spark, rule):
+    session = fork_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    parents, children = session.range(10), session.range(5000).selectExpr("id", "if(id < 100, id, NULL) AS up")
+    tables, key = {"parents": parents, "children": children}, ForeignKey("up", "children", ("up",), "parents", ("id",))
+    result = {
+        "set_null": lambda: references.set_null(children, parents, key),
+        "rekey": lambda: references.rekey(children, ["up"], parents.selectExpr("id AS old_id", "-id AS new_id")),
+        "cascade_delete": lambda: cascades.cascade_delete(tables, [key], {"parents": "id < 5"})["children"],
+        "prune_orphans": lambda: cascades.prune_orphans(tables, [key])["children"],
+    }[rule]()
+    assert physical_plan(result).count("Join") == 1
+    assert shuffled_rows(spark, result.collect) <= 200
+
+
 def test_converting_and_encoding_neither_shuffle_nor_leave_generated_code(spark, small_dir):
     payments = spark.read.parquet(f"{small_dir}/payments.parquet")
     for rows in (Conversion(payments, paydesk.PAYMENTS).accepted(), encode_rows(payments, paydesk.PAYMENTS)):

@@ -1,6 +1,7 @@
 """Streaming jobs, restarted for every delivery and made to replay a batch."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from tableferry.sources.store import Delivery, StoredTable
 from tableferry.specs import ColumnSpec, ForeignKey, TableSpec
 from tableferry.streaming import loading, monitoring, upserts
 from tableferry.streaming.runner import Progress, read_arrivals, streaming_session
-from tests.support import bag
+from tests.support import bag, shuffled_rows
 
 
 class Inbox:
@@ -80,6 +81,22 @@ def test_children_wait_for_their_parent(spark, inbox, progress, output):
     assert run([(2,), (2,), (1,)], [("e", 1)]) == ["abbce", "d"]
 
 
+def test_a_small_batch_costs_no_more_after_many_parents_and_held_rows_than_after_few(spark, output):
+    key, costs = ForeignKey("up", "children", ("id",), "parents", ("id",)), []
+    for size in (20, 50_000):
+        tables = loading.HoldingTables(*(output.table(f"{name}{size}") for name in "pch"))
+        for table in tables:
+            table.create(spark.range(0).schema)
+        batches = [((size,), (size, 2 * size)), ((0,), (-5, 0)), ((-3, 0), (3,))]
+        for number, (parents, children) in enumerate(batches):
+            batch = spark.range(*parents), spark.range(*children), key, tables, Delivery("test", number)
+            costs.append(shuffled_rows(spark, partial(loading.load_batch_holding_orphans, *batch)))
+            untouched = tables.held.data_paths()[0] if number == 0 else untouched
+        assert sorted(row.id for row in tables.children.read().collect()) == [-3, -2, -1, 0, 1, 2]
+        assert tables.held.read().count() == size + 2 and untouched in tables.held.data_paths()
+    assert costs[5] == costs[2] < 30
+
+
 def test_late_and_repeated_lines_never_overwrite_newer_ones(spark, inbox, progress, output):
     lines = inbox("lines", "line_id bigint, sent_at timestamp_ntz, line string")
     target, quarantine = upserts.UpsertedTable(output.table("t"), ["k"]), StopsOnce(spark, output.location("q"))
