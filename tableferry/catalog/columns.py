@@ -31,10 +31,10 @@ def with_target_default(columns: DataFrame) -> DataFrame:
     return derive(columns, default_sql=declarations.target_default("column_default", _BASE))
 
 
-def judge_defaults(columns: DataFrame) -> DataFrame:
+def judge_defaults(columns: DataFrame, type_map: TypeMap = DEFAULT_TYPE_MAP) -> DataFrame:
     """Each column that has a default, with a ``verdict`` on whether the target can use it."""
-    verdict = declarations.default_verdict("column_default", "column_type", "_base")
-    defaults = derive(columns.where("column_default IS NOT NULL"), _base=_BASE)
+    verdict = declarations.default_verdict("column_default", "column_type", "_base", "target_type")
+    defaults = derive(with_target_type(columns.where("column_default IS NOT NULL"), type_map), _base=_BASE)
     return defaults.selectExpr(*COLUMN_KEY, "column_type", "column_default", f"{verdict} AS verdict")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import types as T
 
@@ -55,6 +56,13 @@ def misfit(value: str, column: ColumnSpec, stored: T.DataType) -> str | None:
     return None if fits is None else f"(({fits}) IS FALSE)"
 
 
+def counted_misfit(value: str, column: ColumnSpec, stored: T.DataType) -> str | None:
+    """:func:`misfit` as reports count it: ``timestamp`` and ``numeric`` always fit, and a time has no fraction."""
+    if column.declaration.base == "time":
+        return misfit(value, replace(column, declared="time"), stored)
+    return None if column.declaration.base in ("timestamp", "numeric") else misfit(value, column, stored)
+
+
 def outside_enum(value: str, members: tuple[str, ...]) -> str:
     """The condition, false for null, that a value equals no member exactly."""
     return f"({is_in(f'string({value})', members)} IS FALSE)"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from tableferry import typemap
 from tableferry.functions import temporal
 from tableferry.functions.binary import DIGIT_PAIRS, HEX_PREFIX
+from tableferry.functions.json_text import is_json
 from tableferry.functions.sql import any_of, array_of, first_label, is_in, literal, mapped, matches
 from tableferry.functions.text import ascii_lower, replace_each, target_literal
 from tableferry.typemap import TypeMap
@@ -19,6 +20,8 @@ UTC_CLOCK_DEFAULTS = {
 }
 BIT_DEFAULT = "b'([01]+)'"
 
+_INTEGER_TARGETS = ("smallint", "int", "bigint")
+
 
 def base_type(declared: str) -> str:
     """The declaration's leading letters, lower-cased."""
@@ -69,26 +72,41 @@ def target_default(default: str, base: str) -> str:
     END"""
 
 
-def default_verdict(default: str, declared: str, base: str) -> str:
-    """Why the target would refuse a :func:`target_default`, or the rows that take it; otherwise ``ok``."""
+def default_verdict(default: str, declared: str, base: str, target: str) -> str:
+    """Why a column of the ``target`` type would refuse a :func:`target_default`, or a row that takes it; or ``ok``."""
     length = f"try_cast(regexp_extract({declared}, '^[A-Za-z]+[(]([0-9]+)', 1) AS int)"
+    scale = f"coalesce(try_cast(regexp_extract({declared}, '^[A-Za-z]+[(][0-9]+, *([0-9]+)', 1) AS int), 0)"
     is_member = f"array_contains({quoted_members(declared)}, {target_literal(default)})"
-    is_moment = any_of(
-        [
-            temporal.is_zero_date(default),
-            f"{temporal.date_verdict(default)} = 'valid'",
-            is_in(default, UTC_CLOCK_DEFAULTS),
-            matches(default, LOCAL_CLOCK_DEFAULTS),
-        ]
-    )
+    is_clock = any_of([is_in(default, UTC_CLOCK_DEFAULTS), matches(default, LOCAL_CLOCK_DEFAULTS)])
+    is_moment = any_of([temporal.is_zero_date(default), f"{temporal.date_verdict(default)} = 'valid'", is_clock])
     is_number = matches(default, r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?")
+    bits = f"regexp_extract({default}, {literal(BIT_DEFAULT)}, 1)"
+    too_large = [f"{target} = '{name}' AND try_cast({default} AS {name}) IS NULL" for name in _INTEGER_TARGETS]
+    too_large.append(f"{base} IN ('decimal', 'numeric') AND {_overflows(default, length, scale)}")
+    too_large.append(f"{target} = 'real' AND abs(try_cast({default} AS float)) = float('inf')")
+    too_large.append(f"{target} = 'double precision' AND abs(try_cast({default} AS double)) = double('inf')")
     verdicts = {
         "ok": is_in(default, NULL_DEFAULTS),
-        "not_a_number": f"{value_class(base)} = 'numeric' AND NOT {is_number}",
+        "not_a_number": f"({value_class(base)} = 'numeric' OR {base} = 'year') AND NOT {is_number}",
+        "not_an_integer": f"{is_in(target, _INTEGER_TARGETS)} AND NOT {matches(default, '[-+]?[0-9]+')}",
+        "out_of_range": any_of(too_large),
         "not_a_date": f"{value_class(base)} = 'datetime' AND NOT {is_moment}",
+        "not_a_time": f"{base} = 'time' AND NOT ({temporal.is_time_of_day(default, fractions=True)} OR {is_clock})",
+        "not_json": f"{base} = 'json' AND NOT {is_json(default)}",
         "not_hex": f"{value_class(base)} = 'binary' AND NOT {matches(default, DIGIT_PAIRS)}",
         "not_bits": f"{base} = 'bit' AND NOT {matches(default, BIT_DEFAULT)}",
         "not_a_member": f"{base} = 'enum' AND NOT {is_member}",
-        "too_long": f"{base} IN ('char', 'varchar') AND length({default}) > if({length} = 0, 1, {length})",
+        "too_long": f"""{base} IN ('char', 'varchar') AND length({default}) > if({length} = 0, 1, {length})
+            OR {base} = 'bit' AND length({bits}) > {length}""",
     }
     return first_label(verdicts, otherwise="ok")
+
+
+def _overflows(number: str, precision: str, scale: str) -> str:
+    """Whether a number in text has too many whole digits once it is rounded. Plain digits are judged exactly."""
+    whole, fraction = (f"regexp_extract({number}, '^[-+]?0*([0-9]*)[.]?([0-9]*)', {group})" for group in (1, 2))
+    rounds_up = f"length({whole}) = {precision} - {scale} AND {whole} || {fraction} >= repeat('9', {precision}) || '5'"
+    return f"""CASE
+        WHEN {number} RLIKE '[eE]' THEN abs(try_cast({number} AS double)) >= power(10, {precision} - {scale})
+        ELSE length({whole}) > {precision} - {scale} OR {rounds_up}
+    END"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,11 @@ from tableferry.functions.sql import aliased, all_labels, any_of, literal, quote
 from tableferry.functions.text import strip_nul
 from tableferry.specs import ColumnSpec, TableSpec
 
+ZERO_FLAG_OF = "zero_flag_of"
+
+# Takes a column and its value as SQL text, and gives the value to judge and load in its place.
+Correction = Callable[[ColumnSpec, str], str]
+
 
 def columns_of_type(rows: DataFrame, *types: type[T.DataType]) -> list[str]:
     """The names of the columns that are stored as one of the types."""
@@ -30,6 +35,11 @@ def without_nul(rows: DataFrame) -> DataFrame:
     )
 
 
+def reasons_column(rows: DataFrame) -> str:
+    """The name under which a quarantine keeps the reasons for these rows."""
+    return "quarantine_reasons" if "reasons" in map(str.lower, rows.columns) else "reasons"
+
+
 @dataclass(frozen=True)
 class _Route:
     """One source column on its way into one target column."""
@@ -38,11 +48,15 @@ class _Route:
     stored: T.DataType
     target_name: str
     target_type: T.DataType
+    corrections: Sequence[Correction]
 
     @property
     def value(self) -> str:
         name = quoted(self.column.name)
-        return strip_nul(name) if isinstance(self.stored, T.StringType) else name
+        value = strip_nul(name) if isinstance(self.stored, T.StringType) else name
+        for correction in self.corrections:
+            value = correction(self.column, value)
+        return value
 
     @property
     def converted(self) -> str:
@@ -63,11 +77,11 @@ class _Route:
 
     @property
     def refusals(self) -> dict[str, str]:
-        declaration = self.column.declaration
+        declaration, given = self.column.declaration, self.value if self.corrections else quoted(self.column.name)
         conditions = {
             "enum": conversion.outside_enum(self.value, declaration.members) if declaration.base == "enum" else None,
             "fit": self.lost,
-            "not_null": None if self.column.nullable else f"{quoted(self.column.name)} IS NULL",
+            "not_null": None if self.column.nullable else f"{given} IS NULL",
         }
         return {f"{rule}:{self.column.name}": condition for rule, condition in conditions.items() if condition}
 
@@ -77,10 +91,16 @@ class Conversion:
 
     Text loses its NUL characters before anything else; nothing is trimmed or cut. A zero date becomes null,
     with true in a ``<column>_zero`` column. Given the schema of a ``preset`` target, columns are matched to
-    it by position instead, and nothing is added.
+    it by position instead, and nothing is added. ``refusals`` has each reason for refusing a row with its condition.
     """
 
-    def __init__(self, rows: DataFrame, table: TableSpec, preset: T.StructType | None = None) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        table: TableSpec,
+        preset: T.StructType | None = None,
+        corrections: Sequence[Correction] = (),
+    ) -> None:
         self._rows = rows
         self._is_preset = preset is not None
         sources = [(table.column(stored.name), stored.dataType) for stored in rows.schema]
@@ -90,22 +110,18 @@ class Conversion:
             targets = [(column.name, column.dataType) for column in preset]
         else:
             raise TargetError(f"{table.name} has {len(sources)} columns, but its preset target has {len(preset)}")
-        self._routes = [_Route(*source, *target) for source, target in zip(sources, targets)]
-        self._refusals = dict(sorted(item for route in self._routes for item in route.refusals.items()))
+        self._routes = [_Route(*source, *target, corrections) for source, target in zip(sources, targets)]
+        self.refusals = dict(sorted(item for route in self._routes for item in route.refusals.items()))
 
     def accepted(self) -> DataFrame:
         """The rows that break no declaration, under their target names and types."""
         values = (self._target_column(route, route.converted) for route in self._routes)
-        return self._rows.where(f"NOT {any_of(self._refusals.values())}").select(*values, *self._flags(self._routes))
+        return self._rows.where(f"NOT {any_of(self.refusals.values())}").select(*values, *self._flags(self._routes))
 
     def rejected(self) -> DataFrame:
-        """The other rows, unchanged, with all their ``reasons``, such as ``not_null:amount``, sorted.
-
-        If the source has a column of that name, the new one is ``quarantine_reasons``.
-        """
-        name = "quarantine_reasons" if "reasons" in map(str.lower, self._rows.columns) else "reasons"
-        refused = self._rows.where(any_of(self._refusals.values()))
-        return refused.selectExpr("*", aliased(all_labels(self._refusals), name))
+        """The other rows, unchanged, with all their reasons, such as ``not_null:amount``, sorted."""
+        refused = self._rows.where(any_of(self.refusals.values()))
+        return refused.selectExpr("*", aliased(all_labels(self.refusals), reasons_column(self._rows)))
 
     def forced(self) -> DataFrame:
         """Every row, converted. A value that can't be kept becomes null, and is named in ``failed_columns``."""
@@ -117,8 +133,15 @@ class Conversion:
         return self._rows.select(*values, F.expr(f"{all_labels(failures)} AS failed_columns"))
 
     def _flags(self, routes: Iterable[_Route]) -> list[Column]:
-        flagged = (route for route in routes if route.is_zero_date and not self._is_preset)
-        return [F.expr(aliased(route.is_zero_date, temporal.zero_flag(route.target_name))) for route in flagged]
+        """A flag's name is lengthened until it is free, and its metadata says which date it belongs to."""
+        taken, flags = {route.target_name.lower() for route in self._routes}, []
+        for route in routes:
+            if route.is_zero_date and not self._is_preset:
+                name = temporal.zero_flag(route.target_name)
+                while name.lower() in taken:
+                    name += "_"
+                flags.append(F.expr(route.is_zero_date).alias(name, metadata={ZERO_FLAG_OF: route.target_name}))
+        return flags
 
     def _target_column(self, route: _Route, value: str) -> Column:
         """The comment and the default go into the column's metadata, which Parquet files keep."""
@@ -129,10 +152,14 @@ class Conversion:
         return F.expr(aliased(value, route.target_name))
 
 
+def zero_flags(schema: T.StructType) -> dict[str, str]:
+    """The converted date columns that have a flag for zero dates, each with the name of that flag."""
+    return {column.metadata[ZERO_FLAG_OF]: column.name for column in schema if ZERO_FLAG_OF in column.metadata}
+
+
 def with_infinite_dates(rows: DataFrame) -> DataFrame:
-    """Fold each ``<column>_zero`` flag back into its date, as the text ``-INFINITY`` that the target takes."""
-    dates = columns_of_type(rows, T.DateType, T.TimestampNTZType)
-    flags = {name: temporal.zero_flag(name) for name in dates if temporal.zero_flag(name) in rows.columns}
+    """Fold each of the :func:`zero_flags` back into its date, as the text ``-INFINITY`` that the target takes."""
+    flags = zero_flags(rows.schema)
     texts = {
         name: f"if({quoted(flag)}, {literal(temporal.MINUS_INFINITY)}, string({quoted(name)}))"
         for name, flag in flags.items()
@@ -145,7 +172,7 @@ def count_misfits(rows: DataFrame, table: TableSpec) -> DataFrame:
     summaries = []
     for column in table.declared_among(rows.columns):
         value = quoted(column.name)
-        misfit = conversion.misfit(value, column, rows.schema[column.name].dataType)
+        misfit = conversion.counted_misfit(value, column, rows.schema[column.name].dataType)
         summaries.append((literal(column.name), f"count({value})", f"count_if({misfit})" if misfit else "0"))
     return summary_rows(without_nul(rows), summaries, "column_name string, filled bigint, misfits bigint")
 

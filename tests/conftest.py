@@ -3,6 +3,8 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tableferry.frames import local_rows
@@ -58,3 +60,18 @@ def output(spark, tmp_path):
 def frame(spark):
     """Builds a DataFrame from a schema and rows."""
     return lambda schema, *rows: local_rows(spark, rows, schema)
+
+
+@pytest.fixture
+def tables(small_dir, tmp_path_factory):
+    """Builds a folder in which tables have only the given rows: dictionaries, or tuples of their leading columns."""
+
+    def write(**given):
+        folder = tmp_path_factory.mktemp("tables")
+        for path in Path(small_dir).glob("*.parquet"):
+            schema = pq.read_schema(path)
+            rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given.get(path.stem, [])]
+            pq.write_table(pa.Table.from_pylist(rows, schema), folder / path.name)
+        return str(folder)
+
+    return write
