@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import takewhile
-from math import ceil
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -13,15 +12,20 @@ from pyspark.sql.types import StructType
 from tableferry.catalog.describe import describe_tables
 from tableferry.catalog.model import SCHEMAS, Catalog
 from tableferry.concurrency import run_together
-from tableferry.frames import materialise
+from tableferry.frames import derive, materialise
 from tableferry.functions.numbers import MAX_DECIMAL_DIGITS
-from tableferry.functions.sql import aliased, is_in
+from tableferry.functions.sql import aliased, is_in, quoted
+from tableferry.functions.temporal import ZERO_DATES
 from tableferry.sources.jdbc import Database
 from tableferry.specs import ColumnSpec, TableSpec
 
 ROWS_PER_RANGE = 1_000_000
 
-_INTEGER_TYPES = ("tinyint", "smallint", "mediumint", "int", "bigint")
+# Each connection reads this many ranges of a portion, which is what a restart may have to extract again.
+RANGES_PER_CONNECTION = 10
+
+# The types whose values come back over JDBC exactly, and sort as they compare.
+_CUTTABLE = ("tinyint", "smallint", "mediumint", "int", "bigint", "decimal", "char", "varchar", "binary", "varbinary")
 
 
 def read_catalog(server: Database, configs: DataFrame, db_names: Sequence[str]) -> Catalog:
@@ -78,12 +82,14 @@ def source_expression(column: ColumnSpec, name: str) -> str:
 
 
 class DatabaseSource:
-    """The tables of one database on a server. Those with an integer primary key are read in parallel ranges."""
+    """The tables of one database on a server. Each is read in parallel ranges, whatever keys it has."""
 
     def __init__(self, server: Database, catalog: Catalog, db_name: str, rows_per_range: int = ROWS_PER_RANGE) -> None:
         self._server, self._db_name, self._rows_per_range = server, db_name, rows_per_range
         own = catalog.of_database(db_name)
-        self._tables = describe_tables(own.columns, own.indexes)
+        self._tables = describe_tables(own.columns)
+        leading = own.indexes.where("seq_in_index = 1 AND index_type = 'BTREE' AND prefix_length IS NULL")
+        self._indexed = leading.orderBy("non_unique", "listing_no").select("table_name", "column_name").collect()
 
     def count(self, name: str) -> int:
         """Have the server count a table's rows."""
@@ -92,19 +98,29 @@ class DatabaseSource:
     def read(self, name: str, predicates: list[str] | None = None) -> DataFrame:
         """A table's rows, through an explicit list of its columns in their :func:`source_expression`."""
         fields = (source_expression(column, self._server.quote(column.name)) for column in self._tables[name].columns)
-        return self._server.query(f"SELECT {', '.join(fields)} FROM {self._qualified(name)}", predicates)
-
-    def portions(self, name: str) -> Iterator[DataFrame]:
-        """Extract the whole table into the shared folder, so that the server is scanned once and all steps agree."""
-        key, second_key, *_ = *_leading_integers(self._tables[name]), None, None
-        ranges = ceil(self.count(name) / self._rows_per_range) if key else 1
-        predicates = self._server.plan_ranges(self._qualified(name), key, ranges, second_key) if ranges > 1 else None
-        yield materialise(self.read(name, predicates), "extract")
+        rows = self._server.query(f"SELECT {', '.join(fields)} FROM {self._qualified(name)}", predicates)
+        return with_plain_zero_dates(rows, self._tables[name])
+
+    def predicates(self, name: str) -> list[str]:
+        """The ranges of a table, cut on the leading column of its most selective ordered index."""
+        table = self._tables[name]
+        indexed = (table.column(column) for owner, column in self._indexed if owner == name)
+        key = next((column.name for column in indexed if column.declaration.base in _CUTTABLE), None)
+        columns = [column.name for column in table.columns]
+        return self._server.divide(self._qualified(name), columns, key, self._rows_per_range)
+
+    def portions(self, name: str, start: int = 0) -> Iterator[DataFrame]:
+        """Extract runs of ranges into the shared folder, so that the server is scanned once and all steps agree."""
+        size = self._server.max_connections * RANGES_PER_CONNECTION
+        for ranges in batched(self.predicates(name)[start * size :], size):
+            yield materialise(self.read(name, list(ranges)), "extract")
 
     def _qualified(self, name: str) -> str:
         return self._server.quote(self._db_name, name)
 
 
-def _leading_integers(table: TableSpec) -> list[str]:
-    primary_key = next((key.columns for key in table.keys if key.primary), ())
-    return list(takewhile(lambda name: table.column(name).declaration.base in _INTEGER_TYPES, primary_key))
+def with_plain_zero_dates(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """The server spells out the zero fraction of a zero ``datetime(6)``. Drop it, so that the date is recognised."""
+    dates = [column.name for column in table.columns if column.declaration.value_class == "datetime"]
+    plain = {name: f"regexp_replace({quoted(name)}, '^({ZERO_DATES[1]})[.]0+$', '$1')" for name in dates}
+    return derive(rows, **plain) if plain else rows
