@@ -30,14 +30,14 @@ def describe_database(
     index_map: Mapping[str, str] = DEFAULT_INDEX_MAP,
 ) -> DatabaseSpec:
     """What the settings select of a database. ``only`` narrows the tables further, and gives their order."""
-    configs, listed, columns, indexes, key_usage, ref_rules = catalog.of_database(db_name)
+    configs, listed, columns, indexes, key_usage, ref_rules = map(in_one_task, catalog.of_database(db_name))
     if only is not None:
         wanted = is_in("table_name", only)
         listed, indexes, key_usage = listed.where(f"{wanted} OR {VIEW}"), indexes.where(wanted), key_usage.where(wanted)
     foreign_keys, index_rows, relations, declared = run_together(
         configs.sparkSession,
         lambda: describe_foreign_keys(configs, columns, key_usage, ref_rules),
-        lambda: _grouped(index_specs(configs, indexes, index_map).drop("parts").collect(), "table_name"),
+        lambda: _grouped(index_specs(configs, indexes, index_map).collect(), "table_name"),
         lambda: select_relations(configs, listed).collect(),
         lambda: describe_tables(with_target_column(columns, configs), indexes, only, type_map),
     )
@@ -63,6 +63,11 @@ def describe_database(
     )
 
 
+def in_one_task(rows: DataFrame) -> DataFrame:
+    """Mark one database's catalog rows so that joining and grouping them takes one small job, without exchanges."""
+    return rows.coalesce(1).hint("merge")
+
+
 def describe_tables(
     columns: DataFrame,
     indexes: DataFrame | None = None,
@@ -133,8 +138,17 @@ def _keys(rows: list[Row]) -> tuple[KeySpec, ...]:
 
 
 def _indexes(rows: list[Row]) -> tuple[IndexSpec, ...]:
-    specs = (IndexSpec(row.key_name, row.index_name, row.index_method, tuple(row.key_columns)) for row in rows)
-    return tuple(sorted(specs, key=lambda index: index.name))
+    return tuple(
+        IndexSpec(
+            name=row.key_name,
+            target_name=row.index_name,
+            method=row.index_method,
+            columns=tuple(part.target_column for part in row.parts),
+            prefix_lengths=tuple(part.prefix_length for part in row.parts),
+            primary=row.is_primary,
+        )
+        for row in sorted(rows, key=lambda row: row.key_no)
+    )
 
 
 def _grouped(rows: Iterable[Row], column: str) -> dict[str, list[Row]]:

@@ -19,8 +19,8 @@ IS_PRIMARY = is_keyword("key_name", "PRIMARY")
 def index_specs(configs: DataFrame, indexes: DataFrame, index_map: Mapping[str, str] = DEFAULT_INDEX_MAP) -> DataFrame:
     """One row per key, with its ordered target columns, its method and its generated name.
 
-    ``parts`` keeps the details of each column or expression. The rows of a table, which the source
-    limits to 64 keys of 16 parts, are shuffled together once for both the grouping and the numbering.
+    ``parts`` keeps the details of each column or expression, and ``key_no`` the key's place in its table. A table's
+    rows, which the source limits to 64 keys of 16 parts, are shuffled once for both the grouping and the numbering.
     """
     named = with_target_schema(with_target_names(indexes, configs), configs)
     part = "struct(seq_in_index, target_column, key_expression, prefix_length, non_unique, index_type)"
@@ -45,4 +45,7 @@ def index_specs(configs: DataFrame, indexes: DataFrame, index_map: Mapping[str,
         f"coalesce({mapped('parts[0].index_type', index_map)}, {literal(FALLBACK_INDEX_METHOD)}) AS index_method",
         f"if({IS_PRIMARY}, NULL, {name}) AS index_name",
         "parts",
+        "key_no",
+        "target_schema",
+        "target_table",
     )

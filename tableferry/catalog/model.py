@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import derive
+from tableferry.frames import derive, local_rows
 from tableferry.functions.sql import literal
 from tableferry.sources.table_folder import TableFolder
 
@@ -59,6 +59,18 @@ class Catalog(NamedTuple):
             return cls(*folder.read_many(*SCHEMAS).values())
         return cls(configs, *folder.read_many(*list(SCHEMAS)[1:]).values())
 
+    @classmethod
+    def from_parts(cls, folder: TableFolder, *names: str) -> Catalog:
+        """A catalog with the named frames of a folder. The others are empty."""
+        empty = {name: local_rows(folder.spark, [], schema) for name, schema in SCHEMAS.items()}
+        return cls(*(empty | folder.read_many(*names)).values())
+
+    def with_views(self, views: DataFrame) -> Catalog:
+        """The same catalog with further views, given as ``db_name, view_name, create_view``. A taken name stays."""
+        listed = views.selectExpr("db_name", "view_name AS table_name", "'VIEW' AS table_type", "create_view")
+        new = listed.join(self.tables, TABLE_KEY, "anti")
+        return self._replace(tables=self.tables.unionByName(new, allowMissingColumns=True))
+
     def with_settings(self, **settings: str) -> Catalog:
         """The same catalog with some settings of every database replaced, each by a SQL expression."""
         return self._replace(configs=derive(self.configs, **settings))

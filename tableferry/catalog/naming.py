@@ -63,12 +63,12 @@ def with_target_column(
     rows: DataFrame, configs: DataFrame, key: Sequence[str] = COLUMN_KEY, result: str = "target_column"
 ) -> DataFrame:
     """Add the target name of the column that the (database, source table, column) columns in ``key`` name."""
-    entries = """flatten(transform(renames, (entry, entry_no) ->
-        transform(coalesce(entry.column_renames, array()), (pair, pair_no) -> struct(
-            struct(entry.old_name AS table_name, pair.old_name) AS key,
-            struct(entry_no, pair_no) AS place,
-            if(entry.old_name IS NULL, NULL, pair.new_name) AS name))))"""
-    return _renamed(rows, _first_entries(configs, entries), key, result)
+    return _renamed(rows, _column_renames(configs), key, result)
+
+
+def tables_with_renamed_columns(configs: DataFrame) -> DataFrame:
+    """The ``db_name, table_name`` of the tables in which some column gets another name."""
+    return _column_renames(configs).where("old_name <> name").select(*TABLE_KEY).distinct()
 
 
 def with_target_names(columns: DataFrame, configs: DataFrame) -> DataFrame:
@@ -100,6 +100,15 @@ def _renamed(rows: DataFrame, renames: DataFrame, key: Sequence[str], result: st
     return derive(found, **{result: f"nvl2({key[-1]}, coalesce({result}, {key[-1]}), NULL)"})
 
 
+def _column_renames(configs: DataFrame) -> DataFrame:
+    entries = """flatten(transform(renames, (entry, entry_no) ->
+        transform(coalesce(entry.column_renames, array()), (pair, pair_no) -> struct(
+            struct(entry.old_name AS table_name, pair.old_name) AS key,
+            struct(entry_no, pair_no) AS place,
+            if(entry.old_name IS NULL, NULL, pair.new_name) AS name))))"""
+    return _first_entries(configs, entries)
+
+
 def _first_entries(configs: DataFrame, entries: str) -> DataFrame:
     """Unnest an array of ``key, place, name``, keeping each key's first name. Sorting the list saves a shuffle."""
     lists = configs.where("enable_extra_config").selectExpr(

@@ -1,7 +1,4 @@
-"""The SQL statements that build the target's structure, for every selected table of a fleet.
-
-The tables of a database in data-only mode exist already, so only its sequences are set.
-"""
+"""The wording of the SQL statements that build the target's structure, for every selected table of a fleet."""
 
 from __future__ import annotations
 
@@ -10,16 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tableferry.catalog.columns import identity_specs, with_target_default, with_target_type
-from tableferry.catalog.foreign_keys import foreign_key_specs
 from tableferry.catalog.indexes import index_specs
-from tableferry.catalog.model import BASE_TABLE, TABLE_KEY, Catalog
+from tableferry.catalog.model import BASE_TABLE, COLUMN_KEY, TABLE_KEY
 from tableferry.catalog.naming import selected_rows, selected_tables, with_target_column
-from tableferry.catalog.view_translation import translate_views
-from tableferry.concurrency import run_together
-from tableferry.frames import aggregate, derive, lookup, materialise, union_all
+from tableferry.frames import aggregate, derive, lookup
 from tableferry.functions import declarations
 from tableferry.functions.sql import literal, mapped
 from tableferry.functions.text import is_keyword, target_identifier, target_literal
+from tableferry.functions.view_text import NAME, STRING, name_parts
 from tableferry.typemap import DEFAULT_INDEX_MAP, DEFAULT_TYPE_MAP, TypeMap
 
 # The kinds of statement in the order in which they run. Rows are loaded after the first two.
@@ -27,8 +22,11 @@ STRUCTURE_KINDS = ("schema", "table")
 COLUMN_KINDS = ("enum", "not_null", "default", "identity", "identity_value")
 KINDS = (*STRUCTURE_KINDS, *COLUMN_KINDS, "primary_key", "unique", "index", "comment", "foreign_key", "view")
 
+RUNNING_ORDER = ("db_name", "step", "table_name", "object_name", "statement")
+
 _TABLE = target_identifier("target_schema", "target_table")
 _COLUMN = target_identifier("target_column")
+_INDEX_KEY = [*TABLE_KEY, "key_name"]
 
 
 def target_tables(configs: DataFrame, tables: DataFrame) -> DataFrame:
@@ -40,10 +38,11 @@ def target_columns(
     configs: DataFrame, tables: DataFrame, columns: DataFrame, type_map: TypeMap = DEFAULT_TYPE_MAP
 ) -> DataFrame:
     """The columns of :func:`target_tables`, with their target names and types."""
-    return with_target_type(with_target_column(_of_target_tables(columns, configs, tables), configs), type_map)
+    own = _of_selected_tables(columns, configs, tables).where("NOT data_only")
+    return with_target_type(with_target_column(own, configs), type_map)
 
 
-def table_definitions(columns: DataFrame) -> DataFrame:
+def table_definitions(columns: DataFrame, **measures: str) -> DataFrame:
     """One ``ddl`` per table of :func:`target_columns`. It is null if there are ``unmapped`` columns."""
     grouped = aggregate(
         derive(columns, definition=f"concat({_COLUMN}, ' ', target_type)"),
@@ -51,18 +50,28 @@ def table_definitions(columns: DataFrame) -> DataFrame:
         definitions="sort_array(collect_list(struct(ordinal_position, column_name, definition))).definition",
         column_count="count(*)",
         unmapped="collect_list(struct(column_name, column_type)) FILTER (WHERE definition IS NULL)",
+        **measures,
     )
     ddl = _filled("CREATE TABLE IF NOT EXISTS %s(%s);", _TABLE, "array_join(definitions, ',')")
     return derive(grouped, ddl=f"if(size(unmapped) = 0, {ddl}, NULL)").drop("definitions")
 
 
+def defined_tables(columns: DataFrame) -> DataFrame:
+    """The tables of :func:`target_columns` that have a definition, with their target schema and name."""
+    return table_definitions(columns).where("size(unmapped) = 0").select(*TABLE_KEY, "target_schema", "target_table")
+
+
+def schema_statements(relations: DataFrame) -> DataFrame:
+    """The statement that creates the schema of each database that has one of the relations."""
+    schemas = relations.selectExpr("db_name", "string(NULL) AS table_name", "target_schema").distinct()
+    create_schema = _filled("CREATE SCHEMA IF NOT EXISTS %s;", target_identifier("target_schema"))
+    return script_rows(schemas, "'schema'", "target_schema", create_schema)
+
+
 def structure_statements(definitions: DataFrame) -> DataFrame:
     """The statements that create each database's schema and its :func:`table_definitions`."""
-    schemas = definitions.selectExpr("db_name", "string(NULL) AS table_name", "target_schema").distinct()
-    create_schema = _filled("CREATE SCHEMA IF NOT EXISTS %s;", target_identifier("target_schema"))
-    return _statements(schemas, "target_schema", schema=create_schema).unionByName(
-        _statements(definitions, "table_name", table="ddl")
-    )
+    creating = script_rows(definitions.where("ddl IS NOT NULL"), "'table'", "table_name", "ddl")
+    return schema_statements(definitions).unionByName(creating)
 
 
 def comment_statements(tables: DataFrame, columns: DataFrame) -> DataFrame:
@@ -74,85 +83,61 @@ def comment_statements(tables: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def migration_script(
-    catalog: Catalog, type_map: TypeMap = DEFAULT_TYPE_MAP, index_map: Mapping[str, str] = DEFAULT_INDEX_MAP
-) -> DataFrame:
-    """Every statement of every database: ``db_name, step, kind, table_name, object_name, statement``.
-
-    A database's statements run in the order of ``step``; views also need their creation order.
-    ``table_name`` and ``object_name`` are source names.
-    """
-    configs, tables, declared, indexes, key_usage, ref_rules = catalog
-    built, columns = run_together(
-        configs.sparkSession,
-        lambda: materialise(target_tables(configs, tables), "target-tables"),
-        lambda: materialise(target_columns(configs, tables, declared, type_map), "target-columns"),
-    )
-    views = translate_views(configs, tables).join(configs.where("migrate_only_data"), "db_name", "anti")
-    return union_all(
-        [
-            structure_statements(table_definitions(columns)),
-            _column_constraints(columns),
-            _identities(_of_selected_tables(identity_specs(configs, declared), configs, tables)),
-            _indexes(_of_target_tables(index_specs(configs, indexes, index_map), configs, tables)),
-            _statements(comment_statements(built, columns), "column_name", comment="comment_sql"),
-            _foreign_keys(foreign_key_specs(configs, declared, key_usage, ref_rules), built),
-            _statements(views.withColumnRenamed("view_name", "table_name"), "table_name", view="view_sql"),
-        ]
-    )
-
-
-def _column_constraints(columns: DataFrame) -> DataFrame:
-    members = f"array_join({declarations.quoted_members('column_type')}, ',')"
+def column_statements(columns: DataFrame) -> DataFrame:
+    """The enum checks, not-null rules and defaults of :func:`target_columns`, as :func:`script_rows`."""
+    members = f"nullif(array_join({declarations.quoted_members('column_type')}, ','), '')"
     check = _filled("ALTER TABLE %s ADD CHECK (%s IN (%s));", _TABLE, _COLUMN, members)
     not_null = _filled("ALTER TABLE %s ALTER COLUMN %s SET NOT NULL;", _TABLE, _COLUMN)
-    default = _filled("ALTER TABLE %s ALTER COLUMN %s SET DEFAULT %s;", _TABLE, _COLUMN, "default_sql")
-    return _statements(
+    return _on_columns(
         with_target_default(columns),
-        "column_name",
         enum=f"if(column_type RLIKE '(?i)^enum[(]', {check}, NULL)",
         not_null=f"if({is_keyword('is_nullable', 'NO')}, {not_null}, NULL)",
-        default=f"if(default_sql <> 'NULL', {default}, NULL)",
+        default=_filled("ALTER TABLE %s ALTER COLUMN %s SET DEFAULT %s;", _TABLE, _COLUMN, "default_sql"),
     )
 
 
-def _identities(specs: DataFrame) -> DataFrame:
+def identity_statements(configs: DataFrame, tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """The :func:`script_rows` that add each identity and set its value. In data-only mode, only the latter."""
+    specs = _of_selected_tables(identity_specs(configs, columns), configs, tables)
     add = _filled("ALTER TABLE %s ALTER COLUMN %s ADD GENERATED BY DEFAULT AS IDENTITY;", _TABLE, _COLUMN)
     sequence = _filled("pg_get_serial_sequence(%s, %s)", target_literal(_TABLE), target_literal("target_column"))
     set_value = _filled("SELECT setval(%s, max(%s)) FROM %s;", sequence, _COLUMN, _TABLE)
-    return _statements(specs, "column_name", identity=f"if(data_only, NULL, {add})", identity_value=set_value)
+    return _on_columns(specs, identity=f"if(data_only, NULL, {add})", identity_value=set_value)
 
 
-def _indexes(specs: DataFrame) -> DataFrame:
-    column = target_identifier("part.target_column")
-    indexed = f"""CASE
-        WHEN part.target_column IS NULL THEN {_filled("(%s)", '''replace(part.key_expression, '`', '"')''')}
-        WHEN part.prefix_length IS NULL OR is_primary OR index_method NOT IN ('BTREE', 'HASH') THEN {column}
-        ELSE {_filled("substr(%s, 1, %s)", column, "part.prefix_length")}
-    END"""
-    # The target searches words through a text-search vector, and enforces uniqueness only in B-trees.
-    searchable = f"if(index_method = 'GIN', {_filled("to_tsvector('simple', %s)", indexed)}, {indexed})"
-    parts = f"array_join(transform(parts, part -> {searchable}), ',')"
-    name = target_identifier("index_name")
-    primary = _filled("ALTER TABLE %s ADD PRIMARY KEY (%s);", _TABLE, "listed")
-    unique = _filled("CREATE UNIQUE INDEX %s ON %s (%s);", name, _TABLE, "listed")
-    plain = _filled("CREATE INDEX %s ON %s USING %s (%s);", name, _TABLE, "index_method", "listed")
-    return _statements(
-        derive(specs.where("forall(key_columns, part -> part IS NOT NULL)"), listed=parts),
-        "key_name",
-        primary_key=f"if(is_primary, {primary}, NULL)",
-        unique=f"if(is_unique AND NOT is_primary, {unique}, NULL)",
-        index=f"if(is_unique OR is_primary, NULL, {plain})",
-    )
-
+def index_statements(
+    configs: DataFrame, columns: DataFrame, indexes: DataFrame, index_map: Mapping[str, str] = DEFAULT_INDEX_MAP
+) -> DataFrame:
+    """Each row of ``index_specs`` with its ``index_sql``, which is null if a part can't be worded.
 
-def _foreign_keys(specs: DataFrame, tables: DataFrame) -> DataFrame:
-    owners = aggregate(tables, ["db_name", "target_table", "target_schema"], source_table="min(table_name)")
-    keys = lookup(specs, owners, ["db_name", "target_table"], "inner").where(
-        "forall(concat(key_columns, referenced_columns), name -> name IS NOT NULL)"
-    )
+    ``all_known`` says that the table has every column named, within expressions too.
+    """
+    parts = _index_parts(configs, columns, indexes)
+    # The target searches words through a text-search vector. It hashes one value, and enforces uniqueness in B-trees.
+    method = "if(is_unique OR index_method = 'HASH' AND size(parts) > 1, 'BTREE', index_method)"
+    part = f"""CASE
+        WHEN is_primary THEN if(part.target_column IS NULL, NULL, part.key_expression)
+        WHEN part.target_column IS NULL THEN {_filled("(%s)", "part.key_expression")}
+        WHEN method = 'GIN' THEN {_filled("to_tsvector('simple',%s)", "part.key_expression")}
+        WHEN part.prefix_length IS NULL OR method = 'GIST' THEN part.key_expression
+        ELSE {_filled("substr(%s,1,%s)", "part.key_expression", "part.prefix_length")}
+    END"""
+    specs = derive(index_specs(configs, parts, index_map), method=method)
+    worded = derive(specs, worded=f"transform(parts, part -> {part})")
+    listed = "if(exists(worded, text -> text IS NULL), NULL, array_join(worded, ','))"
+    primary = _filled("ALTER TABLE %s ADD PRIMARY KEY(%s);", _TABLE, listed)
+    unique, name = "if(is_unique, 'UNIQUE ', '')", target_identifier("index_name")
+    other = _filled("CREATE %sINDEX %s ON %s USING %s (%s);", unique, name, _TABLE, "method", listed)
+    known = aggregate(parts, _INDEX_KEY, all_known="bool_and(all_known)")
+    return lookup(derive(worded, index_sql=f"if(is_primary, {primary}, {other})"), known, _INDEX_KEY)
+
+
+def foreign_key_statements(specs: DataFrame, tables: DataFrame) -> DataFrame:
+    """The ``foreign_key_specs`` declared on each of the tables, with a ``key_sql`` that is null if a name is."""
+    declared_on = "stack(2, 'catalog', table_name, 'extra', target_table) AS (origin, declared_on)"
+    owners = tables.selectExpr("db_name", declared_on, "table_name", "target_schema")
     add = _filled(
-        "ALTER TABLE %s ADD FOREIGN KEY (%s) REFERENCES %s (%s) ON UPDATE %s ON DELETE %s;",
+        "ALTER TABLE %s ADD FOREIGN KEY (%s) REFERENCES %s(%s) ON UPDATE %s ON DELETE %s;",
         _TABLE,
         f"array_join(transform(key_columns, name -> {target_identifier('name')}), ',')",
         target_identifier("target_schema", "referenced_table"),
@@ -160,8 +145,32 @@ def _foreign_keys(specs: DataFrame, tables: DataFrame) -> DataFrame:
         "coalesce(update_rule, 'NO ACTION')",
         "coalesce(delete_rule, 'NO ACTION')",
     )
-    named = derive(keys, table_name="if(origin = 'catalog', declared_on, source_table)")
-    return _statements(named, "constraint_name", foreign_key=add)
+    complete = "forall(concat(key_columns, referenced_columns), name -> name IS NOT NULL)"
+    return derive(specs.join(owners, ["db_name", "origin", "declared_on"]), key_sql=f"if({complete}, {add}, NULL)")
+
+
+def script_rows(rows: DataFrame, kind: str, object_name: str, statement: str, *others: str) -> DataFrame:
+    """Rows of ``db_name, step, kind, table_name, object_name, statement`` and ``others``, from SQL expressions."""
+    step = mapped(kind, {name: place for place, name in enumerate(KINDS, 1)})
+    named = f"{kind} AS kind", "table_name", f"{object_name} AS object_name", f"{statement} AS statement"
+    return rows.selectExpr("db_name", f"{step} AS step", *named, *others)
+
+
+def _index_parts(configs: DataFrame, columns: DataFrame, indexes: DataFrame) -> DataFrame:
+    """Index rows whose ``key_expression`` is their column or expression in target names; null for an unknown column."""
+    pieces = f"""regexp_extract_all(key_expression, {literal(rf"{STRING}|{NAME}|[^`']++|[`']")}, 0)"""
+    cut = indexes.selectExpr("*", f"posexplode_outer(if(column_name IS NULL, {pieces}, NULL)) AS (place, piece)")
+    named = derive(cut, name=f"if(startswith(piece, '`'), get({name_parts('piece')}, 0), column_name)")
+    named = with_target_column(named, configs, [*TABLE_KEY, "name"])
+    named = lookup(named, columns.selectExpr(*COLUMN_KEY, "true AS known"), [*TABLE_KEY, "name"])
+    joined = aggregate(
+        derive(named, text=f"coalesce({_COLUMN}, piece)"),
+        indexes.columns,
+        text="array_join(sort_array(collect_list(struct(place, text))).text, '')",
+        all_known="count(known) = count(name)",
+    )
+    usable = "if(column_name IS NULL, key_expression IS NOT NULL, all_known)"
+    return derive(joined, key_expression=f"if({usable}, text, NULL)").drop("text")
 
 
 def _of_selected_tables(rows: DataFrame, configs: DataFrame, tables: DataFrame) -> DataFrame:
@@ -169,23 +178,14 @@ def _of_selected_tables(rows: DataFrame, configs: DataFrame, tables: DataFrame)
     return selected_rows(rows.drop("target_table").join(tables.where(BASE_TABLE), TABLE_KEY, "semi"), configs)
 
 
-def _of_target_tables(rows: DataFrame, configs: DataFrame, tables: DataFrame) -> DataFrame:
-    return _of_selected_tables(rows, configs, tables).where("NOT data_only")
-
-
 def _filled(template: str, *values: str) -> str:
     """The template with an expression in the place of each ``%s``; null if any of them is null."""
     first, *rest = map(literal, template.split("%s"))
     return f"concat({first}, " + ", ".join(f"{value}, {text}" for value, text in zip(values, rest, strict=True)) + ")"
 
 
-def _statements(rows: DataFrame, object_name: str, **by_kind: str) -> DataFrame:
-    """One row of the script for each row and each kind whose statement isn't null."""
+def _on_columns(rows: DataFrame, **by_kind: str) -> DataFrame:
+    """One of the :func:`script_rows` for each column and each kind whose statement isn't null."""
     pairs = ", ".join(f"{literal(kind)}, {statement}" for kind, statement in by_kind.items())
-    stacked = rows.selectExpr(
-        *TABLE_KEY, f"{object_name} AS object_name", f"stack({len(by_kind)}, {pairs}) AS (kind, statement)"
-    )
-    step = mapped("kind", {kind: KINDS.index(kind) + 1 for kind in by_kind})
-    return stacked.where("statement IS NOT NULL").selectExpr(
-        "db_name", f"{step} AS step", "kind", "table_name", "object_name", "statement"
-    )
+    stacked = rows.selectExpr(*COLUMN_KEY, f"stack({len(by_kind)}, {pairs}) AS (kind, statement)")
+    return script_rows(stacked.where("statement IS NOT NULL"), "kind", "column_name", "statement")

@@ -1,121 +1,111 @@
 """Rewrite a fleet's view definitions as statements of the target dialect.
 
-Each query is cut into pieces: string constants, relations, other names, function names and plain text.
-The pieces are joined to the renames, rewritten one by one and put together again. Text inside string
-constants and names is therefore never mistaken for SQL.
+Each query is cut into pieces. The pieces are joined to the renames, rewritten one by one and put together again.
+Text inside string constants and names is therefore never mistaken for SQL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.catalog.model import TABLE_KEY, VIEW
-from tableferry.catalog.naming import select_relations, with_target_column, with_target_schema, with_target_table
-from tableferry.frames import aggregate, derive
-from tableferry.functions.sql import literal, mapped, matches
-from tableferry.functions.text import ascii_lower, target_identifier
-from tableferry.functions.view_text import NAME, RELATION_LEAD, STRING, name_parts, view_query
-
-# Source functions that the target knows under another name, with the same arguments.
-FUNCTION_NAMES = {"ifnull": "coalesce", "lcase": "lower", "ucase": "upper", "length": "octet_length", "rand": "random"}
-
-# Backslash escapes in the source's string constants, as the target writes them. Others lose the backslash.
-STRING_ESCAPES = {
-    r"\0": "",
-    r"\'": "''",
-    r"\b": "\b",
-    r"\n": "\n",
-    r"\r": "\r",
-    r"\t": "\t",
-    r"\Z": "\x1a",
-    r"\%": r"\%",
-    r"\_": r"\_",
-}
-
-_PATH = rf"{NAME}(?:\.{NAME})*+"
-_WITHOUT_CONDITION = r"(?i:(?:cross|natural(?:\s++(?:left|right|outer))*+)\s++)?"
-_RELATION = rf"({_WITHOUT_CONDITION}{RELATION_LEAD})({_PATH})(\s++(?:(?i:as)\s++)?{NAME})?(\s*+(?i:on|using)\b)?"
-# In these calls, "from" introduces a value rather than a relation.
-_CALL_WITH_FROM = r"(?i:(?:extract|trim)\(\w++\s++(?:'[^'\\]*+'\s++)?from\b)"
-# The source qualifies every column, but may leave the only one of a subquery bare.
-_BARE_SUBQUERY = rf"\((?i:select)\s++({NAME})\s++(?i:from)\s++({_PATH})\)"
-_PIECE = rf"(?:_\w++)?{STRING}|{_CALL_WITH_FROM}|{_RELATION}|{_PATH}|\w++\(?|[^\w`']++|[`']"
+from tableferry.catalog.naming import (
+    select_relations,
+    tables_with_renamed_columns,
+    with_target_column,
+    with_target_schema,
+    with_target_table,
+)
+from tableferry.catalog.view_pieces import PIECES_SCHEMA, cut_query
+from tableferry.frames import aggregate, derive, lookup
+from tableferry.functions.sql import literal
+from tableferry.functions.text import replace_each, target_identifier, target_literal
+from tableferry.functions.view_text import view_query
 
 
 def translate_views(configs: DataFrame, tables: DataFrame) -> DataFrame:
     """One row per selected view, with its ``view_sql``, or else the ``problem`` that prevents one.
 
-    Names get the target's quotes. Relations get their target schema and name, and qualified columns
-    their target name. Other differences between the dialects are left for the target to report.
+    Relations get their target schema and name and columns their target name, while the view keeps its own column names.
+    Whatever has no known wording in the target is a problem. ``spark_query`` is the query as Spark is to read it.
+    ``reads`` lists the ``owner, relation`` and, where it is certain, the ``column`` of all that the view names, and
+    ``outputs`` its own columns if it names them all; both in source names.
     """
-    query = f"regexp_replace({view_query('create_view')}, {literal(_BARE_SUBQUERY)}, '(select $2.$1 AS $1 from $2)')"
-    views = derive(select_relations(configs, tables.where(VIEW)), query=query)
-    pieces = views.selectExpr(
+    views = derive(select_relations(configs, tables.where(VIEW)), query=f"coalesce({view_query('create_view')}, '')")
+    pieces = views.withColumn("pieces", F.udf(cut_query, PIECES_SCHEMA, useArrow=False)("query")).selectExpr(
         *TABLE_KEY,
         "target_schema AS view_schema",
-        "CASE WHEN create_view IS NULL THEN 'no_definition' WHEN coalesce(query, '') = '' THEN 'no_query' END problem",
-        f"posexplode_outer(regexp_extract_all(query, {literal(_PIECE)}, 0)) AS (place, piece)",
+        "CASE WHEN create_view IS NULL THEN 'no_definition' WHEN query = '' THEN 'no_query' END AS lack",
+        "posexplode_outer(pieces) AS (place, piece)",
+    )
+    worded = derive(
+        _with_target_names(pieces, configs, tables),
+        target=_wording(target_identifier, target_literal, "target_schema"),
+        spark=_wording(_spark_identifier, _spark_literal, "nullif(owner, db_name)"),
+        read="struct(owner, relation, if(kind = 'column', text, NULL) AS `column`)",
     )
-    rewritten = derive(_with_target_names(pieces, configs), text=_target_text())
     queries = aggregate(
-        rewritten,
-        [*TABLE_KEY, "view_schema", "problem"],
-        query="array_join(sort_array(collect_list(struct(place, text))).text, '')",
+        worded,
+        [*TABLE_KEY, "view_schema", "lack"],
+        options="sort_array(collect_list(struct(place, text = target_column AS unchanged, target, spark)))",
+        untranslated="""min_by(text, place) FILTER (WHERE kind = 'problem'
+            OR kind = 'every_column' AND has_renames OR kind = 'shared_column' AND text <> target_column)""",
+        reads="collect_set(read) FILTER (WHERE relation IS NOT NULL AND (kind = 'relation' OR is_certain))",
+        outputs="if(bool_or(kind = 'every_column' AND text = '*'), NULL, collect_set(text) FILTER (WHERE is_output))",
+    )
+    # A bare column was tried with each relation that may hold it. The one that renames it comes first.
+    chosen = derive(
+        queries,
+        pieces="filter(options, (option, at) -> NOT option.place <=> get(options, at - 1).place)",
+        problem="coalesce(lack, 'untranslated: ' || untranslated)",
     )
     name = target_identifier("view_schema", "table_name")
-    return queries.selectExpr(
+    statement = f"concat('CREATE OR REPLACE VIEW ', {name}, ' AS ', array_join(pieces.target, ''), ';')"
+    return chosen.selectExpr(
         "db_name",
         "table_name AS view_name",
         "view_schema AS target_schema",
-        f"if(problem IS NULL, concat('CREATE OR REPLACE VIEW ', {name}, ' AS ', query, ';'), NULL) AS view_sql",
+        "reads",
+        "outputs",
+        "if(problem IS NULL, array_join(pieces.spark, ''), NULL) AS spark_query",
+        f"if(problem IS NULL, {statement}, NULL) AS view_sql",
         "problem",
     )
 
 
-def _with_target_names(pieces: DataFrame, configs: DataFrame) -> DataFrame:
-    """Find the relation that each piece names, directly or through an alias, and add its target names."""
-    relation = literal(f"^{_RELATION}")
-    parsed = derive(
-        pieces,
-        lead=f"nullif(regexp_extract(piece, {relation}, 1), '')",
-        path=name_parts(f"if(startswith(piece, '`'), piece, regexp_extract(piece, {relation}, 2))"),
-        alias=f"get({name_parts(f'regexp_extract(piece, {relation}, 3)')}, 0)",
-        condition=f"regexp_extract(piece, {relation}, 4)",
-    )
-    named = derive(parsed, name="try_element_at(path, -1)", qualifier="try_element_at(path, -2)")
-    # An alias that subqueries use for different relations means the one whose mention is nearest.
-    mention = "if(lead IS NULL, NULL, struct(place, coalesce(qualifier, db_name) AS owner, name AS relation))"
-    same_alias = "PARTITION BY db_name, table_name, if(lead IS NULL, qualifier, coalesce(alias, name)) ORDER BY place"
-    mentioned = derive(
-        named,
-        earlier=f"last({mention}, true) OVER ({same_alias})",
-        later=f"last({mention}, true) OVER ({same_alias} DESC)",
-    )
-    nearest = "if(place - earlier.place <= later.place - place OR later IS NULL, earlier, later)"
-    resolved = derive(mentioned, owner=f"{nearest}.owner", relation=f"{nearest}.relation")
-    resolved = with_target_table(with_target_schema(resolved, configs, "owner"), configs, ["owner", "relation"])
-    return with_target_column(resolved, configs, ["owner", "relation", "name"])
-
-
-def _target_text() -> str:
-    # A renamed table without an alias takes its old name as one, which its columns still use.
-    alias = target_identifier("coalesce(alias, nullif(name, target_table))")
-    relation = f"concat_ws(' ', {target_identifier('target_schema', 'target_table')}, {alias})"
-    # The source lets a plain join go without a condition. The target doesn't.
-    condition = f"if(condition = '' AND {matches('lead', r'(?i)join\s*')}, ' ON true', condition)"
-    column = f"concat_ws('.', {target_identifier('qualifier')}, {target_identifier('target_column')})"
-    functions = {f"{source}(": f"{target}(" for source, target in FUNCTION_NAMES.items()}
-    return f"""CASE
-        WHEN lead IS NOT NULL THEN concat(lead, {relation}, {condition})
-        WHEN name IS NOT NULL THEN {column}
-        WHEN endswith(piece, {literal("'")}) THEN {_target_string("piece")}
-        ELSE coalesce({mapped(ascii_lower("piece"), functions)}, piece)
+def _with_target_names(pieces: DataFrame, configs: DataFrame, tables: DataFrame) -> DataFrame:
+    """One row for each piece and relation that it may stand for, with its target names. Views keep theirs."""
+    named = pieces.selectExpr("*", "piece.*", "inline_outer(piece.sources)").drop("piece", "sources")
+    named = with_target_schema(derive(named, owner="coalesce(owner, db_name)"), configs, "owner")
+    named = lookup(named, tables.where(VIEW).selectExpr(*TABLE_KEY, "true AS is_view"), ["owner", "relation"])
+    named, table = derive(named, base_table="if(is_view, NULL, relation)"), ["owner", "base_table"]
+    named = derive(with_target_table(named, configs, table), target_table="coalesce(target_table, relation)")
+    named = with_target_column(named, configs, [*table, "text"])
+    return lookup(named, derive(tables_with_renamed_columns(configs), has_renames="true"), table)
+
+
+def _wording(name: Callable[[str], str], constant: Callable[[str], str], schema: str) -> str:
+    """A renamed table or column without an alias takes its old name as one, which the rest of the query still uses."""
+    relation = f"concat_ws('.', {name(schema)}, {name('target_table')})"
+    qualifier = "coalesce(qualifier, if(text = target_column, NULL, alias))"
+    column = f"concat_ws('.', {name(qualifier)}, if(kind = 'column', {name('target_column')}, text))"
+    return f"""gap || CASE kind
+        WHEN 'relation' THEN concat_ws(' ', {relation}, if(needs_name AND text <> target_table, {name("text")}, NULL))
+        WHEN 'column' THEN concat_ws(' AS ', {column}, if(needs_name AND text <> target_column, {name("text")}, NULL))
+        WHEN 'every_column' THEN {column}
+        WHEN 'string' THEN {constant("text")}
+        WHEN 'text' THEN text
+        ELSE {name("text")}
     END"""
 
 
-def _target_string(constant: str) -> str:
-    """A string constant without its character-set prefix and its backslash escapes."""
-    quote, backslash, run = literal("'"), literal("\\"), literal(r"\\[\s\S]|[^\\]++")
-    runs = f"regexp_extract_all(substring({constant}, instr({constant}, {quote})), {run}, 0)"
-    unescaped = f"coalesce({mapped('run', STRING_ESCAPES)}, substring(run, 2))"
-    return f"array_join(transform({runs}, run -> if(startswith(run, {backslash}), {unescaped}, run)), '')"
+def _spark_identifier(name: str) -> str:
+    return f"concat('`', replace({name}, '`', '``'), '`')"
+
+
+def _spark_literal(text: str) -> str:
+    quote = literal("'")
+    return f"""concat({quote}, {replace_each(text, [("\\", "\\\\"), ("'", "\\'")])}, {quote})"""

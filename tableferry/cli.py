@@ -24,6 +24,7 @@ from tableferry.jobs import (
     progress,
     referential,
     repair,
+    stages,
 )
 from tableferry.plans.configured import migrate
 from tableferry.session import build_session
@@ -31,11 +32,11 @@ from tableferry.sources.store import StoredTable, Workspace
 
 log = logging.getLogger("tableferry")
 
-_MODULES = migration, loading, bulk_text, constraints, referential, repair, audits, profiling, indexing, fleet, progress
+_ROW_MODULES = migration, stages, loading, bulk_text, constraints, referential, repair, audits, profiling, indexing
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in _MODULES
+    for module in (*_ROW_MODULES, fleet, progress)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

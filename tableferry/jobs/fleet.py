@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.catalog import columns, dependencies, foreign_keys, indexes, naming, readiness, statements
+from tableferry.catalog import columns, dependencies, foreign_keys, indexes, naming, readiness, script, statements
 from tableferry.catalog.model import COLUMN_KEY, TABLE_KEY, Catalog
+from tableferry.catalog.statements import RUNNING_ORDER
 from tableferry.catalog.view_translation import translate_views
 from tableferry.frames import materialise
 from tableferry.jobs.inputs import read_table, read_tables
@@ -62,7 +63,8 @@ def identity_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_specs(spark: SparkSession, data_dir: str, index_map: Mapping[str, str] = DEFAULT_INDEX_MAP) -> DataFrame:
     """Gather index rows into one target index per key."""
-    return indexes.index_specs(*read_tables(spark, data_dir, "job_configs", "catalog_indexes"), index_map).drop("parts")
+    specs = indexes.index_specs(*read_tables(spark, data_dir, "job_configs", "catalog_indexes"), index_map)
+    return specs.drop("parts", "key_no", "target_schema", "target_table")
 
 
 def foreign_key_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +104,9 @@ def migrate_structure(spark: SparkSession, data_dir: str, output_dir: str | None
     configs, tables, declared = read_tables(spark, data_dir, "job_configs", "catalog_tables", "catalog_columns")
     defined = statements.table_definitions(statements.target_columns(configs, tables, declared))
     definitions = materialise(defined, "definitions")
-    script = statements.structure_statements(definitions).orderBy("db_name", "step", "table_name")
+    ordered = statements.structure_statements(definitions).repartition("db_name").sortWithinPartitions(*RUNNING_ORDER)
     unmapped = definitions.selectExpr(*TABLE_KEY, "inline(unmapped)")
-    Workspace(spark, output_dir).store_all("structure", {"statements": script, "unmapped_columns": unmapped})
+    Workspace(spark, output_dir).store_all("structure", {"statements": ordered, "unmapped_columns": unmapped})
     return definitions.selectExpr(*TABLE_KEY, "ddl", "column_count", "bigint(size(unmapped)) AS unmapped_columns")
 
 
@@ -115,14 +117,39 @@ def comment_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.comment_statements(built, statements.target_columns(configs, tables, declared))
 
 
+def constraint_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word the enum checks, not-null rules, defaults, identities and foreign keys of every table that is created."""
+    names = "job_configs", "catalog_tables", "catalog_columns", "catalog_key_usage", "catalog_ref_rules"
+    configs, tables, declared, key_usage, ref_rules = read_tables(spark, data_dir, *names)
+    typed = materialise(statements.target_columns(configs, tables, declared), "target-columns")
+    defined = statements.defined_tables(typed)
+    identities = statements.identity_statements(configs, tables, declared).where("kind = 'identity'")
+    on_columns = statements.column_statements(typed).union(identities).join(defined, TABLE_KEY, "semi")
+    specs = foreign_keys.foreign_key_specs(configs, declared, key_usage, ref_rules)
+    keys = statements.foreign_key_statements(specs, defined)
+    return on_columns.selectExpr(*TABLE_KEY, "kind", "object_name", "statement AS constraint_sql").union(
+        keys.selectExpr(*TABLE_KEY, "origin || '_key'", "constraint_name", "key_sql")
+    )
+
+
+def index_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word the primary key and the indexes of every table that is created."""
+    names = "job_configs", "catalog_tables", "catalog_columns", "catalog_indexes"
+    configs, tables, declared, listed = read_tables(spark, data_dir, *names)
+    defined = statements.defined_tables(statements.target_columns(configs, tables, declared))
+    worded = statements.index_statements(configs, declared, listed.join(defined, TABLE_KEY, "semi"))
+    return worded.select(*TABLE_KEY, "key_name", "index_sql")
+
+
 def translate_view_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the selected views as target statements, with target quoting, schemas and names."""
-    return translate_views(*read_tables(spark, data_dir, "job_configs", "catalog_tables"))
+    translated = translate_views(*read_tables(spark, data_dir, "job_configs", "catalog_tables"))
+    return translated.select("db_name", "view_name", "target_schema", "view_sql", "problem")
 
 
 def migration_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every statement that builds each database's target: tables, constraints, indexes, keys and views."""
-    return statements.migration_script(Catalog.from_folder(TableFolder(spark, data_dir)))
+    """List every statement that builds each database's target, with its step and what, if anything, blocks it."""
+    return script.migration_script(Catalog.from_folder(TableFolder(spark, data_dir)))
 
 
 def table_load_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,14 +73,13 @@ def migrate_views(spark: SparkSession, data_dir: str, output_dir: str | None = N
         lambda: dict(catalogued.select("table_name", "create_view").collect()),
     )
     failed_views = Workspace(spark, output_dir).table("failed_views")
-    return view_stage.count_rows(session, view_stage.migrate_views(session, paydesk.DB_NAME, definitions, failed_views))
+    return view_stage.migrate_views(session, paydesk.DB_NAME, definitions, paydesk.TABLE_NAMES, failed_views)
 
 
 def materialize_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store, as a table, a view of active merchants' totals that rests on two other views."""
     session = _session_with(spark, data_dir, "merchants", "payments")
-    errors = create_views(session, ACTIVE_TOTALS_VIEWS)
-    if any(errors.values()):
+    if errors := {name: error for name, (error, _) in create_views(session, ACTIVE_TOTALS_VIEWS).items() if error}:
         raise MigrationError(f"the views could not be created: {errors}")
     return Workspace(spark, output_dir).table("v_active_totals").replace(session.table("v_active_totals"))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from tableferry.concurrency import run_together
@@ -37,14 +40,19 @@ def load_table(
     """
     if target.holds(delivery):
         return
-    conversion = Conversion(source, table, target.schema if by_position else None)
+    preset = target.schema if by_position else None
+    # The scan that writes the target also counts the source and finds the largest id.
+    counted, read = observed(source, rows="count(*)")
+    converted = Conversion(counted, table, preset).accepted()
+    id_column = identity_column(table, source.columns, converted.columns)
+    converted, ids = observed(converted, largest=f"max(try_cast({quoted(id_column) if id_column else 'NULL'} AS long))")
     write = write_verified if verify_content else write_counted
-    (accepted, loaded_rows), (rejected, rejected_rows), source_rows = run_together(
+    (accepted, loaded_rows), (rejected, rejected_rows) = run_together(
         target.spark,
-        lambda: write(conversion.accepted(), target),
-        lambda: write_counted(conversion.rejected(), quarantine),
-        source.count,
+        lambda: write(converted, target),
+        lambda: write_counted(Conversion(source, table, preset).rejected(), quarantine),
     )
+    source_rows = read.get["rows"]
     if loaded_rows + rejected_rows != source_rows:
         raise ReconciliationError(
             f"{table.name} has {source_rows} rows, but {loaded_rows} were loaded and {rejected_rows} rejected"
@@ -54,18 +62,29 @@ def load_table(
         quarantine.publish(rejected, replace=False, delivery=delivery)
     before, counts = target.properties, zip(COUNTS, (source_rows, loaded_rows, rejected_rows))
     totals = {name: before.get(name, 0) + count for name, count in counts}
-    target.publish(accepted, replace=False, delivery=delivery, **totals)
+    marks = raised_identity(before, id_column, ids.get["largest"])
+    target.publish(accepted, replace=False, delivery=delivery, **totals, **marks)
+
+
+def identity_column(table: TableSpec, source_names: Sequence[str], target_names: Sequence[str]) -> str | None:
+    """The target's column in the place of the table's auto-increment column, if it has one."""
+    return dict(zip(source_names, target_names)).get(table.identity.name) if table.identity else None
+
+
+def raised_identity(before: Mapping[str, Any], column: str | None, largest: int | None) -> dict[str, Any]:
+    """The properties that record a table's identity value after rows with ids up to ``largest`` were added."""
+    values = [value for value in (before.get("identity_value"), largest) if value is not None]
+    return {"identity_column": column, "identity_value": max(values)} if values else {}
 
 
 def load_data_only(source: DataFrame, table: TableSpec, target: StoredTable, quarantine: StoredTable) -> int | None:
     """Load a preset target by column position, leaving its definition alone, and return its identity value."""
     load_table(source, table, target, quarantine, by_position=True)
-    return store_identity_value(target, table, dict(zip(source.columns, target.schema.names)))
+    return store_identity_value(target, identity_column(table, source.columns, target.schema.names))
 
 
-def store_identity_value(target: StoredTable, table: TableSpec, target_names: dict[str, str]) -> int | None:
-    """Record, as the property ``identity_value``, the largest value of the table's auto-increment column."""
-    column = target_names.get(table.identity.name) if table.identity else None
+def store_identity_value(target: StoredTable, column: str | None) -> int | None:
+    """Record, as the property ``identity_value``, the largest value of a column, whoever wrote the rows."""
     value = identity.high_water([(target.read(), [column])]) if column else None
     if value != target.properties.get("identity_value"):
         target.set_properties(identity_column=column, identity_value=value)

@@ -1,33 +1,33 @@
 """Move a whole database: structure, rows, constraints, foreign keys and views, restartably.
 
-The target folder holds ``tables/<schema>/<table>``, ``quarantine/<source table>``, and under ``control``
-the ledger, the work list, the verdicts on all constraints, the failed views and the reports.
+The target folder holds ``tables/<schema>/<table>``, ``indexes/<table>``, ``quarantine/<source table>``, and under
+``control`` the ledger, the work list, the verdicts on all constraints, the stored and failed views and the reports.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
-from tableferry.catalog.describe import describe_database
+from tableferry.catalog.describe import describe_database, in_one_task
 from tableferry.catalog.model import Catalog
-from tableferry.catalog.statements import migration_script
+from tableferry.catalog.script import migration_script
+from tableferry.catalog.view_translation import translate_views
 from tableferry.concurrency import map_together, run_together
 from tableferry.errors import MigrationError, ReconciliationError, summarise
 from tableferry.frames import derive, local_rows, lookup
-from tableferry.functions.sql import quoted
 from tableferry.operators import checks
 from tableferry.operators.conform import Conversion, with_infinite_dates
 from tableferry.operators.history import run_report
-from tableferry.operators.views import create_views, queries_of, view_session
 from tableferry.plans import load
+from tableferry.plans.index_stage import build_indexes
 from tableferry.plans.ledger import Ledger, read_ledger
-from tableferry.plans.view_stage import migrate_views
+from tableferry.plans.view_stage import store_views
 from tableferry.plans.work_list import plan_work, read_work
 from tableferry.sources.store import Delivery, StoredTable, Workspace
 from tableferry.specs import DatabaseSpec, TableSpec
@@ -40,6 +40,8 @@ REPORT_SCHEMA = """
     keys_refused bigint, foreign_keys_refused bigint, identity_value bigint"""
 VERDICT_SCHEMA = "table_name string, kind string, constraint_name string, violations bigint"
 
+_WRITER = "migration"
+
 
 class Source(Protocol):
     """Where a database's rows come from, such as a ``TableFolder`` or a ``DatabaseSource``."""
@@ -47,8 +49,8 @@ class Source(Protocol):
     def read(self, name: str) -> DataFrame:
         """The named table, without reading it yet."""
 
-    def portions(self, name: str) -> Iterable[DataFrame]:
-        """The named table in parts that are loaded one by one. Each must give the same rows on every scan."""
+    def portions(self, name: str, start: int = 0) -> Iterable[DataFrame]:
+        """The named table in parts, from number ``start`` on. Each must give the same rows on every scan."""
 
     def count(self, name: str) -> int:
         """The true number of rows in the named table."""
@@ -89,6 +91,10 @@ class Migration:
         """Where the table's refused rows are."""
         return self.target.table("quarantine", table.name)
 
+    def index_home(self, table: TableSpec) -> Workspace:
+        """Where the table's indexes and the key ranges of its files are."""
+        return Workspace(self.spark, self.target.location("indexes", table.target_name))
+
     def run(self) -> DataFrame:
         """Finish the migration and return its report, one row of ``REPORT_SCHEMA`` per table.
 
@@ -98,13 +104,19 @@ class Migration:
         ledger = self.begin_run()
         if not ledger.is_done("report"):
             ledger.run_step("structure", None, self._build_structure)
-            self._move_tables(ledger)
+            self._move_tables(ledger, constrain=True)
             if not self.database.data_only:
                 ledger.run_step("foreign_keys", None, self._judge_foreign_keys)
-                ledger.run_step("views", None, self._create_views)
+                ledger.run_step("views", None, self.store_views)
             ledger.run_step("report", None, self._write_reports)
         return self.target.table("control", "report").read()
 
+    def load_tables(self) -> None:
+        """Run only the stages that build the tables and load their rows."""
+        ledger = self.begin_run()
+        ledger.run_step("structure", None, self._build_structure)
+        self._move_tables(ledger, constrain=False)
+
     def begin_run(self) -> Ledger:
         """Open the ledger for a new run."""
         return Ledger(self.spark, self.target.location("control", "ledger"), self.db_name)
@@ -119,23 +131,37 @@ class Migration:
         script = migration_script(self.catalog, self.options.type_map, self.options.index_map)
         return derive(lookup(script, refused, ["table_name", "kind", "object_name"]), accepted="accepted IS NULL")
 
-    def open_session(self) -> SparkSession:
-        """A new session in which the loaded tables, under their source names, and the views over them can be read."""
-        session = self._session_with_tables()
-        create_views(session, queries_of(self.database.views, self.db_name))
-        return session
+    def require_distinct_names(self) -> None:
+        """Refuse renames that would put several tables in one place."""
+        if len({table.target_name for table in self.database.tables}) < len(self.database.tables):
+            raise MigrationError(f"the renames of {self.db_name} give several tables the same name")
 
-    def _session_with_tables(self) -> SparkSession:
-        session = view_session(self.spark)
-        for table in self.database.tables:
-            loaded = StoredTable(session, self.target_table(table).path).read()
-            _under_source_names(loaded, table).createOrReplaceTempView(quoted(table.name))
-        return session
+    def constrain(self, table: TableSpec) -> None:
+        """Judge a loaded table's keys, and store the verdicts and its indexes anew."""
+        target = self.target_table(table)
+        if self.database.data_only:
+            column = load.identity_column(table, self.source.read(table.name).columns, target.schema.names)
+            load.store_identity_value(target, column)
+            return
+        rows = under_source_names(with_infinite_dates(target.read()), table)
+        declared = checks.declared_checks(table, rows.columns)
+        keys = [check for check in declared if isinstance(check, checks.HasKey)]
+        judged = checks.run_checks(self.spark, {table.name: rows}, keys).collect()
+        # The quarantine has taken every row that breaks an enum or a not-null constraint.
+        verdicts = [(check.kind, check.column, 0) for check in declared if check not in keys]
+        verdicts.extend((row.kind, row.constraint_name, row.violations) for row in judged)
+        target.set_properties(constraints=verdicts)
+        build_indexes(table, target, {row.constraint_name for row in judged if row.violations}, self.index_home(table))
+
+    def store_views(self, run: bool = False) -> None:
+        """Store the views over the loaded tables anew, for ``open_target``; with ``run``, after trying them."""
+        configs, tables = map(in_one_task, (self.catalog.configs, self.catalog.tables))
+        translated = translate_views(configs, tables).collect() if self.database.views else []
+        store_views(self.database, sorted(translated, key=lambda view: view.view_name), self.target, run)
 
     def _build_structure(self) -> None:
-        database, catalog = self.database, self.catalog
-        if len({table.target_name for table in database.tables}) < len(database.tables):
-            raise MigrationError(f"the renames of {self.db_name} give several tables the same name")
+        database, catalog = self.database, Catalog(*map(in_one_task, self.catalog))
+        self.require_distinct_names()
 
         def create(table: TableSpec) -> None:
             schema = Conversion(self.source.read(table.name), table).accepted().schema
@@ -148,7 +174,7 @@ class Migration:
         undefined = () if database.data_only else database.tables
         run_together(self.spark, plan, *(partial(create, table) for table in undefined))
 
-    def _move_tables(self, ledger: Ledger) -> None:
+    def _move_tables(self, ledger: Ledger, constrain: bool) -> None:
         items = sorted(read_work(self._work_list).select("id", "table_name", "rows_cnt").collect())
         tables = {table.name: table for table in self.database.tables}
         if changed := tables.keys() ^ {item.table_name for item in items}:
@@ -158,7 +184,8 @@ class Migration:
             table = tables[item.table_name]
             try:
                 ledger.run_step("load", table.name, partial(self._load, table, item.rows_cnt))
-                ledger.run_step("constraints", table.name, partial(self._constrain, table))
+                if constrain:
+                    ledger.run_step("constraints", table.name, partial(self.constrain, table))
             except Exception as error:
                 log.exception("%s: %s failed", self.db_name, table.name)
                 return summarise(error)
@@ -169,57 +196,40 @@ class Migration:
             raise MigrationError(f"{self.db_name} is incomplete; run it again once these tables can load: {failed}")
 
     def _load(self, table: TableSpec, planned_rows: int) -> int:
-        """A restart skips the portions that the target holds."""
+        """A restart skips the portions that the target holds, unless the source has changed since they were read.
+
+        A load that doesn't add up to the source is taken back, so the next run starts that table afresh.
+        """
         target, quarantine = self.target_table(table), self.quarantine(table)
-        for number, rows in enumerate(self.source.portions(table.name)):
+        if quarantine.holds(Delivery(_WRITER)) and self.source.count(table.name) != planned_rows:
+            self._withdraw(table)
+        start = target.next_delivery(_WRITER).number
+        for number, rows in enumerate(self.source.portions(table.name, start), start):
             load.load_table(
                 rows,
                 table,
                 target,
                 quarantine,
-                delivery=Delivery("migration", number),
+                delivery=Delivery(_WRITER, number),
                 by_position=self.database.data_only,
                 verify_content=True,
             )
-        counts = target.properties
-        if counts["source_rows"] != planned_rows:
-            raise ReconciliationError(f"{table.name} had {planned_rows} rows, but {counts['source_rows']} were read")
-        return counts["loaded_rows"]
+        read, loaded = target.properties["source_rows"], target.properties["loaded_rows"]
+        if read != planned_rows and read != (present := self.source.count(table.name)):
+            self._withdraw(table)
+            raise ReconciliationError(f"{table.name} has {present} rows, but {read} were read; stop its writers")
+        return loaded
 
-    def _constrain(self, table: TableSpec) -> None:
-        target = self.target_table(table)
-        if self.database.data_only:
-            by_position = zip(self.source.read(table.name).columns, target.schema.names)
-            load.store_identity_value(target, table, dict(by_position))
-            return
-        rows = _under_source_names(with_infinite_dates(target.read()), table)
-        declared = checks.declared_checks(table, rows.columns)
-        keys = [check for check in declared if isinstance(check, checks.HasKey)]
-        target_names = {column.name: column.target_name for column in table.declared_among(rows.columns)}
-        judged, _ = run_together(
-            self.spark,
-            checks.run_checks(self.spark, {table.name: rows}, keys).collect,
-            lambda: load.store_identity_value(target, table, target_names),
-        )
-        # The quarantine has taken every row that breaks an enum or a not-null constraint.
-        verdicts = [(check.kind, check.column, 0) for check in declared if check not in keys]
-        verdicts.extend((row.kind, row.constraint_name, row.violations) for row in judged)
-        target.set_properties(constraints=verdicts, indexes=[asdict(index) for index in table.indexes])
+    def _withdraw(self, table: TableSpec) -> None:
+        self.target_table(table).withdraw(_WRITER)
+        self.quarantine(table).withdraw(_WRITER)
 
     def _judge_foreign_keys(self) -> None:
         stored = {table.target_name: self.target_table(table) for table in self.database.tables}
         loaded = map_together(self.spark, lambda name: with_infinite_dates(stored[name].read()), stored)
-
-        def judge(child: str) -> None:
-            keys = [key for key in self.database.foreign_keys if key.child == child]
-            verdicts = checks.judge_foreign_keys(self.spark, loaded, keys).collect()
-            stored[child].set_properties(foreign_keys=[row.asDict() for row in verdicts])
-
-        map_together(self.spark, judge, {key.child for key in self.database.foreign_keys})
-
-    def _create_views(self) -> None:
-        failed_views = self.target.table("control", "failed_views")
-        migrate_views(self._session_with_tables(), self.db_name, self.database.views, failed_views)
+        verdicts = checks.judge_foreign_keys(self.spark, loaded, self.database.foreign_keys).collect()
+        for child in {row.target_table for row in verdicts}:
+            stored[child].set_properties(foreign_keys=[row.asDict() for row in verdicts if row.target_table == child])
 
     def _write_reports(self) -> None:
         lines, verdicts = [], []
@@ -239,7 +249,8 @@ class Migration:
         self.target.store_all("control", reports)
 
 
-def _under_source_names(loaded: DataFrame, table: TableSpec) -> DataFrame:
+def under_source_names(loaded: DataFrame, table: TableSpec) -> DataFrame:
+    """A loaded table's rows with the renames of its columns undone."""
     source_names = {column.target_name: column.name for column in table.columns}
     return loaded.toDF(*(source_names.get(name, name) for name in loaded.columns))
 

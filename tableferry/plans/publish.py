@@ -7,14 +7,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from tableferry.catalog.statements import STRUCTURE_KINDS
+from tableferry.catalog.statements import RUNNING_ORDER, STRUCTURE_KINDS
 from tableferry.concurrency import map_together
 from tableferry.errors import StatementError, TargetError
 from tableferry.frames import local_rows
 from tableferry.operators.conform import with_infinite_dates
+from tableferry.operators.strict_types import split_strictly
 from tableferry.plans.database_copy import fill_table, require_empty
 from tableferry.plans.ledger import Ledger
 from tableferry.plans.migration import Migration
+from tableferry.plans.parents_first import load_waves
 from tableferry.sources.jdbc import Database
 from tableferry.specs import TableSpec
 
@@ -31,15 +33,16 @@ def adopt_preset_tables(migration: Migration, database: Database) -> None:
 def publish(migration: Migration, database: Database) -> DataFrame:
     """Build the database from a migration that has run, and return the statements that it went without.
 
-    These are the constraints that the rows break and the statements that the database refused, each with
-    its ``error``. They stop nothing. A rerun goes on where the last one stopped.
+    These are the statements that are blocked, that the rows break or that the database refused, each with its
+    ``error``. They stop nothing. Parents are filled before their children, since preset tables may have foreign keys.
+    Rows with invalid JSON or geometry go to ``unpublished/<table>``. A rerun goes on where the last one stopped.
     """
     ledger, moved = migration.begin_run(), {table.name for table in migration.database.tables}
-    script = migration.script().orderBy("step", "table_name", "object_name").collect()
+    script = migration.script().orderBy(*RUNNING_ORDER).collect()
     script = [row for row in script if row.table_name in moved or row.kind in ("schema", "view")]
     structure = [row for row in script if row.kind in STRUCTURE_KINDS]
-    if not migration.database.data_only and (undefined := moved - {row.table_name for row in structure}):
-        raise TargetError(f"the type map lacks a type that these tables use: {sorted(undefined)}")
+    if blocked := {row.table_name: row.blocked_by for row in structure if row.blocked_by}:
+        raise TargetError(f"these tables can't be created: {blocked}")
     skipped = migration.target.table("control", "skipped_statements")
 
     def build_structure() -> None:
@@ -53,7 +56,9 @@ def publish(migration: Migration, database: Database) -> DataFrame:
 
     ledger.run_step("publish_structure", None, build_structure)
     send_rows = partial(_send_rows, migration, database, ledger)
-    map_together(migration.spark, send_rows, migration.database.tables, migration.options.parallel_tables)
+    tables = {table.target_name: table for table in migration.database.tables}
+    for wave in load_waves(migration.spark, tables, migration.database.foreign_keys):
+        map_together(migration.spark, send_rows, map(tables.get, wave), migration.options.parallel_tables)
     ledger.run_step("publish_constraints", None, add_constraints)
     return skipped.read()
 
@@ -62,27 +67,29 @@ def _send_rows(migration: Migration, database: Database, ledger: Ledger, table:
     name, stored = _qualified(migration, database, table), migration.target_table(table)
 
     def fill() -> int:
+        rows = with_infinite_dates(stored.read())
+        declared = dict(zip(rows.columns, map(table.column, migration.source.read(table.name).columns)))
+        accepted, refused = split_strictly(rows, declared)
+        refused_rows = migration.target.table("unpublished", table.name).replace(refused).count()
         # The table was empty when it was claimed, so any rows are those of an interrupted attempt.
         database.execute(f"DELETE FROM {name}")
-        return fill_table(with_infinite_dates(stored.read()), stored.properties["loaded_rows"], database, name)
+        return fill_table(accepted, stored.properties["loaded_rows"] - refused_rows, database, name)
 
     ledger.run_step("publish_claim", table.name, lambda: require_empty(database, name))
     ledger.run_step("publish_rows", table.name, fill)
 
 
 def _execute_all(database: Database, script: Sequence[Row]) -> dict[Row, str]:
-    """Run the statements and return the errors. Failed views are tried again as long as other views succeed."""
-    errors = {row: "the loaded rows break it" for row in script if not row.accepted}
-    pending = [row for row in script if row.accepted]
-    while pending:
-        for row in pending:
-            try:
-                database.execute(row.statement)
-                errors.pop(row, None)
-            except StatementError as error:
-                errors[row] = str(error)
-        failed_views = [row for row in pending if row.kind == "view" and row in errors]
-        pending = failed_views if failed_views != pending else []
+    """Run the statements that can succeed, and return the errors of all."""
+    errors = {}
+    for row in script:
+        if row.blocked_by or not row.accepted:
+            errors[row] = f"blocked by {row.blocked_by}" if row.blocked_by else "the loaded rows break it"
+            continue
+        try:
+            database.execute(row.statement)
+        except StatementError as error:
+            errors[row] = str(error)
     return errors
 
 

@@ -2,37 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tableferry.frames import local_rows, summary_rows, union_all
-from tableferry.functions.sql import literal, quoted
-from tableferry.operators.views import create_views, queries_of
-from tableferry.sources.store import StoredTable
+from tableferry.frames import local_rows
+from tableferry.functions.sql import quoted
+from tableferry.operators.views import create_views, queries_of, view_session
+from tableferry.sources.store import StoredTable, Workspace
+from tableferry.specs import DatabaseSpec
 
 REPORT_SCHEMA = "view_name string, created boolean, row_count bigint, error string"
+STORED_SCHEMA = "position int, view_name string, query string"
+FAILED_SCHEMA = "view_name string, definition string, error string"
 
 
 def migrate_views(
-    session: SparkSession, db_name: str, definitions: Mapping[str, str | None], failed_views: StoredTable
-) -> dict[str, str | None]:
-    """Create views over the session's tables, and return each one's error or None.
+    session: SparkSession,
+    db_name: str,
+    definitions: Mapping[str, str | None],
+    tables: Collection[str],
+    failed_views: StoredTable,
+) -> DataFrame:
+    """Create and count views over the session's ``tables``, and report on each with a row of ``REPORT_SCHEMA``.
 
     The definitions of those that fail are stored, under their names, in ``failed_views``.
     """
-    errors = create_views(session, queries_of(definitions, db_name))
-    failures = [(name, definitions[name], error) for name, error in errors.items() if error]
-    failed_views.replace(local_rows(session, failures, "view_name string, definition string, error string"))
-    return errors
-
-
-def count_rows(session: SparkSession, errors: Mapping[str, str | None]) -> DataFrame:
-    """Report on the outcome of :func:`migrate_views`, with the number of rows that each created view returns."""
-    failed = local_rows(session, [(name, False, None, error) for name, error in errors.items() if error], REPORT_SCHEMA)
-    counts = (
-        summary_rows(session.table(quoted(name)), [[literal(name), "true", "count(*)", "NULL"]], REPORT_SCHEMA)
-        for name, error in errors.items()
-        if not error
-    )
-    return union_all([failed, *counts])
+    outcomes = create_views(session, queries_of(definitions, db_name), tables, run=True)
+    failures = [(name, definitions[name], error) for name, (error, _) in outcomes.items() if error]
+    failed_views.replace(local_rows(session, failures, FAILED_SCHEMA))
+    report = [(name, not error, row_count, error) for name, (error, row_count) in outcomes.items()]
+    return local_rows(failed_views.spark, report, REPORT_SCHEMA)
+
+
+def store_views(database: DatabaseSpec, translated: Sequence[Row], target: Workspace, run: bool) -> None:
+    """Replace a migrated target's views by those rows of ``translate_views`` that work over its tables.
+
+    They go to ``control/views``, in target names and creation order, and the rest to ``control/failed_views``.
+    With ``run``, a view must also get through its rows once.
+    """
+    moved = {(database.name, name) for name in [*(table.name for table in database.tables), *database.views]}
+    errors = {view.view_name: error for view in translated if (error := view.problem or _left_behind(view, moved))}
+    queries = {view.view_name: view.spark_query for view in translated if view.view_name not in errors}
+    layout = {"schema": database.target_schema, "tables": [table.target_name for table in database.tables]}
+    outcomes = create_views(_session_with_tables(target, **layout), queries, layout["tables"], run=run)
+    errors |= {name: error for name, (error, _) in outcomes.items() if error}
+
+    failures = [(name, database.views[name], error) for name, error in errors.items()]
+    working = [(place, name, queries[name]) for place, name in enumerate(outcomes) if name not in errors]
+    target.table("control", "failed_views").replace(local_rows(target.spark, failures, FAILED_SCHEMA))
+    target.table("control", "views").replace(local_rows(target.spark, working, STORED_SCHEMA), **layout)
+
+
+def open_target(spark: SparkSession, path: str) -> SparkSession:
+    """A new session in which a migrated target's tables, as they are now, and its views can be queried by name."""
+    target = Workspace(spark, path)
+    views = target.table("control", "views")
+    session = _session_with_tables(target, **views.properties)
+    for _, name, query in sorted(views.read().collect()):
+        session.sql(f"CREATE TEMPORARY VIEW {quoted(name)} AS {query}")
+    return session
+
+
+def _left_behind(view: Row, moved: Collection[tuple[str, str]]) -> str | None:
+    missing = min((read[:2] for read in view.reads if read[:2] not in moved), default=None)
+    return missing and f"it reads {'.'.join(missing)}, which is not in the target"
+
+
+def _session_with_tables(target: Workspace, schema: str, tables: Sequence[str]) -> SparkSession:
+    session = view_session(target.spark)
+    for name in tables:
+        StoredTable(session, target.location("tables", schema, name)).read().createOrReplaceTempView(quoted(name))
+    return session

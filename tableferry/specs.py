@@ -47,12 +47,17 @@ class KeySpec:
 
 @dataclass(frozen=True)
 class IndexSpec:
-    """An index as the target is to have it. ``name`` is the source's; the columns are target names."""
+    """An index as the target is to have it. ``name`` is the source's; the columns are target names.
+
+    An expression has None for its column, and a column that is indexed whole has None for its prefix length.
+    """
 
     name: str
     target_name: str | None
     method: str
     columns: tuple[str | None, ...]
+    prefix_lengths: tuple[int | None, ...]
+    primary: bool = False
 
 
 @dataclass(frozen=True)

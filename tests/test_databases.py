@@ -1,18 +1,21 @@
 """Reading from and writing to databases, with embedded Derby databases in the place of servers."""
 
 import uuid
+import zlib
 
+import duckdb
 import pytest
 
 from tableferry.errors import ReconciliationError, TargetError, UnreachableDatabase
 from tableferry.frames import local_rows
 from tableferry.plans import configured
 from tableferry.plans.database_copy import copy_table
-from tableferry.plans.migration import Migration
+from tableferry.plans.migration import Migration, MigrationOptions
 from tableferry.plans.publish import adopt_preset_tables, publish
 from tableferry.sources import mysql
 from tableferry.sources.jdbc import Database
-from tableferry.specs import ColumnSpec
+from tableferry.sources.table_folder import TableFolder
+from tableferry.specs import ColumnSpec, TableSpec
 from tests import shop
 from tests.support import bag
 
@@ -21,7 +24,10 @@ ROWS = [(7 if n % 2 else n * n, n, "a\0b") for n in range(200)] + [(None, 1, "")
 
 
 class Embedded(Database):
-    """Derby knows neither form of "unless it exists"."""
+    """Derby knows neither form of "unless it exists", and has no hash function."""
+
+    def row_hash(self, columns):
+        return f"COALESCE({self.quote(columns[1])}, 0)"
 
     def execute(self, statement):
         super().execute(statement.replace(" IF NOT EXISTS", "").replace(" OR REPLACE", ""))
@@ -154,7 +160,7 @@ def test_a_database_moves_from_one_server_to_another(spark, server, live_catalog
     assert bag(target.query('SELECT * FROM "sales"."sales"')) == bag(shop.ROWS["sales"][1])
     assert bag(target.query('SELECT * FROM "sales"."a_count"')) == {(1,): 1}
     assert skipped["unique", "one_each"] == skipped["foreign_key", "paid_by"] == "the loaded rows break it"
-    assert "scratch" in skipped["view", "broken"]
+    assert skipped["view", "broken"] == "blocked by relation_missing"
     assert not {("enum", "tier"), ("primary_key", "PRIMARY"), ("foreign_key", "sold_to")} & skipped.keys()
 
 
@@ -182,3 +188,59 @@ def test_data_only_mode_fills_only_an_empty_preset_table(spark, server, output):
     target.execute(f"DELETE FROM {table}")
     publish(migration, target)
     assert bag(target.query(f"SELECT * FROM {table}")) == bag(shop.ROWS["sales"][1])
+
+
+@pytest.mark.parametrize("indexes", [[], [("t", "by_code", 1, 1, "code", None, None, 1, "BTREE")]])
+def test_text_keyed_and_keyless_tables_are_read_in_parallel_portions(spark, indexes, monkeypatch):
+    rows = [([None, "hot", f"it's \\{n}"][n % 3], n // 3) for n in range(150)]
+    server, columns = embedded(spark), [("t", 1, "code", "varchar(20)", "YES"), ("t", 2, "n", "int", "YES")]
+    create_table(server, '"shop"."t"', local_rows(spark, rows, "code string, n int"))
+    catalog = shop.catalog(spark)._replace(
+        columns=shop.catalog_frame(spark, "catalog_columns", [(*column, None, "", "") for column in columns]),
+        indexes=shop.catalog_frame(spark, "catalog_indexes", indexes),
+    )
+    source = mysql.DatabaseSource(server, catalog, "shop", rows_per_range=10)
+    sizes = [server.count(f'"shop"."t" WHERE {predicate}') for predicate in source.predicates("t")]
+    assert sum(sizes) == len(rows) and max(sizes) <= 15
+
+    monkeypatch.setattr(mysql, "RANGES_PER_CONNECTION", 2)
+    first, *later = map(bag, source.portions("t"))
+    assert len(later) == 2 and sum(later, first) == bag(rows)
+    assert list(map(bag, source.portions("t", start=1))) == later
+
+
+def test_the_row_hash_spreads_rows_and_is_never_null(spark):
+    other = duckdb.connect()
+    other.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
+    row_hash = Database(spark, "jdbc:mysql:").row_hash(["a", "b"]).replace("`", '"')
+    rows = "SELECT nullif(range, 0)::VARCHAR AS a, NULL::VARCHAR AS b FROM range(400)"
+    sizes = dict(other.sql(f"SELECT MOD({row_hash}, 4), count(*) FROM ({rows}) GROUP BY 1").fetchall())
+    assert sizes.keys() == {0, 1, 2, 3} and min(sizes.values()) > 70
+
+
+def test_a_zero_date_loses_the_fraction_that_the_server_gives_it(frame):
+    rows = frame("at string, note string", *((text, text) for text in ("0000-00-00 00:00:00.000000", "2020-01-01.000")))
+    plain = mysql.with_plain_zero_dates(rows, TableSpec("t", (ColumnSpec("at", "datetime(6)"),)))
+    assert dict(plain.collect()) == {"0000-00-00 00:00:00": "0000-00-00 00:00:00.000000", "2020-01-01.000": "2020-01-01.000"}
+
+
+def test_preset_tables_with_foreign_keys_are_filled_parents_first_and_without_invalid_json(spark, output, tmp_path):
+    # The children sort before their parents, and one of them holds made-up broken JSON.
+    local_rows(spark, [(1, "{}"), (1, "{oops")], "id int, tier string").write.parquet(str(tmp_path / "buyers"))
+    shop.export(spark, tmp_path, ["sales"])
+    catalog = shop.catalog(spark, migrate_only_data=True)
+    catalog = catalog._replace(
+        columns=catalog.columns.replace("enum('gold','it''s new')", "json"),
+        key_usage=shop.catalog_frame(spark, "catalog_key_usage", [("buyers", "up", 1, "id", "shop", "sales", "id")]),
+    )
+    migration = Migration(catalog, "shop", TableFolder(spark, str(tmp_path)), output, MigrationOptions(None, 1))
+    target = embedded(
+        spark,
+        'CREATE TABLE "sales"."sales" ("id" INT PRIMARY KEY, "b" INT, "c" INT)',
+        'CREATE TABLE "sales"."clients" ("up" INT REFERENCES "sales"."sales", "doc" CLOB)',
+    )
+    adopt_preset_tables(migration, target)
+    migration.run()
+    publish(migration, target)
+    assert bag(target.query('SELECT * FROM "sales"."clients"')) == {(1, "{}"): 1}
+    assert bag(output.table("unpublished", "buyers").read()) == bag([(1, "{oops", ["json:tier"])])

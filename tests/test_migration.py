@@ -12,6 +12,7 @@ from tableferry.jobs import migration as jobs
 from tableferry.operators.history import remaining_work
 from tableferry.plans import folder_copy, load
 from tableferry.plans.migration import Migration
+from tableferry.plans.view_stage import open_target
 from tableferry.sources.table_folder import TableFolder
 from tests import shop
 from tests.support import bag, records
@@ -31,7 +32,7 @@ def new_run(spark, exports, output):
     return lambda **settings: Migration(shop.catalog(spark, **settings), "shop", TableFolder(spark, exports), output)
 
 
-def test_a_database_moves_with_its_constraints_and_views(new_run, output):
+def test_a_database_moves_with_its_constraints_and_views(spark, new_run, output):
     migration = new_run()
     assert bag(migration.run()) == bag(shop.REPORT)
 
@@ -44,7 +45,10 @@ def test_a_database_moves_with_its_constraints_and_views(new_run, output):
     refused = output.table("control", "verdicts").read().where("NOT accepted").select("constraint_name", "violations")
     assert dict(refused.collect()) == {"one_each": 2, "paid_by": 1, "noted_in": None}
     assert bag(output.table("control", "failed_views").read().select("view_name")) == {("broken",): 1}
-    assert migration.open_session().table("a_count").first().n == 1
+    session = open_target(spark, output.path)
+    assert (session.table("a_count").first().n, session.table("gold").columns) == (1, ["id"])
+    key_ranges = output.table("indexes", "clients", "key_ranges").read()
+    assert bag(key_ranges.select("first_key.*", "last_key.*", "row_count")) == {(1, 7, 3): 1}
 
     run = output.table("control", "runs").read().first()
     assert (run.tables_loaded, run.total_rows, run.steps_failed, run.steps_open) == (2, 6, 0, 0)
@@ -65,12 +69,12 @@ def test_a_restart_redoes_only_the_table_that_was_cut_off(new_run, output, monke
         new_run().run()
     clients, sales = (output.table("tables", "sales", name) for name in ("clients", "sales"))
     assert clients.read().isEmpty() and clients.unused_paths()
-    finished = sales.data_paths()
+    finished = sales.data_paths(), sales.unused_paths()
 
     with pytest.raises(MigrationError, match="selection"):
         new_run(include_tables=["sales"]).run()
     assert bag(new_run().run()) == bag(shop.REPORT)
-    assert (sales.data_paths(), sales.unused_paths(), clients.read().count()) == (finished, [], 3)
+    assert (sales.data_paths(), sales.unused_paths(), clients.read().count()) == (*finished, 3)
     loads = new_run().history().where("stage = 'load' AND status <> 'started'").select("run_id", "table_name", "status")
     assert bag(loads) == bag([(1, "buyers", "failed"), (1, "sales", "done"), (2, "buyers", "done")])
 
@@ -99,6 +103,35 @@ def test_a_table_of_many_files_resumes_at_the_portion_that_was_cut_off(spark, fr
     assert bag(output.table("tables", "sales", "sales").read()) == bag(rows)
 
 
+@pytest.mark.parametrize("stage", ["before", "during"])
+def test_a_table_whose_source_has_changed_is_loaded_afresh(spark, frame, tmp_path, output, monkeypatch, stage):
+    schema, rows = shop.ROWS["sales"]
+    shop.export(spark, tmp_path, ["sales"])
+    catalog, load_table = shop.catalog(spark, include_tables=["sales"]), load.load_table
+
+    def stop(*arguments, **settings):
+        if stage == "during":
+            load_table(*arguments, **settings)
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as patched, pytest.raises(MigrationError):
+        patched.setattr(load, "load_table", stop)
+        Migration(catalog, "shop", TableFolder(spark, str(tmp_path)), output).run()
+    frame(schema, (4, 1, 1), (None, 1, 1)).write.mode("append").parquet(str(tmp_path / "sales"))
+    report = Migration(catalog, "shop", TableFolder(spark, str(tmp_path)), output).run().first()
+    assert (report.source_rows, report.loaded_rows, report.rejected_rows) == (5, 4, 1)
+    assert bag(output.table("tables", "sales", "sales").read()) == bag([*rows, (4, 1, 1)])
+
+
+def test_rows_that_do_not_add_up_to_the_source_are_taken_back(new_run, output, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(MigrationError, match="9 rows, but 4 were read"):
+        patched.setattr(TableFolder, "count", lambda self, name: 9)
+        new_run(include_tables=["buyers"]).run()
+    assert output.table("tables", "sales", "clients").read().isEmpty()
+    assert bag(new_run(include_tables=["buyers"]).run()) == bag(shop.REPORT[:1])
+    assert output.table("quarantine", "buyers").read().count() == 1
+
+
 def test_data_only_mode_loads_by_position_and_builds_nothing(new_run, output):
     migration = new_run(migrate_only_data=True, include_tables=["buyers"])
     preset = output.table("tables", "sales", "clients")

@@ -4,8 +4,10 @@ import re
 from contextlib import suppress
 
 import duckdb
+import pytest
 
-from tableferry.catalog.statements import migration_script
+from tableferry.catalog.script import migration_script
+from tableferry.catalog.statements import RUNNING_ORDER
 from tableferry.jobs import fleet
 from tests import shop
 from tests.support import bag
@@ -20,19 +22,19 @@ ALTER TABLE "sales"."sales" ALTER COLUMN "id" SET NOT NULL;
 ALTER TABLE "sales"."clients" ALTER COLUMN "tier" SET DEFAULT 'it''s new';
 ALTER TABLE "sales"."clients" ALTER COLUMN "client_id" ADD GENERATED BY DEFAULT AS IDENTITY;
 SELECT setval(pg_get_serial_sequence('"sales"."clients"', 'client_id'), max("client_id")) FROM "sales"."clients";
-ALTER TABLE "sales"."clients" ADD PRIMARY KEY ("client_id");
-CREATE UNIQUE INDEX "sales_clients_tier1_idx" ON "sales"."clients" (substr("tier", 1, 3),(lower("tier")));
-CREATE INDEX "sales_clients_tier2_idx" ON "sales"."clients" USING GIN (to_tsvector('simple', "tier"));
+ALTER TABLE "sales"."clients" ADD PRIMARY KEY("client_id");
+CREATE UNIQUE INDEX "sales_clients_tier1_idx" ON "sales"."clients" USING BTREE (substr("tier",1,3),(lower("tier")));
+CREATE INDEX "sales_clients_tier2_idx" ON "sales"."clients" USING GIN (to_tsvector('simple',"tier"));
 COMMENT ON TABLE "sales"."clients" IS 'who buys';
 COMMENT ON COLUMN "sales"."clients"."tier" IS 'a buyer''s rank';
 COMMENT ON TABLE "sales"."sales" IS '';
-ALTER TABLE "sales"."sales" ADD FOREIGN KEY ("buyer") REFERENCES "sales"."clients" ("client_id") \
+ALTER TABLE "sales"."sales" ADD FOREIGN KEY ("buyer") REFERENCES "sales"."clients"("client_id") \
 ON UPDATE RESTRICT ON DELETE CASCADE;
 """
 
 
 def in_order(script):
-    return [row.statement for row in script.orderBy("step", "table_name", "object_name").collect()]
+    return [row.statement for row in script.orderBy(*RUNNING_ORDER).collect()]
 
 
 def test_the_script_of_a_small_database(spark):
@@ -56,7 +58,7 @@ def test_data_only_mode_sets_only_the_sequences(spark):
 
 
 def test_every_statement_of_a_fleet_is_one_valid_statement(spark, medium_dir):
-    script = fleet.migration_script(spark, medium_dir).collect()
+    script = fleet.migration_script(spark, medium_dir).where("statement IS NOT NULL").collect()
     # DuckDB reads the target's dialect, but for identity columns, the precision of a time and referential
     # actions. Some settings rename two columns alike; that is well-formed SQL, which it refuses after parsing.
     for statement in (row.statement for row in script if row.kind != "identity"):
@@ -67,6 +69,89 @@ def test_every_statement_of_a_fleet_is_one_valid_statement(spark, medium_dir):
     assert bag((row.statement,) for row in script if row.kind == "table") == bag(definitions)
 
 
+NAME = r'"(?:[^"]|"")*"'
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_unblocked_statements_name_only_what_earlier_ones_created(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    script = fleet.migration_script(spark, data_dir).orderBy(*RUNNING_ORDER).collect()
+    refused = {row[:3] for row in fleet.foreign_key_preflight(spark, data_dir).where("verdict <> 'ok'").collect()}
+    created = {}
+    for row in (row for row in script if not row.blocked_by):
+        if row.kind == "schema":
+            created[row.db_name] = {}
+        if row.kind == "schema" or row.db_name not in created and row.kind == "identity_value":
+            continue
+        known = created[row.db_name]
+        paths = [re.findall(NAME, path) for path in re.findall(rf"'[^']*'|({NAME}(?:\.{NAME})*)", row.statement) if path]
+        relations = [path[1] for path in paths if path[1:] and path[0] == paths[row.kind in ("unique", "index")][0]]
+        columns = {path[0] for path in paths[1:] if len(path) == 1}
+        if row.kind in ("table", "view"):
+            assert relations[0] not in known
+            known[relations[0]] = columns
+        assert known.keys() >= set(relations), row
+        assert columns <= set().union(*map(known.get, relations)), row
+        assert not re.search(rf"USING HASH \({NAME},", row.statement)
+    assert refused & {(row.db_name, row.table_name, row.object_name) for row in script if row.blocked_by}
+    assert {"no_table", "no_unique_key", "relation_missing"} <= {row.blocked_by for row in script}
+
+
+def test_views_follow_those_they_read_and_broken_ones_are_blocked(spark):
+    views = migration_script(shop.catalog(spark)).where("kind = 'view'").orderBy(*RUNNING_ORDER)
+    found = [tuple(row) for row in views.select("table_name", "blocked_by").collect()]
+    assert found == [("broken", "relation_missing"), ("gold", None), ("a_count", None)]
+
+
+@pytest.fixture
+def shop_folder(tables):
+    def folder(settings=None, **changes):
+        rows = {name: [("shop", *row) for row in own] for name, own in (shop.CATALOG_ROWS | changes).items()}
+        return tables(job_configs=[shop.SETTINGS | (settings or {})], **rows)
+
+    return folder
+
+
+def test_indexes_are_worded_by_the_first_rule_that_fits(spark, shop_folder):
+    indexes = [
+        ("buyers", "PRIMARY", 1, 1, "tier", 3, None, 0, "BTREE"),
+        ("buyers", "pair", 2, 3, "id", None, None, 1, "HASH"),
+        ("buyers", "pair", 1, 2, "tier", 2, None, 1, "HASH"),
+        ("buyers", "formula", 1, 4, None, None, "concat(`id`,'`id`\\'',`other`)", 1, "HASH"),
+        ("buyers", "box", 1, 5, "tier", 32, None, 1, "SPATIAL"),
+        ("buyers", "unknown", 1, 6, "fax", None, None, 1, "BTREE"),
+        ("buyers", "empty", 1, 7, None, None, None, 1, "BTREE"),
+        ("sales", "PRIMARY", 1, 1, None, None, "`id`", 0, "BTREE"),
+        ("scratch", "PRIMARY", 1, 1, "id", None, None, 0, "BTREE"),
+    ]
+    on = 'ON "sales"."clients" USING'
+    assert {row[1:3]: row[3] for row in fleet.index_statements(spark, shop_folder(catalog_indexes=indexes)).collect()} == {
+        ("buyers", "PRIMARY"): 'ALTER TABLE "sales"."clients" ADD PRIMARY KEY("tier");',
+        ("buyers", "pair"): f'CREATE INDEX "sales_clients_tier1_idx" {on} BTREE (substr("tier",1,2),"client_id");',
+        ("buyers", "formula"): (
+            f"""CREATE INDEX "sales_clients_expr2_idx" {on} HASH ((concat("client_id",'`id`\\'',"other")));"""
+        ),
+        ("buyers", "box"): f'CREATE INDEX "sales_clients_tier3_idx" {on} GIST ("tier");',
+        ("buyers", "unknown"): None,
+        ("buyers", "empty"): None,
+        ("sales", "PRIMARY"): None,
+    }
+
+
+def test_constraints_are_worded_whether_or_not_they_would_hold(spark, shop_folder):
+    key = {"table_name": "clients", "column_name": "client_id", "referenced_column_name": "id", "delete_rule": "cascade"}
+    extra = [key | {"constraint_name": "own", "referenced_table_name": "sales"}, key | {"constraint_name": "blank"}]
+    found = {row[1:4]: row[4] for row in fleet.constraint_statements(spark, shop_folder({"extra_keys": extra})).collect()}
+    kinds = {"enum": 1, "not_null": 2, "default": 5, "identity": 1, "catalog_key": 3, "extra_key": 2}
+    assert bag(kind for _, kind, _ in found) == kinds
+    assert found["sales", "default", "buyer"] == 'ALTER TABLE "sales"."sales" ALTER COLUMN "buyer" SET DEFAULT NULL;'
+    assert found["buyers", "extra_key", "blank"] is None
+    assert found["buyers", "extra_key", "own"] == (
+        'ALTER TABLE "sales"."clients" ADD FOREIGN KEY ("client_id") REFERENCES "sales"."sales"("id") '
+        "ON UPDATE NO ACTION ON DELETE CASCADE;"
+    )
+
+
 def test_structure_is_stored_schema_first_with_its_unmapped_columns(spark, medium_dir, output):
     definitions = fleet.migrate_structure(spark, medium_dir, output.path).collect()
     stored = output.table("structure", "statements").read().collect()

@@ -4,8 +4,9 @@ import duckdb
 import pytest
 
 from tableferry.catalog.view_translation import translate_views
-from tableferry.jobs import fleet, migration
+from tableferry.jobs import fleet, migration, stages
 from tableferry.operators.views import create_views, queries_of, view_session
+from tableferry.plans.view_stage import open_target
 from tests import shop
 from tests.support import bag, duck, records
 
@@ -19,6 +20,8 @@ def test_a_failed_view_stops_only_those_that_read_it(spark, small_dir):
         "unquoted": "select * from base, `a.b` as other(other_id)",
         "a.b": "select id from `last`",
         "last": "select id, id / 0 AS ratio from `base`",
+        "hen": "select id AS `egg` from `base`",
+        "egg": "select * from `hen`",
     }
     failing = {
         "stale": "select fax from `base`",
@@ -28,14 +31,30 @@ def test_a_failed_view_stops_only_those_that_read_it(spark, small_dir):
         "undefined": None,
         "command": "DROP VIEW base",
         "files": f"select * from parquet.`{small_dir}/region.parquet`",
+        "reflecting": "select `JAVA_METHOD`('java.lang.System', 'getProperty', 'user.name') AS `who`",
+        "scripted": "select transform(id) using 'cat' as (line) from `base`",
     }
-    errors = create_views(session, failing | working)
-    assert {name for name, error in errors.items() if error} == failing.keys()
+    outcomes = create_views(session, failing | working)
+    assert {name for name, outcome in outcomes.items() if outcome.error} == failing.keys()
     assert session.table("top").count() == 3
     assert session.table("last").first().ratio is None
     assert not spark.catalog.tableExists("top")
 
 
+def test_views_may_differ_from_tables_and_each_other_in_case_alone(spark, tables):
+    queries = {
+        "Payments": "select count(0) AS `n` from `payments`",
+        "v": "select `payment_id` from `payments`",
+        "V": "select `payment_id` from `payments` where false",
+        "fails_when_run": "select (select `payment_id` from `payments`) AS `one`",
+        "behind": "select 1 AS `one` from `fails_when_run`",
+    }
+    views = [("paydesk", name, "VIEW", None, None, None, f"CREATE VIEW `{name}` AS {q}") for name, q in queries.items()]
+    report = migration.migrate_views(spark, tables(catalog_tables=views, payments=[(1,), (2,), (3,)]))
+    counts = dict(report.select("view_name", "row_count").collect())
+    assert counts == {"Payments": 1, "v": 3, "V": 0, "fails_when_run": None, "behind": None}
+
+
 def test_only_the_own_database_is_dropped_from_names():
     query = "select `db`.`t`.`c`, `db`.`c`, 'from `db`.`t`' from (`db`.`t` join `other`.`t` `db`)"
     assert queries_of({"v": f"CREATE VIEW `LAST_ASK` AS {query}", "none": None, "odd": "nonsense"}, "db") == {
@@ -65,7 +84,7 @@ def test_views_have_the_rows_that_another_engine_finds(spark, awkward_dir, outpu
 TRANSLATIONS = {
     "select `b`.`id` AS `id` from `buyers` `b`": 'select "b"."client_id" AS "id" from "sales"."clients" "b"',
     "select `shop`.`buyers`.`id` FROM\n `shop`.`buyers`": (
-        'select "buyers"."client_id" FROM\n "sales"."clients" "buyers"'
+        'select "buyers"."client_id" AS "id" FROM\n "sales"."clients" "buyers"'
     ),
     'select 1 from ((`a"``` AS `x` LEFT JOIN `old`.`buyers` USING (`k`)))': (
         'select 1 from (("sales"."a""`" "x" LEFT JOIN "old"."buyers" USING ("k")))'
@@ -83,14 +102,36 @@ TRANSLATIONS = {
         'select 1 from (select "buyers"."client_id" AS "id" from "sales"."clients" "buyers") "a"'
     ),
     "select `a`.`id` from `buyers` `a` union all select `a`.`id` from `sales` `a`": (
-        'select "a"."client_id" from "sales"."clients" "a" union all select "a"."id" from "sales"."sales" "a"'
+        'select "a"."client_id" AS "id" from "sales"."clients" "a" union all select "a"."id" from "sales"."sales" "a"'
+    ),
+    "select 1 from `t` `a` join `u` `b` on `a`.`k` in (1,2),`buyers` where `id` > 0": (
+        'select 1 from "sales"."t" "a" join "sales"."u" "b" on "a"."k" in (1,2),"sales"."clients" "buyers"'
+        ' where "buyers"."client_id" > 0'
     ),
+    "select `id`,`tier` from `t` straight_join `buyers` `b` order by `id` limit 1,5": (
+        'select "b"."client_id" AS "id","tier" from "sales"."t" join "sales"."clients" "b" ON true'
+        ' order by "id" limit 5 offset 1'
+    ),
+    "select if(`a`<=>`b`,1,`a`/2) AS `x`,concat('#',`a`) `y` from `t`": (
+        'select (case when "a" is not distinct from "b" then 1 else "a"* 1.0 /2 end) AS "x",'
+        """('' || ('#') || ("a")) "y" from "sales"."t\""""
+    ),
+}
+
+PROBLEMS = {
+    "select group_concat(`a` separator ',') from `t`": "group_concat",
+    "select DATE_FORMAT(`a`,'%Y') from `t`": "DATE_FORMAT",
+    "select * from `buyers`": "*",
+    "select 1 from `buyers` join `t` using (`id`)": "id",
+    "select `nobody`.`a` from `t`": "a",
+    "select 1; drop table `t`": ";",
+    "select (1": "(",
 }
 
 
 @pytest.fixture(scope="module")
 def translated(spark):
-    definitions = {query: f"CREATE DEFINER=`ASA`@`%` VIEW `v` AS {query}" for query in TRANSLATIONS}
+    definitions = {query: f"CREATE DEFINER=`ASA`@`%` VIEW `v` AS {query}" for query in TRANSLATIONS | PROBLEMS}
     definitions |= {"unknown": None, "cut off": "CREATE VIEW `v`"}
     views = [(str(place), "VIEW", None, None, None, text) for place, text in enumerate(definitions.values())]
     rows = translate_views(shop.configs(spark), shop.catalog_frame(spark, "catalog_tables", views)).collect()
@@ -103,6 +144,11 @@ def test_queries_are_translated(translated, query):
     assert row.view_sql == f'CREATE OR REPLACE VIEW "sales"."{row.view_name}" AS {TRANSLATIONS[query]};'
 
 
+@pytest.mark.parametrize("query", PROBLEMS)
+def test_what_is_not_translated_is_named(translated, query):
+    assert translated[query][-2:] == (None, f"untranslated: {PROBLEMS[query]}")
+
+
 def test_views_without_a_query_say_so(translated):
     assert translated["unknown"][-2:] == (None, "no_definition")
     assert translated["cut off"][-2:] == (None, "no_query")
@@ -122,3 +168,22 @@ def test_translated_views_run_over_the_renamed_tables(spark, medium_dir):
     for name in ("v_unsigned", "v_totals", "v_open_merchants", "v_active_totals", "v_active_large"):
         other.execute(statements[name])
         assert other.sql(f"SELECT count(*) FROM public.{name}").fetchall() == [(counts[name],)]
+
+
+def test_published_views_keep_their_meaning_and_follow_the_target(spark, medium_dir, output):
+    listed = stages.publish_views(spark, medium_dir, output.path).collect()
+    unstored = {"r_titles", "r_titled", "r_months", "r_old_payments", "v_disputes", "v_disputed_amounts", "v_fax_list"}
+    assert bag(row for row in listed if not row.stored) == bag((name, False, None, None) for name in unstored)
+    assert {row.view_name for row in output.table("control", "failed_views").read().collect()} == unstored
+
+    deals = output.table("tables", "public", "merchant_deals")
+    expected = deals.read().where("deal_no > 1 AND wording IS NOT NULL").select("merchant_id", "deal_no", "title")
+    later = [row for row in listed if row.view_name == "r_later_deals"]
+    assert later[0].column_names == ["merchant_id", "agreement_no", "title"]
+    assert bag(row.row_values for row in later) == bag(tuple(map(str, row)) for row in expected.collect())
+    assert {row.row_values[2] for row in listed if row.view_name == "Payments"} == {"D:\\till"}
+    assert {row.row_values[1] for row in listed if row.view_name == "r_blank_profiles"} == {"taken from `about`"}
+
+    deals.replace(deals.read().limit(0))
+    assert open_target(spark, output.path).table("r_deal_counts").isEmpty()
+    assert ("r_deal_counts", True, None, None) in bag(stages.publish_views(spark, medium_dir, output.path))
