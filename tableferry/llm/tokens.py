@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ _REMEMBERED_WORDS = 900_000
 _SLICE_BYTES = 6 * SLICE_BYTES
 _BYTES_PER_CALL = 1 << 15
 
+# Below this code point, letters neither combine nor change with their neighbours.
+_LATIN_END = 0x250
+
 
 def tokenize_into_pieces(
     docs: DataFrame,
@@ -72,11 +76,22 @@ class Encoder:
         """Hand the tokenizer only new words. Those met first, among them all frequent ones, are remembered."""
         split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
         coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode(coded.dictionary[known:])])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
         self._words, self._word_ids = coded.dictionary[: self._limit], word_ids[: self._limit]
         encoded = word_ids.take(coded.indices[known:])
         return encoded.values.to_numpy(), encoded.offsets.take(split.offsets).to_numpy()
 
+    @cached_property
+    def _plain(self) -> _PlainWords:
+        return _PlainWords(self._tokenizer)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        plain = pa.array(map(self._plain.ids, words.to_pylist()), self._word_ids.type, size=len(words))
+        others = np.flatnonzero(plain.is_null())
+        order = np.arange(len(words))
+        order[others] = len(words) + np.arange(len(others))
+        return pa.concat_arrays([plain, self._encode(words.take(others))]).take(order)
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for run in bounded_runs(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
@@ -85,6 +100,36 @@ class Encoder:
         return pa.concat_arrays(parts)
 
 
+class _PlainWords:
+    """Takes a word of Latin letters, perhaps followed by punctuation, straight to the tokenizer's model.
+
+    Normalising and splitting cost three times what the model does. So the tokenizer is asked once how it spells each
+    letter within a word, and which marks it parts from one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def split(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        added = (token.content.rstrip(punctuation) for token in tokenizer.get_added_tokens_decoder().values())
+        is_usable = tokenizer.pre_tokenizer is not None and not any(map(str.isalpha, added))
+        latin = filter(str.isalpha, map(chr, range(_LATIN_END if is_usable else 0)))
+        self._letters = {letter for letter in latin if split(f"a{letter}a") == [f"a{''.join(split(letter))}a"]}
+        self._spelling = {ord(letter): "".join(split(letter)) for letter in self._letters}
+        self._marks = "".join(mark for mark in punctuation if is_usable and split(f"a{mark}") == ["a", *split(mark)])
+        self._tokenize = tokenizer.model.tokenize
+        self._ending_ids = lru_cache(1024)(lambda marks: tokenizer.encode(marks, add_special_tokens=False).ids)
+
+    def ids(self, word: str) -> list[int] | None:
+        """The word's ids; None if it isn't plain."""
+        stem = word.rstrip(self._marks)
+        if not self._letters.issuperset(stem):
+            return None
+        tokens = self._tokenize(stem.translate(self._spelling))
+        return [token.id for token in tokens] + self._ending_ids(word[len(stem) :])
+
+
 def _cut_into_pieces(
     batches: Iterable[pa.RecordBatch], source: Broadcast, end_id: int, max_tokens: int, word_by_word: bool
 ) -> Iterator[pa.RecordBatch]:

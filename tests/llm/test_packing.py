@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import defaultdict
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,14 @@ def test_encoding_word_by_word_changes_no_id_when_words_are_forgotten():
         assert all(map(np.array_equal, encoder.word_by_word(texts), encoder.whole(texts)))
 
 
+def test_every_latin_letter_and_mark_is_encoded_as_in_a_whole_text():
+    draw, encoder = random.Random(12), Encoder(WORD_TOKENIZER.read_text(encoding="utf-8"))
+    letters = [chr(code) for code in range(0x41, 0x260)]
+    stems = [*letters, *("".join(draw.choices(letters, k=3)) for _ in range(5000))]
+    texts = pa.array([stem + "".join(draw.choices(punctuation, k=draw.randrange(3))) for stem in stems])
+    assert all(map(np.array_equal, encoder.word_by_word(texts), encoder.whole(texts)))
+
+
 def test_sequences_give_back_every_piece(frame):
     docs = [(1, "Two  spaces,\na break and 😀. " * 9), (2, None), (3, "short"), (3, "short"), (None, "")]
     pieces = tokenize_into_pieces(frame("doc_id long, text string", *docs), str(BYTE_TOKENIZER), end_id=1, max_tokens=16)
