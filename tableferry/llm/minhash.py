@@ -14,9 +14,10 @@ from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from xxhash import xxh3_128_digest
 
-from tableferry.llm.batches import as_bytes, sorted_groups
+from tableferry.llm.batches import as_bytes, sorted_groups, text_slices
 from tableferry.llm.words import GOLDEN, Words, mix
 
 TILE = ("list", "row_block", "column_block")
@@ -46,6 +47,10 @@ class MinHash:
         if not self.min_matches:
             raise ValueError("these coordinates are too few to keep the miss rate at this similarity")
 
+    def links(self, shared: ArrayLike, size: ArrayLike, other_size: ArrayLike) -> ArrayLike:
+        """Whether sets of these sizes with ``shared`` common shingles are linked."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
+
     @property
     def min_matches(self) -> int:
         """The most collisions that can be asked of a pair without exceeding the miss rate."""
@@ -70,10 +75,18 @@ def sign(settings: MinHash, texts: pa.Array) -> pa.Array:
     return pa.array(signed, pa.struct(fields))
 
 
+def list_shingles(batches: Iterable[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
+    """Turn each row into one for every distinct ``shingle`` of its ``text``, hashed."""
+    for batch in text_slices(batches):
+        sets = list(_shingle_hashes(Words(as_bytes(batch["text"])), settings.shingle_words))
+        repeated = batch.drop_columns("text").take(np.repeat(np.arange(len(batch)), list(map(len, sets))))
+        yield repeated.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+
 def count_collisions(
     batches: Iterable[pa.RecordBatch], settings: MinHash, first_list_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Find, in each tile, the members of different sides that collide on enough coordinates.
+    """Find, in each tile, the members of different sides that collide often enough and have enough ``sharable``.
 
     Members come sorted by tile and then by ``block``, each with its ``tokens`` from the rarest on. Those that are in
     a pair go out, the earlier of the two with the later among its ``partners``. With ``first_list_only``, a pair is
@@ -120,7 +133,8 @@ def _shingle_hashes(words: Words, size: int) -> Iterator[np.ndarray]:
 
 def _paired_members(tile: pa.RecordBatch, settings: MinHash, min_matches: int, first_list_only: bool) -> list[tuple]:
     key = token, row_block, column_block = [tile[name][0].as_py() for name in TILE]
-    blocks, sides, sizes, nodes = (tile[name].to_numpy() for name in ("block", "side", "n_shingles", "node"))
+    blocks, sides, nodes, components = (tile[name].to_numpy() for name in ("block", "side", "node", "component"))
+    sizes, sharable = tile["n_shingles"].to_numpy(), tile["sharable"].to_numpy()
     tokens, owners = tile["tokens"].flatten().to_numpy(), tile["tokens"].value_parent_indices().to_numpy()
 
     # A coordinate whose value no other text has gets a filler that equals nothing.
@@ -132,9 +146,9 @@ def _paired_members(tile: pa.RecordBatch, settings: MinHash, min_matches: int, f
     partners, is_paired = {}, np.zeros(len(tile), bool)
     first_column = np.searchsorted(blocks, column_block)
     for member in np.flatnonzero(blocks[:-1] == row_block).tolist():
-        start, size = max(member + 1, first_column), sizes[member]
-        alike_in_size = 100 * np.minimum(sizes[start:], size) >= settings.percent * np.maximum(sizes[start:], size)
-        others = start + np.flatnonzero(alike_in_size & (sides[start:] != sides[member]))
+        start = max(member + 1, first_column)
+        may_link = settings.links(np.minimum(sharable[start:], sharable[member]), sizes[start:], sizes[member])
+        others = start + np.flatnonzero(may_link & (sides[start:] != sides[member]))
         collisions = values[others] == values[member]
         passing = collisions.sum(axis=1) >= min_matches
         if first_list_only:
@@ -143,7 +157,6 @@ def _paired_members(tile: pa.RecordBatch, settings: MinHash, min_matches: int, f
         if passing.any():
             partners[member] = nodes[others[passing]]
             is_paired[member] = is_paired[others[passing]] = True
-    components = tile["component"].to_numpy()
     return [(*key, nodes[at], components[at], partners.get(at, nodes[:0])) for at in np.flatnonzero(is_paired).tolist()]
 
 
@@ -166,7 +179,7 @@ def _spanning_edges(tile: pa.RecordBatch, settings: MinHash) -> list[tuple[int,
         for other in map(places.get, partners.values.to_numpy().tolist()):
             roots = root(components[member]), root(components[other])
             if roots[0] != roots[1]:
-                shared = len(shingles(member) & shingles(other))
-                if 100 * shared >= settings.percent * (len(shingles(member)) + len(shingles(other)) - shared):
+                own, others = shingles(member), shingles(other)
+                if settings.links(len(own & others), len(own), len(others)):
                     parents[max(roots)] = min(roots)
     return [(component, root(component)) for component in parents if parents[component] != component]

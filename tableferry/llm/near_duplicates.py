@@ -6,7 +6,9 @@
    Only prefix lists are merged. The long ones, where boilerplate gathers, are skipped and merely probed for the count.
 3. Each node is first tried against the head of each of its prefix lists, which connects a group of any size in linear
    work. The lists that still span several components are then merged in full, skipping pairs within a component.
-4. Pairs with enough collisions are confirmed on their full sets.
+4. Before that merge, each node in those lists counts its shingles that other components have at all. That bounds its
+   overlap exactly, so the many pages of one template, which collide but aren't alike enough, are never compared.
+5. Pairs with enough collisions are confirmed on their full sets.
 
 Lists are cut into tiles of bounded weight, so no task holds a whole list, and no row is made for a pair.
 """
@@ -22,11 +24,16 @@ from tableferry.frames import aggregate, derive, lookup
 from tableferry.graphs.components import connected_components
 from tableferry.llm.batches import map_texts
 from tableferry.llm.corpus import keyed, store
-from tableferry.llm.minhash import TILE, MinHash, confirm_pairs, count_collisions, sign
+from tableferry.llm.minhash import TILE, MinHash, confirm_pairs, count_collisions, list_shingles, sign
 
 # The shingles in a block; a tile of two blocks takes about 100 MB while it is confirmed.
 BLOCK_WEIGHT = 500_000
 
+# Every member weighs this much more, which bounds the pairs in a tile of short texts.
+_MEMBER_WEIGHT = 2000
+# The side of all members that have too few sharable shingles to be linked with each other.
+_INERT = -1
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -90,15 +97,12 @@ def _candidates(sets: DataFrame, rows: DataFrame, settings: MinHash) -> DataFram
 
 def _components(candidates: DataFrame, settings: MinHash, block_weight: int) -> DataFrame:
     """``node, component`` for the nodes that are linked with another."""
-    prefixes = candidates.selectExpr(
-        "node",
-        f"n_shingles + {settings.coordinates} AS weight",
-        f"explode(slice(tokens, 1, size(tokens) - {settings.min_matches - 1})) AS list",
-    )
-    first_edges = _edges(_tiles(_around_heads(prefixes), block_weight), candidates, settings, first_list_only=False)
-    known = store(connected_components(first_edges), "components")
-    postings = derive(_with_component(prefixes, known), side="component")
-    further_edges = _edges(_tiles(postings, block_weight), candidates, settings, first_list_only=True)
+    prefix = f"explode(slice(tokens, 1, size(tokens) - {settings.min_matches - 1})) AS list"
+    prefixes = candidates.selectExpr("node", "n_shingles", prefix)
+    first_tiles = _tiles(_around_heads(prefixes), settings, block_weight)
+    known = store(connected_components(_edges(first_tiles, candidates, settings, first_list_only=False)), "components")
+    further_tiles = _tiles(_still_open(_with_component(prefixes, known), candidates, settings), settings, block_weight)
+    further_edges = _edges(further_tiles, candidates, settings, first_list_only=True)
     return store(connected_components(further_edges.union(known)), "components")
 
 
@@ -108,39 +112,56 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 def _around_heads(prefixes: DataFrame) -> DataFrame:
     """One list for each node that heads a posting list, with the head on one side and its followers on the other."""
-    heads = aggregate(prefixes, ["list"], head="min(struct(xxhash64(node), node, weight))")
+    heads = aggregate(prefixes, ["list"], head="min(struct(xxhash64(node), node, n_shingles))")
     followers = lookup(prefixes, heads, ["list"]).where("node <> head.node")
-    both = "stack(2, 0L, head.node, head.weight, 1L, node, weight) AS (side, node, weight)"
+    both = "stack(2, 0L, head.node, head.n_shingles, 1L, node, n_shingles) AS (side, node, n_shingles)"
     members = store(followers.selectExpr("head.node AS list", both).distinct(), "followers")
-    return derive(members, component="node")
+    return derive(members, component="node", sharable="n_shingles")
+
+
+def _still_open(postings: DataFrame, candidates: DataFrame, settings: MinHash) -> DataFrame:
+    """The postings that may yet give a link, each with its node's ``sharable`` shingles: those of other components."""
+    is_mixed = "min(component) <> max(component)"
+    mixed_lists = aggregate(postings, ["list"], mixed=is_mixed).where("mixed").select("list")
+    postings = store(lookup(postings, mixed_lists, ["list"], "semi"), "open-postings")
+    nodes = postings.select("node", "component").distinct()
+    texts = store(nodes.join(candidates.select("node", "text"), "node"), "open-texts")
+    shingles = texts.mapInArrow(partial(list_shingles, settings=settings), "node long, component long, shingle long")
+    mixed_shingles = aggregate(shingles, ["shingle"], mixed=is_mixed).where("mixed").select("shingle")
+    counts = aggregate(lookup(shingles, mixed_shingles, ["shingle"], "semi"), ["node"], sharable="count(*)")
+    hopeful = postings.join(counts, "node").where(f"100 * sharable >= {settings.percent} * n_shingles")
+    return derive(store(hopeful, "open-postings"), side="component")
 
 
-def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Deal each ``list`` into tiles, so that any two members of different sides meet in exactly one.
+def _tiles(members: DataFrame, settings: MinHash, block_weight: int) -> DataFrame:
+    """Deal each ``list`` into tiles, so that any two members that may be linked meet in exactly one.
 
-    The heaviest side's blocks are numbered last and meet only the other blocks. So the work on a list that one
-    component dominates grows in proportion to it, and a list with a single side has no tiles.
+    No link is sought within a side, or between inert members. The heaviest such set has its blocks numbered last, and
+    they meet only the other blocks. So the work on a list that it dominates grows in proportion to the list.
     """
-    sides = aggregate(members, ["list", "side"], weight="sum(weight)")
+    inert = f"{100 + settings.percent} * sharable < {2 * settings.percent} * n_shingles"
+    members = derive(members, sides=f"if({inert}, array(side, {_INERT}), array(side))")
+    weighed = derive(members, side="explode(sides)", weight=f"n_shingles + {_MEMBER_WEIGHT}")
     layouts = aggregate(
-        sides,
+        aggregate(weighed, ["list", "side"], weight="sum(weight)"),
         ["list"],
         main="max(struct(weight, side)).side",
         main_blocks=f"ceil(max(weight) / {block_weight})",
-        other_blocks=f"ceil((sum(weight) - max(weight)) / {block_weight})",
+        other_blocks=f"ceil((sum(weight) FILTER (WHERE side <> {_INERT}) - max(weight)) / {block_weight})",
     )
+    laid_out = lookup(members, layouts.where("other_blocks > 0"), ["list"], "inner")
     placed = derive(
-        lookup(members, layouts.where("other_blocks > 0"), ["list"], "inner"),
-        block="if(side = main, other_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), other_blocks))",
+        derive(laid_out, is_main="array_contains(sides, main)"),
+        block="if(is_main, other_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), other_blocks))",
     )
-    met = derive(placed, met="explode(sequence(0, other_blocks + if(side = main, 0, main_blocks) - 1))")
+    met = derive(placed, met="explode(sequence(0, other_blocks + if(is_main, 0, main_blocks) - 1))")
     tile = "list", "least(block, met) AS row_block", "greatest(block, met) AS column_block"
-    return met.selectExpr(*tile, "block", "side", "node", "component")
+    return met.selectExpr(*tile, "block", "side", "node", "component", "n_shingles", "sharable")
 
 
 def _edges(tiles: DataFrame, candidates: DataFrame, settings: MinHash, first_list_only: bool) -> DataFrame:
     """Confirmed edges between components. Texts travel only to tiles in which their signature found a partner."""
-    signatures = lookup(tiles, candidates.select("node", "n_shingles", "tokens"), ["node"], "inner")
+    signatures = lookup(tiles, candidates.select("node", "tokens"), ["node"], "inner")
     paired = _by_tile(signatures, "block", "node").mapInArrow(
         partial(count_collisions, settings=settings, first_list_only=first_list_only),
         "list long, row_block long, column_block long, node long, component long, partners array<long>",

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tableferry.frames import derive
 from tableferry.llm import jobs, near_duplicates
 from tableferry.llm.minhash import MinHash, sign
 from tableferry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -40,6 +41,7 @@ def borderline():
         texts.append(edited)
     texts += [words(400, "chain")[start : start + 74] for start in range(0, 300, 10)]
     texts += [words(60, "boilerplate") + words(11, page) for page in range(40)]
+    texts += [words(64, "core") + words(added, f"page{added}") for added in range(0, 30, 2)]
     texts += [words(count, "exact") for count in (7, 8)] + [words(count, "below") for count in (78, 104)]
     texts += [["a", "b"], ["A\t\nB"], ["b", "a"], ["a", "b", "c"], ["É"], ["é"], [], []]
     return dict(zip(draw.sample(range(-50, 900), len(texts)), map(" ".join, texts)))
@@ -47,14 +49,14 @@ def borderline():
 
 def test_no_link_is_lost_when_lists_are_cut_into_tiles(frame, borderline):
     docs = frame("doc_id long, text string", *borderline.items())
-    assert bag(near_duplicate_groups(docs, block_weight=3000)) == bag(all_pairs(borderline))
+    assert bag(near_duplicate_groups(docs, block_weight=30_000)) == bag(all_pairs(borderline))
 
 
 def test_merging_the_lists_finds_every_link_without_the_heads(frame, borderline, monkeypatch):
     around_heads = near_duplicates._around_heads
     monkeypatch.setattr(near_duplicates, "_around_heads", lambda prefixes: around_heads(prefixes.limit(0)))
     docs = frame("doc_id long, text string", *borderline.items())
-    assert bag(near_duplicate_groups(docs, block_weight=5000)) == bag(all_pairs(borderline))
+    assert bag(near_duplicate_groups(docs, block_weight=50_000)) == bag(all_pairs(borderline))
 
 
 def test_a_corpus_is_grouped_as_by_comparing_all_pairs(spark, medium_dir):
@@ -62,9 +64,10 @@ def test_a_corpus_is_grouped_as_by_comparing_all_pairs(spark, medium_dir):
     assert bag(jobs.group_near_duplicates(spark, medium_dir)) == bag(all_pairs(texts))
 
 
-def test_a_list_that_one_component_dominates_costs_linear_work(spark):
-    members = spark.range(5000).selectExpr("7L AS list", "id AS node", "10L AS weight", "least(id, 3) AS side")
-    tiles = near_duplicates._tiles(members.selectExpr("*", "side AS component"), block_weight=1000)
+@pytest.mark.parametrize("side, sharable", [("least(id, 3)", "100"), ("id", "if(id < 3, 100, 85)")])
+def test_a_list_that_one_component_or_one_template_dominates_costs_linear_work(spark, side, sharable):
+    members = derive(spark.range(5000), list="7", node="id", n_shingles="100", side=side, sharable=sharable)
+    tiles = near_duplicates._tiles(derive(members, component="side"), MinHash(), block_weight=200_000)
     sizes = [row["count"] for row in tiles.groupBy("row_block", "column_block").count().collect()]
     assert max(sizes) < 150 and sum(sizes) < 5200
 
