@@ -14,9 +14,7 @@ from xxhash import xxh3_128_digest
 from tableferry.llm.batches import as_bytes, offsets_of, text_slices
 from tableferry.llm.words import WHITE_SPACE, Words
 
-# Where a sentence is too long to be one, it is parted at about every fourth word.
-_WORDS_PER_STRETCH = 4
-
+_WORDS_PER_ANCHOR = 4
 _WORD = re.compile(f"[^{WHITE_SPACE.decode()}]+")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -25,9 +23,10 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 class Units:
     """What is hashed, after lower-casing it and reducing its white space to single spaces.
 
-    A unit is a line, or with ``paragraphs`` the lines between two blank ones. With ``passages``, each shortest run of
-    whole sentences that has ``min_words`` is a unit too, which finds text that was pasted into the middle of a line or
-    spread over short lines. Nothing under ``min_words`` is a unit, since short phrases repeat by chance.
+    A unit is a line, or with ``paragraphs`` the lines between two blank ones. With ``passages``, the shortest run of
+    ``min_words`` before and after each start of a sentence is a unit too. That finds a repeat of more than twice
+    ``min_words`` even if it was pasted into the middle of a line or spread over short lines.
+    Nothing under ``min_words`` is a unit, since short phrases repeat by chance.
     """
 
     min_words: int = 25
@@ -88,10 +87,12 @@ def _unit_ranges(words: Words, has_capital: np.ndarray, units: Units) -> tuple[n
     edges = np.union1d(words.first, after_blank_line if units.paragraphs else line_starts)
     first, end = edges[:-1], edges[1:]
     if units.passages:
-        edges = _sentence_edges(words, has_capital, line_starts, 2 * units.min_words)
-        ahead = edges.take(np.searchsorted(edges, edges + units.min_words), mode="clip")
-        behind = edges.take(np.searchsorted(edges, edges - units.min_words, "right") - 1, mode="clip")
-        first, end = np.concatenate([first, edges, behind]), np.concatenate([end, ahead, edges])
+        edges = _sentence_edges(words, has_capital, line_starts)
+        ahead, behind = _run_ends(edges, units.min_words), -_run_ends(-edges[::-1], units.min_words)[::-1]
+        anchors = _run_on_anchors(words, edges, 2 * units.min_words)
+        anchors = np.concatenate([anchors, anchors[anchors >= units.min_words] - units.min_words])
+        first = np.concatenate([first, edges, behind, anchors])
+        end = np.concatenate([end, ahead, edges, anchors + units.min_words])
     ranges = np.sort(first << 32 | end)
     ranges = ranges[np.diff(ranges, prepend=-1) > 0]
     first, end = ranges >> 32, ranges & 0xFFFFFFFF
@@ -99,18 +100,28 @@ def _unit_ranges(words: Words, has_capital: np.ndarray, units: Units) -> tuple[n
     return first[usable], end[usable]
 
 
-def _sentence_edges(words: Words, has_capital: np.ndarray, line_starts: np.ndarray, longest: int) -> np.ndarray:
+def _run_ends(edges: np.ndarray, min_words: int) -> np.ndarray:
+    """Where the shortest run of sentences from each edge has ``min_words``. It stops within a long sentence."""
+    last = np.minimum(np.searchsorted(edges, edges + min_words), len(edges) - 1)
+    is_long = 2 * (edges[last] - edges[last - 1]) > min_words
+    return np.where(is_long, np.minimum(edges + min_words, edges[last]), edges[last])
+
+
+def _sentence_edges(words: Words, has_capital: np.ndarray, line_starts: np.ndarray) -> np.ndarray:
     """The words at which a sentence may begin. A wrong guess only costs a unit, so the guesses are generous."""
     last_bytes = np.frombuffer(words.raw, np.uint8)[words.ends - 1]
     begins = np.append(True, np.isin(last_bytes, list(b".!?"))) | np.append(has_capital, True)
     begins[line_starts] = True
-    lengths = np.diff(np.flatnonzero(begins))
-    run_on = np.flatnonzero(np.repeat(lengths > longest, lengths))
-    if len(run_on):
-        begins[run_on[(words.hashes[run_on] + (words.hashes[run_on - 1] >> 32)) % _WORDS_PER_STRETCH == 0]] = True
     return np.flatnonzero(begins)
 
 
+def _run_on_anchors(words: Words, edges: np.ndarray, longest: int) -> np.ndarray:
+    """Within sentences too long to be one, some words that their own hashes choose, and so the same in every copy."""
+    lengths = np.diff(edges)
+    inside = np.flatnonzero(np.repeat(lengths > longest, lengths))
+    return inside[(words.hashes[inside] + (words.hashes[inside - 1] >> 32)) % _WORDS_PER_ANCHOR == 0]
+
+
 def _cut(text: str, ranges: pa.StructArray) -> tuple[str, list[tuple[int, int]]]:
     merged: list[list[int]] = []
     for first, end in zip(*(field.to_numpy().tolist() for field in ranges.flatten())):

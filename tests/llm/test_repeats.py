@@ -67,6 +67,14 @@ def test_a_passage_is_cut_wherever_it_stands_and_short_repeats_stay(cut):
     assert run_on.startswith("Quoted: ") and run_on.endswith(" they said.") and len(run_on.split()) < 25
 
 
+def test_any_51_words_are_caught_however_they_fall_among_sentences(cut):
+    draw = random.Random(13)
+    source = [word + "." * (draw.random() < 0.06) for word in words(6000, "source")]
+    quoting = [f"Own{start}. {' '.join(source[start : start + 51])} Own{start}." for start in range(0, 5900, 59)]
+    first, *later = cut([" ".join(source), *quoting])
+    assert first == " ".join(source) and max(len(text.split()) for text in later) <= 53 - 25
+
+
 def test_the_best_ranked_document_keeps_a_passage(frame):
     docs = frame("name string, body string, tier int", ("a", PASSAGE, None), ("b", PASSAGE, 2), ("c", PASSAGE, 1))
     assert bag(without_repeats(docs, rank_by=["tier"], id_column="name", text_column="body")) == {("c", PASSAGE, 1): 1}
