@@ -10,13 +10,15 @@ from tableferry.llm.batches import offsets_of
 # How many vector components are gathered at once.
 _GATHERED = 1 << 17
 _QUERIES_PER_STEP = 256
+_FAR_LINKS = 4
 
 
 def improve_links(nodes: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
     """Give each node the ``degree`` nearest of its links ``via`` and of their links ``further``.
 
-    A node's new ``links`` are those, the ``degree`` nearest of the nodes that chose it, and the next node in number,
-    which keeps every node reachable. ``gained`` counts the nearest that it had no link to before.
+    A node's new ``links`` are those, the ``degree`` nearest of the nodes that chose it one-sidedly, a few at random
+    that lead out of tight clusters, and the next node in number, which keeps every node reachable.
+    ``gained`` counts the nearest that it had no link to before.
     """
     vectors, offers = _matrix(nodes.sort_by("node")["vector"]), offers.sort_by("node")
     via, further = offers["via"].to_numpy(), offers["further"].combine_chunks()
@@ -93,10 +95,12 @@ def _products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_
 def _both_ways(nearest: list[np.ndarray], scores: np.ndarray, degree: int) -> pa.ListArray:
     size, numbers = len(nearest), np.arange(len(nearest))
     sources, targets = np.repeat(numbers, list(map(len, nearest))), np.concatenate(nearest).astype(np.int64)
-    by_target = np.lexsort((-scores, targets))
-    place = np.arange(len(targets)) - np.searchsorted(targets[by_target], targets[by_target])
-    back = by_target[place < degree]
-    pairs = sources * size + targets, targets[back] * size + sources[back], numbers * size + (numbers + 1) % size
+    forward, backward = sources * size + targets, targets * size + sources
+    one_way = np.flatnonzero(~np.isin(backward, forward, assume_unique=True))
+    by_target = one_way[np.lexsort((-scores[one_way], targets[one_way]))]
+    place = np.arange(len(by_target)) - np.searchsorted(targets[by_target], targets[by_target])
+    far = np.column_stack([(numbers + 1) % size, np.random.default_rng(0).integers(size, size=(size, _FAR_LINKS))])
+    pairs = forward, backward[by_target[place < degree]], (numbers[:, None] * size + far).ravel()
     owners, links = np.divmod(np.unique(np.concatenate(pairs)), size)
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), links.astype(np.int32))
 

@@ -86,7 +86,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     *,
-    beam: int = 96,
+    beam: int = 160,
     block_queries: int = QUERIES_PER_BLOCK,
     id_column: str = "vec_id",
     vector_column: str = "embedding",

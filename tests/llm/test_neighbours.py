@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tableferry.llm import jobs
@@ -51,6 +52,16 @@ def test_recall_holds_over_shards_with_uneven_norms_and_a_third_copies(frame):
     assert np.mean([nearest in node.links for node, nearest in zip(nodes, nearness.argmax(axis=1))]) > 0.9
 
 
+@pytest.mark.parametrize("clusters", [220, 8000])
+def test_a_full_shard_of_tightly_clustered_or_shapeless_vectors_keeps_its_recall(spark, clusters):
+    draw = np.random.default_rng(14)
+    matrix = draw.normal(size=(clusters, 64))[draw.permutation(8000) % clusters] + 0.1 * draw.normal(size=(8000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(8000), "embedding": list(matrix)}))
+    found = nearest_neighbours(build_index(rows, 20), rows.where("vec_id % 50 = 0"), 20).collect()
+    assert recall(found, brute_force(dict(enumerate(matrix)), range(0, 8000, 50), 20)) >= 0.95
+
+
 def test_few_and_awkward_vectors_are_searched_exactly(frame):
     usable = {-4: [1, 0], 5: [1, 0], 6: [1, 0], 7: [1, 9], 8: [-1, -1], 9: [1, 2, 3], 10: [3, 2, 1], 11: [7]}
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
