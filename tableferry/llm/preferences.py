@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from tableferry.frames import aggregate, derive, lookup, union_all
 from tableferry.functions.sql import first_label, literal, quoted
+from tableferry.llm.corpus import store
 
 SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 1024
 
-_LAST_TURN = 2**63 - 1
+# Turns that can't be placed get parts from this number on, after all others.
+_APART = 2**62
 
 
 @dataclass(frozen=True)
@@ -46,25 +48,28 @@ def format_preferences(
     - ``prompt``, ``chosen`` and ``rejected``. The prompt followed by a completion is that whole conversation.
     - ``chosen_mask`` and ``rejected_mask``: the ``start, end`` spans of code points in a completion that bear loss.
     - ``prompt_turns``, ``chosen_turns`` and ``rejected_turns``.
-    - ``problem``: null if the pair can be trained on, else ``unpaired``, ``identical`` or ``nothing_to_train``.
+    - ``problem``: null if the pair can be trained on, else ``ambiguous``, ``unpaired``, ``identical`` or
+      ``nothing_to_train``.
 
     Turns are compared in order by role and text. Null text is empty, a null role is the template's ``missing_role``,
-    turns without a number form a last part, and null ids are one conversation. Repeated rows count once; different
-    turns of one number all stay, ordered by role and text. Other columns are ignored.
+    and repeated rows count once. A turn without an id, without a number or with that of a different turn can't be
+    placed: it gets a part of its own, and its pair is ambiguous. Other columns are ignored; no turns give no pairs.
     """
     turns = union_all(_turns(rows, side, id_column, template) for side, rows in zip(SIDES, (chosen, rejected)))
     in_order = "sort_array(collect_set(struct(turn, role, text)) FILTER (WHERE side = '{}'))"
     parts = aggregate(
-        derive(turns, part=f"turn DIV {turns_per_part}"),
-        ["pair_id", "part"],
+        _with_part_key(turns, turns_per_part),
+        ["key"],
         **{side: f"transform({in_order.format(side)}, t -> struct(t.role AS role, t.text AS text))" for side in SIDES},
     )
     # The place of a part's first difference, from 1; 0 if there is none.
     parts = derive(parts, difference="int(array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false))")
-    split = derive(
-        lookup(parts, _pairs(parts, template), ["pair_id"]),
-        shared="CASE WHEN part > fork THEN 0 WHEN part = fork THEN difference - 1 ELSE size(chosen) END",
-    )
+    # The findings on whole pairs come back under the key of each part, so the texts stay where they were gathered.
+    named = parts.select("*", "key.*")
+    found = lookup(named, _pairs(named, template), ["pair_id"])
+    shared = "CASE WHEN part > fork THEN 0 WHEN part = fork THEN difference - 1 END AS shared"
+    split = parts.join(found.selectExpr("key", "pair_id", "part", shared, "problem"), "key")
+    split = derive(split, shared="coalesce(shared, size(chosen))")
     split = derive(
         split,
         prompt="slice(chosen, 1, shared)",
@@ -85,12 +90,22 @@ def _turns(rows: DataFrame, side: str, id_column: str, template: ChatTemplate) -
     return rows.selectExpr(
         f"{quoted(id_column)} AS pair_id",
         f"'{side}' AS side",
-        f"coalesce(bigint(turn), {_LAST_TURN}) AS turn",
+        "bigint(turn) AS turn",
         f"coalesce(string(role), {literal(template.missing_role)}) AS role",
         "coalesce(string(text), '') AS text",
     )
 
 
+def _with_part_key(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add the ``key`` of each turn's pair and part. Rivals for one number are found by their hashes alone."""
+    place = ["pair_id", "side", "turn"]
+    contested = aggregate(turns, place, has_rival="min(xxhash64(role, text)) <> max(xxhash64(role, text))")
+    marked = lookup(turns, store(contested.where("has_rival"), "contested-turns"), place)
+    apart = f"{_APART} + shiftrightunsigned(xxhash64(turn, role, text), 2)"
+    part = f"if(has_rival OR pair_id IS NULL OR turn IS NULL, {apart}, turn DIV {turns_per_part})"
+    return derive(marked, key=f"struct(pair_id, {part} AS part)")
+
+
 def _pairs(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each pair's ``fork``, the first part in which its sides differ, and its ``problem``."""
     measures = {"fork": "min(struct(part, difference AS place)) FILTER (WHERE difference > 0)"}
@@ -100,11 +115,12 @@ def _pairs(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         measures[f"{side}_trained"] = f"max({last_trained}) FILTER (WHERE {from_end} > 0)"
         measures[f"{side}_turns"] = f"sum(size({side}))"
     problems = {
+        "ambiguous": f"last_part >= {_APART}",
         "unpaired": "chosen_turns = 0 OR rejected_turns = 0",
         "identical": "fork IS NULL",
         "nothing_to_train": "(chosen_trained >= fork AND rejected_trained >= fork) IS NOT TRUE",
     }
-    pairs = aggregate(parts, ["pair_id"], **measures)
+    pairs = aggregate(parts, ["pair_id"], last_part="max(part)", **measures)
     return pairs.selectExpr("pair_id", "fork.part AS fork", f"{first_label(problems)} AS problem")
 
 

@@ -6,7 +6,7 @@ from os.path import commonprefix
 import pytest
 
 from tableferry.llm.preferences import ChatTemplate, format_preferences
-from tests.support import physical_plan
+from tests.support import bag, physical_plan
 
 TURNS = "conv_id long, turn long, role string, text string"
 PLAIN = ChatTemplate("[", "] ", "'${end}\\", trained_role="bot")
@@ -47,7 +47,8 @@ def test_the_parts_of_a_pair_join_to_what_a_plain_formatter_gives(frame, turns_p
 
     pairs = [(start + turns(), start + turns()) for start in (turns() for _ in range(300))]
     sides = ([(n, place, *turn) for n, pair in enumerate(pairs) for place, turn in enumerate(pair[s])] for s in (0, 1))
-    result = sorted(format_preferences(*(frame(TURNS, *s) for s in sides), PLAIN, turns_per_part=turns_per_part).collect())
+    chosen, rejected = (frame(TURNS, *side) for side in sides)
+    result = sorted(format_preferences(chosen, rejected, PLAIN, turns_per_part=turns_per_part).collect())
     for number, pair in enumerate(pairs):
         parts, shared = [row for row in result if row.pair_id == number], commonprefix(pair)
         assert "".join(part.prompt for part in parts) == rendered(shared)
@@ -59,15 +60,19 @@ def test_the_parts_of_a_pair_join_to_what_a_plain_formatter_gives(frame, turns_p
         assert {part.problem for part in parts} <= {next(filter(problems.get, problems), None)}
 
 
-def test_nulls_repeats_ties_and_long_turns(frame):
-    long = "word " * 300_000
-    rows = [(None, 0, None, None), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a")]
+def test_null_values_repeated_rows_and_long_turns_are_formatted(frame):
+    long, start = "word " * 300_000, [(1, 0, None, None), (1, 1, "user", "a"), (1, 1, "user", "a")]
     schema = f"{TURNS}, side int, part int, pair_id int"
-    chosen = frame(schema, *((*row, 1, 2, 3) for row in [*rows, (None, None, "bot", long)]))
-    first, last = sorted(format_preferences(chosen, frame(TURNS, *rows[:3], (None, 2, "bot", "")), PLAIN).collect())
-    assert first.prompt == rendered([("unknown", ""), ("user", "a"), ("user", "b")])
-    assert (first.rejected, last.chosen) == (rendered([("bot", "")]), rendered([("bot", long)]))
-    assert first.problem is last.problem is None
+    chosen = frame(schema, *((*row, 1, 2, 3) for row in [*start, (1, 2, "bot", long)]))
+    (row,) = format_preferences(chosen, frame(TURNS, *start[:2], (1, 2, "bot", "")), PLAIN).collect()
+    assert row.prompt == rendered([("unknown", ""), ("user", "a")])
+    assert (row.chosen, row.rejected, row.problem) == (rendered([("bot", long)]), rendered([("bot", "")]), None)
+
+
+def test_turns_that_cannot_be_placed_are_all_returned_but_never_gathered(frame):
+    unplaced = [(conv_id, turn, "bot", str(n)) for conv_id, turn in ((None, 0), (1, None), (2, 0)) for n in range(50)]
+    result = format_preferences(frame(TURNS, *unplaced), frame(TURNS), PLAIN).select("pair_id", "chosen", "problem")
+    assert bag(result) == bag((row[0], rendered([row[2:]]), "ambiguous") for row in unplaced)
 
 
 def test_no_conversations_give_no_pairs(frame):
