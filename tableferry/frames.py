@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 from tableferry.functions.sql import aliased, all_filled, all_of, literal, quoted
 from tableferry.session import scratch_path
 
+_steps_written: ContextVar[list[str]] = ContextVar("steps_written")
+
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few rows of settings or results as a DataFrame that needs no Python workers."""
@@ -92,6 +96,7 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
+    _steps_written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -99,3 +104,22 @@ def materialise_measuring(rows: DataFrame, label: str, /, **measures: str) -> tu
     """:func:`materialise`, with aggregates of the rows taken in the same pass."""
     watched, observation = observed(rows, **measures)
     return materialise(watched, label), observation.get
+
+
+def keeping_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function's result materialised, and then remove the steps that this very call materialised on the way."""
+
+    @wraps(compute)
+    def tidily(*arguments: Any, **named: Any) -> DataFrame:
+        outer = _steps_written.set(own_steps := [])
+        try:
+            rows = compute(*arguments, **named)
+        finally:
+            _steps_written.reset(outer)
+        spark, result = rows.sparkSession, materialise(rows, compute.__name__.strip("_"))
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), own_steps):
+            path.getFileSystem(hadoop_settings).delete(path, True)
+        return result
+
+    return tidily

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, lookup, materialise_measuring
+from tableferry.frames import aggregate, keeping_only_its_result, lookup, materialise_measuring
 
 
+@keeping_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per node on an edge, with ``node`` and ``component``: the smallest node connected to it either way.
 

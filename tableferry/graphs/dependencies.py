@@ -9,13 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, derive, lookup, materialise, materialise_measuring, union_all
+from tableferry.frames import (
+    aggregate,
+    derive,
+    keeping_only_its_result,
+    lookup,
+    materialise,
+    materialise_measuring,
+    union_all,
+)
 
 _NODE = ["graph", "node"]
 _SOURCE = ["graph", "source"]
 _TARGET = ["graph", "target"]
 
 
+@keeping_only_its_result
 def dependency_order(edges: DataFrame) -> DataFrame:
     """One row per node on an edge: ``graph, node, group_name, on_cycle, level, reaches_cycle``.
 

@@ -7,7 +7,7 @@ import pytest
 
 from tableferry.concurrency import run_together
 from tableferry.errors import MigrationError, TargetError
-from tableferry.frames import materialise
+from tableferry.frames import keeping_only_its_result, materialise
 from tableferry.session import fork_session, shared_folder
 from tableferry.sources.files import Folder, folder_name
 from tableferry.sources.store import Change, Delivery, Workspace, apply_changes
@@ -70,8 +70,31 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_tidy_function_removes_its_own_steps_and_nothing_else(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+
+    @keeping_only_its_result
+    def doubled(rows):
+        return materialise(rows, "step").selectExpr("2 * id AS id")
+
+    assert bag(doubled(materialise(session.range(2), "given"))) == bag([(0,), (2,)])
+    assert sorted(path.name.split("-")[0] for path in tmp_path.glob("*/*")) == ["doubled", "given"]
+
+
+def test_the_newest_of_many_versions_is_found_by_a_few_probes(output, frame, monkeypatch):
+    table, probes, exists = output.table("t"), [], Folder.exists
+    table.create(frame("n int").schema)
+    for number in range(2, 101):
+        table.set_properties(number=number)
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    assert output.table("t").properties == {"number": 100} and len(probes) < 25
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(MigrationError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
