@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tableferry.concurrency import run_together
 from tableferry.frames import derive, local_rows
 from tableferry.functions.sql import literal
+from tableferry.session import fork_session
 from tableferry.sources.table_folder import TableFolder
 
 BASE_TABLE = "table_type = 'BASE TABLE'"
@@ -41,6 +44,15 @@ SCHEMAS = {
     "catalog_ref_rules": "db_name string, constraint_name string, update_rule string, delete_rule string",
 }
 
+# For the schema of one database, planning a query again and compiling it take longer than running it.
+_ONE_JOB_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.leafNodeDefaultParallelism": "1",
+    "spark.sql.shuffle.partitions": "1",
+}
+
 
 class Catalog(NamedTuple):
     """Settings and catalog rows of any number of databases; see ``SCHEMAS`` for the columns."""
@@ -79,6 +91,15 @@ class Catalog(NamedTuple):
         """The part of the catalog that describes one database."""
         return Catalog(*(of_database(frame, db_name) for frame in self))
 
+    def fetch_database(self, db_name: str) -> Catalog:
+        """:meth:`of_database`, read once and held in a session where any query over it is a single small job."""
+        session = fork_session(self.configs.sparkSession, _ONE_JOB_SETTINGS)
+
+        def fetch(rows: DataFrame) -> DataFrame:
+            return session.createDataFrame(rows.toArrow(), rows.schema)
+
+        return Catalog(*run_together(session, *(partial(fetch, rows) for rows in self.of_database(db_name))))
+
 
 def of_database(frame: DataFrame, db_name: str) -> DataFrame:
     """The rows of one database."""

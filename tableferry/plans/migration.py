@@ -14,7 +14,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Row
 
-from tableferry.catalog.describe import describe_database, in_one_task
+from tableferry.catalog.describe import describe_database
 from tableferry.catalog.model import Catalog
 from tableferry.catalog.script import migration_script
 from tableferry.catalog.view_translation import translate_views
@@ -73,10 +73,14 @@ class Migration:
         self, catalog: Catalog, db_name: str, source: Source, target: Workspace, options: MigrationOptions | None = None
     ) -> None:
         self.db_name, self.target, self.spark = db_name, target, target.spark
-        self.catalog = catalog.of_database(db_name)
-        self.source, self.options = source, options or MigrationOptions()
+        self._fleet, self.source, self.options = catalog, source, options or MigrationOptions()
         self._work_list = target.table("control", "work_list")
 
+    @cached_property
+    def catalog(self) -> Catalog:
+        """The settings and catalog rows of this database."""
+        return self._fleet.fetch_database(self.db_name)
+
     @cached_property
     def database(self) -> DatabaseSpec:
         """The selected tables, keys and views."""
@@ -104,7 +108,7 @@ class Migration:
         ledger = self.begin_run()
         if not ledger.is_done("report"):
             ledger.run_step("structure", None, self._build_structure)
-            self._move_tables(ledger, constrain=True)
+            run_together(self.spark, partial(self._move_tables, ledger, constrain=True), lambda: self._views)
             if not self.database.data_only:
                 ledger.run_step("foreign_keys", None, self._judge_foreign_keys)
                 ledger.run_step("views", None, self.store_views)
@@ -155,12 +159,15 @@ class Migration:
 
     def store_views(self, run: bool = False) -> None:
         """Store the views over the loaded tables anew, for ``open_target``; with ``run``, after trying them."""
-        configs, tables = map(in_one_task, (self.catalog.configs, self.catalog.tables))
-        translated = translate_views(configs, tables).collect() if self.database.views else []
-        store_views(self.database, sorted(translated, key=lambda view: view.view_name), self.target, run)
+        store_views(self.database, self._views, self.target, run)
+
+    @cached_property
+    def _views(self) -> list[Row]:
+        translated = translate_views(self.catalog.configs, self.catalog.tables).collect() if self.database.views else []
+        return sorted(translated, key=lambda view: view.view_name)
 
     def _build_structure(self) -> None:
-        database, catalog = self.database, Catalog(*map(in_one_task, self.catalog))
+        database, catalog = self.database, self.catalog
         self.require_distinct_names()
 
         def create(table: TableSpec) -> None:

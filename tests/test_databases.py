@@ -219,9 +219,10 @@ def test_the_row_hash_spreads_rows_and_is_never_null(spark):
 
 
 def test_a_zero_date_loses_the_fraction_that_the_server_gives_it(frame):
-    rows = frame("at string, note string", *((text, text) for text in ("0000-00-00 00:00:00.000000", "2020-01-01.000")))
+    zero, real = "0000-00-00 00:00:00.000000", "2020-01-01 00:00:00.000"
+    rows = frame("at string, note string", (zero, zero), (real, real))
     plain = mysql.with_plain_zero_dates(rows, TableSpec("t", (ColumnSpec("at", "datetime(6)"),)))
-    assert dict(plain.collect()) == {"0000-00-00 00:00:00": "0000-00-00 00:00:00.000000", "2020-01-01.000": "2020-01-01.000"}
+    assert dict(plain.collect()) == {"0000-00-00 00:00:00": zero, real: real}
 
 
 def test_preset_tables_with_foreign_keys_are_filled_parents_first_and_without_invalid_json(spark, output, tmp_path):

@@ -82,7 +82,8 @@ def test_split_set_values(run):
 
 def test_check_enum_values(run):
     values = each("status", ["it's", "o\0n", " ON", " ON", "", None])
-    found = run("check_enum_values", merchants=values, catalog_columns=declared("merchants", status="enum('on','it''s')"))
+    columns = declared("merchants", status="enum('on','it''s')")
+    found = run("check_enum_values", merchants=values, catalog_columns=columns)
     assert bag(found.drop("table_name", "column_name")) == bag([(" ON", 2, "on"), ("", 1, None)])
 
 
@@ -95,7 +96,8 @@ def test_primary_key_violations(run):
 
 def test_unique_key_violations(run):
     emails = each("email", ["😀" * 32 + "a", "😀" * 32 + "b", "x", "x\0", "X", None, None])
-    assert bag(run("unique_key_violations", merchants=emails)) == bag([("😀" * 32, 2, 2, 1, True), ("x", 2, 1, 3, False)])
+    found = run("unique_key_violations", merchants=emails)
+    assert bag(found) == bag([("😀" * 32, 2, 2, 1, True), ("x", 2, 1, 3, False)])
 
 
 def test_delete_restrict(run):
@@ -184,9 +186,9 @@ def test_ledger_state(run):
         step = {"db_name": "shop", "stage": "views", "status": status}
         return {"entry_id": entry_id, "run_id": run_id, **step, "logged_at": datetime(2025, 3, day)}
 
-    entries = [entry(3, 2, "started", 2), entry(2, 1, "done", 2), *[entry(9, 1, "failed", 1), entry(1, 1, "started", 1)] * 2]
+    entries = [entry(3, 2, "started", 2), entry(2, 1, "done", 2), entry(9, 1, "failed", 1), entry(1, 1, "started", 1)]
     expected = "shop", None, "views", "started", 2, datetime(2025, 3, 2), 2, 1
-    assert bag(run("ledger_state", run_ledger=entries)) == {expected: 1}
+    assert bag(run("ledger_state", run_ledger=entries * 2)) == {expected: 1}
 
 
 def test_identity_high_water(run):
@@ -218,13 +220,13 @@ def test_default_preflight(run):
     cases = {
         "not_a_number": [("int", "abc"), ("year", "abc")],
         "not_an_integer": [("int", "1.5"), ("bigint", "1e3")],
-        "out_of_range": [("tinyint", "99999"), ("decimal(4,2)", "12345"), ("decimal(4,2)", "-99.995"), ("float", "1e39")],
+        "out_of_range": [("tinyint", "99999"), ("decimal(4,2)", "12345"), ("decimal(2)", "-99.5"), ("float", "1e39")],
         "not_a_time": [("time", "abc"), ("time", "838:59:59")],
         "not_a_date": [("date", "2023-02-30")],
         "not_json": [("json", "{oops")],
         "not_a_member": [("enum('a')", "A")],
         "too_long": [("bit(2)", "b'1111'"), ("char(2)", "abc")],
-        "ok": [("tinyint unsigned", "99999"), ("decimal(4,2)", "099.994"), ("decimal", "1e9"), ("time", "CURRENT_TIME")],
+        "ok": [("tinyint unsigned", "99999"), ("decimal(4,2)", "099.994"), ("decimal", "1e9"), ("time", "UTC_TIME")],
     }
     expected = [(*case, verdict) for verdict, own in cases.items() for case in own]
     columns = [("shop", "t", 1, str(n), kind, "YES", default) for n, (kind, default, _) in enumerate(expected)]

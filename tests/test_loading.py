@@ -38,7 +38,8 @@ def test_rows_are_converted_or_quarantined_unchanged(source, output):
     assert bag(target.read()) == bag([(1, date(2024, 2, 29), "a", False), (2, None, None, True)])
     refused = (None, "2023-02-29", "b\0", ["fit:day", "not_null:the.id"]), (40000, None, "", ["fit:the.id"])
     assert bag(quarantine.read()) == bag(refused)
-    assert target.properties == {"source_rows": 4, "loaded_rows": 2, "rejected_rows": 2}
+    counts = {"source_rows": 4, "loaded_rows": 2, "rejected_rows": 2}
+    assert target.properties == counts | {"identity_column": "id", "identity_value": 2}
 
 
 def test_a_table_without_rules_loads_whole_whatever_its_columns_are_called(frame, output):
@@ -105,7 +106,7 @@ def test_comments_are_stored_with_the_conformed_table(spark, small_dir, output):
     table = output.table("tables", "merchant_deals")
     in_files = spark.read.parquet(*table.data_paths()).schema
     assert table.properties["comment"] == "Signed fee terms"
-    assert {column.name: column.metadata["comment"] for column in in_files if column.metadata} == {
+    assert {column.name: column.metadata["comment"] for column in in_files if "comment" in column.metadata} == {
         "deal_no": "counts from 1 within a merchant",
         "fee": "a month's fee",
     }

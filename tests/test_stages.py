@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tableferry.catalog.model import SCHEMAS
 from tableferry.errors import TargetError
 from tableferry.jobs import bulk_text, loading, paydesk, stages
 from tableferry.plans.parents_first import load_waves
@@ -15,7 +16,6 @@ from tableferry.sources.store import StoredTable
 from tableferry.specs import ForeignKey
 from tests.support import bag, records
 
-CATALOG = "job_configs", "catalog_tables", "catalog_columns", "catalog_indexes", "catalog_key_usage", "catalog_ref_rules"
 POINT = struct.pack("<BIdd", 1, 1, 2.5, -1)
 
 
@@ -37,7 +37,7 @@ def paydesk_with(tables, small_dir):
     """A folder with paydesk's catalog and made-up rows, broken ones among them."""
 
     def folder(settings=None, **rows):
-        catalog = {name: [row for row in records(small_dir, name) if row["db_name"] == "paydesk"] for name in CATALOG}
+        catalog = {name: [row for row in records(small_dir, name) if row["db_name"] == "paydesk"] for name in SCHEMAS}
         catalog["job_configs"][0].update(settings or {})
         return tables(**catalog | rows)
 

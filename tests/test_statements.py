@@ -84,7 +84,8 @@ def test_unblocked_statements_name_only_what_earlier_ones_created(spark, request
         if row.kind == "schema" or row.db_name not in created and row.kind == "identity_value":
             continue
         known = created[row.db_name]
-        paths = [re.findall(NAME, path) for path in re.findall(rf"'[^']*'|({NAME}(?:\.{NAME})*)", row.statement) if path]
+        written = re.findall(rf"'[^']*'|({NAME}(?:\.{NAME})*)", row.statement)
+        paths = [re.findall(NAME, path) for path in written if path]
         relations = [path[1] for path in paths if path[1:] and path[0] == paths[row.kind in ("unique", "index")][0]]
         columns = {path[0] for path in paths[1:] if len(path) == 1}
         if row.kind in ("table", "view"):
@@ -125,7 +126,8 @@ def test_indexes_are_worded_by_the_first_rule_that_fits(spark, shop_folder):
         ("scratch", "PRIMARY", 1, 1, "id", None, None, 0, "BTREE"),
     ]
     on = 'ON "sales"."clients" USING'
-    assert {row[1:3]: row[3] for row in fleet.index_statements(spark, shop_folder(catalog_indexes=indexes)).collect()} == {
+    worded = fleet.index_statements(spark, shop_folder(catalog_indexes=indexes))
+    assert {row[1:3]: row[3] for row in worded.collect()} == {
         ("buyers", "PRIMARY"): 'ALTER TABLE "sales"."clients" ADD PRIMARY KEY("tier");',
         ("buyers", "pair"): f'CREATE INDEX "sales_clients_tier1_idx" {on} BTREE (substr("tier",1,2),"client_id");',
         ("buyers", "formula"): (
@@ -139,9 +141,10 @@ def test_indexes_are_worded_by_the_first_rule_that_fits(spark, shop_folder):
 
 
 def test_constraints_are_worded_whether_or_not_they_would_hold(spark, shop_folder):
-    key = {"table_name": "clients", "column_name": "client_id", "referenced_column_name": "id", "delete_rule": "cascade"}
-    extra = [key | {"constraint_name": "own", "referenced_table_name": "sales"}, key | {"constraint_name": "blank"}]
-    found = {row[1:4]: row[4] for row in fleet.constraint_statements(spark, shop_folder({"extra_keys": extra})).collect()}
+    key = {"table_name": "clients", "column_name": "client_id", "referenced_column_name": "id"}
+    own = key | {"constraint_name": "own", "referenced_table_name": "sales", "delete_rule": "cascade"}
+    folder = shop_folder({"extra_keys": [own, key | {"constraint_name": "blank"}]})
+    found = {row[1:4]: row[4] for row in fleet.constraint_statements(spark, folder).collect()}
     kinds = {"enum": 1, "not_null": 2, "default": 5, "identity": 1, "catalog_key": 3, "extra_key": 2}
     assert bag(kind for _, kind, _ in found) == kinds
     assert found["sales", "default", "buyer"] == 'ALTER TABLE "sales"."sales" ALTER COLUMN "buyer" SET DEFAULT NULL;'
