@@ -67,18 +67,22 @@ def keep_languages(
     wanted: Collection[str] | None = None,
     *,
     min_score: float = 0.65,
+    max_bits_per_byte: float = 16,
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a ``wanted`` language (by default any learned one) with ``min_score``.
 
+    A text that takes more than ``max_bits_per_byte`` even so is in none of them, as one in an unknown script is.
     An empty model has no ground to reject a language, so it removes only the texts without a letter.
+    Each row is judged alone, repeated or not, and an empty table stays empty.
     """
     text = column(text_column)
     if not model:
         return docs.where(text.rlike(r"\p{L}"))
-    judged = docs.select(F.struct("*").alias("row"), language_of(text, model).alias("found"))
+    judged = docs.select(F.struct("*").alias("row"), language_of(text, model).alias("found"), text.alias("text"))
     is_wanted = F.col("found.lang_pred").isin(list(model if wanted is None else wanted))
-    return judged.where(is_wanted & (F.col("found.score") >= min_score)).select("row.*")
+    is_known = F.col("found.bits") <= float(max_bits_per_byte) * F.octet_length("text")
+    return judged.where(is_wanted & is_known & (F.col("found.score") >= min_score)).select("row.*")
 
 
 def _least_counts(counts: DataFrame, max_grams: int) -> dict[str, int]:

@@ -57,8 +57,8 @@ def model(spark):
 @pytest.mark.parametrize("stretch", [5, 1000])
 def test_code_lengths_are_exact_however_the_bytes_are_cut(model, monkeypatch, stretch):
     monkeypatch.setattr(ppm, "SLICE_BYTES", stretch)
-    draw = random.Random(1)
-    texts = ["".join(draw.choices(["the ", "at", "und", "ä", "d", "\0", "z"], k=size % 9)).encode() for size in range(60)]
+    draw, parts = random.Random(1), ["the ", "at", "und", "ä", "d", "\0", "z"]
+    texts = ["".join(draw.choices(parts, k=size % 9)).encode() for size in range(60)]
     assert model.keys() == {"de", "en"}
     for language, tree in model.items():
         lessons = [text.encode() for label, text in LESSONS if label == language]
@@ -101,6 +101,12 @@ def test_the_model_keeps_its_bound(spark, small_dir):
     assert len(trees) == 4 and 500 < sum(map(len, trees.values())) <= 2000
 
 
+def test_an_unknown_script_is_rejected_but_unfamiliar_words_are_not(spark, frame, medium_dir):
+    trees = learn_languages(spark.read.parquet(f"{medium_dir}/documents.parquet"))
+    texts = "The quick brown fox jumps over the lazy dog.", "Съешь же ещё этих мягких булок.", "敏捷的棕色狐狸跳过了懒狗"
+    assert bag(keep_languages(frame("text string", *zip(texts)), trees)) == {texts[:1]: 1}
+
+
 def test_held_out_documents_teach_nothing(frame):
     held_out = next(number for number in range(99) if zlib.crc32(str(number).encode()) % 4 == 2)
     docs = frame("doc_id long, text string, lang string", (held_out, "secret", "xx"), (None, "plain", "en"))
