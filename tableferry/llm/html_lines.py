@@ -31,6 +31,8 @@ _TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as has-sidebar or tag-cookies describe an element without saying what it is.
+_DESCRIBING_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits. Eight digits are already beyond Unicode.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -134,16 +136,16 @@ class _LineReader(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        page_header = (tag == "header" or "header" in words) and not (self._depths["article"] or self._depths["main"])
+        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))}
+        on_page = not (self._depths["article"] or self._depths["main"])
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_part = tag not in ("html", "body", "main")
         return Element(
             tag,
             len(self.lines),
             unread=tag in UNREAD or hidden and is_part,
-            furniture=tag in FURNITURE or attributes.get("role") in FURNITURE_ROLES,
-            suspect=is_part and (page_header or tag == "form" or not FURNITURE_WORDS.isdisjoint(words)),
+            furniture=tag in FURNITURE or on_page and tag == "header" or attributes.get("role") in FURNITURE_ROLES,
+            suspect=is_part and (on_page and "header" in words or tag == "form" or bool(words & FURNITURE_WORDS)),
         )
 
     def _close(self, tag: str) -> None:

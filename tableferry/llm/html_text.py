@@ -31,8 +31,8 @@ def main_text(html: Column, smoothing: float = SMOOTHING_LINES) -> Column:
     """The article of each whole page: its blocks in page order, each on one line, with a blank line between them.
 
     Character references are decoded, and white space within a block becomes one space. A page that is null, or has
-    nothing but furniture, gives empty text. Broken markup is read as far as it goes. ``smoothing`` is the standard
-    deviation of the Gaussian, in lines.
+    nothing but furniture, gives empty text. Broken markup is read as far as it goes. Each row is read alone, repeated
+    or not, and lines that tie at the threshold are content. ``smoothing`` is the Gaussian's deviation, in lines.
     """
     return map_texts(partial(_extract_all, smoothing), html, "string")
 
@@ -74,12 +74,13 @@ def _extract_all(smoothing: float, pages: pa.Array) -> pa.Array:
 
 
 def _furniture(lines: list[Line], elements: list[Element], sizes: np.ndarray) -> Iterable[Element]:
-    """Names and forms aren't held against a wrapper: an element with most of the text, and a headline or ``main``."""
+    """Names and forms aren't held against an article or most of the text, if it has a headline or ``main``."""
     landmarks = np.array([line.block == "h1" for line in lines], bool)
     landmarks[[element.first for element in elements if element.tag == "main"]] = True
     text, marks = offsets_of(sizes), offsets_of(landmarks)
     for element in elements:
-        is_wrapper = 2 * _held(text, element) > text[-1] and _held(marks, element) and element.end - element.first > 1
+        is_large = element.tag == "article" or 2 * _held(text, element) > text[-1]
+        is_wrapper = is_large and _held(marks, element) and element.end - element.first > 1
         if element.furniture or element.suspect and not is_wrapper:
             yield element
 

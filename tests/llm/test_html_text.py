@@ -18,6 +18,7 @@ FIRST, SECOND, REMARK = prose(70, "first"), prose(50, "second"), prose(200, "rem
 BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Next</h2><p>Yes.</p><ul><li>One<li>Two</ul><p>{SECOND}</p><p>End.</p>"
 ARTICLE = "\n\n".join(["Title", FIRST, "Next", "Yes.", "One", "Two", SECOND, "End."])
 MENU = "<ul>" + '<li><a href="/x">Some section</a></li>' * 6 + "</ul>"
+SCRAPS = "<p> </p> <div> </div> <li> <svg> </svg> <main> <nav> <b> </b> <br/> <![ <!-- & x".split()
 
 LAYOUTS = {
     "semantic": f"""<head><title>Tab</title><style>p {{}}</style><script>x = "</p>"</script></head>
@@ -31,6 +32,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}<tr><td>Made by hand</table>",
     "flat": f"<body>{MENU}{BODY}{MENU}<div>Imprint</div></body>",
     "wrapped": f'<form><div class="layout-with-sidebar"><div>{BODY}</div><div class="sidebar">More</div></div></form>',
+    "misnamed": f'<div class="no-ads"><article class="share">{BODY}</article><div id="replies">{REMARK}</div></div>',
     "headline outside": f"<div>{MENU}</div>" + BODY.replace("</h1>", "</h1><div>") + "</div><div>Imprint</div>",
     "links inside": f"<article>{BODY}{MENU}<div hidden>Unseen</div><p style='display: none'>Unseen</p></article>",
 }
@@ -60,7 +62,7 @@ def test_blocks_are_decoded_and_trimmed(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <svg> </svg> <main> <nav> <b> </b> <br/> <![ <!-- & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_of_tags_is_read(pieces):
     text = extract("".join(pieces))
     assert text == text.strip()
