@@ -55,7 +55,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and all beyond ASCII, with A-Z
     lower-cased. An item with fewer words than a window is sought whole; one without words is not sought. ``spans`` are
     the hit words as sorted ``start, end`` positions, and ``items`` the ids found, sorted as strings. An item without an
-    id hits but isn't listed. A null text has no words, and repeated rows each get their answer.
+    id hits but isn't listed. A null text has no words, and repeated rows each get their answer. Texts of any length
+    are read whole, and other columns are ignored. No documents give no rows, and an empty benchmark no hits.
     """
     judged = _judged(keyed(docs, id_column, text_column), benchmark, rule)
     return judged.selectExpr("key.id AS doc_id", "n_words", "n_hit", "spans", "items", "contaminated")

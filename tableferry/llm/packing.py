@@ -57,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), *, group_pie
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``, replacing columns of those names.
 
     Every row is placed once, repeated or not, and a null length takes no tokens. A piece that no sequence could hold
-    is an error. A task holds about ``group_pieces`` whole rows.
+    is an error. Of equally long pieces the one read first is placed first, and of equally good sequences the earlier
+    takes it. No pieces need no sequence. A task holds about ``group_pieces`` whole rows.
     """
     rows = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"),

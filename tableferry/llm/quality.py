@@ -98,7 +98,7 @@ def score_quality(
 ) -> DataFrame:
     """The rows with the score of their whole text, from 0 to 1, which replaces any column of its name.
 
-    A null text scores like an empty one.
+    A null text scores like an empty one, and equal texts alike. An empty table stays empty.
     """
     measured = docs.withColumn(score_column, text_statistics(column(text_column)))
     return measured.withColumn(score_column, model.score(score_column))

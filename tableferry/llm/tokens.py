@@ -42,7 +42,8 @@ def tokenize_into_pieces(
     """One row per piece: ``doc_id, piece, start, length``, and its ``ids`` as little-endian unsigned 32-bit integers.
 
     A document is the ids of its whole text followed by ``end_id``, so a null or empty text is that one id. Only a
-    document of more than ``max_tokens`` is cut. Each input row is a document, whatever its id.
+    document of more than ``max_tokens`` is cut. Each input row is a document, whatever its id, and no rows give no
+    pieces. Other columns are ignored.
 
     ``tokenizer_path`` is a ``tokenizers`` JSON file on the submitting machine. Set ``word_by_word`` if that tokenizer
     drops white space and never looks across it: each distinct word is then encoded once, which is several times faster.

@@ -62,7 +62,8 @@ def judge_urls(
 
     The longest fitting rule decides; of equally long ones, a blocking one. Without a rule, a page is blocked if the
     distrust that reaches its host from ``seeds`` is at least ``min_distrust`` and more than the trust. An address that
-    is null or has no ``://`` has an empty host and path, and nothing against it. Null HTML has no links.
+    is null or has no ``://`` has an empty host and path, and nothing against it. Null HTML has no links; long HTML is
+    read whole. Repeated rows each get their answer, other columns are ignored, and no pages give no rows.
     """
     links = host_links(pages, url_column=url_column, html_column=html_column)
     scores = propagate(links, seeds, damping=damping, tolerance=tolerance)

@@ -59,7 +59,8 @@ def test_every_latin_letter_and_mark_is_encoded_as_in_a_whole_text():
 
 def test_sequences_give_back_every_piece(frame):
     docs = [(1, "Two  spaces,\na break and 😀. " * 9), (2, None), (3, "short"), (3, "short"), (None, "")]
-    pieces = tokenize_into_pieces(frame("doc_id long, text string", *docs), str(BYTE_TOKENIZER), end_id=1, max_tokens=16)
+    rows = frame("doc_id long, text string", *docs)
+    pieces = tokenize_into_pieces(rows, str(BYTE_TOKENIZER), end_id=1, max_tokens=16)
     unpacked = [
         (doc_id, ids.tobytes())
         for row in assemble_sequences(pack_pieces(pieces, Capacity(16))).collect()

@@ -47,7 +47,8 @@ def test_compiled_rules_score_awkward_rows_as_python_does(frame):
     assert len(rows) == len(AWKWARD) and physical_plan(scored).count("ArrowEvalPython") == 1
     for row in rows:
         text = row.text or ""
-        assert row.score == pytest.approx(1 / (1 + math.exp(2 * (not text) - 1.5 * (3 < len(text.split()) <= 1e5) - 0.25)))
+        log_odds = 0.25 - 2 * (not text) + 1.5 * (3 < len(text.split()) <= 1e5)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
 def test_a_few_rules_are_learnt_from_a_bounded_sample(frame):
