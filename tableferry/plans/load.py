@@ -46,13 +46,10 @@ def load_table(
     converted = Conversion(counted, table, preset).accepted()
     id_column = identity_column(table, source.columns, converted.columns)
     converted, ids = observed(converted, largest=f"max(try_cast({quoted(id_column) if id_column else 'NULL'} AS long))")
-    write = write_verified if verify_content else write_counted
-    (accepted, loaded_rows), (rejected, rejected_rows) = run_together(
-        target.spark,
-        lambda: write(converted, target),
-        lambda: write_counted(Conversion(source, table, preset).rejected(), quarantine),
-    )
-    source_rows = read.get["rows"]
+    accepted, loaded_rows = (write_verified if verify_content else write_counted)(converted, target)
+    source_rows, refused = read.get["rows"], Conversion(source, table, preset).rejected()
+    # A source of which no row was refused isn't scanned again.
+    rejected, rejected_rows = write_counted(refused if loaded_rows < source_rows else refused.limit(0), quarantine)
     if loaded_rows + rejected_rows != source_rows:
         raise ReconciliationError(
             f"{table.name} has {source_rows} rows, but {loaded_rows} were loaded and {rejected_rows} rejected"

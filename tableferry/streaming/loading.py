@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.concurrency import run_together
-from tableferry.frames import lookup, materialise
+from tableferry.frames import lookup, materialise, materialise_measuring
+from tableferry.functions.sql import quoted
 from tableferry.operators.conform import Conversion
 from tableferry.operators.references import key_values, split_orphans
 from tableferry.plans.load import load_table
@@ -67,17 +70,16 @@ def load_batch_holding_orphans(
     """One batch of :func:`load_holding_orphans`.
 
     Loaded parents meet only the keys of the new children, and held rows only those of the new parents. Both sets of
-    keys are stored first, so Spark sees when they are small and scans the tables' key columns without a shuffle.
-    Only the folders of held rows that lose a row are written anew.
+    keys are stored first, so Spark sees when they are small and scans the tables' key columns without a shuffle,
+    passing over files outside their range. Only the folders of held rows that lose a row are written anew.
     """
     spark, columns = parents.sparkSession, key.child_columns
-    arrived, asked = run_together(
-        spark,
-        lambda: materialise(key_values(parents, key.parent_columns).distinct(), "arrived-keys"),
-        lambda: materialise(key_values(children, columns).distinct(), "asked-keys"),
+    (arrived, arrived_range), (asked, asked_range) = run_together(
+        spark, lambda: _stored_keys(parents, key.parent_columns), lambda: _stored_keys(children, columns)
     )
-    answered = lookup(key_values(tables.parents.read(), key.parent_columns), asked, asked.columns, "semi")
-    freed = lookup(tables.held.read_with_folder(*columns), arrived, columns, "semi")
+    loaded = key_values(tables.parents.read(), key.parent_columns).where(F.col("key_1").between(*asked_range))
+    held = tables.held.read_with_folder(*columns).where(F.expr(quoted(columns[0])).between(*arrived_range))
+    answered, freed = lookup(loaded, asked, asked.columns, "semi"), lookup(held, arrived, columns, "semi")
     awaited, folders = run_together(
         spark,
         lambda: materialise(lookup(asked, answered.union(arrived).distinct(), asked.columns, "anti"), "awaited-keys"),
@@ -89,3 +91,10 @@ def load_batch_holding_orphans(
     apply_changes(delivery, *changes, Change(tables.held, waiting))
     if folders:
         tables.held.publish(tables.held.draft(still_held), replace=folders)
+
+
+def _stored_keys(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The distinct keys of a batch, with the least and the greatest value of their first column."""
+    keys = key_values(rows, columns).distinct()
+    stored, ends = materialise_measuring(keys, "batch-keys", low="min(key_1)", high="max(key_1)")
+    return stored, [F.lit(ends[end]).cast(keys.schema["key_1"].dataType) for end in ("low", "high")]
