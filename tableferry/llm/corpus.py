@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,6 @@ from tableferry.frames import materialise, observed
 from tableferry.functions.sql import quoted
 from tableferry.session import setting
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, dots included."""
@@ -34,12 +33,19 @@ def keyed(docs: DataFrame, id_column: str, text_column: str, rank_by: Sequence[s
         identity.alias("id"),
         F.xxhash64(text).alias("text_hash"),
     )
-    return docs.select(key.alias("key"), F.make_valid_utf8(text).alias("text"), F.struct("*").alias("row"))
+    rows = docs.select(key.alias("key"), F.make_valid_utf8(text).alias("text"), F.struct("*").alias("row"))
+    # A stored key's fields are all nullable. Unless these are too, a join casts them and forgets how rows are dealt.
+    return rows.withColumn("key", F.col("key").cast(rows.schema["key"].dataType.simpleString()))
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each action removes its shuffle files as it ends, so that those of many steps don't add up."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared folder, where it outlives any executor, and free the shuffle files behind it."""
-    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+    with freeing_shuffles(rows.sparkSession):
         return materialise(rows, label)
 
 

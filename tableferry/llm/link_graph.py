@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate, lookup, union_all
+from tableferry.frames import aggregate, keeping_only_its_result, lookup, union_all
 from tableferry.llm.corpus import column, store, store_measuring
 
 # The host of an anchor's absolute or protocol-relative link. Comments and scripts match too, with no host.
@@ -38,6 +38,7 @@ def host_links(pages: DataFrame, *, url_column: str = "url", html_column: str =
     return links.where("source <> '' AND target <> '' AND source <> target").distinct()
 
 
+@keeping_only_its_result
 def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``host, trust, distrust`` for the seeds and the hosts that they reach.
 
@@ -63,7 +64,7 @@ def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tole
         received = aggregate(sent, ["receiver", "trusted"], mass="sum(mass * share)").toDF(*start.columns)
         arrived, moving = store_measuring(received, "mass", **totals)
         steps.append(arrived)
-    return store(aggregate(union_all(steps), ["host"], **totals), "host-scores")
+    return aggregate(union_all(steps), ["host"], **totals)
 
 
 def _lower(text: Column) -> Column:

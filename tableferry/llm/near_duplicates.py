@@ -20,10 +20,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate, derive, lookup
+from tableferry.frames import aggregate, derive, keeping_only_its_result, lookup
 from tableferry.graphs.components import connected_components
 from tableferry.llm.batches import map_texts
-from tableferry.llm.corpus import keyed, store
+from tableferry.llm.corpus import freeing_shuffles, keyed, store
 from tableferry.llm.minhash import TILE, MinHash, confirm_pairs, count_collisions, list_shingles, sign
 
 # The shingles in a block; a tile of two blocks takes about 100 MB while it is confirmed.
@@ -48,6 +48,7 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. Words are runs without
     ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one shingle, and one that is null
     or has no words is linked with nothing. Rows equal in id and text get the same answer; a null id comes last.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     groups = _keepers(keyed(docs, id_column, text_column), settings, block_weight)
     return groups.selectExpr("key.id AS doc_id", "n_shingles", "keeper.id AS component_id", "key = keeper AS kept")
@@ -63,10 +64,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row that each group of :func:`near_duplicate_groups` keeps, unchanged, and once even if it is repeated."""
     rows = keyed(docs, id_column, text_column)
-    kept = store(_keepers(rows, settings, block_weight).where("key = keeper").select("key").distinct(), "kept")
+    kept = _keepers(rows, settings, block_weight).where("key = keeper").select("key").distinct()
     return rows.select("key", "row").dropDuplicates(["key"]).join(kept, "key", "semi").select("row.*")
 
 
+@keeping_only_its_result
 def _keepers(rows: DataFrame, settings: MinHash, block_weight: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, with the first key of its group as ``keeper``."""
     signing = map_texts(partial(sign, settings), F.col("text"), "n_shingles long, digest binary, signature array<long>")
@@ -76,7 +78,8 @@ def _keepers(rows: DataFrame, settings: MinHash, block_weight: int) -> DataFrame
     )
     sets = store(derive(sets, node="monotonically_increasing_id()"), "sets")
 
-    components = _components(_candidates(sets, rows, settings), settings, block_weight)
+    with freeing_shuffles(rows.sparkSession):
+        components = _components(_candidates(sets, rows, settings), settings, block_weight)
     members = _with_component(sets.select("node", "digest", "key"), components)
     keepers = lookup(members, aggregate(members, ["component"], keeper="min(key)"), ["component"])
     found = lookup(signed, keepers.select("digest", "keeper"), ["digest"])
@@ -100,10 +103,10 @@ def _components(candidates: DataFrame, settings: MinHash, block_weight: int) ->
     prefix = f"explode(slice(tokens, 1, size(tokens) - {settings.min_matches - 1})) AS list"
     prefixes = candidates.selectExpr("node", "n_shingles", prefix)
     first_tiles = _tiles(_around_heads(prefixes), settings, block_weight)
-    known = store(connected_components(_edges(first_tiles, candidates, settings, first_list_only=False)), "components")
+    known = connected_components(_edges(first_tiles, candidates, settings, first_list_only=False))
     further_tiles = _tiles(_still_open(_with_component(prefixes, known), candidates, settings), settings, block_weight)
     further_edges = _edges(further_tiles, candidates, settings, first_list_only=True)
-    return store(connected_components(further_edges.union(known)), "components")
+    return connected_components(further_edges.union(known))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, derive, lookup
+from tableferry.frames import aggregate, derive, keeping_only_its_result, lookup
 from tableferry.llm.corpus import column, store, store_measuring
 from tableferry.llm.graph_search import improve_links, search_shard
 
@@ -50,13 +50,19 @@ def build_index(
     """Index every row that has an id and a usable vector: not null, not zero, and finite in every component.
 
     Copies of a vector are one node, so they can't crowd out the links that lead elsewhere. As ties go to smaller ids,
-    a node's first ``max_k + 1`` ids answer for all its copies. Repeated rows count once.
+    a node's first ``max_k + 1`` ids answer for all its copies. Repeated rows count once, other columns are ignored,
+    and an empty table gives an index in which nothing is found.
     """
     rows = _usable(vectors, id_column, vector_column)
     first = derive(rows, copy="row_number() OVER (PARTITION BY vector ORDER BY id)").where(f"copy <= {max_k + 1}")
     distinct = aggregate(first, ["vector"], ids="sort_array(collect_list(id))")
     distinct, seen = store_measuring(distinct, "vectors", count="count(*)")
     shards = seen["count"] // descent.shard_nodes + 1
+    return GraphIndex(_linked_nodes(distinct, shards, descent), shards, max_k)
+
+
+@keeping_only_its_result
+def _linked_nodes(distinct: DataFrame, shards: int, descent: Descent) -> DataFrame:
     numbered = derive(
         derive(distinct, shard=_shard(f"pmod(xxhash64(vector), {shards})", shards)),
         node="row_number() OVER (PARTITION BY shard ORDER BY ids, vector) - 1",
@@ -74,11 +80,10 @@ def build_index(
         offers = lookup(steps, graph.selectExpr("shard", "node", "links AS further"), ["shard", "via"], "inner")
         paired = nodes.select("shard", "node", "vector").groupBy("shard").cogroup(offers.groupBy("shard"))
         improved = paired.applyInArrow(improve, "shard long, node int, links array<int>, gained int")
-        graph, progress = store_measuring(improved, "graph", gained="coalesce(sum(gained), 0)")
-        if progress["gained"] <= descent.settled * descent.degree * seen["count"]:
+        graph, progress = store_measuring(improved, "graph", gained="coalesce(avg(gained), 0)")
+        if progress["gained"] <= descent.settled * descent.degree:
             break
-    linked = nodes.join(graph, ["shard", "node"]).select("shard", "node", "ids", "vector", "links")
-    return GraphIndex(store(linked, "index"), shards, max_k)
+    return nodes.join(graph, ["shard", "node"]).select("shard", "node", "ids", "vector", "links")
 
 
 def nearest_neighbours(

@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate, lookup
-from tableferry.llm.corpus import keyed, store
+from tableferry.frames import aggregate, keeping_only_its_result, lookup
+from tableferry.llm.corpus import freeing_shuffles, keyed, store
 from tableferry.llm.units import Units, cut_units, hash_units
 
 
@@ -30,6 +30,7 @@ def cut_repeats(
     Spans are ``start, end`` in code points from 0, the end excluded; the text is exactly the original without them.
     Occurrences rank by the ``rank_by`` columns, then by id (nulls last), then by place, so a text can also lose repeats
     of its own earlier part. A null or empty text stays as it is. Rows equal in id and text are one document.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _cut(docs, units, rank_by, id_column, text_column).selectExpr("key.id AS doc_id", "text", "removed")
 
@@ -50,14 +51,17 @@ def without_repeats(
 
 def _cut(docs: DataFrame, units: Units, rank_by: Sequence[str], id_column: str, text_column: str) -> DataFrame:
     rows = keyed(docs, id_column, text_column, rank_by)
+    with freeing_shuffles(docs.sparkSession):
+        later = _later_occurrences(rows, units)
     # The text goes through the join once, inside its row.
-    marked = lookup(rows.drop("text"), _later_occurrences(rows, units), ["key"])
+    marked = lookup(rows.drop("text"), later, ["key"])
     marked = marked.withColumn("text", F.make_valid_utf8(F.col("row")[text_column].cast("string")))
     cut = F.arrow_udf(cut_units, "text string, spans array<struct<start: long, end: long>>").asNondeterministic()
     done = marked.withColumn("cut", cut(F.expr("if(ranges IS NULL, NULL, text)"), "ranges"))
     return done.selectExpr("key", "row", "coalesce(cut.text, text) AS text", "coalesce(cut.spans, array()) AS removed")
 
 
+@keeping_only_its_result
 def _later_occurrences(rows: DataFrame, units: Units) -> DataFrame:
     """``key, ranges`` for each document that repeats something."""
     schema = f"digest long, check int, key {rows.schema['key'].dataType.simpleString()}, first int, end int"
@@ -67,4 +71,4 @@ def _later_occurrences(rows: DataFrame, units: Units) -> DataFrame:
     repeated = store(lookup(hashed, store(twice, "repeated-digests"), ["digest"], "semi"), "repeated-units")
     earliest = aggregate(repeated, ["digest", "check"], earliest="min(struct(key, first))")
     later = lookup(repeated, earliest, ["digest", "check"]).where("struct(key, first) <> earliest")
-    return store(aggregate(later, ["key"], ranges="sort_array(collect_set(struct(first, end)))"), "cuts")
+    return aggregate(later, ["key"], ranges="sort_array(collect_set(struct(first, end)))")
