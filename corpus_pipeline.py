@@ -7,16 +7,20 @@ is given one passes it on. Repeated rows end at the second. No documents give no
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.frames import derive
 from tableferry.jobs.inputs import read_table
 from tableferry.llm.contamination import decontaminate
-from tableferry.llm.corpus import store
+from tableferry.llm.corpus import freeing_shuffles
 from tableferry.llm.jobs import language_model, packing_plan
 from tableferry.llm.language import keep_languages
 from tableferry.llm.near_duplicates import drop_near_duplicates
 from tableferry.llm.repeats import without_repeats
+from tableferry.session import build_session
+from tableferry.sources.store import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +58,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, and return the last one's result.
+
+    Each result is stored as Parquet under its stage's name, by default in the shared folder, and read from there.
+    Run again with the same ``output_dir``, the pipeline goes on after the last stage that it finished.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), Workspace(spark, output_dir)
+    with freeing_shuffles(spark):
+        for name, stage in STAGES:
+            stored = output.table(name)
+            docs = stored.read() if stored.exists() else stored.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents and benchmark")
+    parser.add_argument("output_dir", help="the folder for the result of each stage")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir, given.output_dir)
