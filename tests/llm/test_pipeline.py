@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tableferry.llm.corpus import store
+from tableferry.llm.__main__ import main
 from tests.llm.texts import AWKWARD, DOCUMENTS, documents, prose
 from tests.support import bag
 
@@ -29,11 +29,10 @@ def corpus(frame, tmp_path):
     return folder_of
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, monkeypatch):
-    stored = {}
-    monkeypatch.setattr(corpus_pipeline, "store", lambda rows, name: stored.setdefault(name, store(rows, name)))
+def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, output):
     folder = corpus(PLANTED + AWKWARD)
-    plan = corpus_pipeline.run(spark, folder).collect()
+    plan = corpus_pipeline.run(spark, folder, output.path).collect()
+    stored = {name: output.table(name).read() for name, _ in corpus_pipeline.STAGES}
 
     staying = [1, 4, 5, 904, 905, 906, 907, 908, 908, None]
     going = {"language_id": [3, 907, 6], "near_dedup": [6], "substring_dedup": [6], "decontamination": []}
@@ -44,7 +43,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, monkeypatch):
     left = stored["decontamination"].where("doc_id IN (4, 5)").select("doc_id", "text", "n_chars")
     assert bag(left) == bag((doc_id, text, len(text)) for doc_id, text in texts.items())
     assert bag((row.doc_id,) for row in plan if row.piece == 0) == bag(zip(staying))
+    assert bag(corpus_pipeline.run(spark, folder, output.path)) == bag(plan)
+    assert {output.table(name).version for name in stored} == {1}
+
+
+@pytest.mark.parametrize("stage, rows", [("near_dedup", 11), ("substring_dedup", 12), ("decontamination", 12)])
+def test_a_later_stage_passes_on_null_and_empty_texts(spark, corpus, stage, rows):
+    folder = corpus(AWKWARD)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    left = bag(dict(corpus_pipeline.STAGES)[stage](spark, docs, folder))
+    assert left.keys() == bag(docs).keys() and left.total() == rows
 
 
 def test_an_empty_corpus_gives_an_empty_plan(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).collect() == []
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, corpus, tmp_path):
+    main(["report_contamination", corpus(PLANTED), str(tmp_path / "report")])
+    assert bag(spark.read.parquet(str(tmp_path / "report")).where("contaminated").select("doc_id")) == {(6,): 1}
