@@ -19,6 +19,7 @@ def test_job_returns_what_its_sql_states(spark, awkward_dir, name):
     [
         ("apply_table_constraints", 18),
         ("apply_foreign_keys", 5),
+        ("apply_indexes", 11),
         ("approx_distinct_profile", 44),
         ("approx_hot_keys", 0),
         ("approx_value_sizes", 22),
@@ -26,12 +27,16 @@ def test_job_returns_what_its_sql_states(spark, awkward_dir, name):
         ("column_profile", 33),
         ("conformance_report", 11),
         ("delete_cascade", 0),
+        ("deliver_copy_files", 0),
         ("fit_violations", 33),
         ("forecast_load_time", 3),
         ("load_batches_atomically", 0),
+        ("load_copy_text", 0),
+        ("load_parents_first", 0),
         ("migrate_table_folder", 9),
         ("plan_read_ranges", 0),
         ("repair_target", 0),
+        ("replay_quarantine", 0),
         ("row_insert_order", 0),
         ("text_hazard_audit", 19),
         ("update_cascade", 0),

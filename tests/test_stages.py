@@ -136,6 +136,20 @@ def test_children_of_parents_that_never_get_in_are_held_back(spark, paydesk_with
     assert output.table("tables", "public", "merchants").properties["identity_value"] == 4
 
 
+def test_the_loaded_rows_are_the_largest_set_in_which_all_keys_hold(spark, awkward_dir, output):
+    loading.quarantine_rows(spark, awkward_dir, output.location("split"))
+    staying = {name: output.table("split", "tables", name).read().collect() for name in paydesk.TABLE_NAMES}
+    sizes = None
+    while sizes != (sizes := list(map(len, staying.values()))):
+        for key in paydesk.FOREIGN_KEYS:
+            parents = {tuple(row[name] for name in key.parent_columns) for row in staying[key.parent]}
+            named = ((row, tuple(row[name] for name in key.child_columns)) for row in staying[key.child])
+            staying[key.child] = [row for row, parent in named if None in parent or parent in parents]
+    loaded = stages.load_parents_first(spark, awkward_dir).where("outcome = 'loaded'")
+    expected = ((name, row.merchant_id) for name, rows in staying.items() for row in rows)
+    assert bag(loaded.select("table_name", "merchant_id")) == bag(expected)
+
+
 def test_a_preset_table_of_another_width_is_refused_before_any_row_is_written(spark, paydesk_with, output):
     output.table("tables", "public", "payments").create(spark.range(0).schema)
     with pytest.raises(TargetError, match="preset target has 1"):
