@@ -10,6 +10,7 @@ from tableferry.llm.batches import offsets_of
 # How many vector components are gathered at once.
 _GATHERED = 1 << 17
 _QUERIES_PER_STEP = 256
+_FOLLOWED_PER_STEP = 8
 _FAR_LINKS = 4
 
 
@@ -60,21 +61,22 @@ def search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> p
 def greedy_search(vectors: np.ndarray, links: np.ndarray, points: np.ndarray, beam: int) -> np.ndarray:
     """Walk the graph for all points in step, and return each one's beam, nearest first and ties by number.
 
-    A walk keeps the ``beam`` nearest nodes that it has met, and follows the links of the nearest one that it hasn't
-    followed yet, until there is none.
+    A walk keeps the ``beam`` nearest nodes that it has met, and follows the links of the nearest few that it hasn't
+    followed yet, until there are none.
     """
     beam, walks = min(beam, len(vectors)), np.arange(len(points))
     entries = np.arange(beam) * len(vectors) // beam
-    held, nearness = np.tile(entries, (len(points), 1)), points @ vectors[entries].T
+    held, nearness = np.tile(entries, (len(points), 1)), np.nan_to_num(points @ vectors[entries].T)
     waiting, met = np.ones(held.shape, bool), np.zeros((len(points), len(vectors)), bool)
     met[:, entries] = True
     while len(walks):
-        best = np.where(waiting[walks], np.nan_to_num(nearness[walks]), -np.inf).argmax(axis=1)
-        waiting[walks, best] = False
-        reached = links[held[walks, best]]
-        fresh = ~met[walks[:, None], reached]
+        open_nearness = np.where(waiting[walks], nearness[walks], -np.inf)
+        best = np.argsort(-open_nearness)[:, :_FOLLOWED_PER_STEP]
+        waiting[walks[:, None], best] = False
+        reached = np.sort(links[held[walks[:, None], best]].reshape(len(walks), -1))
+        fresh = ~met[walks[:, None], reached] & (np.diff(reached, prepend=-1) > 0)
         met[walks[:, None], reached] = True
-        scores = np.full(reached.shape, np.nan)
+        scores = np.full(reached.shape, -np.inf)
         scores[fresh] = _products(points, walks[fresh.nonzero()[0]], vectors, reached[fresh])
 
         kept = np.argpartition(-np.hstack([nearness[walks], scores]), beam - 1)[:, :beam]
@@ -89,7 +91,8 @@ def _products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_
     for start in range(0, len(products), size):
         step = slice(start, start + size)
         products[step] = np.einsum("ij,ij->i", left[left_rows[step]], right[right_rows[step]])
-    return products
+    # Finite, so that even a product that overflowed ranks above no product at all.
+    return np.nan_to_num(products)
 
 
 def _both_ways(nearest: list[np.ndarray], scores: np.ndarray, degree: int) -> pa.ListArray:
