@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
@@ -39,7 +40,11 @@ class Units:
 
 
 def hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``key, text`` into one row per unit: a 96-bit ``digest, check`` and its words ``first, end``."""
+    """Turn rows of ``key, text`` into one row per unit: a 96-bit ``digest, check`` and its words ``first, end``.
+
+    Overlapping units that all came earlier in their own text are cut in any case. They become one row, under the
+    digest of the first, so a text that repeats itself without end adds next to nothing to the shuffle.
+    """
     for batch in text_slices(batches):
         words = Words(as_bytes(batch["text"]))
         if not len(words):
@@ -52,14 +57,17 @@ def hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.R
         _, offsets, data = lowered.buffers()
         offsets, data = np.frombuffer(offsets, np.int64), data.to_pybytes()
         digests = b"".join([xxh3_128_digest(data[a:b]) for a, b in zip(offsets[first].tolist(), offsets[end].tolist())])
+        digest, check = np.frombuffer(digests, np.int64)[::2], np.frombuffer(digests, np.int32)[2::4]
         owners = words.text_of(first)
+        kept, end = _merge_own_repeats(pd.DataFrame({"owner": owners, "digest": digest, "check": check}), first, end)
+        origins = words.first[owners[kept]]
         yield pa.record_batch(
             {
-                "digest": np.frombuffer(digests, np.int64)[::2],
-                "check": np.frombuffer(digests, np.int32)[2::4],
-                "key": batch["key"].take(owners),
-                "first": (first - words.first[owners]).astype(np.int32),
-                "end": (end - words.first[owners]).astype(np.int32),
+                "digest": digest[kept],
+                "check": check[kept],
+                "key": batch["key"].take(owners[kept]),
+                "first": (first[kept] - origins).astype(np.int32),
+                "end": (end[kept] - origins).astype(np.int32),
             }
         )
 
@@ -70,6 +78,15 @@ def cut_units(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     return pa.array(cut, pa.struct({"text": pa.string(), "spans": _SPANS}))
 
 
+def _merge_own_repeats(names: pd.DataFrame, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted units remain, and the ends of all units once each run of repeats is one."""
+    kept, end = ~names.duplicated().to_numpy(), end.copy()
+    repeats = np.flatnonzero(~kept)
+    runs = np.flatnonzero(first[repeats] >= np.append(0, np.maximum.accumulate(end[repeats]))[:-1])
+    kept[repeats[runs]], end[repeats[runs]] = True, np.maximum.reduceat(end[repeats], runs)
+    return kept, end
+
+
 def _single_spaced(words: Words) -> pa.Array:
     """Each word as written, followed by one space."""
     spaced = np.frombuffer(words.raw, np.uint8).copy()
@@ -130,7 +147,7 @@ def _cut(text: str, ranges: pa.StructArray) -> tuple[str, list[tuple[int, int]]]
         else:
             merged.append([first, end])
 
-    words, spans = [found.span() for found in _WORD.finditer(text)], []
+    words, spans = np.fromiter(map(re.Match.span, _WORD.finditer(text)), (np.int64, 2)), []
     for first, end in merged:
         start, stop = words[first][0], words[end - 1][1]
         before = words[first - 1][1] if first else 0

@@ -2,11 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tableferry.llm import jobs
 from tableferry.llm.repeats import cut_repeats, without_repeats
-from tableferry.llm.units import Units
+from tableferry.llm.units import Units, hash_units
 from tests.llm.texts import AWKWARD, DOCUMENTS, VERY_LONG, documents, prose, words
 from tests.support import bag, records
 
@@ -31,7 +32,7 @@ def without(text, spans):
 
 def test_lines_are_cut_as_by_remembering_every_line(cut):
     draw, seen, expected = random.Random(5), set(), []
-    lines = [draw.choice([" ", " \t"]).join(draw.choices(["é", "É", "b", "😀"], k=draw.randint(1, 4))) for _ in range(400)]
+    lines = [draw.choice([" ", " \t"]).join(draw.choices("éÉb😀", k=draw.randint(1, 4))) for _ in range(400)]
     texts = [lines[start : start + 5] for start in range(0, 400, 5)]
     for text in texts:
         expected.append([])
@@ -75,6 +76,12 @@ def test_any_51_words_are_caught_however_they_fall_among_sentences(cut):
     assert first == " ".join(source) and max(len(text.split()) for text in later) <= 53 - 25
 
 
+def test_a_text_that_repeats_itself_gives_few_rows_and_shrinks_to_one_period(cut):
+    text = "Buy it now. " * 5000
+    (units,) = hash_units([pa.record_batch({"key": [1], "text": [text]})], Units())
+    assert len(units) < 10 and cut([text]) == ["Buy it now."]
+
+
 def test_the_best_ranked_document_keeps_a_passage(frame):
     docs = frame("name string, body string, tier int", ("a", PASSAGE, None), ("b", PASSAGE, 2), ("c", PASSAGE, 1))
     assert bag(without_repeats(docs, rank_by=["tier"], id_column="name", text_column="body")) == {("c", PASSAGE, 1): 1}
