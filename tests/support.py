@@ -3,10 +3,12 @@
 import math
 import uuid
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from tableferry.frames import local_rows
 
@@ -64,4 +66,9 @@ def shuffled_rows(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    rows = 0
+    for stage in stages:
+        # A long session soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            rows += store.lastStageAttempt(stage).shuffleWriteRecords()
+    return rows

@@ -43,7 +43,7 @@ def test_rows_with_a_null_reference_reach_no_exchange_and_the_others_one_join(sp
         "prune_orphans": lambda: cascades.prune_orphans(tables, [key])["children"],
     }[rule]()
     assert physical_plan(result).count("Join") == 1
-    assert shuffled_rows(spark, result.collect) <= 200
+    assert 100 <= shuffled_rows(spark, result.collect) <= 200
 
 
 def test_converting_and_encoding_neither_shuffle_nor_leave_generated_code(spark, small_dir):

@@ -94,7 +94,7 @@ def test_a_small_batch_costs_no_more_after_many_parents_and_held_rows_than_after
             untouched = tables.held.data_paths()[0] if number == 0 else untouched
         assert sorted(row.id for row in tables.children.read().collect()) == [-3, -2, -1, 0, 1, 2]
         assert tables.held.read().count() == size + 2 and untouched in tables.held.data_paths()
-    assert costs[5] == costs[2] < 30
+    assert 0 < costs[5] == costs[2] < 30
 
 
 def test_late_and_repeated_lines_never_overwrite_newer_ones(spark, inbox, progress, output):
