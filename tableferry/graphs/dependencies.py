@@ -8,6 +8,7 @@ each pass, so depth costs few passes and has no limit. Each pass is written to t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.frames import (
     aggregate,
@@ -19,10 +20,6 @@ from tableferry.frames import (
     union_all,
 )
 
-_NODE = ["graph", "node"]
-_SOURCE = ["graph", "source"]
-_TARGET = ["graph", "target"]
-
 
 @keeping_only_its_result
 def dependency_order(edges: DataFrame) -> DataFrame:
@@ -31,47 +28,52 @@ def dependency_order(edges: DataFrame) -> DataFrame:
     Nodes that reach each other form a group, named after the smallest. A group's level is 0 if it needs
     nothing outside itself, and otherwise one more than the highest level that it needs.
     """
-    edges = materialise(edges.toDF("graph", "source", "target").distinct(), "edges")
-    members = derive(lookup(_nodes(edges), _cycle_labels(edges), _NODE), label="coalesce(label, node)")
-    names = aggregate(members, ["graph", "label"], group_name="min(node)")
-    groups = materialise(lookup(members, names, ["graph", "label"]).drop("label"), "groups")
-
-    links = lookup(edges, groups.withColumnRenamed("group_name", "own"), _SOURCE)
-    links = lookup(links, groups.withColumnRenamed("group_name", "other"), _TARGET)
-    links = materialise(links.selectExpr("graph", "own AS source", "other AS target").distinct(), "group-links")
-    ends = links.selectExpr("graph", "explode(array(source, target)) AS node", "source = target AS inner")
-    shrunk = aggregate(ends, _NODE, on_cycle="bool_or(inner)")
-    reached = _follow(links.where("source <> target"), shrunk.selectExpr(*_NODE, "NOT on_cycle AS label"), levels=True)
-    placed = shrunk.join(reached.selectExpr(*_NODE, "int(level) AS level", "NOT label AS reaches_cycle"), _NODE)
-    return lookup(groups, placed, ["graph", "group_name"])
-
-
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
+    names, edges = _numbered(materialise(edges.toDF("graph", "dependent", "needed").distinct(), "edges"))
+    members = derive(lookup(names, _cycle_labels(edges), ["node"]), label="coalesce(label, node)")
+    members = materialise(members, "groups")
+
+    links = lookup(edges, members.selectExpr("node", "label AS own"), ["source"])
+    links = lookup(links, members.selectExpr("node", "label AS other"), ["target"])
+    links = materialise(links.selectExpr("own AS source", "other AS target").distinct(), "group-links")
+    ends = links.selectExpr("explode(array(source, target)) AS node", "source = target AS inner")
+    groups = aggregate(ends, ["node"], on_cycle="bool_or(inner)")
+    reached = _follow(links.where("source <> target"), groups.selectExpr("node", "NOT on_cycle AS label"), levels=True)
+    placed = groups.join(reached.selectExpr("node", "int(level) AS level", "NOT label AS reaches_cycle"), "node")
+    named = lookup(aggregate(members, ["label"], group_name="min(name)"), placed, ["label"])
+    return lookup(members.selectExpr("graph", "name AS node", "label"), named, ["label"]).drop("label")
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``graph, name, node`` of all nodes, numbered in an order that owes nothing to the edges, and those edges."""
+    names = edges.selectExpr("graph", "explode(array(dependent, needed)) AS name").distinct()
+    names = derive(names.sortWithinPartitions(F.xxhash64("graph", "name")), node="monotonically_increasing_id()")
+    names = materialise(names, "nodes")
+    edges = lookup(edges, names.withColumnRenamed("node", "source"), ["graph", "dependent"])
+    edges = lookup(edges, names.withColumnRenamed("node", "target"), ["graph", "needed"])
+    return names, materialise(edges.select("source", "target"), "edges")
 
 
 def _cycle_labels(edges: DataFrame) -> DataFrame:
-    """``graph, node, label``, with one label for all nodes that reach each other. Others may be left out.
+    """``node, label``, with one label for all nodes that reach each other. Others may be left out.
 
     Such nodes reach the same smallest node and are reached from the same smallest node. Where these two are one, the
     group is found. Only edges between other nodes with the same pair can still be on a cycle, and are searched again.
-    Nodes are compared by a hash, so that each search divides what is left at random.
     """
-    found = [_nodes(edges).selectExpr(*_NODE, "node AS label").limit(0)]
+    found = [edges.toDF("node", "label").limit(0)]
     while (edges := _trimmed(edges.where("source <> target"))) is not None:
-        both_ways = edges.selectExpr(
-            "graph", "stack(2, true, source, target, false, target, source) AS (forward, source, target)"
-        ).selectExpr("struct(graph, forward) AS graph", "source", "target")
-        smallest = _follow(both_ways, derive(_nodes(both_ways), label="struct(xxhash64(node), node)"), levels=False)
+        # The reversed graph is searched in the same passes, with the complement of each node's number.
+        both_ways = edges.selectExpr("stack(2, source, target, ~target, ~source) AS (source, target)")
+        nodes = both_ways.selectExpr("explode(array(source, target)) AS node").distinct()
+        smallest = _follow(both_ways, derive(nodes, label="greatest(node, ~node)"), levels=False)
         pairs = aggregate(
-            smallest.selectExpr("graph.*", "node", "label.node AS label"),
-            _NODE,
+            smallest.selectExpr("greatest(node, ~node) AS node", "node >= 0 AS forward", "label"),
+            ["node"],
             ahead="min(label) FILTER (WHERE forward)",
             behind="min(label) FILTER (WHERE NOT forward)",
         )
-        found.append(pairs.where("ahead = behind").selectExpr(*_NODE, "ahead AS label"))
+        found.append(pairs.where("ahead = behind").selectExpr("node", "ahead AS label"))
         undecided = pairs.where("ahead <> behind")
-        edges = lookup(lookup(edges, undecided, _SOURCE, "inner"), undecided, [*_TARGET, "ahead", "behind"], "semi")
+        edges = lookup(lookup(edges, undecided, ["source"], "inner"), undecided, ["target", "ahead", "behind"], "semi")
         edges = edges.drop("ahead", "behind")
     return union_all(found)
 
@@ -80,9 +82,9 @@ def _trimmed(edges: DataFrame) -> DataFrame | None:
     """Drop the edges that none leads to or away from, for as long as that halves them. None if no edge is left."""
     before = float("inf")
     while True:
-        ends = edges.selectExpr("graph", "stack(2, source, true, target, false) AS (node, leaves)")
-        passable = aggregate(ends, _NODE, mixed="bool_or(leaves) <> bool_and(leaves)").where("mixed").drop("mixed")
-        inner = lookup(lookup(edges, passable, _SOURCE, "semi"), passable, _TARGET, "semi")
+        ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+        passable = aggregate(ends, ["node"], mixed="bool_or(leaves) <> bool_and(leaves)").where("mixed").drop("mixed")
+        inner = lookup(lookup(edges, passable, ["source"], "semi"), passable, ["target"], "semi")
         edges, left = materialise_measuring(inner, "edges", edges="count(*)")
         if not 0 < 2 * left["edges"] <= before:
             return edges if left["edges"] else None
@@ -99,14 +101,14 @@ def _follow(edges: DataFrame, labels: DataFrame, levels: bool) -> DataFrame:
     if levels:
         changed += " OR max(level) > max(level) FILTER (WHERE held)"
     while True:
-        hops = steps.union(state.select(*_NODE, "path_end", "level"))
-        offers = lookup(hops, state, _TARGET).selectExpr("graph", "source", "label", "length + level", "path_end")
+        hops = steps.union(state.select("node", "path_end", "level"))
+        offers = lookup(hops, state, ["target"]).selectExpr("source", "label", "length + level", "path_end")
         best = aggregate(
             derive(state, held="true").union(derive(offers, held="false")),
-            _NODE,
+            ["node"],
             label="min(label)",
             level="max(level)",
-            path_end="max(struct(level, xxhash64(path_end, node), path_end)).path_end",
+            path_end="max_by(path_end, level)",
             changed=changed,
         )
         stored, progress = materialise_measuring(best, "paths", changes="count_if(changed)")

@@ -65,8 +65,8 @@ def count_passes(monkeypatch, module):
 
 def test_levels_of_a_deep_chain_take_few_passes(spark, monkeypatch):
     passes = count_passes(monkeypatch, dependencies)
-    chain = spark.range(40000).selectExpr("'g' AS graph", "id + 1 AS source", "id AS target")
-    nodes = spark.range(40001).selectExpr("'g' AS graph", "id AS node", "id AS label")
+    chain = spark.range(40000).selectExpr("id + 1 AS source", "id AS target")
+    nodes = spark.range(40001).selectExpr("id AS node", "id AS label")
     assert dependencies._follow(chain, nodes, levels=True).where("level <> node OR label <> 0").isEmpty()
     assert len(passes) < 20
 
