@@ -133,10 +133,12 @@ def _sentence_edges(words: Words, has_capital: np.ndarray, line_starts: np.ndarr
 
 
 def _run_on_anchors(words: Words, edges: np.ndarray, longest: int) -> np.ndarray:
-    """Within sentences too long to be one, some words that their own hashes choose, and so the same in every copy."""
+    """Within sentences too long to be one, the words that hash lowest among the next few: the same in every copy."""
     lengths = np.diff(edges)
-    inside = np.flatnonzero(np.repeat(lengths > longest, lengths))
-    return inside[(words.hashes[inside] + (words.hashes[inside - 1] >> 32)) % _WORDS_PER_ANCHOR == 0]
+    anchors = np.flatnonzero(np.repeat(lengths > longest, lengths))
+    for ahead in range(1, _WORDS_PER_ANCHOR):
+        anchors = anchors[words.hashes[anchors] <= words.hashes.take(anchors + ahead, mode="clip")]
+    return anchors
 
 
 def _cut(text: str, ranges: pa.StructArray) -> tuple[str, list[tuple[int, int]]]:

@@ -82,6 +82,11 @@ def test_a_text_that_repeats_itself_gives_few_rows_and_shrinks_to_one_period(cut
     assert len(units) < 10 and cut([text]) == ["Buy it now."]
 
 
+def test_a_passage_of_one_word_over_and_over_is_caught_whatever_the_word(cut):
+    texts = [f"{copy} {f'{word} ' * 60}{copy}" for copy in ("first", "second") for word in words(20, "stutter")]
+    assert cut(texts)[20:] == ["second second"] * 20
+
+
 def test_the_best_ranked_document_keeps_a_passage(frame):
     docs = frame("name string, body string, tier int", ("a", PASSAGE, None), ("b", PASSAGE, 2), ("c", PASSAGE, 1))
     assert bag(without_repeats(docs, rank_by=["tier"], id_column="name", text_column="body")) == {("c", PASSAGE, 1): 1}
