@@ -3,6 +3,9 @@
 Spark writes each batch of rows to a folder of its own. The rows become part of the table only when a
 small manifest that lists the folder appears. Readers therefore see the old table or the new one, a
 batch can be checked before it is published, and no file is ever changed or removed.
+
+A manifest lists only the folders that came after those of an earlier one, its ``base``. Lists of equal
+length merge like the digits of a binary counter, so both a manifest and the chain behind it stay short.
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ class Draft(NamedTuple):
 class _Manifest:
     version: int = 0
     schema: dict[str, Any] | None = None
+    base: int = 0
     folders: list[str] = field(default_factory=list)
     deliveries: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
@@ -99,22 +103,22 @@ class StoredTable:
 
     def data_paths(self) -> list[str]:
         """The folders that hold the table's current rows, oldest first."""
-        return [f"{self.path}/{folder}" for folder in self._latest().folders]
+        return [f"{self.path}/{folder}" for folder in self._folders(self._latest())]
 
     def data_sizes(self) -> list[int]:
         """The bytes in each of :meth:`data_paths`."""
-        return [self._folder.size(folder) for folder in self._latest().folders]
+        return [self._folder.size(folder) for folder in self._folders(self._latest())]
 
     def unused_paths(self) -> list[str]:
         """The folders of replaced rows and unpublished drafts, which may be removed once no job is running."""
         written = {name for name in self._folder.names() if name.startswith("rows-")}
-        used = {folder.partition("/")[0] for folder in self._existing().folders}
+        used = {folder.partition("/")[0] for folder in self._folders(self._existing())}
         return [f"{self.path}/{folder}" for folder in sorted(written - used)]
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or the rows of some drafts; later changes don't affect the returned frame."""
         manifest = self._existing()
-        return self._open(manifest.folders if folders is None else folders, StructType.fromJson(manifest.schema))
+        return self._open(self._folders(manifest) if folders is None else folders, StructType.fromJson(manifest.schema))
 
     def read_with_folder(self, *columns: str) -> DataFrame:
         """Some columns, followed by the ``_folder`` of the draft that brought each row."""
@@ -129,6 +133,7 @@ class StoredTable:
     def set_properties(self, **properties: Any) -> None:
         """Add or change properties, leaving the rows alone."""
         manifest = self._existing()
+        manifest.base, manifest.folders = manifest.version, []
         manifest.properties.update(properties)
         self._commit(manifest)
 
@@ -149,11 +154,13 @@ class StoredTable:
         """In one step, add a draft in the place of all rows, some folders or nothing, and store properties."""
         manifest = self._latest()
         if replace is True or manifest.schema is None:
-            manifest.schema, manifest.folders = draft.rows.schema.jsonValue(), []
+            manifest.schema, manifest.base, manifest.folders = draft.rows.schema.jsonValue(), 0, []
         elif StructType.fromJson(manifest.schema).simpleString() != draft.rows.schema.simpleString():
             raise TargetError(f"{self.path} has other columns than {draft.rows.schema.simpleString()}")
         elif replace:
-            manifest.folders = [folder for folder in manifest.folders if folder not in replace]
+            manifest.base, manifest.folders = 0, [folder for folder in self._folders(manifest) if folder not in replace]
+        else:
+            manifest.base, manifest.folders = manifest.version, []
         manifest.folders.append(draft.folder)
         manifest.properties.update(properties)
         if delivery:
@@ -213,7 +220,12 @@ class StoredTable:
             raise TargetError(f"there is no table at {self.path}")
         return manifest
 
+    def _folders(self, manifest: _Manifest) -> list[str]:
+        return (self._folders(self._manifest(manifest.base)) if manifest.base else []) + manifest.folders
+
     def _commit(self, manifest: _Manifest) -> None:
+        while manifest.base and len((base := self._manifest(manifest.base)).folders) <= len(manifest.folders):
+            manifest.base, manifest.folders = base.base, base.folders + manifest.folders
         manifest.version += 1
         self._folder.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest), indent=1))
 

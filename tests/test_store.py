@@ -10,7 +10,7 @@ from tableferry.errors import MigrationError, TargetError
 from tableferry.frames import keeping_only_its_result, materialise
 from tableferry.session import fork_session, shared_folder
 from tableferry.sources.files import Folder, folder_name
-from tableferry.sources.store import Change, Delivery, Workspace, apply_changes
+from tableferry.sources.store import Change, Delivery, Draft, Workspace, apply_changes
 from tests.support import bag
 
 
@@ -92,6 +92,30 @@ def test_the_newest_of_many_versions_is_found_by_a_few_probes(output, frame, mon
     assert output.table("t").properties == {"number": 100} and len(probes) < 25
 
 
+def test_many_appends_write_and_read_little_of_their_history(output, frame, monkeypatch):
+    table, rows, names = output.table("t"), frame("n int"), [f"rows-{number}" for number in range(127)]
+    for name in names:
+        table.publish(Draft(name, rows), replace=False)
+        table.set_properties(last=name.upper())
+    listed = sum(path.read_text().count('"rows-') for path in Path(table.path.removeprefix("file:")).glob("manifest-*"))
+    assert listed <= 4 * len(names)
+
+    reads, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: reads.append(name) or read_text(folder, name))
+    assert [Path(path).name for path in output.table("t").data_paths()] == names and len(reads) <= 8
+
+
+def test_folders_of_earlier_manifests_can_be_replaced_and_restored(output, frame):
+    table, rows = output.table("t"), frame("n int")
+    for name in "abcde":
+        table.publish(Draft(name, rows), replace=False)
+    table.publish(Draft("f", rows), replace={"b", "e"}, delivery=Delivery("late"))
+    table.publish(Draft("g", rows), replace=False, delivery=Delivery("late", 1))
+    assert [Path(path).name for path in table.data_paths()] == list("acdfg")
+    table.withdraw("late")
+    assert [Path(path).name for path in table.data_paths()] == list("abcde")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
