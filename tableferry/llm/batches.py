@@ -40,6 +40,11 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Some vectors of one length, as rows in double precision."""
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose column ``text`` holds at most ``limit`` bytes or a single text."""
     for batch in batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tableferry.llm.batches import offsets_of
+from tableferry.llm.batches import as_matrix, offsets_of
 
 # How many vector components are gathered at once.
 _GATHERED = 1 << 17
@@ -21,7 +21,7 @@ def improve_links(nodes: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
     that lead out of tight clusters, and the next node in number, which keeps every node reachable.
     ``gained`` counts the nearest that it had no link to before.
     """
-    vectors, offers = _matrix(nodes.sort_by("node")["vector"]), offers.sort_by("node")
+    vectors, offers = as_matrix(nodes.sort_by("node")["vector"]), offers.sort_by("node")
     via, further = offers["via"].to_numpy(), offers["further"].combine_chunks()
     rows = np.searchsorted(offers["node"].to_numpy(), np.arange(len(vectors) + 1))
     reach, edges = further.values.to_numpy(), further.offsets.to_numpy()[rows]
@@ -48,7 +48,7 @@ def search_shard(nodes: pa.Table, queries: pa.Table, count: int, beam: int) -> p
         ids, scores = pa.array([], pa.list_(nodes["ids"].type)), pa.array([], pa.list_(pa.float64()))
         return pa.table({"query_id": queries["query_id"][:0], "ids": ids, "scores": scores})
     nodes = nodes.sort_by("node")
-    vectors, points, links = _matrix(nodes["vector"]), _matrix(queries["vector"]), _padded(nodes["links"])
+    vectors, points, links = as_matrix(nodes["vector"]), as_matrix(queries["vector"]), _padded(nodes["links"])
     steps = (points[start : start + _QUERIES_PER_STEP] for start in range(0, len(points), _QUERIES_PER_STEP))
     found = np.concatenate([greedy_search(vectors, links, step, beam)[:, :count] for step in steps])
     # Summed in order, so that a pair's score doesn't depend on the machine or on what else was in the batch.
@@ -108,10 +108,6 @@ def _both_ways(nearest: list[np.ndarray], scores: np.ndarray, degree: int) -> pa
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), links.astype(np.int32))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
-
 def _padded(links: pa.ChunkedArray) -> np.ndarray:
     """The lists as rows of one width, filled up with the row's own node."""
     links = links.combine_chunks()

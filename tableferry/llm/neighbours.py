@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product: NN-descent builds a graph, and queries walk it greedily.
 
-Vectors are dealt by hash into shards of bounded size, each with a graph of its own. A pass of descent joins all links
-to the links at their far ends, so only numbers of nodes are multiplied and each vector moves once a pass. Blocks of
-queries walk every shard, and their best finds are merged. So recall doesn't fall as the collection grows, while the
-cost of a query grows with the number of shards.
+Vectors are divided into regions of similar direction, and each region by hash into shards of bounded size, each with a
+graph of its own. A pass of descent joins all links to the links at their far ends, so only numbers of nodes are
+multiplied and each vector moves once a pass. Blocks of queries walk the shards of the regions near them, and their best
+finds are merged. A crowded region only has more shards, and a popular shard more blocks.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate, derive, keeping_only_its_result, lookup
+from tableferry.frames import aggregate, derive, keeping_only_its_result, local_rows, lookup
+from tableferry.llm.batches import offsets_of
 from tableferry.llm.corpus import column, store, store_measuring
 from tableferry.llm.graph_search import improve_links, search_shard
+from tableferry.llm.regions import Regions, Routing, divide
 
 QUERIES_PER_BLOCK = 16_384
 
@@ -32,9 +35,14 @@ class Descent:
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """``nodes`` has a row ``shard, node, ids, vector, links`` per distinct vector. Searches may ask for ``max_k``."""
+    """``nodes`` has a row ``shard, node, ids, vector, links`` per distinct vector. Searches may ask for ``max_k``.
+
+    ``layout`` has a row ``region, first_slot, slots`` that gives each region its run among the ``shards``.
+    """
 
     nodes: DataFrame
+    regions: Regions
+    layout: DataFrame
     shards: int
     max_k: int
 
@@ -43,6 +51,7 @@ def build_index(
     vectors: DataFrame,
     max_k: int,
     descent: Descent = Descent(),
+    routing: Routing = Routing(),
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -56,15 +65,20 @@ def build_index(
     rows = _usable(vectors, id_column, vector_column)
     first = derive(rows, copy="row_number() OVER (PARTITION BY vector ORDER BY id)").where(f"copy <= {max_k + 1}")
     distinct = aggregate(first, ["vector"], ids="sort_array(collect_list(id))")
-    distinct, seen = store_measuring(distinct, "vectors", count="count(*)")
-    shards = seen["count"] // descent.shard_nodes + 1
-    return GraphIndex(_linked_nodes(distinct, shards, descent), shards, max_k)
+    placed, regions = divide(distinct, descent.shard_nodes, max_k, routing)
+
+    slots = -(-regions.sizes // descent.shard_nodes)
+    *firsts, shards = offsets_of(slots).tolist()
+    runs = zip(range(len(slots)), firsts, slots.tolist())
+    layout = local_rows(vectors.sparkSession, runs, "region int, first_slot long, slots long")
+    sharded = derive(placed.join(layout, "region"), shard=_shard("first_slot + pmod(xxhash64(vector), slots)", shards))
+    return GraphIndex(_linked_nodes(sharded.select("shard", "ids", "vector"), descent), regions, layout, shards, max_k)
 
 
 @keeping_only_its_result
-def _linked_nodes(distinct: DataFrame, shards: int, descent: Descent) -> DataFrame:
+def _linked_nodes(sharded: DataFrame, descent: Descent) -> DataFrame:
     numbered = derive(
-        derive(distinct, shard=_shard(f"pmod(xxhash64(vector), {shards})", shards)),
+        sharded,
         node="row_number() OVER (PARTITION BY shard ORDER BY ids, vector) - 1",
         size="count(*) OVER (PARTITION BY shard)",
     )
@@ -92,6 +106,7 @@ def nearest_neighbours(
     k: int,
     *,
     beam: int = 160,
+    visits: int | None = None,
     block_queries: int = QUERIES_PER_BLOCK,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -100,19 +115,17 @@ def nearest_neighbours(
 
     The score is the inner product in double precision, and ties go to the smaller id. A query finds neither its own id
     nor vectors of another length, and one that couldn't be indexed finds nothing. Where an id has several vectors, its
-    best score counts. A wider ``beam`` finds more, and takes longer.
+    best score counts. A wider ``beam`` finds more, and takes longer. So do more ``visits`` to regions than the index
+    measured, which queries unlike the indexed vectors may need.
     """
     if k > index.max_k:
         raise ValueError(f"the index was built for at most {index.max_k} neighbours")
-    queries, seen = store_measuring(_usable(queries, id_column, vector_column), "queries", count="count(*)")
-    blocks = seen["count"] // block_queries + 1
-    asked = derive(queries, slot=f"explode(sequence(0, {index.shards - 1}))").selectExpr(
-        f"{_shard('slot', index.shards)} AS shard",
-        f"pmod(xxhash64(id, vector), {blocks}) AS block",
-        "id AS query_id",
-        "vector",
+    routed = _routed(index, _usable(queries, id_column, vector_column), visits or index.regions.visits, k)
+    loads = store(aggregate(routed, ["shard"], blocks=f"ceil(count(*) / {block_queries})"), "loads")
+    asked = lookup(routed, loads, ["shard"], "inner").selectExpr(
+        "shard", "pmod(xxhash64(id, vector), blocks) AS block", "id AS query_id", "vector"
     )
-    nodes = derive(index.nodes, block=f"explode(sequence(0L, {blocks - 1}))")
+    nodes = derive(lookup(index.nodes, loads, ["shard"], "inner"), block="explode(sequence(0L, blocks - 1))")
 
     def search(own: pa.Table, block: pa.Table) -> pa.Table:
         return search_shard(own, block, k + 1, max(beam, k + 1))
@@ -129,6 +142,14 @@ def nearest_neighbours(
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
 
 
+def _routed(index: GraphIndex, queries: DataFrame, visits: int, k: int) -> DataFrame:
+    """A row ``shard, id, vector`` for each shard that a query walks."""
+    queries = store(queries.withColumn("regions", index.regions.near(F.col("vector"), visits, k + 1)), "queries")
+    visiting = derive(queries, region="explode(regions)").join(index.layout, "region")
+    walking = derive(visiting, slot="explode(sequence(first_slot, first_slot + slots - 1))")
+    return walking.selectExpr(f"{_shard('slot', index.shards)} AS shard", "id", "vector")
+
+
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(column(id_column).alias("id"), column(vector_column).alias("vector"))
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"

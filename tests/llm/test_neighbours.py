@@ -8,6 +8,7 @@ import pytest
 
 from tableferry.llm import jobs
 from tableferry.llm.neighbours import Descent, build_index, nearest_neighbours
+from tableferry.llm.regions import Routing, divide
 from tests.support import bag, records
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -62,6 +63,35 @@ def test_a_full_shard_of_tightly_clustered_or_shapeless_vectors_keeps_its_recall
     assert recall(found, brute_force(dict(enumerate(matrix)), range(0, 8000, 50), 20)) >= 0.95
 
 
+def test_a_query_among_clusters_visits_few_regions_and_a_crowded_one_is_split(spark):
+    draw = np.random.default_rng(3)
+    topics = np.where(np.arange(6000) % 3, draw.integers(1, 60, 6000), 0)
+    matrix = draw.normal(size=(60, 32))[topics] + 0.2 * draw.normal(size=(6000, 32))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(6000), "embedding": list(matrix)}))
+    index = build_index(rows, 10, Descent(degree=10, shard_nodes=200))
+    found = nearest_neighbours(index, rows.where("vec_id % 50 = 0"), 10, beam=32, block_queries=16).collect()
+    assert recall(found, brute_force(dict(enumerate(matrix)), range(0, 6000, 50), 10)) >= 0.95
+    assert index.regions.visits <= len(index.regions.centres) / 4
+    assert index.regions.sizes.max() > 250 > max(size for _, size in index.nodes.groupBy("shard").count().collect())
+
+
+def test_a_query_visits_further_regions_until_they_hold_enough(frame):
+    vectors = dict(enumerate(np.random.default_rng(4).integers(1, 99, (64, 6)).astype(float).tolist()))
+    rows = frame(VECTORS, *vectors.items())
+    index = build_index(rows, 70, Descent(shard_nodes=16))
+    assert len(index.regions.centres) == 4
+    assert bag(nearest_neighbours(index, rows, 70, visits=1)) == bag(brute_force(vectors, vectors, 70))
+
+
+def test_a_small_sample_bounds_the_centres_yet_every_vector_gets_a_region(frame):
+    vectors = [*np.random.default_rng(5).normal(size=(500, 2)).tolist(), [1e300, 1e300], [1e-300, 0], [1, 2, 3]]
+    rows = frame("vector array<double>", *zip(vectors))
+    placed, regions = divide(rows, 10, 5, Routing(sample_components=128))
+    assert 1 < len(regions.centres) <= 4 and np.isfinite(regions.centres).all()
+    assert (placed.count(), regions.sizes.sum(), regions.sizes[-1]) == (503, 503, 1)
+
+
 def test_few_and_awkward_vectors_are_searched_exactly(frame):
     usable = {-4: [1, 0], 5: [1, 0], 6: [1, 0], 7: [1, 9], 8: [-1, -1], 9: [1, 2, 3], 10: [3, 2, 1], 11: [7]}
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
