@@ -106,20 +106,33 @@ def materialise_measuring(rows: DataFrame, label: str, /, **measures: str) -> tu
     return materialise(watched, label), observation.get
 
 
+class OwnSteps:
+    """Notes the steps that are materialised within its block, to remove them once they have served."""
+
+    def __enter__(self) -> OwnSteps:
+        self._paths: list[str] = []
+        self._outer = _steps_written.set(self._paths)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _steps_written.reset(self._outer)
+
+    def remove(self, spark: SparkSession) -> None:
+        """Remove those steps and nothing else. Frames that read them can't be used afterwards."""
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), self._paths):
+            path.getFileSystem(hadoop_settings).delete(path, True)
+
+
 def keeping_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Have a function's result materialised, and then remove the steps that this very call materialised on the way."""
 
     @wraps(compute)
     def tidily(*arguments: Any, **named: Any) -> DataFrame:
-        outer = _steps_written.set(own_steps := [])
-        try:
+        with OwnSteps() as steps:
             rows = compute(*arguments, **named)
-        finally:
-            _steps_written.reset(outer)
-        spark, result = rows.sparkSession, materialise(rows, compute.__name__.strip("_"))
-        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), own_steps):
-            path.getFileSystem(hadoop_settings).delete(path, True)
+        result = materialise(rows, compute.__name__.strip("_"))
+        steps.remove(rows.sparkSession)
         return result
 
     return tidily
