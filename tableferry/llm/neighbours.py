@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate, derive, keeping_only_its_result, local_rows, lookup
+from tableferry.frames import OwnSteps, aggregate, derive, keeping_only_its_result, local_rows, lookup
 from tableferry.llm.batches import offsets_of
 from tableferry.llm.corpus import column, store, store_measuring
 from tableferry.llm.graph_search import improve_links, search_shard
@@ -65,14 +65,17 @@ def build_index(
     rows = _usable(vectors, id_column, vector_column)
     first = derive(rows, copy="row_number() OVER (PARTITION BY vector ORDER BY id)").where(f"copy <= {max_k + 1}")
     distinct = aggregate(first, ["vector"], ids="sort_array(collect_list(id))")
-    placed, regions = divide(distinct, descent.shard_nodes, max_k, routing)
+    with OwnSteps() as copies:
+        placed, regions = divide(distinct, descent.shard_nodes, max_k, routing)
 
     slots = -(-regions.sizes // descent.shard_nodes)
     *firsts, shards = offsets_of(slots).tolist()
     runs = zip(range(len(slots)), firsts, slots.tolist())
     layout = local_rows(vectors.sparkSession, runs, "region int, first_slot long, slots long")
     sharded = derive(placed.join(layout, "region"), shard=_shard("first_slot + pmod(xxhash64(vector), slots)", shards))
-    return GraphIndex(_linked_nodes(sharded.select("shard", "ids", "vector"), descent), regions, layout, shards, max_k)
+    nodes = _linked_nodes(sharded.select("shard", "ids", "vector"), descent)
+    copies.remove(vectors.sparkSession)
+    return GraphIndex(nodes, regions, layout, shards, max_k)
 
 
 @keeping_only_its_result
