@@ -7,6 +7,7 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality),
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from tableferry.llm.repeats import cut_repeats
 from tableferry.llm.tokens import tokenize_into_pieces
 from tableferry.llm.url_filter import UrlRule, judge_urls, seed_hosts
 
+# Holds ``<job>.sql``, in DuckDB SQL, for each job whose whole result is fixed.
+SQL_FOLDER = Path(__file__).with_name("sql")
+
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 MIN_QUALITY = 0.3
