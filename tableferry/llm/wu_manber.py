@@ -1,7 +1,11 @@
-"""Wu and Manber's search for many patterns at once, with words for characters."""
+"""Wu and Manber's search for many patterns at once, with words for characters.
+
+Equal windows are one pattern, so an instruction that opens thousands of items is compared once at each occurrence.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,7 +26,7 @@ class WindowMatcher:
 
     def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int) -> None:
         self._names = [name for name, _ in items]
-        self._words = words = Words([text for _, text in items], NOT_ALPHANUMERIC)
+        words = Words([text for _, text in items], NOT_ALPHANUMERIC)
         lengths = np.minimum(words.counts, window)
         # No shift can exceed the shortest pattern, so each length has tables of its own.
         self._searches = [
@@ -38,12 +42,15 @@ class WindowMatcher:
         covered = np.zeros(first[-1], bool)
         items: list[set[str | None]] = [set() for _ in words.counts]
         for search in self._searches:
+            occurring: dict[int, set[int]] = defaultdict(set)
             for places, patterns in search.occurrences(words):
                 owners = words.text_of(places)
                 for offset in range(search.length):
                     covered[places + owners + offset] = True
-                for owner, item in set(zip(owners.tolist(), self._words.text_of(patterns).tolist())):
-                    items[owner].add(self._names[item])
+                for owner, pattern in zip(owners.tolist(), patterns.tolist()):
+                    occurring[owner].add(pattern)
+            for owner, own in occurring.items():
+                items[owner].update(self._names[item] for item in search.texts_with(list(own)).tolist())
 
         starts, ends = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
         origins = first[np.searchsorted(first, starts, "right") - 1]
@@ -63,6 +70,10 @@ class Search:
 
     def __init__(self, words: Words, starts: np.ndarray, length: int) -> None:
         self._words, self.length = words, length
+        copies = _first_copies(words, starts, length)
+        self._held_patterns, self._holders = np.divmod(np.unique(copies << 32 | words.text_of(starts)), 1 << 32)
+        starts = starts[copies == starts]
+
         self._block = 1 if length <= BLOCK_WORDS else BLOCK_WORDS
         self._slot_bits = (8 * min(len(words), length * len(starts))).bit_length()
 
@@ -86,6 +97,12 @@ class Search:
             patterns = self._starts[ragged_ranges(lows[step], sizes[step])]
             yield self._confirmed(text, np.repeat(places[step], sizes[step]), patterns)
 
+    def texts_with(self, patterns: Sequence[int]) -> np.ndarray:
+        """The texts of ``words`` that hold any of the patterns that :meth:`occurrences` named."""
+        lows = np.searchsorted(self._held_patterns, patterns)
+        sizes = np.searchsorted(self._held_patterns, patterns, "right") - lows
+        return np.unique(self._holders[ragged_ranges(lows, sizes)])
+
     def stops(self, text: Words) -> np.ndarray:
         """The places at which a pattern may end. All others are skipped, or left after one look at the table."""
         cursors = np.arange(self.length, len(text) + 1, _LANE_WORDS)
@@ -106,15 +123,27 @@ class Search:
         equal = np.fromiter((text.run(a, self.length) == self._words.run(b, self.length) for a, b in pairs), bool)
         return places[equal], patterns[equal]
 
-    def _block_hashes(self, words: Words, ends: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(len(ends), np.uint64)
-        for back in range(self._block, 0, -1):
-            hashes = hashes * GOLDEN + words.hashes[ends - back]
-        return hashes
-
     def _slots(self, words: Words, ends: np.ndarray) -> np.ndarray:
-        return self._block_hashes(words, ends) >> (64 - self._slot_bits)
+        return _run_hashes(words, ends, self._block) >> (64 - self._slot_bits)
 
     def _buckets(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """The suffix hash, divided further by the first word, since many patterns end in the same common words."""
-        return mix(self._block_hashes(words, starts + self.length)) ^ words.hashes[starts]
+        return mix(_run_hashes(words, starts + self.length, self._block)) ^ words.hashes[starts]
+
+
+def _first_copies(words: Words, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each window, where the first one with the same words begins."""
+    _, first, alike = np.unique(_run_hashes(words, starts + length, length), return_index=True, return_inverse=True)
+    copies = starts[first[alike]]
+    for at in np.flatnonzero(copies != starts).tolist():
+        if words.run(starts[at], length) != words.run(copies[at], length):
+            copies[at] = starts[at]
+    return copies
+
+
+def _run_hashes(words: Words, ends: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words before each end."""
+    hashes = np.zeros(len(ends), np.uint64)
+    for back in range(length, 0, -1):
+        hashes = hashes * GOLDEN + words.hashes[ends - back]
+    return hashes

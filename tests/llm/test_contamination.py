@@ -6,12 +6,13 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tableferry.llm import jobs
+from tableferry.llm import jobs, wu_manber
 from tableferry.llm.contamination import ContaminationRule, decontaminate, find_contamination
 from tableferry.llm.words import Words
-from tableferry.llm.wu_manber import Search
+from tableferry.llm.wu_manber import Search, WindowMatcher
 from tests.llm.texts import AWKWARD, DOCUMENTS, VERY_LONG, documents, words
 from tests.support import bag, physical_plan, records
 
@@ -81,6 +82,21 @@ def test_empty_tables_have_no_hits(frame):
     assert bag(found) == bag([(1, 2, 0, [], [], False)])
 
 
+def test_a_window_that_many_items_share_is_compared_once_at_each_place(monkeypatch):
+    opening, compared, confirmed = " ".join(words(20, "opening")), [], Search._confirmed
+    items = [*((str(n), f"{opening} question{n}".encode()) for n in range(2000)), ("chant", b"la " * 500)]
+    monkeypatch.setattr(Search, "_confirmed", lambda *given: compared.append(len(given[-1])) or confirmed(*given))
+    quoting, chanting = WindowMatcher(items, 13)(pa.array([opening, "la " * 3000])).to_pylist()
+    assert sorted(quoting["items"]) == sorted(map(str, range(2000))) and chanting["items"] == ["chant"]
+    assert sum(compared) == (20 - 12) + (3000 - 12)
+
+
+def test_different_windows_with_one_hash_stay_apart(monkeypatch):
+    monkeypatch.setattr(wu_manber, "_run_hashes", lambda words, ends, length: np.zeros(len(ends), np.uint64))
+    matcher = WindowMatcher([("1", b"a b c"), ("2", b"a c b"), ("3", b"A, c, b")], 3)
+    assert [sorted(row["items"]) for row in matcher(pa.array(["a b c", "a c b"])).to_pylist()] == [["1"], ["2", "3"]]
+
+
 def test_unrelated_text_is_mostly_skipped(monkeypatch):
     search, looks = Search(Words([" ".join(words(40, "item")).encode()]), np.arange(28), 13), []
     slots = search._slots
