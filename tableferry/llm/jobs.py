@@ -17,6 +17,7 @@ from tableferry.jobs.inputs import read_table, read_tables
 from tableferry.llm.contamination import find_contamination
 from tableferry.llm.html_text import main_text
 from tableferry.llm.language import LanguageModel, language_of, learn_languages
+from tableferry.llm.link_graph import host_copies
 from tableferry.llm.near_duplicates import near_duplicate_groups
 from tableferry.llm.neighbours import build_index, nearest_neighbours
 from tableferry.llm.packing import Capacity, pack_pieces
@@ -43,7 +44,7 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 # Words in host names that mark adult, advertising, gambling and drug spam.
-BLOCKED_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
+BLOCKED_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
 def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the rules, and otherwise by the trust and distrust that reach its host."""
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, seed_hosts(pages, URL_RULES, BLOCKED_TERMS))
+    return judge_urls(pages, URL_RULES, seed_hosts(pages, URL_RULES, BLOCKED_TERMS), more_links=host_copies(pages))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

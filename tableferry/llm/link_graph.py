@@ -1,14 +1,23 @@
-"""Spread trust along the links between hosts, and distrust against them."""
+"""Spread trust along the links between hosts, and distrust against them.
+
+A host vouches for another by linking to it, and also by republishing its articles.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate, keeping_only_its_result, lookup, union_all
+from tableferry.frames import aggregate, derive, keeping_only_its_result, lookup, union_all
+from tableferry.functions.sql import literal
 from tableferry.llm.corpus import column, store, store_measuring
+from tableferry.llm.html_text import main_text
+
+_KINDS = {"trust": "trusted", "distrust": "NOT trusted"}
 
 # The host of an anchor's absolute or protocol-relative link. Comments and scripts match too, with no host.
 _LINKED_HOST = (
@@ -38,6 +47,49 @@ def host_links(pages: DataFrame, *, url_column: str = "url", html_column: str =
     return links.where("source <> '' AND target <> '' AND source <> target").distinct()
 
 
+def host_copies(
+    pages: DataFrame,
+    *,
+    min_articles: int = 2,
+    min_chars: int = 500,
+    order_column: str = "page_id",
+    url_column: str = "url",
+    html_column: str = "html",
+) -> DataFrame:
+    """The distinct pairs ``source, target`` of hosts where one carries ``min_articles`` that the other had first.
+
+    This ties the mirrors of a spam site to it though they never link to it, while a single reprint proves little.
+    First is by ``order_column``, nulls last, and then by host name. A text under ``min_chars`` may be a stock message,
+    and ties nothing; nor does a page without a host. However many carry an article, each is paired with the first alone.
+    """
+    host, text = host_of(column(url_column)), main_text(column(html_column))
+    articles = pages.select(column(order_column).alias("place"), host.alias("host"), text.alias("text"))
+    digests = derive(articles.where(f"host <> '' AND length(text) >= {min_chars}"), digest="unhex(md5(text))")
+    carriers = store(aggregate(digests, ["digest", "host"], place="min(place)"), "carriers")
+    origins = aggregate(carriers, ["digest"], target="min(struct(place IS NULL, place, host)).host", hosts="count(*)")
+    copies = lookup(carriers, origins.where("hosts > 1"), ["digest"], "inner")
+    ties = aggregate(copies.where("host <> target"), ["host", "target"], articles="count(*)")
+    return ties.where(f"articles >= {min_articles}").selectExpr("host AS source", "target")
+
+
+class _Flow(NamedTuple):
+    """One kind of mass after a step: what is ``moving``, and its ``decay`` since the step before.
+
+    If each step only scaled the last by the decay, this one would stand for all that follow with ``weight``.
+    ``unsettled`` is the mass for which that is wrong.
+    """
+
+    moving: float
+    unsettled: float
+    decay: float = 0.0
+    weight: float = 1.0
+
+    def advanced(self, moving: float, unforeseen: float) -> _Flow:
+        """The flow after a further step, which differs by ``unforeseen`` from this one scaled by its decay."""
+        unsettled, weight = min((moving, 1.0), (unforeseen / (1 - self.decay), 1 / (1 - self.decay)))
+        return _Flow(moving, unsettled, moving / self.moving if self.moving else 0.0, weight)
+
+
 @keeping_only_its_result
 def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``host, trust, distrust`` for the seeds and the hosts that they reach.
@@ -45,7 +97,8 @@ def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tole
     ``seeds`` has ``host`` and ``trusted``, which is false for a blocked host. Trust is PageRank personalised to the
     trusted seeds. Distrust is the same from the blocked seeds over reversed links: it marks the hosts that link to
     them. Each seed starts with 1, so a score means the same whatever the size of the graph. Each step passes on
-    ``damping`` of what arrived in the one before, until less than ``tolerance`` of either kind is still moving.
+    ``damping`` of what arrived in the one before. Once all but ``tolerance`` of either kind has come to rest or only
+    shrinks in place, the remaining steps are summed as a geometric series; on a well-mixed graph that is most of them.
     Rows with a null take no part, and repeated rows count once.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
@@ -55,16 +108,34 @@ def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tole
     shares = aggregate(routes, ["host", "trusted"], share=f"{float(damping)}D / count(*)")
     routes = store(lookup(routes, shares, ["host", "trusted"]), "routes")
 
-    totals = {"trust": "sum(if(trusted, mass, 0))", "distrust": "sum(if(trusted, 0, mass))"}
     start = seeds.selectExpr("host", "trusted", "1D AS mass").dropna().distinct()
-    arrived, seeded = store_measuring(start, "mass", **totals)
-    steps, moving = [arrived], seeded
-    while any(moving[kind] and moving[kind] > tolerance * seeded[kind] for kind in totals):
-        sent = lookup(routes, steps[-1], ["host", "trusted"], "inner")
-        received = aggregate(sent, ["receiver", "trusted"], mass="sum(mass * share)").toDF(*start.columns)
-        arrived, moving = store_measuring(received, "mass", **totals)
-        steps.append(arrived)
-    return aggregate(union_all(steps), ["host"], **totals)
+    arrived, seeded = store_measuring(start, "mass", **_totals("mass"))
+    earlier, flows = [], {kind: _Flow(seeded[kind], seeded[kind]) for kind in _KINDS}
+    while any(flow.unsettled > tolerance * seeded[kind] for kind, flow in flows.items()):
+        earlier.append(arrived)
+        received = _step(routes, arrived, _by_kind(flow.decay for flow in flows.values()))
+        received, seen = store_measuring(received, "mass", **_totals("mass"), **_totals("unforeseen", "unforeseen_"))
+        flows = {kind: flow.advanced(seen[kind], seen[f"unforeseen_{kind}"]) for kind, flow in flows.items()}
+        arrived = received.where("mass > 0").drop("unforeseen")
+    rest = derive(arrived, mass=f"mass * {_by_kind(flow.weight for flow in flows.values())}")
+    return aggregate(union_all([*earlier, rest]), ["host"], **_totals("mass"))
+
+
+def _step(routes: DataFrame, arrived: DataFrame, decay: str) -> DataFrame:
+    """The ``mass`` that reaches each host next, and how far that is from what it had, scaled by ``decay``."""
+    sent = lookup(routes, arrived, ["host", "trusted"], "inner")
+    sent = sent.selectExpr("receiver AS host", "trusted", "mass * share AS sent", "0D AS foreseen")
+    both = sent.unionByName(arrived.selectExpr("host", "trusted", "0D AS sent", f"mass * {decay} AS foreseen"))
+    return aggregate(both, ["host", "trusted"], mass="sum(sent)", unforeseen="abs(sum(sent - foreseen))")
+
+
+def _totals(value: str, prefix: str = "") -> dict[str, str]:
+    return {prefix + kind: f"coalesce(sum(if({holds}, {value}, 0)), 0)" for kind, holds in _KINDS.items()}
+
+
+def _by_kind(values: Iterable[float]) -> str:
+    for_trust, for_distrust = map(literal, values)
+    return f"if(trusted, {for_trust}, {for_distrust})"
 
 
 def _lower(text: Column) -> Column:

@@ -51,6 +51,7 @@ def judge_urls(
     rules: Sequence[UrlRule],
     seeds: DataFrame,
     *,
+    more_links: DataFrame | None = None,
     min_distrust: float = 0.1,
     damping: float = 0.85,
     tolerance: float = 1e-3,
@@ -64,8 +65,12 @@ def judge_urls(
     distrust that reaches its host from ``seeds`` is at least ``min_distrust`` and more than the trust. An address that
     is null or has no ``://`` has an empty host and path, and nothing against it. Null HTML has no links; long HTML is
     read whole. Repeated rows each get their answer, other columns are ignored, and no pages give no rows.
+
+    ``more_links`` adds pairs ``source, target`` of hosts to those that the pages' anchors make.
     """
     links = host_links(pages, url_column=url_column, html_column=html_column)
+    if more_links is not None:
+        links = links.union(more_links.select("source", "target"))
     scores = propagate(links, seeds, damping=damping, tolerance=tolerance)
     ruled = _ruled(pages, rules, url_column, column(id_column).alias("page_id"))
     scored = lookup(ruled, scores, ["host"]).fillna(0, ["trust", "distrust"])

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from tableferry.llm import jobs, link_graph
 from tableferry.llm.jobs import BLOCKED_TERMS, URL_RULES
-from tableferry.llm.link_graph import host_links, propagate
+from tableferry.llm.link_graph import host_copies, host_links, propagate
 from tableferry.llm.url_filter import UrlRule, judge_urls, seed_hosts
+from tests.llm.texts import prose
 from tests.support import bag
 
 PAGES = "page_id long, url string, html string, host int, rule int, trust int"
@@ -36,6 +38,10 @@ def linking(*hosts):
     return "".join(f'<a href="https://{host}/page">link</a>' for host in hosts)
 
 
+def article(seed, menu="Home", count=120):
+    return f"<nav>{menu}</nav><article><p>{prose(count, seed)}</p></article>"
+
+
 def test_the_longest_fitting_rule_decides(pages, frame):
     rows = [(None, url, None) for url in [*ADDRESSES, *ADDRESSES]]
     judged = judge_urls(pages(*rows), URL_RULES, frame(SEEDS)).select("host", "path", "rule", "verdict")
@@ -67,6 +73,42 @@ def test_scores_are_those_of_the_linear_system(frame):
         assert [found[host][kind] if host in found else 0 for host in range(30)] == pytest.approx(expected, abs=1e-3)
 
 
+def test_a_well_mixed_graph_is_solved_in_a_few_steps(frame, monkeypatch):
+    adjacent, steps, step = np.random.default_rng(11).random((40, 40)) < 0.3, [], link_graph._step
+    monkeypatch.setattr(link_graph, "_step", lambda *given: steps.append(given) or step(*given))
+    links = frame("source string, target string", *np.argwhere(adjacent).astype(str).tolist())
+    found = {int(row.host): row for row in propagate(links, frame(SEEDS, ("0", True), ("2", False))).collect()}
+    for kind, matrix, seed in (("trust", adjacent, 0), ("distrust", adjacent.T, 2)):
+        expected = np.linalg.solve(np.eye(40) - 0.85 * matrix.T / matrix.sum(axis=1), np.arange(40) == seed)
+        assert np.abs([found[host][kind] for host in range(40)] - expected).sum() < 1e-3 * 0.85 / 0.15
+    assert len(steps) <= 10
+
+
+def test_each_carrier_of_an_article_is_tied_to_the_first(pages):
+    carried = [
+        (5, "http://first.test/", article("story")),
+        (5, "http://tied.test/", article("story", menu="Other")),
+        (9, "http://first.test/again", article("story")),
+        *[(None, "http://anonymous.test/", article("story"))] * 2,
+        (1, None, article("story")),
+        (2, "http://own.test/", article("own")),
+        (3, "http://own.test/missing", article("stock", count=8)),
+        (4, "http://tied.test/missing", article("stock", count=8)),
+        (6, "http://blank.test/", None),
+    ]
+    ties = host_copies(pages(*carried), min_articles=1)
+    assert bag(ties) == bag([("tied.test", "first.test"), ("anonymous.test", "first.test")])
+    assert host_copies(pages(*carried)).collect() == host_copies(pages()).collect() == []
+
+
+def test_the_mirror_of_a_spam_site_is_blocked_but_not_a_site_that_it_copies(spark, tables):
+    sites = {"author.test": "ab", "casino.test": "abcd", "mirror.test": "cd", "reprinter.test": "c"}
+    carried = [(host, seed) for host, seeds in sites.items() for seed in seeds]
+    folder = tables(pages=[(n, f"http://{host}/", article(seed)) for n, (host, seed) in enumerate(carried)])
+    blocked = jobs.filter_urls(spark, folder).where("verdict = 'block'").collect()
+    assert {row.host for row in blocked} == {"casino.test", "mirror.test"}
+
+
 def test_distrust_reaches_those_who_link_to_spam_but_not_its_victims(pages):
     sites = {
         "library.org": linking("reporter.test"),
