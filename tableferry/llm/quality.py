@@ -77,7 +77,7 @@ def fit_rule_ensemble(
     known = known.where("id IS NOT NULL AND label IN (0, 1)").distinct()
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     draw = F.xxhash64("id", F.lit(training.seed))
-    drawn = known.join(texts.select("id").distinct(), "id", "semi").orderBy(draw, "label").limit(training.max_rows)
+    drawn = _lowest_draws(known.join(texts.select("id").distinct(), "id", "semi"), draw, training.max_rows)
     measured = texts.join(F.broadcast(drawn), "id").select("id", "label", text_statistics(F.col("text")).alias("stats"))
     # One ordered file makes the fit the same however the corpus is partitioned.
     ordered = store(measured, "statistics").distinct().orderBy(draw, "label", "stats").limit(training.max_rows)
@@ -113,6 +113,17 @@ def tree_paths(description: str) -> Iterator[Rule]:
         yield tuple(sorted({condition[:2]: condition for _, condition in path}.values()))
 
 
+def _lowest_draws(labelled: DataFrame, draw: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest hashes.
+
+    A limit alone would send that many from every partition to one task. Hashes are even, so all but about twice as many
+    can be ruled out where they lie.
+    """
+    labelled, seen = store_measuring(labelled, "labelled", rows="count(*)")
+    share = (2 * count + 100) / max(seen["rows"], 1)
+    return labelled.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "label").limit(count)
+
+
 def _grow_rules(sample: DataFrame, training: Training) -> list[Rule]:
     forest = RandomForestClassifier(numTrees=training.trees, maxDepth=training.depth, maxBins=128, seed=training.seed)
     trees = forest.fit(_features(sample, [f"stats.{name}" for name in Statistics._fields])).trees

@@ -5,12 +5,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tableferry.llm import jobs
+from tableferry.llm import jobs, quality
 from tableferry.llm.quality import Condition, RuleEnsemble, Training, fit_rule_ensemble, score_quality, tree_paths
 from tableferry.llm.text_statistics import measure
 from tests.llm.texts import AWKWARD, DOCUMENTS, documents, prose
-from tests.support import physical_plan, records
+from tests.support import bag, physical_plan, records, shuffled_rows
 
 LABELS = "doc_id long, quality int"
 
@@ -61,6 +62,13 @@ def test_a_few_rules_are_learnt_from_a_bounded_sample(frame):
     assert all((row.score > 0.5) == (row.doc_id % 3 > 0) for row in unseen)
 
 
+def test_the_sample_is_drawn_without_gathering_a_full_one_from_each_partition(spark):
+    labelled, draw = spark.range(0, 40_000, 1, 8).selectExpr("id", "id % 2 AS label"), F.xxhash64("id")
+    drawn = quality._lowest_draws(labelled, draw, 500)
+    assert bag(drawn) == bag(labelled.orderBy(draw).limit(500))
+    assert shuffled_rows(spark, lambda: drawn.write.save(format="noop", mode="overwrite")) < 1500
+
+
 @pytest.mark.parametrize("labels, score", [([], 1 / 2), ([(1, 1), (2, 1)], 3 / 4), ([(1, 1), (2, 0), (3, 0)], 2 / 5)])
 def test_without_a_difference_to_learn_every_text_gets_the_prior(frame, labels, score):
     docs = frame(DOCUMENTS, *documents((1, "same"), (2, "same"), (3, "same")))
