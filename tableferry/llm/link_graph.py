@@ -51,14 +51,19 @@ def host_copies(
     pages: DataFrame,
     *,
     min_articles: int = 2,
+    min_share: float = 0.25,
+    min_lift: float = 3.0,
     min_chars: int = 500,
     order_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """The distinct pairs ``source, target`` of hosts where one carries ``min_articles`` that the other had first.
+    """The distinct pairs ``source, target`` of hosts where one lives off articles that the other had first.
+
+    This ties the mirrors of a spam site to it though they never link to it. Stray reprints prove little, and add up as
+    a crawl grows. So a tie takes ``min_articles`` that are ``min_share`` of the source's articles, and ``min_lift``
+    times as many as it would get if the target's were copied as often as all others and fell on hosts by their size.
 
-    This ties the mirrors of a spam site to it though they never link to it, while a single reprint proves little.
     First is by ``order_column``, nulls last, and then by host name. A text under ``min_chars`` may be a stock message,
     and ties nothing; nor does a page without a host. However many carry an article, each is paired with the first alone.
     """
@@ -67,9 +72,22 @@ def host_copies(
     digests = derive(articles.where(f"host <> '' AND length(text) >= {min_chars}"), digest="unhex(md5(text))")
     carriers = store(aggregate(digests, ["digest", "host"], place="min(place)"), "carriers")
     origins = aggregate(carriers, ["digest"], target="min(struct(place IS NULL, place, host)).host", hosts="count(*)")
-    copies = lookup(carriers, origins.where("hosts > 1"), ["digest"], "inner")
-    ties = aggregate(copies.where("host <> target"), ["host", "target"], articles="count(*)")
-    return ties.where(f"articles >= {min_articles}").selectExpr("host AS source", "target")
+    traced = lookup(carriers, origins.where("hosts > 1"), ["digest"])
+    traced = traced.selectExpr("host AS source", "coalesce(target, host) AS target")
+    pairs = store(aggregate(traced, ["source", "target"], articles="count(*)"), "pairs")
+
+    counts = {
+        "originals": "sum(if(source = target, articles, 0))",
+        "copies": "sum(if(source <> target, articles, 0))",
+    }
+    ties = pairs.where(f"source <> target AND articles >= {min_articles}")
+    ties = lookup(ties, aggregate(pairs, ["source"], carried="sum(articles)"), ["source"])
+    ties = lookup(ties, aggregate(pairs, ["target"], **counts), ["target"])
+    originals, copies = (total or 0 for total in aggregate(pairs, [], **counts).first())
+    usual_copies = f"({copies} - copies) / greatest({originals} - originals, 1)"
+    by_chance = f"{usual_copies} * originals * carried / greatest({originals + copies}, 1)"
+    telling = f"articles >= {min_share} * carried AND articles >= {min_lift} * ({by_chance})"
+    return ties.where(telling).select("source", "target")
 
 
 class _Flow(NamedTuple):

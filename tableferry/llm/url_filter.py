@@ -61,10 +61,11 @@ def judge_urls(
 ) -> DataFrame:
     """One row per input row: ``page_id, host, path, rule, verdict, trust, distrust``.
 
-    The longest fitting rule decides; of equally long ones, a blocking one. Without a rule, a page is blocked if the
-    distrust that reaches its host from ``seeds`` is at least ``min_distrust`` and more than the trust. An address that
-    is null or has no ``://`` has an empty host and path, and nothing against it. Null HTML has no links; long HTML is
-    read whole. Repeated rows each get their answer, other columns are ignored, and no pages give no rows.
+    The longest fitting rule decides; of equally long ones, a blocking one. Without a rule, a page is blocked if its
+    host is a blocked one of ``seeds``, or the distrust that reaches it from them is at least ``min_distrust`` and more
+    than the trust. An address that is null or has no ``://`` has an empty host and path, and nothing against it. Null
+    HTML has no links; long HTML is read whole. Repeated rows each get their answer, other columns are ignored, and no
+    pages give no rows.
 
     ``more_links`` adds pairs ``source, target`` of hosts to those that the pages' anchors make.
     """
@@ -74,8 +75,9 @@ def judge_urls(
     scores = propagate(links, seeds, damping=damping, tolerance=tolerance)
     ruled = _ruled(pages, rules, url_column, column(id_column).alias("page_id"))
     scored = lookup(ruled, scores, ["host"]).fillna(0, ["trust", "distrust"])
-    by_links = f"if(distrust >= {min_distrust} AND distrust > trust, 'block', 'allow')"
-    verdict = f"coalesce(rule.verdict, {by_links}) AS verdict"
+    scored = lookup(scored, seeds.where("NOT trusted").selectExpr("host", "true AS is_blocked").distinct(), ["host"])
+    by_host = f"if(is_blocked OR distrust >= {min_distrust} AND distrust > trust, 'block', 'allow')"
+    verdict = f"coalesce(rule.verdict, {by_host}) AS verdict"
     return scored.selectExpr("page_id", "host", "path", "rule.name AS rule", verdict, "trust", "distrust")
 
 

@@ -109,6 +109,34 @@ def test_the_mirror_of_a_spam_site_is_blocked_but_not_a_site_that_it_copies(spar
     assert {row.host for row in blocked} == {"casino.test", "mirror.test"}
 
 
+@pytest.mark.parametrize("per_host", [10, 1000])
+def test_verdicts_stay_the_same_as_the_same_hosts_get_more_pages(spark, tables, per_host):
+    hosts = ["casino.test", *(f"site{n}.{ending}" for n in range(5) for ending in ("org", "test"))]
+    draw, own = np.random.default_rng(12), list(enumerate(hosts * per_host))
+    strays = [(draw.integers(len(own)), draw.choice(hosts)) for _ in range(len(own) // 8)]
+    mirrored = [(seed, "mirror.test") for seed, host in own if host == "casino.test"]
+    carried = enumerate(own + strays + mirrored)
+    folder = tables(pages=[(n, f"http://{host}/", article(f"story{seed}")) for n, (seed, host) in carried])
+    verdicts = jobs.filter_urls(spark, folder).select("host", "verdict").distinct()
+    expected = dict.fromkeys(hosts, "allow") | {"casino.test": "block", "mirror.test": "block"}
+    assert bag(verdicts) == bag(expected.items())
+
+
+def test_a_share_of_copies_that_the_sizes_of_the_hosts_explain_ties_nothing(pages):
+    own = [("large.test", seed) for seed in "abcdefghijkl"] + [("small.test", seed) for seed in "wxyz"]
+    copied = [("small.test", seed) for seed in "abc"] + [("large.test", seed) for seed in "xyz"]
+    rows = pages(*((n, f"http://{host}/", article(seed)) for n, (host, seed) in enumerate(own + copied)))
+    assert host_copies(rows).collect() == []
+    assert bag(host_copies(rows, min_lift=0)) == {("small.test", "large.test"): 1}
+
+
+def test_a_blocked_host_stays_blocked_whatever_trust_reaches_it(pages):
+    fans = [(n, f"http://fan{n}.org/", linking("casino.test")) for n in range(3)]
+    rows = pages(*fans, (3, "http://casino.test/", ""))
+    casino = judge_urls(rows, URL_RULES, seed_hosts(rows, URL_RULES, BLOCKED_TERMS)).where("page_id = 3").first()
+    assert casino.trust > casino.distrust and casino.verdict == "block"
+
+
 def test_distrust_reaches_those_who_link_to_spam_but_not_its_victims(pages):
     sites = {
         "library.org": linking("reporter.test"),
