@@ -117,7 +117,8 @@ def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tole
     them. Each seed starts with 1, so a score means the same whatever the size of the graph. Each step passes on
     ``damping`` of what arrived in the one before. Once all but ``tolerance`` of either kind has come to rest or only
     shrinks in place, the remaining steps are summed as a geometric series; on a well-mixed graph that is most of them.
-    Rows with a null take no part, and repeated rows count once.
+    ``tolerance`` is in the units of the scores, however many seeds there are. It bounds the sum over all hosts, since
+    many small masses may yet meet in one. Rows with a null take no part, and repeated rows count once.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
@@ -129,7 +130,7 @@ def propagate(links: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tole
     start = seeds.selectExpr("host", "trusted", "1D AS mass").dropna().distinct()
     arrived, seeded = store_measuring(start, "mass", **_totals("mass"))
     earlier, flows = [], {kind: _Flow(seeded[kind], seeded[kind]) for kind in _KINDS}
-    while any(flow.unsettled > tolerance * seeded[kind] for kind, flow in flows.items()):
+    while any(flow.unsettled > tolerance for flow in flows.values()):
         earlier.append(arrived)
         received = _step(routes, arrived, _by_kind(flow.decay for flow in flows.values()))
         received, seen = store_measuring(received, "mass", **_totals("mass"), **_totals("unforeseen", "unforeseen_"))

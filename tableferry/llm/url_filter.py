@@ -68,10 +68,13 @@ def judge_urls(
     pages give no rows.
 
     ``more_links`` adds pairs ``source, target`` of hosts to those that the pages' anchors make.
+    Propagation leaves at most ``tolerance`` unsettled, and no more than a hundredth of a positive ``min_distrust``.
     """
     links = host_links(pages, url_column=url_column, html_column=html_column)
     if more_links is not None:
         links = links.union(more_links.select("source", "target"))
+    if min_distrust > 0:
+        tolerance = min(tolerance, min_distrust / 100)
     scores = propagate(links, seeds, damping=damping, tolerance=tolerance)
     ruled = _ruled(pages, rules, url_column, column(id_column).alias("page_id"))
     scored = lookup(ruled, scores, ["host"]).fillna(0, ["trust", "distrust"])

@@ -152,5 +152,19 @@ def test_distrust_reaches_those_who_link_to_spam_but_not_its_victims(pages):
     assert {row.host for row in judged if row.verdict == "block"} == {"casino-nights.test", "farm.test", "feeder.test"}
 
 
+def test_unrelated_seeds_do_not_shorten_the_walk(pages, frame):
+    rows = pages((1, "http://farm.test/", linking("casino.test")), (2, "http://feeder.test/", linking("farm.test")))
+    seeds = frame(SEEDS, ("casino.test", False), *((f"unlinked{n}.test", n < 1000) for n in range(2000)))
+    feeder = judge_urls(rows, [], seeds).where("page_id = 2").first()
+    assert (feeder.distrust, feeder.verdict) == (pytest.approx(0.85**2), "block")
+
+
+def test_small_masses_are_followed_to_the_host_where_they_meet(frame):
+    links = [link for n in range(1000) for link in ((f"farm{n}", "casino"), ("feeder", f"farm{n}"))]
+    seeds = frame(SEEDS, ("casino", False), *((f"unlinked{n}", False) for n in range(1000)))
+    scores = propagate(frame("source string, target string", *links), seeds).where("host = 'feeder'")
+    assert [row.distrust for row in scores.collect()] == pytest.approx([0.85**2])
+
+
 def test_no_pages_get_no_verdicts(pages):
     assert judge_urls(pages(), [], seed_hosts(pages(), [])).collect() == []
