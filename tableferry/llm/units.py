@@ -104,12 +104,14 @@ def _unit_ranges(words: Words, has_capital: np.ndarray, units: Units) -> tuple[n
     edges = np.union1d(words.first, after_blank_line if units.paragraphs else line_starts)
     first, end = edges[:-1], edges[1:]
     if units.passages:
-        edges = _sentence_edges(words, has_capital, line_starts)
-        ahead, behind = _run_ends(edges, units.min_words), -_run_ends(-edges[::-1], units.min_words)[::-1]
-        anchors = _run_on_anchors(words, edges, 2 * units.min_words)
-        anchors = np.concatenate([anchors, anchors[anchors >= units.min_words] - units.min_words])
-        first = np.concatenate([first, edges, behind, anchors])
-        end = np.concatenate([end, ahead, edges, anchors + units.min_words])
+        # Runs that ignore line breaks are the same however a copy is wrapped. The others fit its unpunctuated lines.
+        for breaks in (words.first, line_starts):
+            edges = _sentence_edges(words, has_capital, breaks)
+            ahead, behind = _run_ends(edges, units.min_words), -_run_ends(-edges[::-1], units.min_words)[::-1]
+            anchors = _run_on_anchors(words, edges, 2 * units.min_words)
+            anchors = np.concatenate([anchors, anchors[anchors >= units.min_words] - units.min_words])
+            first = np.concatenate([first, edges, behind, anchors])
+            end = np.concatenate([end, ahead, edges, anchors + units.min_words])
     ranges = np.sort(first << 32 | end)
     ranges = ranges[np.diff(ranges, prepend=-1) > 0]
     first, end = ranges >> 32, ranges & 0xFFFFFFFF
@@ -124,11 +126,11 @@ def _run_ends(edges: np.ndarray, min_words: int) -> np.ndarray:
     return np.where(is_long, np.minimum(edges + min_words, edges[last]), edges[last])
 
 
-def _sentence_edges(words: Words, has_capital: np.ndarray, line_starts: np.ndarray) -> np.ndarray:
+def _sentence_edges(words: Words, has_capital: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     """The words at which a sentence may begin. A wrong guess only costs a unit, so the guesses are generous."""
     last_bytes = np.frombuffer(words.raw, np.uint8)[words.ends - 1]
     begins = np.append(True, np.isin(last_bytes, list(b".!?"))) | np.append(has_capital, True)
-    begins[line_starts] = True
+    begins[breaks] = True
     return np.flatnonzero(begins)
 
 

@@ -30,6 +30,10 @@ def without(text, spans):
     return text
 
 
+def wrapped(run, width):
+    return "\n".join(" ".join(run[start : start + width]) for start in range(0, len(run), width))
+
+
 def test_lines_are_cut_as_by_remembering_every_line(cut):
     draw, seen, expected = random.Random(5), set(), []
     lines = [draw.choice([" ", " \t"]).join(draw.choices("éÉb😀", k=draw.randint(1, 4))) for _ in range(400)]
@@ -76,6 +80,20 @@ def test_any_51_words_are_caught_however_they_fall_among_sentences(cut):
     assert first == " ".join(source) and max(len(text.split()) for text in later) <= 53 - 25
 
 
+def test_a_passage_is_cut_however_it_is_wrapped(cut):
+    run = [word + "." * (place % 15 == 14) for place, word in enumerate(words(60, "wrapped"))]
+    assert cut([wrapped(run, width) for width in (60, 12, 7, 1)]) == [" ".join(run), "", "", ""]
+
+
+@pytest.mark.parametrize("full_stops", [0, 0.06])
+def test_any_51_words_are_caught_however_both_copies_are_wrapped(cut, full_stops):
+    draw = random.Random(14)
+    source = [word + "." * (draw.random() < full_stops) for word in words(6000, "source")]
+    quoting = [wrapped(source[start : start + 51], draw.randint(5, 20)) for start in range(0, 5900, 59)]
+    first, *later = cut([wrapped(source, 11), *quoting])
+    assert first == wrapped(source, 11) and max(len(text.split()) for text in later) <= 51 - 25
+
+
 def test_a_text_that_repeats_itself_gives_few_rows_and_shrinks_to_one_period(cut):
     text = "Buy it now. " * 5000
     (units,) = hash_units([pa.record_batch({"key": [1], "text": [text]})], Units())
