@@ -27,17 +27,24 @@ class Units:
     A unit is a line, or with ``paragraphs`` the lines between two blank ones. With ``passages``, the shortest run of
     ``min_words`` before and after each start of a sentence is a unit too. That finds a repeat of more than twice
     ``min_words`` even if it was pasted into the middle of a line or spread over short lines.
-    Nothing under ``min_words`` is a unit, since short phrases repeat by chance.
+    No run under ``min_words`` is a unit, since short phrases repeat by chance. Whole lines and paragraphs have a floor
+    of their own, ``min_line_words``, which is ``min_words`` unless given. Lower it to cut short boilerplate lines.
     """
 
     min_words: int = 25
     paragraphs: bool = False
     passages: bool = True
+    min_line_words: int | None = None
 
     def __post_init__(self) -> None:
-        if self.min_words < 1:
+        if min(self.min_words, self.line_floor) < 1:
             raise ValueError("a unit has at least one word")
 
+    @property
+    def line_floor(self) -> int:
+        """The fewest words with which a whole line or paragraph is a unit."""
+        return self.min_words if self.min_line_words is None else self.min_line_words
+
 
 def hash_units(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``key, text`` into one row per unit: a 96-bit ``digest, check`` and its words ``first, end``.
@@ -102,7 +109,7 @@ def _unit_ranges(words: Words, has_capital: np.ndarray, units: Units) -> tuple[n
     line_starts = np.searchsorted(words.starts, np.flatnonzero(raw == ord("\n")))
     after_blank_line = line_starts[1:][np.diff(line_starts) == 0]
     edges = np.union1d(words.first, after_blank_line if units.paragraphs else line_starts)
-    first, end = edges[:-1], edges[1:]
+    found = [_packed(edges[:-1], edges[1:], units.line_floor)]
     if units.passages:
         # Runs that ignore line breaks are the same however a copy is wrapped. The others fit its unpunctuated lines.
         for breaks in (words.first, line_starts):
@@ -110,15 +117,20 @@ def _unit_ranges(words: Words, has_capital: np.ndarray, units: Units) -> tuple[n
             ahead, behind = _run_ends(edges, units.min_words), -_run_ends(-edges[::-1], units.min_words)[::-1]
             anchors = _run_on_anchors(words, edges, 2 * units.min_words)
             anchors = np.concatenate([anchors, anchors[anchors >= units.min_words] - units.min_words])
-            first = np.concatenate([first, edges, behind, anchors])
-            end = np.concatenate([end, ahead, edges, anchors + units.min_words])
-    ranges = np.sort(first << 32 | end)
+            runs = (edges, ahead), (behind, edges), (anchors, anchors + units.min_words)
+            found += [_packed(first, end, units.min_words) for first, end in runs]
+    ranges = np.sort(np.concatenate(found))
     ranges = ranges[np.diff(ranges, prepend=-1) > 0]
     first, end = ranges >> 32, ranges & 0xFFFFFFFF
-    usable = (end - first >= units.min_words) & (words.text_of(first) == words.text_of(end - 1))
+    usable = words.text_of(first) == words.text_of(end - 1)
     return first[usable], end[usable]
 
 
+def _packed(first: np.ndarray, end: np.ndarray, min_words: int) -> np.ndarray:
+    """The ranges that have ``min_words``, each as one number that sorts by its first word."""
+    return (first << 32 | end)[end - first >= min_words]
+
+
 def _run_ends(edges: np.ndarray, min_words: int) -> np.ndarray:
     """Where the shortest run of sentences from each edge has ``min_words``. It stops within a long sentence."""
     last = np.minimum(np.searchsorted(edges, edges + min_words), len(edges) - 1)

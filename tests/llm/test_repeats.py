@@ -48,6 +48,14 @@ def test_lines_are_cut_as_by_remembering_every_line(cut):
     assert cut(list(map("\n".join, texts)), Units(min_words=2, passages=False)) == list(map("\n".join, expected))
 
 
+def test_whole_lines_have_a_floor_of_their_own(cut):
+    footer = "Sign up for our weekly letter."
+    texts = [f"Hi there\n{footer}\n{PASSAGE}", f"Hi there\n{footer}\nSee {PASSAGE} here", f"It said: {footer} Odd."]
+    assert cut(texts, Units(min_line_words=3)) == [texts[0], "Hi there\nSee here", texts[2]]
+    with pytest.raises(ValueError, match="at least one word"):
+        Units(min_line_words=0)
+
+
 def test_paragraphs_are_compared_whole(cut):
     texts = ["a b\nc d\n\nown one", "own two\n \nA  b c d\n\na b\nown three"]
     assert cut(texts, Units(2, paragraphs=True, passages=False)) == [texts[0], "own two\n \na b\nown three"]
