@@ -1,26 +1,18 @@
-"""Cut one view's query into pieces, and say which relation each name in it stands for.
+"""Cut the queries of views into pieces, and say which relation each name in them stands for.
 
-The source writes names in backticks and keywords bare, so one pass that minds parentheses is enough; no tree is built.
+The source writes names in backticks and keywords bare, so windows over a view's tokens are enough; no tree is built.
 Only listed words and signs pass. Anything else becomes a piece of the kind ``problem``.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import cycle
+from collections.abc import Mapping
 
-from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
-from tableferry.functions.view_text import NAME, STRING
-
-# Tasks carry this module with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PIECES_SCHEMA = """array<struct<gap string, kind string, text string, qualifier string, needs_name boolean,
-    is_output boolean, is_certain boolean, sources array<struct<alias string, owner string, relation string>>>>"""
+from tableferry.frames import derive
+from tableferry.functions.sql import array_of, literal, quoted
+from tableferry.functions.view_text import NAME, STRING, name_parts
 
 # The signs, keywords and functions that mean the same in the source and in the target.
 PORTABLE = frozenset(
@@ -46,179 +38,206 @@ CALLS = {"concat": ("('' || (", [") || ("], "))"), "if": ("(case when ", [" then
 # Backslash escapes in the source's string constants. Others lose the backslash; the target has no NUL.
 STRING_ESCAPES = {"0": "", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a", "%": r"\%", "_": r"\_"}
 
-_CLAUSES = ("on", "using", "where", "group", "having", "order", "union")
-_NUMBER = r"\d++(?:\.\d*+)?(?:e[-+]?\d++)?(?!\w)"
-_TOKEN = re.compile(
-    rf"""(?P<gap>\s*+)(?:(?:_\w++)?(?P<string>{STRING})|(?P<path>{NAME}(?:\.{NAME})*+(?:\.\*)?)|(?P<number>{_NUMBER})
-    |(?P<join>(?:(?:natural|inner|cross|left|right|outer)\s++)*+(?:straight_)?join\b)
-    |(?P<limit>limit\s++\d++\s*+,\s*+\d++)|(?P<word>\w++|<=>|<>|[<>!]=|--|/\*|\S))""",
-    re.IGNORECASE | re.VERBOSE,
-)
+_TOKENS = {
+    "string": rf"(?:_\w++)?({STRING})",
+    "path": rf"({NAME}(?:\.{NAME})*+(?:\.\*)?)",
+    "number": r"(\d++(?:\.\d*+)?(?:e[-+]?\d++)?(?!\w))",
+    "join": r"((?:(?:natural|inner|cross|left|right|outer)\s++)*+(?:straight_)?join\b)",
+    "limit": r"(limit\s++\d++\s*+,\s*+\d++)",
+    "end": r"(;\z)",
+    "word": r"(\w++|<=>|<>|[<>!]=|--|/\*|\S)",
+}
+_LATER_CLAUSES = "'where', 'group', 'having', 'order', 'union'"
+_JOIN_ENDS = f"{_LATER_CLAUSES}, 'limit', '<limit>', '<join>', ',', ')', '<end>'"
+_BEGINS_ITEM = "clause = 'select' AND before IN ('select', 'distinct', 'all', ',')"
+_IS_COLUMN = "kind IN ('column', 'shared_column', 'every_column')"
 
 
-@dataclass
-class Piece:
-    """Text, a string, a name, a relation, a column or a problem, after the white space ``gap``.
+def cut_queries(views: DataFrame) -> DataFrame:
+    """One row for each piece of each ``query``, with its ``place`` and the other columns, which tell the views apart.
 
+    By its ``kind``, a piece is text, a string, a name, a relation, a column or a problem, after a ``gap``.
     A ``shared_column`` of ``using``, and ``every_column`` of a star or natural join, can't follow a rename.
     ``sources`` are the relations that it is or may belong to. With ``needs_name``, no alias follows it.
     """
-
-    gap: str
-    kind: str
-    text: str
-    qualifier: str | None = None
-    needs_name: bool = False
-    is_output: bool = False
-    is_certain: bool = False
-    sources: list[tuple[str, str | None, str]] = field(default_factory=list)
-
-
-@dataclass
-class _Select:
-    """One select's relations by alias, where a subquery is None, and the names that it gives its output."""
-
-    outer: _Select | None
-    relations: dict[str, tuple[str | None, str] | None] = field(default_factory=dict)
-    outputs: list[Piece] = field(default_factory=list)
-
-
-@dataclass
-class _Level:
-    """The state within one pair of parentheses."""
-
-    select: _Select
-    clause: str = "value"
-    separators: Iterator[str] | None = None
-    closing: str = ")"
-    lacks_condition: bool = False
-
-
-def cut_query(query: str) -> list[Piece]:
-    """The pieces of a query, in order."""
-    return _Cutter(query).pieces
-
-
-class _Cutter:
-    def __init__(self, query: str) -> None:
-        self.pieces: list[Piece] = []
-        self._levels, self._selects, self._columns = [_Level(_Select(None))], [], []
-        self._relation: tuple[str | None, str] | None = None
-        tokens = list(_TOKEN.finditer(query.rstrip("; \t\r\n")))
-        marks = ["", "", *(token["word"].lower() if token["word"] else f"<{token.lastgroup}>" for token in tokens), ""]
-        for place, token in enumerate(tokens):
-            self._earlier, self._before, mark, self._after = marks[place : place + 4]
-            if mark in (*_CLAUSES[2:], "limit", "<limit>", "<join>", ",", ")"):
-                self._end_join()
-            piece = Piece(token["gap"], "text", token[token.lastgroup])
-            self._read(piece, mark)
-            self.pieces.append(piece)
-        self._end_join()
-        if len(self._levels) > 1 or not self._selects:
-            self.pieces.append(Piece("", "problem", "(" if self._selects else "no select"))
-        for column in self._columns:
-            _resolve(*column)
-        for piece in self._selects[0].outputs if self._selects else ():
-            piece.is_output = True
-
-    def _read(self, piece: Piece, mark: str) -> None:
-        level = self._levels[-1]
-        if mark == "<path>":
-            self._read_path(piece, level)
-        elif mark == "<string>":
-            value = re.sub(r"(?s)''|\\.", lambda pair: STRING_ESCAPES.get(pair[0][1], pair[0][1]), piece.text[1:-1])
-            piece.kind, piece.text = "string", value
-        elif mark == "<limit>":
-            piece.text = "limit {1} offset {0}".format(*re.findall(r"\d+", piece.text))
-        elif mark == "<join>":
-            kind = piece.text.lower().split()[0]
-            level.clause, level.lacks_condition = "from", kind in ("join", "inner", "straight_join")
-            piece.text = "join" if kind == "straight_join" else piece.text
-            if kind == "natural":
-                self._note_column(piece, "every_column")
-        elif mark in ("(", ",", ")"):
-            self._read_punctuation(piece, level)
-        elif mark == "*" and self._begins_item(level):
-            self._note_column(piece, "every_column")
-        elif mark != "<number>":
-            self._read_word(piece, mark, level)
-
-    def _read_word(self, piece: Piece, word: str, level: _Level) -> None:
-        if word == "select":
-            level.select, level.clause = _Select(self._levels[-2].select if self._levels[1:] else None), word
-            self._selects.append(level.select)
-        elif word in _CLAUSES and level.clause != "value" or word == "from" and level.clause == "select":
-            level.clause, level.lacks_condition = word, False
-        elif word == "as" and level.clause == "from":
-            piece.gap = piece.text = ""
-        elif word in CALLS and self._after == "(":
-            piece.text = ""
-        elif word in REWORDED:
-            piece.text = REWORDED[word]
-        elif word not in PORTABLE or self._after == "(" and word in ("year", "month", "day", "hour", "minute"):
-            piece.kind = "problem"
-
-    def _read_punctuation(self, piece: Piece, level: _Level) -> None:
-        if piece.text == "(":
-            piece.text, separators, closing = CALLS.get(self._before, ("(", [","], ")"))
-            clause = level.clause if level.clause in ("from", "using") else "value"
-            self._levels.append(_Level(level.select, clause, cycle(separators), closing))
-            level.clause = "on" if level.clause == "using" else level.clause
-        elif piece.text == ",":
-            piece.text = next(level.separators) if level.separators else ","
-            level.clause = "from" if level.clause == "on" else level.clause
-        elif len(self._levels) > 1:
-            piece.text = self._levels.pop().closing
-        else:
-            piece.kind = "problem"
-
-    def _read_path(self, piece: Piece, level: _Level) -> None:
-        names = [None, *(name[1:-1].replace("``", "`") for name in re.findall(NAME, piece.text))]
-        if piece.text.endswith("*"):
-            piece.qualifier, piece.text = names[-1], "*"
-            self._note_column(piece, "every_column")
-            return
-        qualifier, piece.text = names[-2:]
-        relations = level.select.relations
-        if level.clause == "from" and self._before in ("from", "<join>", ",", "("):
-            piece.kind, piece.sources, self._relation = "relation", [("", *names[-2:])], (qualifier, piece.text)
-            piece.needs_name = self._after not in ("as", "<path>")
-            if piece.needs_name:
-                relations[piece.text] = self._relation
-        elif level.clause == "from":
-            is_subquery = ")" == (self._earlier if self._before == "as" else self._before)
-            piece.kind, relations[piece.text] = "name", None if is_subquery else self._relation
-        elif self._before in ("as", "end", ")", "<path>", "<string>", "<number>"):
-            piece.kind = "name"
-            level.select.outputs.append(piece)
-        else:
-            piece.qualifier = qualifier
-            piece.needs_name = self._begins_item(level) and self._after in (",", "from")
-            level.select.outputs.extend([piece] * piece.needs_name)
-            self._note_column(piece, "shared_column" if level.clause == "using" else "column")
-
-    def _begins_item(self, level: _Level) -> bool:
-        return level.clause == "select" and self._before in ("select", "distinct", "all", ",")
-
-    def _note_column(self, piece: Piece, kind: str) -> None:
-        piece.kind = kind
-        self._columns.append((piece, self._levels[-1].select, self._levels[-1].clause))
-
-    def _end_join(self) -> None:
-        """The source lets a plain join go without a condition. The target doesn't."""
-        if self._levels[-1].lacks_condition:
-            self.pieces.append(Piece(" ", "text", "ON true"))
-            self._levels[-1].lacks_condition = False
-
-
-def _resolve(piece: Piece, select: _Select, clause: str) -> None:
+    carried = [quoted(name) for name in views.columns if name != "query"]
+    keyed = views.selectExpr(f"struct({', '.join(carried)}, xxhash64(query) AS query_hash) AS view", "query")
+    tokens = _tokens(keyed.repartition("view").distinct())
+    pieces = _reworded(_with_sources(_with_kinds(_with_clauses(_with_levels(tokens)))))
+    described = "place", "gap", "kind", "text", "qualifier", "needs_name", "is_output", "is_certain", "sources"
+    return pieces.selectExpr(*(f"view.{name}" for name in carried), *described)
+
+
+def _tokens(views: DataFrame) -> DataFrame:
+    """Each token's ``mark``, a word in lower case or ``<its sort>``, and those around it. The last is an end."""
+    query = "trim(TRAILING " + literal("; \t\r\n") + " FROM query) || ';'"
+    pattern = literal(rf"(?iU)(\s*+)(?:{'|'.join(_TOKENS.values())})")
+    groups = ", ".join(f"regexp_extract_all({query}, {pattern}, {group + 1})" for group in range(len(_TOKENS) + 1))
+    fields = ", ".join(f"`{name}` string" for name in ("gap", *_TOKENS))
+    found = f"CAST(arrays_zip({groups}) AS array<struct<{fields}>>)"
+    sorts = " ".join(f"WHEN token.`{name}` <> '' THEN '<{name}>'" for name in _TOKENS if name != "word")
+    tokens = views.selectExpr("view", f"posexplode_outer({found}) AS (place, token)").selectExpr(
+        "view",
+        "place",
+        "token.gap",
+        f"concat({', '.join(f'token.`{name}`' for name in _TOKENS)}) AS text",
+        f"CASE {sorts} ELSE lower(token.word) END AS mark",
+    )
+    around = {"earlier": "lag(mark, 2, '')", "before": "lag(mark, 1, '')", "after": "lead(mark, 1, '')"}
+    return derive(tokens, **{name: f"{shifted} {_so_far()}" for name, shifted in around.items()})
+
+
+def _with_levels(tokens: DataFrame) -> DataFrame:
+    """A ``level`` is what stands directly within a pair of parentheses, and the closing one. ``call`` precedes it."""
+    tokens = derive(tokens, depth=f"sum(int(before = '(') - int(before = ')')) {_so_far()}")
+    # A parenthesis that closes nothing leaves the depth at 0.
+    tokens = derive(tokens, depth=f"depth - min(depth) {_so_far()}")
+    return derive(
+        tokens,
+        level=f"max(if(before = '(', place, 0)) {_so_far('depth')}",
+        call=_latest("earlier", "before = '('", "depth"),
+    )
+
+
+def _with_clauses(tokens: DataFrame) -> DataFrame:
+    """Each token's ``clause`` and ``scope``, which is the place of its select, or -1 outside of any."""
+    keywords = f"'select', '<join>', 'on', 'using', {_LATER_CLAUSES}"
+    tokens = derive(
+        tokens,
+        scope=_latest("place", "mark = 'select'", "level"),
+        has_clauses=f"bool_or(mark IN ('select', '<join>')) {_so_far('level')}",
+        keyword=_latest("struct(mark, place)", f"mark IN ({keywords})", "level"),
+        last_from=_latest("place", "mark = 'from'", "level"),
+        last_comma=_latest("place", "mark = ','", "level"),
+        commas=f"count_if(mark = ',') {_so_far('level')}",
+        open_join=_latest(
+            "mark = '<join>' AND text RLIKE '(?i)^(join|inner|straight_join)'",
+            f"mark IN ('on', 'using', {_JOIN_ENDS})",
+            "level",
+        ),
+    )
+    tokens = derive(
+        tokens,
+        clause="""CASE WHEN NOT has_clauses THEN NULL
+            WHEN keyword.mark = '<join>' OR keyword.mark = 'select' AND last_from > keyword.place
+                OR keyword.mark IN ('on', 'using') AND last_comma > keyword.place THEN 'from'
+            WHEN keyword.mark = 'using' AND place > keyword.place + 1 THEN 'on'
+            ELSE keyword.mark END""",
+        lacks_condition=f"mark IN ({_JOIN_ENDS}) AND lag(open_join) {_so_far('level')}",
+        next_edge="""min(if(mark = 'select' OR mark = ')' AND depth > 0, place, NULL))
+            OVER (PARTITION BY view, level ORDER BY place DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
+    )
+    return derive(
+        _with_outer(_with_outer(tokens, "clause"), "scope"),
+        clause="coalesce(clause, if(outer_clause IN ('from', 'using'), outer_clause, 'value'))",
+        scope="coalesce(scope, outer_scope, -1)",
+    )
+
+
+def _with_outer(tokens: DataFrame, name: str) -> DataFrame:
+    """``outer_<name>`` is that column at the nearest open parenthesis that has it. Only those count for the nesting."""
+    tokens = derive(tokens, handed=f"if(before = '(', lag({name}) {_so_far()}, NULL)")
+    tokens = derive(tokens, closes=f"int(mark = ')' AND first(handed) {_so_far('level')} IS NOT NULL)")
+    tokens = derive(tokens, nesting=f"sum(int(handed IS NOT NULL) - closes) {_so_far()} + closes")
+    return derive(tokens, **{f"outer_{name}": f"last(handed, true) {_so_far('nesting')}"})
+
+
+def _with_kinds(tokens: DataFrame) -> DataFrame:
+    """Each token's ``kind``. A path becomes its last name, with the one before as its ``qualifier``."""
+    known = array_of([*sorted(PORTABLE), *REWORDED, "(", ",", ")", "<number>", "<join>", "<limit>", "<end>"])
+    tokens = derive(
+        derive(tokens, first_select=f"min(if(mark = 'select', place, NULL)) {_so_far()}"),
+        names=f"""if(mark = '<path>', concat({name_parts("text")}, if(text LIKE '%*', array('*'), array())), NULL)""",
+        kind=f"""CASE WHEN mark = '<string>' THEN 'string'
+            WHEN mark = '<path>' THEN CASE WHEN text LIKE '%*' THEN 'every_column'
+                WHEN clause = 'from' AND before IN ('from', '<join>', ',', '(') THEN 'relation'
+                WHEN clause = 'from' OR before IN ('as', 'end', ')', '<path>', '<string>', '<number>') THEN 'name'
+                WHEN clause = 'using' THEN 'shared_column'
+                ELSE 'column' END
+            WHEN mark = '*' AND {_BEGINS_ITEM} OR mark = '<join>' AND text ILIKE 'natural%' THEN 'every_column'
+            WHEN mark = ')' AND depth = 0 OR mark = '<end>' AND (depth > 0 OR first_select IS NULL)
+                OR after = '(' AND mark IN ('year', 'month', 'day', 'hour', 'minute') THEN 'problem'
+            WHEN array_contains({known}, mark) OR after = '(' AND array_contains({array_of(CALLS)}, mark) THEN 'text'
+            ELSE 'problem' END""",
+    )
+    return derive(
+        tokens,
+        text="coalesce(try_element_at(names, -1), text)",
+        qualifier="try_element_at(names, -2)",
+        needs_name=f"""kind = 'relation' AND after NOT IN ('as', '<path>')
+            OR kind = 'column' AND {_BEGINS_ITEM} AND after IN (',', 'from')""",
+    )
+
+
+def _with_sources(pieces: DataFrame) -> DataFrame:
     """A qualified column belongs to the nearest relation of that name, and a bare one to any of the nearest select."""
-    if not piece.qualifier and clause in ("group", "order") and any(o.text == piece.text for o in select.outputs):
-        return
-    while select.outer and not (piece.qualifier in select.relations if piece.qualifier else select.relations):
-        select = select.outer
-    named = {alias: source for alias, source in select.relations.items() if piece.qualifier in (None, alias)}
-    piece.sources = [(alias, *source) for alias, source in named.items() if source]
-    piece.is_certain = len(named) == 1 and bool(piece.qualifier or not select.outer)
-    if not named:
-        piece.kind = "problem"
+    gives_name, namesakes = "(kind = 'name' OR needs_name)", "OVER (PARTITION BY view, scope, text)"
+    follows_subquery = "kind = 'name' AND if(before = 'as', earlier, before) = ')'"
+    relation = _latest("struct(qualifier AS owner, text AS relation)", "kind = 'relation'")
+    pieces = derive(
+        pieces,
+        source=f"if({follows_subquery}, NULL, {relation})",
+        is_output=f"{gives_name} AND clause <> 'from' AND scope <=> first_select",
+        is_alias=f"place = max(if({gives_name} AND clause = 'from', place, NULL)) {namesakes}",
+        needs_source=f"""{_IS_COLUMN} AND NOT (qualifier IS NULL AND clause IN ('group', 'order')
+            AND bool_or({gives_name} AND clause <> 'from') {namesakes})""",
+        reach=_latest("struct(next_edge, depth)", "mark = 'select'", "scope"),
+    )
+    alias = "struct(scope, reach, struct(text AS alias, source.owner, source.relation) AS source)"
+    pieces = derive(pieces, aliases=f"collect_list(if(is_alias, {alias}, NULL)) OVER (PARTITION BY view)")
+    pieces = derive(
+        pieces,
+        visible="""filter(if(needs_source, aliases, NULL), one ->
+            place BETWEEN one.scope AND coalesce(one.reach.next_edge, place)
+            AND (qualifier IS NULL OR qualifier = one.source.alias))""",
+    )
+    pieces = derive(pieces, nearest_scope="array_max(visible.scope)")
+    return derive(
+        derive(pieces, nearest="filter(visible, one -> one.scope = nearest_scope)"),
+        sources="""if(kind = 'relation', array(struct('' AS alias, source.owner, source.relation)),
+            filter(nearest.source, one -> one.relation IS NOT NULL))""",
+        is_certain="needs_source AND size(nearest) = 1 AND (qualifier IS NOT NULL OR get(nearest, 0).reach.depth = 0)",
+        qualifier=f"if({_IS_COLUMN}, qualifier, NULL)",
+        kind="if(needs_source AND size(nearest) = 0, 'problem', kind)",
+    )
+
+
+def _reworded(pieces: DataFrame) -> DataFrame:
+    """Strings become their values, and text the target's, which lets no plain join go without a condition."""
+    parts = literal(r"(?s)'{2}|\\.|[^'\\]++")
+    value = f"""array_join(transform(regexp_extract_all(substr(text, 2, length(text) - 2), {parts}, 0), part ->
+        if(left(part, 1) IN ({literal("'")}, {literal("\\")}),
+            {_mapped("substr(part, 2)", STRING_ESCAPES)}, part)), '')"""
+    calls = " ".join(
+        f"""WHEN mark = '{name}' THEN ''
+        WHEN mark = '(' AND before = '{name}' THEN {literal(opening)}
+        WHEN mark = ',' AND call = '{name}' THEN get({array_of(separators)}, int((commas - 1) % {len(separators)}))
+        WHEN mark = ')' AND call = '{name}' THEN {literal(closing)}"""
+        for name, (opening, separators, closing) in CALLS.items()
+    )
+    is_dropped = "mark = '<end>' OR mark = 'as' AND clause = 'from'"
+    return derive(
+        pieces,
+        gap=f"if(lacks_condition, ' ON true', '') || if({is_dropped}, '', gap)",
+        text=f"""CASE WHEN kind = 'string' THEN {value}
+            WHEN kind = 'problem' AND mark = '<end>' THEN if(first_select IS NULL, 'no select', '(')
+            WHEN kind <> 'text' THEN text
+            WHEN {is_dropped} THEN ''
+            WHEN mark = '<limit>' THEN regexp_replace(text, {literal(r"(?U)\D+(\d+)\D+(\d+)")}, 'limit $2 offset $1')
+            WHEN mark = '<join>' AND lower(text) = 'straight_join' THEN 'join'
+            {calls}
+            ELSE {_mapped("mark", REWORDED, "text")} END""",
+    )
+
+
+def _so_far(*within: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(['view', *within])} ORDER BY place)"
+
+
+def _latest(value: str, condition: str, *within: str) -> str:
+    return f"last(if({condition}, {value}, NULL), true) {_so_far(*within)}"
+
+
+def _mapped(key: str, values: Mapping[str, str], otherwise: str | None = None) -> str:
+    cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in values.items())
+    return f"CASE {key} {cases} ELSE {otherwise or key} END"

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableferry.catalog.model import TABLE_KEY, VIEW
 from tableferry.catalog.naming import (
@@ -19,7 +18,7 @@ from tableferry.catalog.naming import (
     with_target_schema,
     with_target_table,
 )
-from tableferry.catalog.view_pieces import PIECES_SCHEMA, cut_query
+from tableferry.catalog.view_pieces import cut_queries
 from tableferry.frames import aggregate, derive, lookup
 from tableferry.functions.sql import literal
 from tableferry.functions.text import replace_each, target_identifier, target_literal
@@ -35,14 +34,14 @@ def translate_views(configs: DataFrame, tables: DataFrame) -> DataFrame:
     ``outputs`` its own columns if it names them all; both in source names.
     """
     views = derive(select_relations(configs, tables.where(VIEW)), query=f"coalesce({view_query('create_view')}, '')")
-    pieces = views.withColumn("pieces", F.udf(cut_query, PIECES_SCHEMA, useArrow=False)("query")).selectExpr(
+    views = views.selectExpr(
         *TABLE_KEY,
         "target_schema AS view_schema",
         "CASE WHEN create_view IS NULL THEN 'no_definition' WHEN query = '' THEN 'no_query' END AS lack",
-        "posexplode_outer(pieces) AS (place, piece)",
+        "query",
     )
     worded = derive(
-        _with_target_names(pieces, configs, tables),
+        _with_target_names(cut_queries(views), configs, tables),
         target=_wording(target_identifier, target_literal, "target_schema"),
         spark=_wording(_spark_identifier, _spark_literal, "nullif(owner, db_name)"),
         read="struct(owner, relation, if(kind = 'column', text, NULL) AS `column`)",
@@ -78,7 +77,7 @@ def translate_views(configs: DataFrame, tables: DataFrame) -> DataFrame:
 
 def _with_target_names(pieces: DataFrame, configs: DataFrame, tables: DataFrame) -> DataFrame:
     """One row for each piece and relation that it may stand for, with its target names. Views keep theirs."""
-    named = pieces.selectExpr("*", "piece.*", "inline_outer(piece.sources)").drop("piece", "sources")
+    named = pieces.selectExpr("*", "inline_outer(sources)").drop("sources")
     named = with_target_schema(derive(named, owner="coalesce(owner, db_name)"), configs, "owner")
     named = lookup(named, tables.where(VIEW).selectExpr(*TABLE_KEY, "true AS is_view"), ["owner", "relation"])
     named, table = derive(named, base_table="if(is_view, NULL, relation)"), ["owner", "base_table"]

@@ -112,6 +112,10 @@ TRANSLATIONS = {
         'select "b"."client_id" AS "id","tier" from "sales"."t" join "sales"."clients" "b" ON true'
         ' order by "id" limit 5 offset 1'
     ),
+    "select 1 from (`t`,(`u`,`buyers`)) where exists(select (`buyers`.`id`) from `v` where (`id`))": (
+        'select 1 from ("sales"."t",("sales"."u","sales"."clients" "buyers"))'
+        ' where exists(select ("buyers"."client_id") from "sales"."v" where ("id"))'
+    ),
     "select if(`a`<=>`b`,1,`a`/2) AS `x`,concat('#',`a`) `y` from `t`": (
         'select (case when "a" is not distinct from "b" then 1 else "a"* 1.0 /2 end) AS "x",'
         """('' || ('#') || ("a")) "y" from "sales"."t\""""
@@ -149,6 +153,13 @@ def test_what_is_not_translated_is_named(translated, query):
     assert translated[query][-2:] == (None, f"untranslated: {PROBLEMS[query]}")
 
 
+def test_views_are_translated_without_python_workers(spark, capsys):
+    views = [("v", "VIEW", None, None, None, "CREATE VIEW `v` AS select `id` from `buyers`")]
+    translate_views(shop.configs(spark), shop.catalog_frame(spark, "catalog_tables", views)).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "EvalPython" not in plan
+
+
 def test_views_without_a_query_say_so(translated):
     assert translated["unknown"][-2:] == (None, "no_definition")
     assert translated["cut off"][-2:] == (None, "no_query")
