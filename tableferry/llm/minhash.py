@@ -83,18 +83,16 @@ def list_shingles(batches: Iterable[pa.RecordBatch], settings: MinHash) -> Itera
         yield repeated.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
 
-def count_collisions(
-    batches: Iterable[pa.RecordBatch], settings: MinHash, first_list_only: bool
-) -> Iterator[pa.RecordBatch]:
+def count_collisions(batches: Iterable[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
     """Find, in each tile, the members of different sides that collide often enough and have enough ``sharable``.
 
     Members come sorted by tile and then by ``block``, each with its ``tokens`` from the rarest on. Those that are in
-    a pair go out, the earlier of the two with the later among its ``partners``. With ``first_list_only``, a pair is
-    skipped in every posting list but the rarest that it shares.
+    a pair go out, the earlier of the two with the later among its ``partners``. A list that ``is_pool`` tries all
+    its pairs; any other skips those that share a rarer posting list.
     """
     min_matches = settings.min_matches
     tiles = sorted_groups(batches, TILE)
-    paired = (row for tile in tiles for row in _paired_members(tile, settings, min_matches, first_list_only))
+    paired = (row for tile in tiles for row in _paired_members(tile, settings, min_matches))
     for rows in batched(paired, _ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*rows)), schema=_PAIRED)
 
@@ -131,7 +129,7 @@ def _shingle_hashes(words: Words, size: int) -> Iterator[np.ndarray]:
         yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
 
 
-def _paired_members(tile: pa.RecordBatch, settings: MinHash, min_matches: int, first_list_only: bool) -> list[tuple]:
+def _paired_members(tile: pa.RecordBatch, settings: MinHash, min_matches: int) -> list[tuple]:
     key = token, row_block, column_block = [tile[name][0].as_py() for name in TILE]
     blocks, sides, nodes, components = (tile[name].to_numpy() for name in ("block", "side", "node", "component"))
     sizes, sharable = tile["n_shingles"].to_numpy(), tile["sharable"].to_numpy()
@@ -144,14 +142,14 @@ def _paired_members(tile: pa.RecordBatch, settings: MinHash, min_matches: int, f
     rarity[owners, tokens & _COORDINATE_MASK] = np.arange(len(tokens))
 
     partners, is_paired = {}, np.zeros(len(tile), bool)
-    first_column = np.searchsorted(blocks, column_block)
+    first_column, is_pool = np.searchsorted(blocks, column_block), tile["is_pool"][0].as_py()
     for member in np.flatnonzero(blocks[:-1] == row_block).tolist():
         start = max(member + 1, first_column)
         may_link = settings.links(np.minimum(sharable[start:], sharable[member]), sizes[start:], sizes[member])
         others = start + np.flatnonzero(may_link & (sides[start:] != sides[member]))
         collisions = values[others] == values[member]
         passing = collisions.sum(axis=1) >= min_matches
-        if first_list_only:
+        if not is_pool:
             rarer = rarity[member] < rarity[member, token & _COORDINATE_MASK]
             passing &= ~(collisions & rarer).any(axis=1)
         if passing.any():

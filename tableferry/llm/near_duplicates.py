@@ -8,7 +8,8 @@
    work. The lists that still span several components are then merged in full, skipping pairs within a component.
 4. Before that merge, each node in those lists counts its shingles that other components have at all. That bounds its
    overlap exactly, so the many pages of one template, which collide but aren't alike enough, are never compared.
-5. Pairs with enough collisions are confirmed on their full sets.
+5. The texts of a loose group share most of their lists. Such lists are pooled, so that the group is merged only once.
+6. Pairs with enough collisions are confirmed on their full sets.
 
 Lists are cut into tiles of bounded weight, so no task holds a whole list, and no row is made for a pair.
 """
@@ -103,9 +104,9 @@ def _components(candidates: DataFrame, settings: MinHash, block_weight: int) ->
     prefix = f"explode(slice(tokens, 1, size(tokens) - {settings.min_matches - 1})) AS list"
     prefixes = candidates.selectExpr("node", "n_shingles", prefix)
     first_tiles = _tiles(_around_heads(prefixes), settings, block_weight)
-    known = connected_components(_edges(first_tiles, candidates, settings, first_list_only=False))
-    further_tiles = _tiles(_still_open(_with_component(prefixes, known), candidates, settings), settings, block_weight)
-    further_edges = _edges(further_tiles, candidates, settings, first_list_only=True)
+    known = connected_components(_edges(first_tiles, candidates, settings))
+    open_lists = _pooled(_still_open(_with_component(prefixes, known), candidates, settings), settings)
+    further_edges = _edges(_tiles(open_lists, settings, block_weight), candidates, settings)
     return connected_components(further_edges.union(known))
 
 
@@ -119,7 +120,7 @@ def _around_heads(prefixes: DataFrame) -> DataFrame:
     followers = lookup(prefixes, heads, ["list"]).where("node <> head.node")
     both = "stack(2, 0L, head.node, head.n_shingles, 1L, node, n_shingles) AS (side, node, n_shingles)"
     members = store(followers.selectExpr("head.node AS list", both).distinct(), "followers")
-    return derive(members, component="node", sharable="n_shingles")
+    return derive(members, component="node", sharable="n_shingles", is_pool="true")
 
 
 def _still_open(postings: DataFrame, candidates: DataFrame, settings: MinHash) -> DataFrame:
@@ -136,37 +137,69 @@ def _still_open(postings: DataFrame, candidates: DataFrame, settings: MinHash) -
     return derive(store(hopeful, "open-postings"), side="component")
 
 
+def _pooled(postings: DataFrame, settings: MinHash) -> DataFrame:
+    """The postings with overlapping lists made into one, which ``is_pool``, wherever that leaves fewer pairs to try.
+
+    A node follows the first node of all its lists, and a list joins the first node that any of its members follows.
+    A pool holds every member of its lists, and takes the name of one of them.
+    """
+    heads = aggregate(postings, ["list"], head="min(node)")
+    followed = aggregate(lookup(postings, heads, ["list"]), ["node"], head="min(head)")
+    pools = aggregate(lookup(postings, followed, ["node"]), ["list"], pool="min(head)")
+    postings = store(lookup(postings, pools, ["list"]), "pooled-postings")
+
+    pairs = "double(other_weight) * (other_weight + 2 * main_weight)"
+    apart = aggregate(_weights(postings, ["pool", "list"], settings), ["pool"], name="min(list)", pairs=f"sum({pairs})")
+    together = _weights(postings.drop("list").distinct(), ["pool"], settings)
+    cheaper = together.join(apart, "pool").where(f"{pairs} < pairs").select("pool", "name")
+    members = derive(lookup(postings, cheaper, ["pool"]), list="coalesce(name, list)", is_pool="name IS NOT NULL")
+    return store(members.drop("pool", "name").distinct(), "pools")
+
+
+def _is_inert(settings: MinHash) -> str:
+    return f"{100 + settings.percent} * sharable < {2 * settings.percent} * n_shingles"
+
+
+def _weights(members: DataFrame, keys: list[str], settings: MinHash) -> DataFrame:
+    """Per key, the heaviest side or else the inert members as ``main``, with ``main_weight`` and ``other_weight``."""
+    weight = f"n_shingles + {_MEMBER_WEIGHT}"
+    inert_weight = f"if({_is_inert(settings)}, {weight}, 0)"
+    return aggregate(
+        aggregate(members, [*keys, "side"], weight=f"sum({weight})", inert=f"sum({inert_weight})"),
+        keys,
+        main=f"if(sum(inert) > max(weight), {_INERT}, max(struct(weight, side)).side)",
+        main_weight="greatest(sum(inert), max(weight))",
+        other_weight="sum(weight) - greatest(sum(inert), max(weight))",
+    )
+
+
 def _tiles(members: DataFrame, settings: MinHash, block_weight: int) -> DataFrame:
     """Deal each ``list`` into tiles, so that any two members that may be linked meet in exactly one.
 
     No link is sought within a side, or between inert members. The heaviest such set has its blocks numbered last, and
     they meet only the other blocks. So the work on a list that it dominates grows in proportion to the list.
     """
-    inert = f"{100 + settings.percent} * sharable < {2 * settings.percent} * n_shingles"
-    members = derive(members, sides=f"if({inert}, array(side, {_INERT}), array(side))")
-    weighed = derive(members, side="explode(sides)", weight=f"n_shingles + {_MEMBER_WEIGHT}")
-    layouts = aggregate(
-        aggregate(weighed, ["list", "side"], weight="sum(weight)"),
-        ["list"],
-        main="max(struct(weight, side)).side",
-        main_blocks=f"ceil(max(weight) / {block_weight})",
-        other_blocks=f"ceil((sum(weight) FILTER (WHERE side <> {_INERT}) - max(weight)) / {block_weight})",
+    layouts = _weights(members, ["list"], settings).selectExpr(
+        "list",
+        "main",
+        f"ceil(main_weight / {block_weight}) AS main_blocks",
+        f"ceil(other_weight / {block_weight}) AS other_blocks",
     )
     laid_out = lookup(members, layouts.where("other_blocks > 0"), ["list"], "inner")
     placed = derive(
-        derive(laid_out, is_main="array_contains(sides, main)"),
+        derive(laid_out, is_main=f"if(main = {_INERT}, {_is_inert(settings)}, side = main)"),
         block="if(is_main, other_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), other_blocks))",
     )
     met = derive(placed, met="explode(sequence(0, other_blocks + if(is_main, 0, main_blocks) - 1))")
-    tile = "list", "least(block, met) AS row_block", "greatest(block, met) AS column_block"
-    return met.selectExpr(*tile, "block", "side", "node", "component", "n_shingles", "sharable")
+    tile = "least(block, met) AS row_block", "greatest(block, met) AS column_block"
+    return met.selectExpr(*members.columns, *tile, "block")
 
 
-def _edges(tiles: DataFrame, candidates: DataFrame, settings: MinHash, first_list_only: bool) -> DataFrame:
+def _edges(tiles: DataFrame, candidates: DataFrame, settings: MinHash) -> DataFrame:
     """Confirmed edges between components. Texts travel only to tiles in which their signature found a partner."""
     signatures = lookup(tiles, candidates.select("node", "tokens"), ["node"], "inner")
     paired = _by_tile(signatures, "block", "node").mapInArrow(
-        partial(count_collisions, settings=settings, first_list_only=first_list_only),
+        partial(count_collisions, settings=settings),
         "list long, row_block long, column_block long, node long, component long, partners array<long>",
     )
     texts = lookup(paired, candidates.select("node", "text"), ["node"], "inner")

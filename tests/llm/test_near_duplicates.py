@@ -72,6 +72,30 @@ def test_a_list_that_one_component_or_one_template_dominates_costs_linear_work(s
     assert max(sizes) < 150 and sum(sizes) < 5200
 
 
+def test_a_loose_group_is_merged_once_however_many_lists_it_shares(frame, monkeypatch):
+    draw, texts, dealt, tiles = random.Random(3), {}, [], near_duplicates._tiles
+    for copy in range(300):
+        edited = words(150, "group")
+        for place in draw.sample(range(150), 3):
+            edited[place] = f"edit{copy}"
+        texts[copy] = " ".join(edited)
+
+    def counted_tiles(*arguments):
+        rows = tiles(*arguments)
+        dealt.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    assert bag(near_duplicate_groups(frame("doc_id long, text string", *texts.items()))) == bag(all_pairs(texts))
+    assert 0 < dealt[-1] <= 3 * len(texts)
+
+
+def test_large_components_that_share_only_an_outsider_are_not_pooled(spark):
+    sides = spark.range(1, 2001).selectExpr("id % 2 AS list", "id AS node", "1 + id % 2 AS side")
+    postings = derive(sides.union(spark.range(2).selectExpr("id", "0", "0")), n_shingles="100", sharable="100")
+    assert bag(near_duplicates._pooled(postings, MinHash())) == bag(derive(postings, is_pool="false"))
+
+
 def test_one_row_of_each_group_stays_among_awkward_rows(frame):
     copies = documents((990, VERY_LONG + " More."), (991, prose(60, "other")), (None, prose(60, "one")))
     assert bag(drop_near_duplicates(frame(DOCUMENTS, *AWKWARD, *copies))) == bag(set(AWKWARD))
