@@ -23,12 +23,12 @@ INDEXED_TEXTS = {"merchants": ("merchant_id", "about"), "documents": ("doc_id",
 
 def write_clustered(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store payments sorted by merchant and time in balanced files, and list where each row lies."""
-    folder, output = TableFolder(spark, data_dir), Workspace(spark, output_dir)
+    payments, output = TableFolder(spark, data_dir).read("payments"), Workspace(spark, output_dir)
     key = ["merchant_id", "paid_at"]
     placed = layout.write_clustered(
-        folder.read("payments"),
+        payments,
         key,
-        layout.files_for(folder.stored_bytes("payments")),
+        layout.files_for(payments, layout.MIN_FILES),
         output.table("tables", "payments"),
         output.table("key_ranges", "payments"),
     )

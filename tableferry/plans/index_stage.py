@@ -7,7 +7,6 @@ files of even size, so even a key that most rows have is spread. Build the index
 from __future__ import annotations
 
 from collections.abc import Collection
-from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from tableferry.functions.geometry import geometry_bounds
 from tableferry.functions.sql import aliased, name_list, quoted
 from tableferry.functions.text import words
 from tableferry.operators.conform import columns_of_type
-from tableferry.plans.layout import FILE_BYTES, write_clustered
+from tableferry.plans.layout import files_for, write_clustered
 from tableferry.sources.store import StoredTable, Workspace
 from tableferry.specs import IndexSpec, TableSpec
 
@@ -37,11 +36,12 @@ def build_indexes(table: TableSpec, stored: StoredTable, refused: Collection[str
     The table is ordered by its primary key, even a ``refused`` one, or else by its first B-tree, and serves as that
     index itself. A refused key, an expression, an absent column or one of the wrong kind leaves an index unbuilt.
     """
-    files, present = max(1, ceil(sum(stored.data_sizes()) / FILE_BYTES)), set(stored.schema.names)
+    present = set(stored.schema.names)
     usable = [index for index in table.indexes if present.issuperset(index.columns)]
     ordered = sorted((index for index in usable if index.primary or index.method == "BTREE"), key=lambda i: -i.primary)
     if ordered:
-        write_clustered(stored.read(), ordered[0].columns, files, stored, home.table("key_ranges"))
+        rows = stored.read()
+        write_clustered(rows, ordered[0].columns, files_for(rows), stored, home.table("key_ranges"))
     classes = {column.target_name: column.declaration.value_class for column in table.columns}
 
     def build(index: IndexSpec) -> dict[str, Any]:
@@ -53,7 +53,7 @@ def build_indexes(table: TableSpec, stored: StoredTable, refused: Collection[str
             return facts | {"built": True, "stored_as": None, "key": index.columns}
         entries, name = index_entries(stored.read(), index), index.target_name or index.name
         ordering = [F.expr(quoted(column)) for column in entries.columns]
-        in_order = entries.repartitionByRange(files, *ordering).sortWithinPartitions(*ordering)
+        in_order = entries.repartitionByRange(files_for(entries), *ordering).sortWithinPartitions(*ordering)
         home.table("entries", name).replace(in_order)
         return facts | {"built": True, "stored_as": name, "key": entries.columns[: -len(_POINTER)]}
 

@@ -7,18 +7,30 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.frames import aggregate, derive
 from tableferry.functions.sql import name_list, quoted
+from tableferry.operators.conform import columns_of_type
 from tableferry.sources.store import StoredTable
 
-FILE_BYTES = 128 * 1024 * 1024
+# What the rows of a file may take in the memory of the task that sorts them.
+SORT_BYTES = 128 * 1024 * 1024
 MIN_FILES = 8
 
+# What a sort needs for each row and for each field, apart from the content of fields of varying length.
+_ROW_BYTES = 40
+_FIELD_BYTES = 12
 
-def files_for(size: int) -> int:
-    """How many files a table of ``size`` stored bytes should have."""
-    return max(MIN_FILES, ceil(size / FILE_BYTES))
+
+def files_for(rows: DataFrame, at_least: int = 1) -> int:
+    """How many files ``rows`` should be sorted into. It scans them, since their compressed size says too little."""
+    nested = columns_of_type(rows, T.ArrayType, T.MapType, T.StructType)
+    contents = [*map(quoted, columns_of_type(rows, T.StringType, T.BinaryType))]
+    contents.extend(f"string({quoted(name)})" for name in nested)
+    fixed = _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
+    width = " + ".join([f"{fixed}L", *(f"coalesce(octet_length({content}), 0)" for content in contents)])
+    return max(at_least, ceil(rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0] / SORT_BYTES))
 
 
 def write_clustered(

@@ -35,6 +35,11 @@ def test_one_key_may_span_files(spark, output):
     assert max(bag(placed.select("file_no")).values()) < 1000
 
 
+def test_files_are_counted_by_the_size_of_their_rows_in_memory(spark):
+    rows = spark.range(1000).selectExpr("repeat('a', 200000) AS `a.b`", "array(repeat('b', 100000))", "string(NULL)")
+    assert [layout.files_for(rows), layout.files_for(rows, 8), layout.files_for(rows.limit(0))] == [3, 8, 1]
+
+
 def test_a_key_lies_in_the_same_bucket_of_both_tables(spark, awkward_dir, output):
     result = indexing.write_bucketed(spark, awkward_dir, output.path).collect()
     buckets = {row[1:3]: row.bucket_no for row in result}

@@ -11,6 +11,7 @@ import pytest
 from tableferry.catalog.model import SCHEMAS
 from tableferry.errors import TargetError
 from tableferry.jobs import bulk_text, loading, paydesk, stages
+from tableferry.plans import layout
 from tableferry.plans.parents_first import load_waves
 from tableferry.sources.store import StoredTable
 from tableferry.specs import ForeignKey
@@ -44,6 +45,21 @@ def paydesk_with(tables, small_dir):
     return folder
 
 
+def test_each_index_is_sorted_in_as_many_files_as_its_own_entries_need(spark, paydesk_with, output, monkeypatch):
+    monkeypatch.setattr(layout, "SORT_BYTES", 200_000)
+    about = " ".join(f"word{number}" for number in range(100))
+    folder = paydesk_with(
+        merchants=[merchant(number, about=about) for number in range(1, 101)],
+        catalog_indexes=[("paydesk", "merchants", "words", 1, 1, "about", None, None, 1, "FULLTEXT")],
+    )
+    assert [row[4:] for row in stages.apply_indexes(spark, folder, output.path).collect()] == [(10_000, 100, 100)]
+    (facts,) = output.table("tables", "public", "merchants").properties["indexes"]
+    entries = output.table("indexes", "merchants", "entries", facts["stored_as"]).read()
+    placed = sorted(entries.select("_metadata.file_name", "_metadata.row_index", "word").collect())
+    assert [entry.word for entry in placed] == sorted(about.split() * 100)
+    assert max(Counter(entry.file_name for entry in placed).values()) < 2500
+
+
 def test_indexes_are_built_unless_refused_and_lead_to_their_rows(spark, paydesk_with, output):
     indexes = [
         ("PRIMARY", "merchant_id", None, 0, "BTREE"),
