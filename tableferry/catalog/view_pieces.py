@@ -7,6 +7,7 @@ Only listed words and signs pass. Anything else becomes a piece of the kind ``pr
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +39,9 @@ CALLS = {"concat": ("('' || (", [") || ("], "))"), "if": ("(case when ", [" then
 # Backslash escapes in the source's string constants. Others lose the backslash; the target has no NUL.
 STRING_ESCAPES = {"0": "", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a", "%": r"\%", "_": r"\_"}
 
+# The query text that one task cuts. Its tokens take tens of times that in each of the sorts that follow.
+TASK_BYTES = 512 * 1024
+
 _TOKENS = {
     "string": rf"(?:_\w++)?({STRING})",
     "path": rf"({NAME}(?:\.{NAME})*+(?:\.\*)?)",
@@ -59,10 +63,13 @@ def cut_queries(views: DataFrame) -> DataFrame:
     By its ``kind``, a piece is text, a string, a name, a relation, a column or a problem, after a ``gap``.
     A ``shared_column`` of ``using``, and ``every_column`` of a star or natural join, can't follow a rename.
     ``sources`` are the relations that it is or may belong to. With ``needs_name``, no alias follows it.
+
+    The queries are measured at once to choose the number of tasks. Spark would go by their compressed size instead.
     """
+    size = views.selectExpr("sum(octet_length(query) + 1)").first()[0] or 1
     carried = [quoted(name) for name in views.columns if name != "query"]
     keyed = views.selectExpr(f"struct({', '.join(carried)}, xxhash64(query) AS query_hash) AS view", "query")
-    tokens = _tokens(keyed.repartition("view").distinct())
+    tokens = _tokens(keyed.repartition(ceil(size / TASK_BYTES), "view").distinct())
     pieces = _reworded(_with_sources(_with_kinds(_with_clauses(_with_levels(tokens)))))
     described = "place", "gap", "kind", "text", "qualifier", "needs_name", "is_output", "is_certain", "sources"
     return pieces.selectExpr(*(f"view.{name}" for name in carried), *described)

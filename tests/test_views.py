@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from tableferry.catalog.view_pieces import cut_queries
 from tableferry.catalog.view_translation import translate_views
 from tableferry.jobs import fleet, migration, stages
 from tableferry.operators.views import create_views, queries_of, view_session
@@ -160,6 +161,13 @@ def test_views_are_translated_without_python_workers(spark, capsys):
     assert "Physical Plan" in plan and "EvalPython" not in plan
 
 
+def test_a_task_cuts_a_bounded_share_of_queries_however_well_they_compress(spark):
+    views = spark.range(1000).selectExpr("id", "concat('select `', repeat('a', 4000), '` from `t`') AS query")
+    pieces = cut_queries(views).selectExpr("spark_partition_id() AS task", "kind").collect()
+    shares = bag((piece.task,) for piece in pieces if piece.kind == "relation").values()
+    assert sum(shares) == 1000 and max(shares) < 200
+
+
 def test_views_without_a_query_say_so(translated):
     assert translated["unknown"][-2:] == (None, "no_definition")
     assert translated["cut off"][-2:] == (None, "no_query")
