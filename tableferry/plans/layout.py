@@ -52,7 +52,10 @@ def write_clustered(
     )
     whole_key = f"struct({name_list(key)})"
     bounds = {"first_key": f"min({whole_key})", "last_key": f"max({whole_key})"}
-    key_ranges.replace(aggregate(placed, ["file_no", "file_path"], **bounds, row_count="count(*)"))
+    # Spark sorts its input to aggregate structs, so the long paths are kept out of that step.
+    sizes = aggregate(placed, ["file_no", "file_path"], row_count="count(*)")
+    ranges = sizes.join(aggregate(placed, ["file_no"], **bounds), "file_no")
+    key_ranges.replace(ranges.select("file_no", "file_path", *bounds, "row_count"))
     table.publish(draft, replace=True, clustered_by=list(key))
     return placed.drop("file_path")
 

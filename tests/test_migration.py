@@ -10,7 +10,7 @@ from tableferry import cli
 from tableferry.errors import MigrationError
 from tableferry.jobs import migration as jobs
 from tableferry.operators.history import remaining_work
-from tableferry.plans import folder_copy, load
+from tableferry.plans import folder_copy, layout, load
 from tableferry.plans.migration import Migration
 from tableferry.plans.view_stage import open_target
 from tableferry.sources.table_folder import TableFolder
@@ -55,6 +55,18 @@ def test_a_database_moves_with_its_constraints_and_views(spark, new_run, output)
     assert remaining_work(migration.catalog.configs, migration.catalog.tables, migration.history()).isEmpty()
 
 
+def test_a_restart_sorts_a_loaded_table_in_bounded_files_with_their_key_ranges(new_run, output, monkeypatch):
+    monkeypatch.setattr(layout, "SORT_BYTES", 100)
+    new_run(include_tables=["buyers"]).load_tables()
+    new_run(include_tables=["buyers"]).run()
+    key_ranges = output.table("indexes", "clients", "key_ranges").read()
+    assert key_ranges.columns == ["file_no", "file_path", "first_key", "last_key", "row_count"]
+    bounds = key_ranges.select("file_no", "first_key.*", "last_key.*", "row_count")
+    assert bag(bounds) == bag([(0, 1, 1, 1), (1, 2, 2, 1), (2, 7, 7, 1)])
+    stored = output.table("tables", "sales", "clients").read().select("_metadata.file_path", "client_id")
+    assert bag(key_ranges.select("file_path", "first_key.*")) == bag(stored)
+
+
 def test_a_restart_redoes_only_the_table_that_was_cut_off(new_run, output, monkeypatch):
     write_verified = load.write_verified
 
