@@ -6,6 +6,7 @@ from contextlib import suppress
 import duckdb
 import pytest
 
+from tableferry.catalog import view_pieces
 from tableferry.catalog.script import migration_script
 from tableferry.catalog.statements import RUNNING_ORDER
 from tableferry.jobs import fleet
@@ -37,6 +38,18 @@ def in_order(script):
     return [row.statement for row in script.orderBy(*RUNNING_ORDER).collect()]
 
 
+def test_views_that_different_tasks_translate_are_still_created_in_order(spark, monkeypatch):
+    monkeypatch.setattr(view_pieces, "TASK_BYTES", 16)
+    reads = {"c": "sales", "b": "c", "a": "b"}
+    definitions = {name: f"CREATE VIEW `{name}` AS select `id` from `{read}`" for name, read in reads.items()}
+    views = [(name, "VIEW", None, None, None, definition) for name, definition in definitions.items()]
+    catalog = shop.catalog(spark)
+    tables = catalog.tables.where("table_type <> 'VIEW'").union(shop.catalog_frame(spark, "catalog_tables", views))
+    assert in_order(migration_script(catalog._replace(tables=tables)).where("kind = 'view'")) == [
+        f'CREATE OR REPLACE VIEW "sales"."{name}" AS select "id" from "sales"."{read}";' for name, read in reads.items()
+    ]
+
+
 def test_the_script_of_a_small_database(spark):
     indexes = [
         ("buyers", "PRIMARY", 1, 1, "id", None, None, 0, "BTREE"),
