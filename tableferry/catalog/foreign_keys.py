@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tableferry.catalog.columns import with_value_class
 from tableferry.catalog.model import BASE_TABLE, COLUMN_KEY, TABLE_KEY
 from tableferry.catalog.naming import selected_tables, with_target_column, with_target_names, with_target_table
-from tableferry.frames import aggregate, derive, lookup
+from tableferry.frames import aggregate, derive, lookup, shuffled
 from tableferry.functions.sql import first_label
 from tableferry.functions.text import upper_keyword
 
@@ -35,8 +35,8 @@ def foreign_key_specs(configs: DataFrame, columns: DataFrame, key_usage: DataFra
 
 def _catalog_parts(configs: DataFrame, columns: DataFrame, key_usage: DataFrame, ref_rules: DataFrame) -> DataFrame:
     parent = ["db_name", "referenced_table_name"]
-    rules = ref_rules.select("db_name", "constraint_name", "update_rule", "delete_rule")
-    parts = key_usage.where("referenced_db_name = db_name").join(columns, COLUMN_KEY, "semi")
+    rules = shuffled(ref_rules.select("db_name", "constraint_name", "update_rule", "delete_rule"))
+    parts = key_usage.where("referenced_db_name = db_name").join(shuffled(columns), COLUMN_KEY, "semi")
     parts = with_target_names(lookup(parts, rules, ["db_name", "constraint_name"]), configs)
     parts = with_target_table(parts, configs, parent, "referenced_table")
     parts = with_target_column(parts, configs, [*parent, "referenced_column_name"], "referenced_column")
@@ -77,12 +77,13 @@ def preflight(
 ) -> DataFrame:
     """The first reason for which the target would refuse each catalog key before seeing a row, or ``ok``."""
     parent = ["db_name", "parent"]
-    selected = selected_tables(configs, tables).selectExpr(*TABLE_KEY, "true AS selected")
+    selected = shuffled(selected_tables(configs, tables).selectExpr(*TABLE_KEY, "true AS selected"))
+    existing = shuffled(tables.where(BASE_TABLE).selectExpr(*TABLE_KEY, "true AS parent_exists"))
     keys = _paired_columns(key_usage, columns)
     keys = lookup(keys, selected.withColumnRenamed("selected", "child_selected"), TABLE_KEY)
     keys = lookup(keys, selected.withColumnRenamed("selected", "parent_selected"), parent)
-    keys = lookup(keys, tables.where(BASE_TABLE).selectExpr(*TABLE_KEY, "true AS parent_exists"), parent)
-    keys = lookup(keys, _unique_column_sets(indexes), [*parent, "referenced_set"])
+    keys = lookup(keys, existing, parent)
+    keys = lookup(keys, shuffled(_unique_column_sets(indexes)), [*parent, "referenced_set"])
     reasons = {
         "child_not_selected": "child_selected IS NULL",
         "other_database": "NOT parent_db <=> db_name",
@@ -103,7 +104,7 @@ def _paired_columns(key_usage: DataFrame, columns: DataFrame) -> DataFrame:
         parent_db=f"first(referenced_db_name) {first}",
         parent=f"first(referenced_table_name) {first}",
     )
-    classes = with_value_class(columns).select(*COLUMN_KEY, "value_class")
+    classes = shuffled(with_value_class(columns).select(*COLUMN_KEY, "value_class"))
     parts = lookup(parts, classes.withColumnRenamed("value_class", "child_class"), COLUMN_KEY)
     parts = lookup(
         parts, classes.withColumnRenamed("value_class", "parent_class"), ["db_name", "parent", "referenced_column_name"]
@@ -119,7 +120,7 @@ def _paired_columns(key_usage: DataFrame, columns: DataFrame) -> DataFrame:
 
 def _unique_column_sets(indexes: DataFrame) -> DataFrame:
     keys = aggregate(
-        indexes,
+        indexes.repartition(*TABLE_KEY),
         [*TABLE_KEY, "key_name"],
         column_set="sort_array(collect_set(column_name))",
         is_unique="bool_and(non_unique = 0 AND column_name IS NOT NULL)",

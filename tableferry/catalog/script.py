@@ -15,7 +15,7 @@ from tableferry.catalog.readiness import MAX_IDENTIFIER_BYTES
 from tableferry.catalog.statements import script_rows
 from tableferry.catalog.view_translation import translate_views
 from tableferry.concurrency import run_together
-from tableferry.frames import aggregate, derive, lookup, materialise, union_all
+from tableferry.frames import aggregate, derive, lookup, materialise, shuffled, union_all
 from tableferry.functions.sql import first_label
 from tableferry.functions.text import cut_to_bytes
 from tableferry.graphs.dependencies import dependency_order
@@ -54,7 +54,7 @@ def migration_script(
         script_rows(indexes, index_kind, "key_name", "index_sql", "blocked_by"),
         script_rows(keys, "'foreign_key'", "constraint_name", "key_sql", "blocked_by"),
     ]
-    absent = built.where("blocked_by IS NOT NULL").selectExpr(*TABLE_KEY, "'no_table' AS absence")
+    absent = shuffled(built.where("blocked_by IS NOT NULL").selectExpr(*TABLE_KEY, "'no_table' AS absence"))
     checked = derive(lookup(union_all(on_tables), absent, TABLE_KEY), blocked_by="coalesce(absence, blocked_by)")
     schemas = derive(statements.schema_statements(relations), blocked_by="string(NULL)")
     creating = script_rows(built, "'table'", "table_name", "ddl", "blocked_by")
@@ -76,12 +76,12 @@ def _relations(catalog: Catalog, columns: DataFrame) -> DataFrame:
         "unmapped_type": "size(unmapped) > 0",
         "column_clash": "names < column_count",
     }
-    defined = lookup(selected, definitions.drop("target_schema", "target_table"), TABLE_KEY)
+    defined = lookup(selected, shuffled(definitions.drop("target_schema", "target_table")), TABLE_KEY)
     return derive(defined, blocked_by=first_label(obstacles))
 
 
 def _indexes(catalog: Catalog, relations: DataFrame, index_map: Mapping[str, str]) -> DataFrame:
-    own = catalog.indexes.join(relations.where("table_type = 'BASE TABLE'"), TABLE_KEY, "semi")
+    own = catalog.indexes.join(shuffled(relations.where("table_type = 'BASE TABLE'")), TABLE_KEY, "semi")
     worded = statements.index_statements(catalog.configs, catalog.columns, own, index_map)
     taken = relations.selectExpr("db_name", _cut("target_table"), "true AS taken").distinct()
     rivals = "PARTITION BY db_name, is_primary, coalesce(cut, table_name) ORDER BY table_name, key_name"
@@ -90,7 +90,7 @@ def _indexes(catalog: Catalog, relations: DataFrame, index_map: Mapping[str, str
         "no_wording": "index_sql IS NULL",
         "name_clash": f"taken OR row_number() OVER ({rivals}) > 1",
     }
-    named = lookup(derive(worded, cut=_cut("index_name")), taken, ["db_name", "cut"])
+    named = lookup(derive(worded, cut=_cut("index_name")), shuffled(taken), ["db_name", "cut"])
     return derive(named, blocked_by=first_label(obstacles))
 
 
@@ -101,11 +101,12 @@ def _foreign_keys(catalog: Catalog, built: DataFrame, indexes: DataFrame) -> Dat
     verdicts = preflight(configs, tables, declared, listed_indexes, key_usage).where("verdict <> 'ok'")
     whole_columns = "forall(parts, part -> part.target_column IS NOT NULL)"
     unique = indexes.where(f"blocked_by IS NULL AND (is_primary OR is_unique AND NOT has_prefix AND {whole_columns})")
-    parents = lookup(built.where(_CREATED), aggregate(unique, TABLE_KEY, keys="collect_set(key_columns)"), TABLE_KEY)
+    key_sets = shuffled(aggregate(unique, TABLE_KEY, keys="collect_set(key_columns)"))
+    parents = lookup(built.where(_CREATED), key_sets, TABLE_KEY).select("db_name", "target_table", "members", "keys")
 
-    keys = lookup(keys, verdicts.selectExpr("'catalog'", "*"), ["origin", *TABLE_KEY, "constraint_name"])
-    keys = lookup(keys, built.selectExpr(*TABLE_KEY, "members AS own_members"), TABLE_KEY)
-    keys = lookup(keys, parents.select("db_name", "target_table", "members", "keys"), ["db_name", "referenced_table"])
+    keys = lookup(keys, shuffled(verdicts.selectExpr("'catalog'", "*")), ["origin", *TABLE_KEY, "constraint_name"])
+    keys = lookup(keys, shuffled(built.selectExpr(*TABLE_KEY, "members AS own_members")), TABLE_KEY)
+    keys = lookup(keys, shuffled(parents), ["db_name", "referenced_table"])
     classes = "transform({}, name -> get(filter({}, member -> member.target_column = name), 0).value_class)"
     keys = derive(
         keys, own=classes.format("key_columns", "own_members"), other=classes.format("referenced_columns", "members")
@@ -121,23 +122,24 @@ def _foreign_keys(catalog: Catalog, built: DataFrame, indexes: DataFrame) -> Dat
 
 def _views(catalog: Catalog, relations: DataFrame) -> DataFrame:
     """A blocked view is made to depend on itself, so the views that can't be created are those that reach a cycle."""
-    clashes = relations.select(*TABLE_KEY, "blocked_by")
+    clashes = shuffled(relations.select(*TABLE_KEY, "blocked_by"))
     translated = translate_views(catalog.configs, catalog.tables).withColumnRenamed("view_name", "table_name")
     views = materialise(lookup(translated, clashes, TABLE_KEY, "inner"), "target-views")
     offered = relations.where(_CREATED).selectExpr(*TABLE_KEY, "members.column_name AS offered", "false AS is_view")
     offered = offered.union(views.selectExpr(*TABLE_KEY, "outputs", "true"))
-    reads = lookup(views.selectExpr(*TABLE_KEY, "inline(reads)"), offered, ["owner", "relation"])
+    reads = lookup(views.selectExpr(*TABLE_KEY, "inline(reads)"), shuffled(offered), ["owner", "relation"])
     lacks = {
         "other_database": "owner <> db_name",
         "relation_missing": "is_view IS NULL",
         "column_missing": "NOT array_contains(offered, `column`)",
     }
-    views = lookup(views, aggregate(reads, TABLE_KEY, lack=f"max({first_label(lacks)})"), TABLE_KEY)
+    views = lookup(views, shuffled(aggregate(reads, TABLE_KEY, lack=f"max({first_label(lacks)})")), TABLE_KEY)
     views = derive(views, blocked_by="coalesce(blocked_by, problem, lack)")
     edges = reads.where("is_view AND owner = db_name").select(*TABLE_KEY, "relation")
     order = dependency_order(edges.union(views.where("blocked_by IS NOT NULL").select(*TABLE_KEY, "table_name")))
     blocked_by = "coalesce(blocked_by, if(reaches_cycle, 'view_missing', NULL)) AS blocked_by"
-    placed = script_rows(lookup(views, order, TABLE_KEY), "'view'", "table_name", "view_sql", blocked_by, "level")
+    ordered = lookup(views, shuffled(order), TABLE_KEY)
+    placed = script_rows(ordered, "'view'", "table_name", "view_sql", blocked_by, "level")
     return derive(placed, step="step + coalesce(level, 0)").drop("level")
 
 

@@ -10,7 +10,7 @@ from tableferry.catalog.columns import identity_specs, with_target_default, with
 from tableferry.catalog.indexes import index_specs
 from tableferry.catalog.model import BASE_TABLE, COLUMN_KEY, TABLE_KEY
 from tableferry.catalog.naming import selected_rows, selected_tables, with_target_column
-from tableferry.frames import aggregate, derive, lookup
+from tableferry.frames import aggregate, derive, lookup, shuffled
 from tableferry.functions import declarations
 from tableferry.functions.sql import literal, mapped
 from tableferry.functions.text import is_keyword, target_identifier, target_literal
@@ -43,9 +43,12 @@ def target_columns(
 
 
 def table_definitions(columns: DataFrame, **measures: str) -> DataFrame:
-    """One ``ddl`` per table of :func:`target_columns`. It is null if there are ``unmapped`` columns."""
+    """One ``ddl`` per table of :func:`target_columns`. It is null if there are ``unmapped`` columns.
+
+    The columns are shuffled before they are collected, or else a task would sort all that its compressed files hold.
+    """
     grouped = aggregate(
-        derive(columns, definition=f"concat({_COLUMN}, ' ', target_type)"),
+        derive(columns.repartition(*TABLE_KEY), definition=f"concat({_COLUMN}, ' ', target_type)"),
         [*TABLE_KEY, "target_schema", "target_table"],
         definitions="sort_array(collect_list(struct(ordinal_position, column_name, definition))).definition",
         column_count="count(*)",
@@ -135,7 +138,7 @@ def index_statements(
 def foreign_key_statements(specs: DataFrame, tables: DataFrame) -> DataFrame:
     """The ``foreign_key_specs`` declared on each of the tables, with a ``key_sql`` that is null if a name is."""
     declared_on = "stack(2, 'catalog', table_name, 'extra', target_table) AS (origin, declared_on)"
-    owners = tables.selectExpr("db_name", declared_on, "table_name", "target_schema")
+    owners = shuffled(tables.selectExpr("db_name", declared_on, "table_name", "target_schema"))
     add = _filled(
         "ALTER TABLE %s ADD FOREIGN KEY (%s) REFERENCES %s(%s) ON UPDATE %s ON DELETE %s;",
         _TABLE,
@@ -162,7 +165,7 @@ def _index_parts(configs: DataFrame, columns: DataFrame, indexes: DataFrame) ->
     cut = indexes.selectExpr("*", f"posexplode_outer(if(column_name IS NULL, {pieces}, NULL)) AS (place, piece)")
     named = derive(cut, name=f"if(startswith(piece, '`'), get({name_parts('piece')}, 0), column_name)")
     named = with_target_column(named, configs, [*TABLE_KEY, "name"])
-    named = lookup(named, columns.selectExpr(*COLUMN_KEY, "true AS known"), [*TABLE_KEY, "name"])
+    named = lookup(named, shuffled(columns.selectExpr(*COLUMN_KEY, "true AS known")), [*TABLE_KEY, "name"])
     joined = aggregate(
         derive(named, text=f"coalesce({_COLUMN}, piece)"),
         indexes.columns,
@@ -175,7 +178,8 @@ def _index_parts(configs: DataFrame, columns: DataFrame, indexes: DataFrame) ->
 
 def _of_selected_tables(rows: DataFrame, configs: DataFrame, tables: DataFrame) -> DataFrame:
     """Keep the rows that belong to a selected base table, and give them its target schema and name."""
-    return selected_rows(rows.drop("target_table").join(tables.where(BASE_TABLE), TABLE_KEY, "semi"), configs)
+    own = rows.drop("target_table").join(shuffled(tables.where(BASE_TABLE)), TABLE_KEY, "semi")
+    return selected_rows(own, configs)
 
 
 def _filled(template: str, *values: str) -> str:

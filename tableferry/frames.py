@@ -65,7 +65,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows`` to a table with one row per key, however frequent a key is among the rows.
 
     The leading columns of ``table`` pair with ``keys``; its other columns are attached. Null matches null.
-    Spark broadcasts the table only if it measures it as small. Otherwise the null-safe condition gives
+    Spark broadcasts a table that looks small, unless it is :func:`shuffled`. Otherwise the null-safe condition gives
     each side a shuffle of its own, even where ``table`` was just grouped by the key, and that is the one
     plan shape in which adaptive execution splits the partition of a hot key.
     """
@@ -75,6 +75,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined if how in ("semi", "anti") else joined.drop(*key_names)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have the next join deal ``table`` out by its key, so that no task holds more than a share of it.
+
+    Spark would choose a broadcast by the size of the compressed files. Names repeat so often in a catalog that its
+    rows take tens of times that in memory, and a broadcast can't spill.
+    """
+    return table.hint("merge")
+
+
 def lookup_references(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left :func:`lookup` in which a row with a null in its key refers to nothing, and goes around the join."""
     joined = lookup(rows.where(all_filled(keys)), table, keys)

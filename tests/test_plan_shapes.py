@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tableferry.frames import lookup
+from tableferry.catalog import foreign_keys, script, statements
+from tableferry.catalog.model import Catalog
+from tableferry.frames import lookup, materialise
 from tableferry.jobs import constraints, paydesk
 from tableferry.operators import cascades, references
 from tableferry.operators.conform import Conversion
@@ -12,9 +14,24 @@ from tableferry.operators.postings import word_postings
 from tableferry.session import fork_session
 from tableferry.sources.copy_files import decode_lines, encode_rows, good_rows
 from tableferry.specs import ForeignKey
+from tests import shop
 from tests.support import physical_plan, shuffled_rows
 
 
+@pytest.fixture(scope="module")
+def stored_catalog(spark):
+    return Catalog(*(materialise(rows, "catalog") for rows in shop.catalog(spark)))
+
+
+def branches(rows, operator):
+    """The text of the plan below each operator whose line matches the pattern."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in physical_plan(rows).splitlines()]
+    for place, (depth, line) in enumerate(lines):
+        if re.search(operator, line):
+            end = next((later for later in range(place + 1, len(lines)) if lines[later][0] <= depth), None)
+            yield "\n".join(text for _, text in lines[place + 1 : end])
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, how):
     thresholds = {
@@ -46,6 +63,29 @@ def test_rows_with_a_null_reference_reach_no_exchange_and_the_others_one_join(sp
     assert 100 <= shuffled_rows(spark, result.collect) <= 200
 
 
+def test_a_script_broadcasts_no_tables_columns_or_keys_however_small_their_files_are(stored_catalog, monkeypatch):
+    steps = []
+
+    def recorded(rows, label):
+        steps.append(rows)
+        return materialise(rows, label)
+
+    monkeypatch.setattr(script, "materialise", recorded)
+    steps.append(script.migration_script(stored_catalog))
+    broadcast = [line for rows in steps for below in branches(rows, "BroadcastExchange") for line in below.splitlines()]
+    scans = [line for line in broadcast if "FileScan" in line and "= VIEW)]" not in line]
+    assert scans and not [line for line in scans if re.search("(table|constraint)_name#", line)]
+
+
+def test_columns_and_index_parts_are_shuffled_before_they_are_collected(stored_catalog):
+    configs, tables, columns, indexes, key_usage, _ = stored_catalog
+    typed = materialise(statements.target_columns(configs, tables, columns), "target-columns")
+    verdicts = foreign_keys.preflight(configs, tables, columns, indexes, key_usage)
+    for rows in (statements.table_definitions(typed), verdicts):
+        collected = list(branches(rows, "partial_collect_"))
+        assert collected and all("Exchange hashpartitioning" in below for below in collected)
+
+
 def test_converting_and_encoding_neither_shuffle_nor_leave_generated_code(spark, small_dir):
     payments = spark.read.parquet(f"{small_dir}/payments.parquet")
     for rows in (Conversion(payments, paydesk.PAYMENTS).accepted(), encode_rows(payments, paydesk.PAYMENTS)):
